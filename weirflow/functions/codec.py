@@ -24,7 +24,7 @@ def parse_framed(value: Column, fields: Sequence[str]) -> Column:
     ``from_json`` stops reading after the first object, so it accepts two messages glued together, or an object
     followed by rubbish. Parsing the value as the first of two array elements forces it to read to the end.
     """
-    framed = F.concat(F.lit('{"items":['), F.try_validate_utf8(value.cast("string")), F.lit(",null]}"))
+    framed = F.concat(F.lit('{"items":['), value.cast("string"), F.lit(",null]}"))
     schema = StructType().add("items", ArrayType(text_struct(fields))).add("broken", StringType())
     return F.from_json(framed, schema, _STRICT_JSON)
 

@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,15 @@ class PriceTraining:
     """A saved price model and the usable sales, training and test rows alike, that it was made from."""
 
     spec: houses.ModelSpec
-    model: PipelineModel
+    model_path: str
     sales: DataFrame
     search: Search | None
 
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The model as loaded from storage."""
+        return load_model(self.sales.sparkSession, self.model_path)
+
     def scored(self) -> DataFrame:
         """The sales with their ``prediction``."""
         return self.model.transform(self.sales)
@@ -60,10 +66,15 @@ class PriceTraining:
 class PotabilityTraining:
     """A saved potability model and the usable samples, training and test rows alike, that it was made from."""
 
-    model: PipelineModel
+    model_path: str
     samples: DataFrame
     search: Search | None
 
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The model as loaded from storage."""
+        return load_model(self.samples.sparkSession, self.model_path)
+
     def scored(self) -> DataFrame:
         """The samples with their ``probability`` and ``prediction``."""
         return water.with_probability(self.model, self.samples)
@@ -89,7 +100,7 @@ def train_price_model(sales: DataFrame, spec: houses.ModelSpec, model_dir: str,
     usable = houses.screen_sales(sales, set_aside_path)
     (fitted,) = houses.fit_models(training_rows(usable), [spec])
     save_model(spark, fitted.model, path)
-    return PriceTraining(spec, load_model(spark, path), usable, fitted.search)
+    return PriceTraining(spec, path, usable, fitted.search)
 
 
 def compare_price_models(
@@ -101,7 +112,6 @@ def compare_price_models(
     fitted = houses.fit_models(training_rows(usable), specs)
     side_by_side(spark, lambda each: save_model(spark, each.model, f"{model_dir}/{each.spec.name}"), fitted)
 
-    train_rows = training_rows(usable).count()
     scored = held_out_rows(usable)
     for each in fitted:
         scored = each.model.transform(scored).select(*scored.columns, F.col("prediction").alias(each.spec.name))
@@ -111,8 +121,8 @@ def compare_price_models(
     return literal_rows(
         spark,
         [
-            (spec.name, len(spec.features), train_rows, test_rows, error, spec == best)
-            for spec, error in zip(specs, errors, strict=True)
+            (each.spec.name, len(each.spec.features), each.train_rows, test_rows, error, each.spec == best)
+            for each, error in zip(fitted, errors, strict=True)
         ],
         "model_name string, feature_count int, train_rows bigint, test_rows bigint, test_rmse double, is_best boolean",
     )
@@ -127,7 +137,7 @@ def train_potability_model(
     training = training_rows(usable)
     search = water.search_settings(training) if tuned else None
     save_model(spark, water.fit_model(training, search.best if search else None), model_path)
-    return PotabilityTraining(load_model(spark, model_path), usable, search)
+    return PotabilityTraining(model_path, usable, search)
 
 
 def learn_fill_values(rows: DataFrame, columns: Sequence[str], path: str) -> None:

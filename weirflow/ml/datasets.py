@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import is_multiple, stable_draw
@@ -25,10 +25,12 @@ class Screened:
 
 def screen(rows: DataFrame, is_usable: Column, set_aside_path: str) -> Screened:
     """Keep the rows that meet ``is_usable``, which must never be null, and store the others for inspection."""
-    tally = Observation()
-    with Versions(rows.sparkSession, set_aside_path).write(replacing_from=0) as folder:
-        rows.where(~is_usable).observe(tally, F.count("*").alias("rows")).write.mode("append").parquet(folder)
-    count = tally.get["rows"]
+    spark = rows.sparkSession
+    with Versions(spark, set_aside_path).write(replacing_from=0) as folder:
+        rows.where(~is_usable).write.mode("append").parquet(folder)
+    # An Observation would count in passing, but in Spark 4.1 a session that has used one can no longer apply
+    # newly fitted models. This count reads only the file footers.
+    count = spark.read.schema(rows.schema).parquet(folder).count()
     log.info("set aside %d unusable rows in %s", count, folder)
     return Screened(rows.where(is_usable), count, folder)
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import all_finite
 from weirflow.ml.categories import fit_indexers, index_name
 from weirflow.ml.datasets import is_validation, screen, with_holdout
 from weirflow.ml.metrics import rmse
+from weirflow.ml.moments import Moments, measure_moments
 from weirflow.ml.tuning import GRID, Search, Setting, linear_scores, side_by_side
 
 # The numeric features of a sale, in table order, and its two categorical ones.
@@ -73,7 +76,8 @@ class Fitted:
 
     spec: ModelSpec
     model: PipelineModel
-    search: Search | None = None
+    train_rows: int
+    search: Search | None
 
 
 def can_be_priced() -> Column:
@@ -103,31 +107,36 @@ def fit_preparation(training: DataFrame, spec: ModelSpec) -> PipelineModel:
 
 
 def fit_models(training: DataFrame, specs: Sequence[ModelSpec]) -> list[Fitted]:
-    """Fit all the models on the same training rows, with one shared numbering of the places."""
+    """Fit all the models, searches included, from one numbering of the places and one pass over the training rows."""
+    spark = training.sparkSession
     indexers = fit_indexers(training, PLACES) if any(spec.with_location for spec in specs) else []
-    columns = dict.fromkeys(name for spec in specs for name in spec.features)
-    numbers = PipelineModel(indexers).transform(training).select("row_id", "label", *columns).persist()
+    columns = [*dict.fromkeys(name for spec in specs for name in spec.features), "label"]
+    parts = measure_moments(PipelineModel(indexers).transform(training), columns, group=is_validation())
+    if not parts:
+        raise ValueError("there are no usable sales to train on")
+    whole = reduce(operator.add, parts.values())
 
     def fit(spec: ModelSpec) -> Fitted:
         assembler = spec.assembler()
-        rows = assembler.transform(numbers)
-        search = _search(rows) if spec.tuned else None
-        regression = _regression(search.best if search else Setting()).fit(rows)
-        return Fitted(spec, PipelineModel([*(indexers if spec.with_location else []), assembler, regression]), search)
+        search = _search(spark, assembler, parts.get(False), parts.get(True)) if spec.tuned else None
+        regression = _regression(search.best if search else Setting()).fit(assembler.transform(whole.stand_ins(spark)))
+        stages = [*(indexers if spec.with_location else []), assembler, regression]
+        return Fitted(spec, PipelineModel(stages), whole.count, search)
 
-    try:
-        return side_by_side(training.sparkSession, fit, specs)
-    finally:
-        numbers.unpersist()
+    return side_by_side(spark, fit, specs)
 
 
 def _regression(setting: Setting) -> LinearRegression:
-    return LinearRegression(maxIter=10, **setting.as_params())
-
-
-def _search(rows: DataFrame) -> Search:
-    fitting = rows.where(~is_validation())
-    candidates = side_by_side(rows.sparkSession, lambda setting: _regression(setting).fit(fitting), GRID)
-    scored = linear_scores(rows.where(is_validation()), candidates)
-    errors = dict(scored.groupBy("candidate").agg(rmse("score")).collect())
+    return LinearRegression(solver="normal", maxIter=10, **setting.as_params())
+
+
+def _search(
+    spark: SparkSession, assembler: VectorAssembler, fitting: Moments | None, validation: Moments | None
+) -> Search:
+    errors = {}
+    if fitting and validation:
+        rows = assembler.transform(fitting.stand_ins(spark))
+        candidates = side_by_side(spark, lambda setting: _regression(setting).fit(rows), GRID)
+        scored = linear_scores(assembler.transform(validation.stand_ins(spark)), candidates)
+        errors = dict(scored.groupBy("candidate").agg(rmse("score")).collect())
     return Search("rmse", {setting: errors.get(place) for place, setting in enumerate(GRID)}, larger_is_better=False)

@@ -152,10 +152,9 @@ def house_price_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_price_stream_scoring(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Save the location model, then stream the house files and price every line that has all numeric features."""
     work = Workspace(spark, data_dir)
-    _train(work, houses.LOCATION_MODEL)
+    model_path = _train(work, houses.LOCATION_MODEL).model_path
     folder = work.scoring_feed("houses", HOUSE, ["line_id"], files_per_trigger)
-    model = f"{work.path('models')}/{houses.LOCATION_MODEL.name}"
-    follow(price_houses(spark, folder, model, work.path("prices"), work.path("unpriced"), work.run()))
+    follow(price_houses(spark, folder, model_path, work.path("prices"), work.path("unpriced"), work.run()))
     return work.read("prices", PRICES)
 
 

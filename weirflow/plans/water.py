@@ -123,10 +123,10 @@ def potability_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def potability_stream_scoring(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Save the potability model, then stream the water files into a table of predictions keyed by line."""
     work = Workspace(spark, data_dir)
-    _train(work)
+    model_path = _train(work).model_path
     folder = work.scoring_feed("water", WATER, ["line_id"], files_per_trigger)
     table = work.keyed_table("predictions", POTABILITY_PREDICTIONS)
-    follow(score_water(spark, folder, work.path("model"), table, work.path("unscored"), work.run()))
+    follow(score_water(spark, folder, model_path, table, work.path("unscored"), work.run()))
     return table.read()
 
 

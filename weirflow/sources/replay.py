@@ -28,8 +28,8 @@ from weirflow.storage import Files
 _MOST_SLICES = 1024
 _LEAST_MESSAGES_PER_FILE = 1000
 
-# A replayed file is read once, so it is written for speed rather than size.
-_QUICK_PARQUET = {"compression": "lz4_raw", "parquet.enable.dictionary": "false"}
+# A replayed file is read once, so it is written for speed rather than size, in row groups that tasks can share.
+_QUICK_PARQUET = {"compression": "lz4_raw", "parquet.enable.dictionary": "false", "parquet.block.size": 4 * 2**20}
 _LOSSLESS_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

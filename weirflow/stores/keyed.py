@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.operators.dedup import newest_per_key, not_among
@@ -20,6 +20,8 @@ from weirflow.stores.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
+_ROWS = "has_key=true"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -36,14 +38,6 @@ class TableSpec:
     nullable_key: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class WriteReport:
-    """How many keys a write stored, and how many of its rows had no key."""
-
-    written: int
-    rejected: int
-
-
 class TruncationNotConfirmed(ValueError):
     """An overwrite would discard the table's rows, and the caller did not say so."""
 
@@ -61,8 +55,8 @@ class KeyedTable(ABC):
     def read(self) -> DataFrame:
         """The table as it is now. Conditions on the key reach the store."""
 
-    def upsert(self, rows: DataFrame, last_by: Sequence[str] = (), distinct_keys: bool = False) -> WriteReport:
-        """Add or replace the keys in ``rows``.
+    def upsert(self, rows: DataFrame, last_by: Sequence[str] = (), distinct_keys: bool = False) -> int:
+        """Add or replace the keys in ``rows``, and return the number of rows rejected for lack of a key.
 
         ``last_by`` names columns that order the writes of one key within ``rows``; they need not be stored.
         ``distinct_keys`` promises that no key repeats, which saves the shuffle.
@@ -71,37 +65,32 @@ class KeyedTable(ABC):
 
     def overwrite(
         self, rows: DataFrame, last_by: Sequence[str] = (), distinct_keys: bool = False, confirm_truncate: bool = False
-    ) -> WriteReport:
-        """Replace the whole content by ``rows``. Without ``confirm_truncate`` nothing is touched."""
+    ) -> int:
+        """Like ``upsert``, but all other rows go. Without ``confirm_truncate`` nothing is touched."""
         if not confirm_truncate:
             raise TruncationNotConfirmed(f"overwriting {self.location} discards its rows; confirm the truncation")
         return self._write(rows, last_by, distinct_keys, truncate=True)
 
     @abstractmethod
-    def _store(self, rows: DataFrame, truncate: bool) -> None:
-        """Store rows with distinct, valid keys, evaluating them exactly once."""
+    def _store(self, winners: DataFrame, truncate: bool) -> int:
+        """Store the rows marked ``has_key``, and return the sum of ``_writes`` over the others."""
 
-    def _write(self, rows: DataFrame, last_by: Sequence[str], distinct_keys: bool, truncate: bool) -> WriteReport:
-        spec = self.spec
+    def _write(self, rows: DataFrame, last_by: Sequence[str], distinct_keys: bool, truncate: bool) -> int:
         typed = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
             *(name for name in last_by if name not in self.schema.names),
         )
         if distinct_keys:
-            winners = typed.withColumn("_writes", F.lit(1))
+            winners = typed.withColumn("_writes", F.lit(1).cast("bigint"))
         else:
-            winners = newest_per_key(typed, spec.key, (*spec.newest_by, *last_by), count_as="_writes")
-        required = [F.col(name).isNotNull() for name in spec.key if name not in spec.nullable_key]
-        has_key = reduce(operator.and_, required, F.lit(True))
-        tally = Observation()
-        counted = winners.observe(
-            tally, F.count_if(has_key).alias("written"), F.sum(F.when(~has_key, F.col("_writes"))).alias("rejected")
-        )
-        self._store(counted.where(has_key).select(*self.schema.names), truncate)
-        counts = tally.get
-        report = WriteReport(counts.get("written") or 0, counts.get("rejected") or 0)
-        log.info("%s: wrote %d keys, rejected %d rows without a key", self.location, report.written, report.rejected)
-        return report
+            winners = newest_per_key(typed, self.spec.key, (*self.spec.newest_by, *last_by), count_as="_writes")
+        rejected = self._store(winners.withColumn("has_key", self._has_key()), truncate)
+        log.info("%s: rejected %d rows without a key", self.location, rejected)
+        return rejected
+
+    def _has_key(self) -> Column:
+        required = [F.col(name).isNotNull() for name in self.spec.key if name not in self.spec.nullable_key]
+        return reduce(operator.and_, required, F.lit(True))
 
 
 class ParquetKeyedTable(KeyedTable):
@@ -113,42 +102,55 @@ class ParquetKeyedTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, max_changes: int = 16) -> None:
-        super().__init__(spark, Files(spark).absolute(path), spec)
+        self._files = Files(spark)
+        super().__init__(spark, self._files.absolute(path), spec)
         self.versions = Versions(spark, path)
         self._max_changes = max_changes
 
     def read(self) -> DataFrame:
-        versions = self.versions.current()
+        versions = self._filled_versions()
         if not versions:
             return literal_rows(self.spark, [], self.schema)
         base, *later = versions
         if not later or self.spec.newest_by:
             return self._merge(versions)
         # When the last write wins, the base is only filtered. Spark broadcasts the changed keys if they are few.
-        changes = self._merge(later)
-        return not_among(self._scan(base), self._scan(*later), self.spec.key).unionByName(changes)
+        return not_among(self._scan(base), self._scan(*later), self.spec.key).unionByName(self._merge(later))
 
     def compact(self) -> None:
         """Fold all changes into a new base, after which reads are plain scans."""
-        self._publish(self.read(), replacing_from=0)
-
-    def _store(self, rows: DataFrame, truncate: bool) -> None:
-        self._publish(rows, replacing_from=0 if truncate else None)
-        base, *changes = self.versions.current()
-        if len(changes) < self._max_changes:
+        self._rewrite(self.read(), replacing_from=0)
+
+    def _store(self, winners: DataFrame, truncate: bool) -> int:
+        # A single write takes accepted and rejected rows, because a micro-batch should be computed only once.
+        with self.versions.write(0 if truncate else None) as folder:
+            ordered = winners.sortWithinPartitions("has_key", *self.spec.key)
+            ordered.write.partitionBy("has_key").mode("append").parquet(folder)
+        self._merge_if_due()
+        rejected = f"{folder}/has_key=false"
+        if not self._files.exists(rejected):
+            return 0
+        return self.spark.read.schema("_writes bigint").parquet(rejected).agg(F.sum("_writes")).first()[0]
+
+    def _merge_if_due(self) -> None:
+        versions = self._filled_versions()
+        if len(versions) <= self._max_changes:
             return
-        files = Files(self.spark)
-        if 2 * sum(files.size(version.path) for version in changes) >= files.size(base.path):
+        base, *changes = versions
+        if 2 * sum(self._files.size(version.path) for version in changes) >= self._files.size(base.path):
             self.compact()
         else:
-            self._publish(self._merge(changes), replacing_from=changes[0].first)
+            self._rewrite(self._merge(changes), replacing_from=changes[0].first)
 
-    def _publish(self, rows: DataFrame, replacing_from: int | None) -> None:
+    def _rewrite(self, rows: DataFrame, replacing_from: int) -> None:
         with self.versions.write(replacing_from) as folder:
-            rows.sortWithinPartitions(*self.spec.key).write.mode("append").parquet(folder)
+            rows.sortWithinPartitions(*self.spec.key).write.parquet(f"{folder}/{_ROWS}")
+
+    def _filled_versions(self) -> list[Version]:
+        return [version for version in self.versions.current() if self._files.exists(f"{version.path}/{_ROWS}")]
 
     def _scan(self, *versions: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(self.schema).parquet(*(f"{version.path}/{_ROWS}" for version in versions))
 
     def _merge(self, versions: Sequence[Version]) -> DataFrame:
         if len(versions) == 1:
@@ -170,11 +172,19 @@ class CassandraTable(KeyedTable):
     def read(self) -> DataFrame:
         return self.spark.read.load(format=self.data_source, **self._options).select(*self.schema.names)
 
-    def _store(self, rows: DataFrame, truncate: bool) -> None:
-        if truncate:
-            rows.write.option("confirm.truncate", "true").save(format=self.data_source, mode="overwrite", **self._options)
-        else:
-            self._without_outdated(rows).write.save(format=self.data_source, mode="append", **self._options)
+    def _store(self, winners: DataFrame, truncate: bool) -> int:
+        winners.persist()
+        try:
+            rejected = winners.where(~F.col("has_key")).agg(F.sum("_writes")).first()[0]
+            rows = winners.where("has_key").select(*self.schema.names)
+            if truncate:
+                writer = rows.write.mode("overwrite").option("confirm.truncate", "true")
+            else:
+                writer = self._without_outdated(rows).write.mode("append")
+            writer.save(format=self.data_source, **self._options)
+        finally:
+            winners.unpersist()
+        return rejected or 0
 
     def _without_outdated(self, rows: DataFrame) -> DataFrame:
         """Cassandra lets the last write win, so rows older than the stored ones must not be sent."""

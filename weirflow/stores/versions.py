@@ -51,7 +51,8 @@ class Versions:
     def write(self, replacing_from: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it if the block succeeds.
 
-        It is added to the current versions, or takes the place of those numbered ``replacing_from`` and up.
+        It takes the place of the versions numbered ``replacing_from`` and up. Without that number it is added to the
+        current versions, unless it has stayed empty.
         """
         current = self.current()
         number = current[-1].last + 1 if current else 0
@@ -62,6 +63,9 @@ class Versions:
         except BaseException:
             folder.remove()
             raise
+        if replacing_from is None and not self._files.glob(f"{folder.path}/[^_.]*"):
+            folder.remove()
+            return
         self._files.write_text(f"{folder.path}/{_MARKER}", "")
         self._written[folder.path] = folder
         self._retire([version for version in current if version.last >= first], number)

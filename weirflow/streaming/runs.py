@@ -13,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from weirflow.session import SKEW_SETTINGS, UNSORTED_WRITE_SETTINGS, default_settings, shuffle_partitions
 from weirflow.storage import Files
 
+# State that a watermark has evicted would stay in memory as part of the version before. Only a retried task needs
+# that version, and it can load it from the checkpoint.
+_STREAM_SETTINGS = {**SKEW_SETTINGS, **UNSORTED_WRITE_SETTINGS, "spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
+
 # On a local disk, Hadoop already keeps a checksum beside every file, and Spark's default way of renaming starts
 # several processes per checkpoint file. Other file systems keep Spark's defaults.
 _LOCAL_DISK_SETTINGS = {
@@ -68,10 +72,7 @@ class StreamRun:
         name = f"{checkpoint.split('/')[-2]}-{zlib.crc32(checkpoint.encode()):08x}"
         writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**self._trigger())
         local = _LOCAL_DISK_SETTINGS if checkpoint.startswith("file:") else {}
-        with (
-            default_settings(spark, {**SKEW_SETTINGS, **UNSORTED_WRITE_SETTINGS, **local}),
-            shuffle_partitions(spark, self.state_partitions),
-        ):
+        with default_settings(spark, _STREAM_SETTINGS | local), shuffle_partitions(spark, self.state_partitions):
             yield writer
 
     def _trigger(self) -> dict:
