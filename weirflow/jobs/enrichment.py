@@ -6,16 +6,16 @@ beyond that it shuffles, and ``SKEW_SETTINGS``, which every stream starts with,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.jobs.orders import order_stream
-from weirflow.operators.joins import join_in_windows
+from weirflow.operators.joins import HotKeys, WindowJoin
 from weirflow.operators.windows import Windows
-from weirflow.schemas import POSITION
+from weirflow.schemas import CUSTOMER, POSITION
 from weirflow.sources.topics import Topic
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.streaming.runs import StreamRun
@@ -25,7 +25,7 @@ from weirflow.streaming.sinks import BatchStep, to_batch_folders, to_keyed_table
 NameReader = Callable[[], DataFrame]
 
 NAMED_ORDER = "oid string, cid string, full_name string"
-CUSTOMER_NAMES = TableSpec("cid string, full_name string", key=("cid",))
+CUSTOMER_NAMES = TableSpec(CUSTOMER, key=("cid",))
 CUSTOMER_BY_ORDER = TableSpec(
     f"{NAMED_ORDER}, received_at timestamp, msg_partition int, msg_offset bigint",
     key=("oid",),
@@ -63,7 +63,7 @@ def join_items(
     output: str,
     run: StreamRun,
     how: str = "inner",
-    hot_orders: Sequence[str] = (),
+    hot_orders: HotKeys | None = None,
 ) -> StreamingQuery:
     """Append one row per order message and item message of the same order in the same ten minutes.
 
@@ -71,8 +71,12 @@ def join_items(
     ``hot_orders`` are ids so busy that their messages should be spread over many tasks.
     """
     left, right = (order_stream(spark, topic, ["order_id"]) for topic in (orders, items))
-    matches = join_in_windows(left, right, "order_id", ITEM_WINDOWS, POSITION, how, hot_orders)
-    return to_parquet(matches.withColumnRenamed("has_partner", "has_item"), output, run)
+    join = WindowJoin("order_id", ITEM_WINDOWS, POSITION, how, hot_orders or HotKeys())
+
+    def settled(batch: DataFrame) -> DataFrame:
+        return join.settle(batch).withColumnRenamed("has_partner", "has_item")
+
+    return to_batch_folders(join.match(left, right), output, run, per_batch=settled, cache=join.needs_settling)
 
 
 def _order_customers(spark: SparkSession, topic: Topic, *keep: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.jobs.enrichment import NameReader, keep_customer_by_order
-from weirflow.jobs.orders import ARCHIVED_ORDER, archive_orders, republish_orders
+from weirflow.jobs.orders import archive_orders, republish_orders
 from weirflow.operators.messages import decode_json
+from weirflow.schemas import ARCHIVED_ORDER
+from weirflow.sources.tables import read_parquet
 from weirflow.sources.topics import Topic
 from weirflow.stores.keyed import KeyedTable
 from weirflow.streaming.control import stop_streams
@@ -50,9 +52,9 @@ class FanOut:
     def tally(self, spark: SparkSession) -> DataFrame:
         """The rows and the distinct orders that each output holds."""
         outputs = {
-            "archive": spark.read.schema(ARCHIVED_ORDER).parquet(self.archive),
+            "archive": read_parquet(spark, self.archive, ARCHIVED_ORDER),
             "json_topic": decode_json(self.json_topic.read(spark), ["order_id"]),
-            "delivered": spark.read.schema(ARCHIVED_ORDER).parquet(self.delivered),
+            "delivered": read_parquet(spark, self.delivered, ARCHIVED_ORDER),
             "customer_by_order": self.customer_by_order.read().withColumnRenamed("oid", "order_id"),
         }
         counts = F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count")

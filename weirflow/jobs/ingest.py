@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote_plus
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.numbers import is_multiple
-from weirflow.operators.csv_lines import infer_schemas
+from weirflow.operators.csv_lines import infer_schema
 from weirflow.schemas import load_schema, save_schema
-from weirflow.session import literal_rows
+from weirflow.session import literal_rows, side_by_side
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.streaming.runs import StreamRun
 from weirflow.streaming.sinks import to_parquet
@@ -27,13 +28,15 @@ def flag_jubilees(ticks: DataFrame) -> DataFrame:
     return even.withColumn("is_jubilee", is_multiple("tick_value", 10).cast("string"))
 
 
-def publish_feed_schemas(lines: DataFrame, schema_dir: str) -> DataFrame:
+def publish_feed_schemas(lines: DataFrame, feeds: Sequence[str], schema_dir: str) -> DataFrame:
     """Infer each feed's schema, store it as ``<feed>.json`` for streams to load, and list the stored columns."""
     spark = lines.sparkSession
-    columns = []
-    for feed, schema in infer_schemas(lines).items():
-        path = f"{schema_dir}/{quote_plus(feed)}.json"
-        save_schema(spark, schema, path)
+
+    def publish(feed: str) -> list[tuple]:
+        path = f"{schema_dir}/{feed}.json"
+        save_schema(spark, infer_schema(lines.where(F.col("feed") == feed)), path)
         stored = enumerate(load_schema(spark, path), start=1)
-        columns += [(feed, number, field.name, field.dataType.simpleString()) for number, field in stored]
+        return [(feed, number, field.name or None, field.dataType.simpleString()) for number, field in stored]
+
+    columns = [column for published in side_by_side(spark, publish, feeds) for column in published]
     return literal_rows(spark, columns, "feed string, column_no int, column_name string, data_type string")

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.codec import json_text, row_text, utf8_text
-from weirflow.functions.times import utc_day
-from weirflow.operators.dedup import not_among
+from weirflow.operators.dedup import first_sightings
 from weirflow.operators.messages import decode_json
-from weirflow.schemas import ORDER_FIELDS, POSITION
+from weirflow.schemas import ORDER, ORDER_FIELDS, POSITION
 from weirflow.sources.topics import Topic
-from weirflow.stores.batches import read_batches, write_batch_once
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.streaming.runs import StreamRun
-from weirflow.streaming.sinks import aggregate_to_keyed_table, to_keyed_table, to_named_table, to_parquet
+from weirflow.streaming.sinks import (
+    aggregate_to_keyed_table,
+    to_batch_folders,
+    to_keyed_table,
+    to_named_table,
+    to_parquet,
+)
 
-ORDER = ", ".join(f"{name} string" for name in ORDER_FIELDS)
-ARCHIVED_ORDER = f"{ORDER}, msg_offset bigint"
 STATUS_CHANGE = "order_id string, order_status string, sent_at timestamp"
 QUARANTINED = "msg_partition int, msg_offset bigint, reason string, value_text string"
 
@@ -101,7 +104,9 @@ def _to_route_folders(orders: DataFrame, output: str, run: StreamRun) -> Streami
 def count_routes(spark: SparkSession, topic: Topic, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep the number of messages per route in a ``ROUTE_COUNTS`` table."""
     routed = order_stream(spark, topic, ["order_status"]).groupBy(route().alias("route"))
-    return aggregate_to_keyed_table(routed.agg(F.count("*").alias("message_count")), table, run)
+    # Every task hands on three partial counts, which one partition can add up.
+    counts = routed.agg(F.count("*").alias("message_count"))
+    return aggregate_to_keyed_table(counts, table, replace(run, state_partitions=1))
 
 
 def validate_orders(spark: SparkSession, topic: Topic, output: str, run: StreamRun) -> StreamingQuery:
@@ -130,31 +135,19 @@ def validate_orders(spark: SparkSession, topic: Topic, output: str, run: StreamR
     return to_parquet(judged, output, run, ["outcome"])
 
 
-def drop_resent_changes(spark: SparkSession, topic: Topic, output: str, run: StreamRun) -> StreamingQuery:
+def drop_resent_changes(
+    spark: SparkSession, topic: Topic, output: str, run: StreamRun, horizon: str | None = None
+) -> StreamingQuery:
     """Append each status change, an order with a status and a sending time, to a Parquet table once.
 
-    A copy may come any time later, so no watermark could bound the state of a streaming deduplication. The output
-    itself is the memory instead. It is partitioned by sending day, and a micro-batch reads only the days it brings.
+    A copy may come any time later, so by default every change is remembered; run the job with ``state_on_disk``.
+    With a ``horizon`` such as '7 days', older changes are forgotten, and dropped if they arrive only then.
     """
     key = ["order_id", "order_status", "sent_at"]
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.distinct().withColumn("sent_day", utc_day("sent_at"))
-        if batch_id == 0:
-            write_batch_once(changes, output, batch_id, ["sent_day"])
-            return
-        changes.persist()
-        try:
-            days = changes.agg(F.collect_set("sent_day")).first()[0]
-            stored = read_batches(batch.sparkSession, output, f"{STATUS_CHANGE}, sent_day date, batch_id bigint")
-            earlier = stored.where(F.col("sent_day").isin(days) & (F.col("batch_id") < batch_id))
-            write_batch_once(not_among(changes, earlier, key), output, batch_id, ["sent_day"])
-        finally:
-            changes.unpersist()
-
-    messages = order_stream(spark, topic, ["order_id", "order_status"]).where(F.col("order_id").isNotNull())
-    with run.writer(messages.select(*key), output, appends_to_folder=True) as writer:
-        return writer.foreachBatch(append_new).start()
+    changes = order_stream(spark, topic, key[:2]).where(F.col("order_id").isNotNull()).select(*key)
+    if horizon:
+        changes = changes.withWatermark("sent_at", horizon)
+    return to_batch_folders(first_sightings(changes, key, unbounded=not horizon), output, run, mode="update")
 
 
 def keep_order_states(spark: SparkSession, topic: Topic, table: KeyedTable, run: StreamRun) -> StreamingQuery:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.ml import houses, water
-from weirflow.sources.csv_folder import CsvFolder
+from weirflow.sources.csv_folder import CsvFolder, identified
+from weirflow.storage import cached
 from weirflow.stores.batches import write_batch_once
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.stores.models import load_model
@@ -62,26 +63,15 @@ def _score(
     run: StreamRun,
 ) -> StreamingQuery:
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             store(batch.where(is_scorable), batch_id)
             write_batch_once(batch.where(~is_scorable), set_aside_path, batch_id)
-        finally:
-            batch.unpersist()
 
     counts = F.count_if(is_scorable).alias("scored"), F.count_if(~is_scorable).alias("set_aside")
-    lines = _identified_lines(spark, folder).observe("lines", *counts)
+    lines = identified(folder.read_stream(spark, origin=True), "line_id").observe("lines", *counts)
     with run.writer(lines, set_aside_path, appends_to_folder=True) as writer:
         return writer.foreachBatch(split).start()
 
 
-def _identified_lines(spark: SparkSession, folder: CsvFolder) -> DataFrame:
-    """The lines with a ``line_id``. Where the files have no such field, it is a hash of file name and fields."""
-    lines = folder.read_stream(spark, origin=True).drop("landed_at", "block_start")
-    if "line_id" in lines.columns:
-        return lines
-    return lines.withColumn("line_id", F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})))
-
-
 def _array(vector: str) -> Column:
     return vector_to_array(F.col(vector)).alias(vector.lower())

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from weirflow.ml import houses, water
 from weirflow.ml.datasets import held_out_rows, training_rows
 from weirflow.ml.metrics import rmse, roc_summary, threshold_counts
-from weirflow.ml.tuning import Search, coefficients, side_by_side
+from weirflow.ml.tuning import Search, coefficients
 from weirflow.operators.medians import exact_medians
-from weirflow.session import literal_rows
+from weirflow.session import literal_rows, side_by_side
 from weirflow.storage import Files
 from weirflow.stores.models import load_model, save_model
 
@@ -48,19 +48,23 @@ class PriceTraining:
 
     def report_rmse(self) -> float | None:
         """Log and return the error on the test rows."""
-        error = held_out_rows(self.scored()).agg(rmse()).first()[0]
+        error = self._scored_test_rows().agg(rmse()).first()[0]
         log.info("%s: test RMSE %s", self.spec.name, error)
         return error
 
     def error_by(self, column: str) -> DataFrame:
         """The number, mean price and error of the test rows per value of ``column``, null included."""
         measures = F.count("*").alias("test_rows"), F.avg("label").alias("mean_price"), rmse().alias("rmse")
-        return held_out_rows(self.scored()).groupBy(column).agg(*measures)
+        return self._scored_test_rows().groupBy(column).agg(*measures)
 
     def coefficients(self) -> DataFrame:
         """The intercept, and the price per unit of each feature."""
         return coefficients(self.sales.sparkSession, self.model.stages[-1], self.spec.features)
 
+    def _scored_test_rows(self) -> DataFrame:
+        # Spark moves no filter below a vector assembler, so the rows are chosen first.
+        return self.model.transform(held_out_rows(self.sales))
+
 
 @dataclass(frozen=True)
 class PotabilityTraining:
@@ -81,11 +85,11 @@ class PotabilityTraining:
 
     def evaluation(self) -> DataFrame:
         """One row on the test rows: confusion counts, and the ROC area of the predictions and of the probabilities."""
-        return roc_summary(held_out_rows(self.scored()), "probability", threshold=0.5)
+        return roc_summary(self._scored_test_rows(), "probability", threshold=0.5)
 
     def roc_curve(self) -> DataFrame:
         """Hits and false alarms on the test rows at every whole percent of probability."""
-        return threshold_counts(held_out_rows(self.scored()))
+        return threshold_counts(self._scored_test_rows())
 
     def report_auc(self) -> float | None:
         """Log and return the area under the ROC curve of the test rows' probabilities."""
@@ -93,6 +97,9 @@ class PotabilityTraining:
         log.info("potability: test area under ROC %s", area)
         return area
 
+    def _scored_test_rows(self) -> DataFrame:
+        return water.with_probability(self.model, held_out_rows(self.samples))
+
 
 def train_price_model(sales: DataFrame, spec: houses.ModelSpec, model_dir: str, set_aside_path: str) -> PriceTraining:
     """Train one price model and save it in ``model_dir`` under its name, in place of an older one."""

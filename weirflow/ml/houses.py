@@ -18,7 +18,8 @@ from weirflow.ml.categories import fit_indexers, index_name
 from weirflow.ml.datasets import is_validation, screen, with_holdout
 from weirflow.ml.metrics import rmse
 from weirflow.ml.moments import Moments, measure_moments
-from weirflow.ml.tuning import GRID, Search, Setting, linear_scores, side_by_side
+from weirflow.ml.tuning import GRID, Search, Setting, linear_scores
+from weirflow.session import side_by_side
 
 # The numeric features of a sale, in table order, and its two categorical ones.
 NUMERIC_FEATURES = (

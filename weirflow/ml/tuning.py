@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +14,6 @@ from pyspark.sql import functions as F
 
 from weirflow.session import literal_rows
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-_CONCURRENT_FITS = 6
-
 
 class Setting(NamedTuple):
     """Penalty strength, whether there is an intercept, and the L1 share of the penalty."""
@@ -66,13 +59,6 @@ class Search:
         return literal_rows(spark, rows, schema)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run the Spark jobs of several fits at once, so that the cluster is not idle while one of them takes a step."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]
-
-
 def linear_scores(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Each row's ``label`` with the ``score`` of every linear model, numbered as ``candidate``, in one pass.
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from weirflow.functions.numbers import all_finite
 from weirflow.ml.datasets import is_validation, screen, with_holdout
 from weirflow.ml.metrics import roc_summary
-from weirflow.ml.tuning import GRID, Search, Setting, linear_scores, side_by_side
+from weirflow.ml.tuning import GRID, Search, Setting, linear_scores
 from weirflow.operators.medians import filled, finite_values
-from weirflow.session import literal_rows
+from weirflow.session import literal_rows, side_by_side
+from weirflow.storage import cached
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,9 @@ FILL_VALUES = {"ph": 7.04, "sulfate": 333.0, "trihalomethanes": 66.6}
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
+# Every candidate of a search gets the same budget. Only the winner is then fitted until it has converged.
+SEARCH_ITERATIONS = 10
+
 
 def can_be_scored() -> Column:
     """True for a sample whose measurements are all ordinary numbers once the usual gaps are filled."""
@@ -87,11 +91,9 @@ def search_settings(training: DataFrame) -> Search:
     """Fit every setting without the validation rows, and judge it on them by the area under the ROC curve."""
     fitting = training.where(~is_validation())
     preparation = fit_preparation(fitting)
-    prepared = preparation.transform(fitting).select("features_sc", "label").persist()
-    try:
-        candidates = side_by_side(training.sparkSession, lambda setting: _regression(setting).fit(prepared), GRID)
-    finally:
-        prepared.unpersist()
+    regressions = [_regression(setting).setMaxIter(SEARCH_ITERATIONS) for setting in GRID]
+    with cached(preparation.transform(fitting).select("features_sc", "label")) as prepared:
+        candidates = side_by_side(training.sparkSession, lambda regression: regression.fit(prepared), regressions)
     scored = linear_scores(preparation.transform(training.where(is_validation())), candidates)
     areas = dict(roc_summary(scored, "score", by=["candidate"]).select("candidate", "auc").collect())
     return Search("auc", {setting: areas.get(place) for place, setting in enumerate(GRID)}, larger_is_better=True)

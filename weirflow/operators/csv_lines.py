@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from weirflow.functions.fields import DECIMAL_PATTERN, INTEGER_PATTERN, PLAIN_TIMESTAMP_PATTERN, is_blank, parse_field
 from weirflow.schemas import SchemaSpec, as_struct, text_struct
@@ -25,31 +35,33 @@ def data_lines(lines: DataFrame, header: bool = True) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: SchemaSpec, header: bool = True) -> DataFrame:
     """Add the fields of each data line as typed columns, as ``CsvFolder`` would read them from files."""
     struct = as_struct(schema)
-    split = F.from_csv("line_text", text_struct(struct.names).toDDL())
-    # The generator keeps Spark from copying the parse into every filter on a field.
-    parsed = data_lines(lines, header).select("*", F.explode(F.array(split)).alias("_fields"))
     fields = [parse_field(F.col("_fields")[field.name], field.dataType).alias(field.name) for field in struct]
-    return parsed.select(*lines.columns, *fields)
+    return _split(data_lines(lines, header), struct.names).select(*lines.columns, *fields)
 
 
-def infer_schemas(lines: DataFrame) -> dict[str, StructType]:
-    """The schema of each ``feed``: names from its earliest header, types from every one of its data lines.
+def infer_schema(lines: DataFrame) -> StructType:
+    """The schema of one feed: names from its earliest header, types from every one of its data lines.
 
     A column gets the first of int, bigint, double and timestamp that fits all its values, and is text if none does
     or if it has no values. Each task reduces its lines to one number per column, so next to nothing is shuffled.
     """
-    headers = lines.where(F.col("line_no") == 1).groupBy("feed").agg(F.min_by("line_text", "line_id")).collect()
-    names = {feed: next(csv.reader([text], escapechar="\\", doublequote=False)) for feed, text in headers}
-    places = [f"_{place}" for place in range(max(map(len, names.values()), default=0))]
-    if not places:
-        return {}
-    fits = parse_lines(lines, text_struct(places)).select("feed", *(_fitting_types(place) for place in places))
-    common = {feed: bits for feed, *bits in fits.groupBy("feed").agg(*map(F.bit_and, places)).collect()}
-    return {feed: _narrowest(header, common.get(feed, [None] * len(places))) for feed, header in names.items()}
-
-
-def _fitting_types(name: str) -> Column:
-    text = F.col(name)
+    header = lines.where(F.col("line_no") == 1).orderBy("line_id").select("line_text").first()
+    names = next(csv.reader([header.line_text], escapechar="\\", doublequote=False)) if header else []
+    if not names:
+        return StructType()
+    split = _split(data_lines(lines), [f"_{place}" for place in range(len(names))])
+    cells = split.select(F.posexplode(F.array("_fields.*")).alias("place", "text"))
+    fitting = dict(cells.groupBy("place").agg(F.bit_and(_fitting_types(F.col("text")))).collect())
+    return StructType([StructField(name, _narrowest(fitting.get(place))) for place, name in enumerate(names)])
+
+
+def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    # The generator keeps Spark from copying the parse into every filter on a field.
+    fields = F.from_csv("line_text", text_struct(names).toDDL())
+    return lines.select("*", F.explode(F.array(fields)).alias("_fields"))
+
+
+def _fitting_types(text: Column) -> Column:
     whole_number = (
         F.when(text.try_cast("int").isNotNull(), _INT | _BIGINT | _DOUBLE)
         .when(text.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
@@ -60,10 +72,8 @@ def _fitting_types(name: str) -> Column:
         .when(text.rlike(DECIMAL_PATTERN), _DOUBLE)
         .when(text.rlike(PLAIN_TIMESTAMP_PATTERN) & text.try_cast("timestamp_ntz").isNotNull(), _TIMESTAMP)
         .when(text.isNotNull(), 0)
-        .alias(name)
     )
 
 
-def _narrowest(names: list[str], fits: list[int | None]) -> StructType:
-    types = [next((kind for bit, kind in _TYPES.items() if bit & (bits or 0)), StringType()) for bits in fits]
-    return StructType([StructField(name, kind) for name, kind in zip(names, types, strict=False)])
+def _narrowest(fitting: int | None) -> DataType:
+    return next((kind for bit, kind in _TYPES.items() if bit & (fitting or 0)), StringType())

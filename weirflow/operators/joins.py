@@ -3,50 +3,94 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.windows import Windows, flatten_window
 
-LANES = 64
+_MOST_HOT_KEYS = 1000
 
 
-def join_in_windows(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    windows: Windows,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    hot_keys: Sequence = (),
-) -> DataFrame:
-    """Match rows with the same ``key`` in the same window. Run it in append mode.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too busy on one side of a join for a single task, and over how many lanes to spread each.
+
+    They never change the result, but must stay the same for the life of a checkpoint.
+    """
+
+    left: Sequence = ()
+    right: Sequence = ()
+    lanes: int = 64
+
+
+@dataclass(frozen=True)
+class WindowJoin:
+    """Matches the rows of two streams that have the same ``key`` in the same window.
 
     The result has the key, the window's bounds and ``has_partner``, once per match. With ``how="left"`` a left row
     without a partner comes out once, when the watermarks of both sides have passed its window. Rows are forgotten at
-    that point, so streams need ``windows.delay``.
+    that point, so ``windows`` needs a delay.
 
-    Windows already cut a busy key into pieces. Within one window, left rows of ``hot_keys`` are dealt to ``LANES``
-    lanes by their ``spread_by`` columns, and only the right rows of those keys are copied to every lane. Left rows
-    with a null key match nothing and are always dealt out. ``hot_keys`` never changes the result, but it must stay
-    the same for the life of a checkpoint.
+    Spark cannot split the state partition of a hot key at run time, so it is done here. The rows of a hot key are dealt
+    to lanes by ``row_id``, the columns that identify a row, and only their partners are copied to every lane. Left
+    rows with a null key match nothing and are always dealt out.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if left.isStreaming and not windows.delay:
-        raise ValueError("a join of two streams needs a watermark delay, or it keeps every row for ever")
-    is_hot = F.col(key).isin(*hot_keys) if hot_keys else F.lit(False)
-    own_lane = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*spread_by), F.lit(LANES))).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, LANES - 1).otherwise(0)))
-    seekers = windows.assign(left, key, own_lane.alias("_lane"))
-    partners = windows.assign(right.where(F.col(key).isNotNull()), key).select(
-        "*", every_lane.alias("_lane"), F.lit(True).alias("_partner")
-    )
-    joined = seekers.join(partners, [key, "window", "_lane"], how)
-    return flatten_window(joined.select(key, "window", F.col("_partner").isNotNull().alias("has_partner")))
-
-
-def frequent_keys(rows: DataFrame, key: str, share: float = 0.02) -> list:
-    """At most ``1 / share`` keys, among them every key that holds more than ``share`` of the rows."""
-    return sorted(rows.select(key).dropna().stat.freqItems([key], share).first()[0])
+
+    key: str
+    windows: Windows
+    row_id: Sequence[str]
+    how: str = "inner"
+    hot: HotKeys = HotKeys()
+
+    def __post_init__(self) -> None:
+        if self.how not in ("inner", "left"):
+            raise ValueError(f"how must be 'inner' or 'left', not {self.how!r}")
+        if not self.windows.delay:
+            raise ValueError("a join of two streams needs a watermark delay, or it keeps every row for ever")
+
+    def match(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The joined stream. Run it in append mode, and pass each micro-batch through ``settle``."""
+        key = F.col(self.key)
+        hot_left, hot_right = key.isin(*self.hot.left), key.isin(*self.hot.right)
+        copy_of = [F.when(hot_right, F.struct(*self.row_id)).alias("_copy_of")] if self.needs_settling else []
+        seekers = self.windows.assign(left, key, self._own_lane(hot_left | key.isNull()).alias("_left_lane"), *copy_of)
+        keyed = right.where(key.isNotNull())
+        partners = self.windows.assign(keyed, key, self._own_lane(hot_right).alias("_right_lane"))
+        joined = seekers.withColumn("_right_lane", self._every_lane(hot_right)).join(
+            partners.select("*", self._every_lane(hot_left).alias("_left_lane"), F.lit(True).alias("_partner")),
+            [self.key, "window", "_left_lane", "_right_lane"],
+            self.how,
+        )
+        marked = joined.withColumn("has_partner", F.col("_partner").isNotNull())
+        return flatten_window(marked.drop("_left_lane", "_right_lane", "_partner"))
+
+    @property
+    def needs_settling(self) -> bool:
+        """Whether ``match`` can report a miss for one lane of a row that has partners in another."""
+        return self.how == "left" and bool(self.hot.right)
+
+    def settle(self, batch: DataFrame) -> DataFrame:
+        """Keep one miss for a row that was copied to every lane and missed in all. This reads ``batch`` twice.
+
+        The copies share a window, so their misses come out in the same micro-batch.
+        """
+        if not self.needs_settling:
+            return batch
+        is_lane_miss = F.col("_copy_of").isNotNull() & ~F.col("has_partner")
+        misses = batch.where(is_lane_miss).groupBy(*batch.columns).count().where(F.col("count") == self.hot.lanes)
+        return batch.where(~is_lane_miss).unionByName(misses.drop("count")).drop("_copy_of")
+
+    def _own_lane(self, is_hot: Column) -> Column:
+        return F.when(is_hot, F.pmod(F.hash(*self.row_id), F.lit(self.hot.lanes))).otherwise(0)
+
+    def _every_lane(self, is_hot: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.when(is_hot, self.hot.lanes - 1).otherwise(0)))
+
+
+def busy_keys(rows: DataFrame, key: str, windows: Windows, least_rows: float) -> list:
+    """The keys with ``least_rows`` or more in some window, for ``HotKeys``. Of very many, the busiest are given."""
+    counts = windows.count(rows.select(key, windows.time_column).dropna(), by=[key])
+    peaks = counts.where(F.col("message_count") >= least_rows).groupBy(key).agg(F.max("message_count").alias("peak"))
+    return [row[key] for row in peaks.orderBy(F.desc("peak"), key).take(_MOST_HOT_KEYS)]

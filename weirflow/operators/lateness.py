@@ -10,25 +10,28 @@ from pyspark.sql import functions as F
 
 from weirflow.operators.medians import SKETCH_ACCURACY
 from weirflow.operators.running import running_max
+from weirflow.storage import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def with_newest_seen(messages: DataFrame) -> DataFrame:
-    """Add ``newest_seen``: the greatest ``sent_at`` among the messages that were received strictly earlier.
+def polls(messages: DataFrame) -> DataFrame:
+    """Per ``received_at``: the ``oldest`` time sent, and ``newest_seen``, the greatest among all earlier polls.
 
     The running maximum is taken over one row per poll, however many messages a poll brought.
     """
-    polls = messages.groupBy("received_at").agg(F.max("sent_at").alias("sent_at"))
-    seen = running_max(polls, "sent_at", ["received_at"])
-    return messages.join(seen.select("received_at", F.col("sent_at_before").alias("newest_seen")), "received_at")
+    spans = messages.groupBy("received_at").agg(F.min("sent_at").alias("oldest"), F.max("sent_at").alias("newest"))
+    seen = running_max(spans, "newest", ["received_at"])
+    return seen.select("received_at", "oldest", F.col("newest_before").alias("newest_seen"))
 
 
 def late_messages(messages: DataFrame, delay: timedelta) -> DataFrame:
     """The messages sent before ``watermark_at``, which trails the newest time seen on their arrival by ``delay``."""
-    watermark = F.timestamp_micros(F.unix_micros("newest_seen") - delay // _MICROSECOND)
-    marked = with_newest_seen(messages).select(*messages.columns, watermark.alias("watermark_at"))
-    return marked.where(F.col("sent_at") < F.col("watermark_at"))
+    watermark = F.timestamp_micros(F.unix_micros("newest_seen") - delay // _MICROSECOND).alias("watermark_at")
+    late_polls = polls(messages).where(F.col("oldest") < watermark).select("received_at", watermark)
+    # Once written, their size is known, so Spark need not shuffle the messages unless there are very many.
+    marked = messages.join(materialize(late_polls, "late-polls"), "received_at")
+    return marked.where(F.col("sent_at") < F.col("watermark_at")).select(*messages.columns, "watermark_at")
 
 
 def lag_quantiles(messages: DataFrame, percent_points: Sequence[int]) -> DataFrame:

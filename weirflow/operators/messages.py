@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.functions.codec import framed_object, parse_framed, utf8_text
@@ -28,6 +28,11 @@ def decode_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return members.select(*messages.columns, "_members.*", F.col("_members").isNotNull().alias("is_readable"))
 
 
+def as_messages(rows: DataFrame, column: str) -> DataFrame:
+    """One message without a key per row, ready to be published, whose value is the text ``column``."""
+    return rows.select(F.lit(None).cast("binary").alias("msg_key"), F.col(column).cast("binary").alias("msg_value"))
+
+
 def with_text(messages: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``: the key and the whole value as UTF-8 text."""
     return messages.withColumns({"key_text": utf8_text(F.col("msg_key")), "value_text": utf8_text(F.col("msg_value"))})
@@ -59,10 +64,10 @@ def topic_sizes(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of missing offsets between two messages of a partition of one topic.
 
-    A topic has few partitions, so sorting each in one task would not scale. Neighbours are compared within small
-    blocks of offsets, and only the first and last offset of each block go on to the next level.
+    A topic has few partitions, so sorting each in one task would not scale. Runs of offsets are compared with their
+    neighbours within small blocks, and only the first and last offset of each block go on to the next level.
     """
-    spans = messages.select("msg_partition", F.col("msg_offset").alias("low"), F.col("msg_offset").alias("high"))
+    spans = _offset_runs(messages)
     levels = []
     for bits in _BLOCK_BITS:
         blocked = spans.withColumn("block", F.shiftright("low", bits) if bits else F.lit(0))
@@ -79,3 +84,18 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             (F.col("low") - F.col("previous") - 1).alias("missing_count"),
         )
     )
+
+
+def _offset_runs(messages: DataFrame) -> DataFrame:
+    """Unbroken runs of offsets, ``low`` to ``high``. Tasks pack 64 offsets into the bits of a word for the shuffle."""
+    words = messages.groupBy("msg_partition", F.col("msg_offset").bitwiseAND(~63).alias("base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("held")
+    )
+
+    def edges(neighbours: Column) -> Column:
+        bits = F.col("held").bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+
+    firsts, lasts = edges(F.shiftleft("held", 1)).alias("first"), edges(F.shiftrightunsigned("held", 1)).alias("last")
+    runs = words.select("msg_partition", "base", F.inline(F.arrays_zip(firsts, lasts)))
+    return runs.selectExpr("msg_partition", "base + first AS low", "base + last AS high")

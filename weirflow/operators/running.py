@@ -70,8 +70,8 @@ def _accumulate(
 ) -> DataFrame:
     """Combine each column over the earlier rows of the range (near), the earlier ranges (far) and the whole group."""
     # Range bounds come from a sample and differ between evaluations, so each row's range is written down.
-    ranged = materialize(rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()), "ranges")
-    ranged = ranged.withColumn("_piece", F.struct(*within, "_range"))
+    numbered = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(numbered, "ranges").withColumn("_piece", F.struct(*within, "_range"))
 
     group = Window.partitionBy(*(F.col("_piece")[name] for name in within))
     earlier_ranges = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.jobs import audits as jobs
-from weirflow.jobs.orders import ARCHIVED_ORDER
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.orders import NEWEST_STATES_SQL
 from weirflow.plans.workspace import ORDER_TOPIC, Workspace
+from weirflow.schemas import ARCHIVED_ORDER
 from weirflow.sources.tables import read_table
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.jobs import enrichment as jobs
 from weirflow.jobs.windowed import ARRIVAL, WINDOW
-from weirflow.operators.joins import frequent_keys
+from weirflow.operators.joins import HotKeys, busy_keys
 from weirflow.operators.messages import decode_json
 from weirflow.plans import sql_parts as sql
-from weirflow.plans.workspace import ITEM_TOPIC, OrderReplay
+from weirflow.plans.workspace import ITEM_TOPIC, ORDER_TOPIC, OrderReplay
 from weirflow.schemas import POSITION
 from weirflow.streaming.control import follow
 
@@ -34,8 +34,9 @@ def customer_by_order_upsert_stream(spark: SparkSession, data_dir: str) -> DataF
     names = work.table("customer_names")
     table = work.keyed_table("customer_by_order", jobs.CUSTOMER_BY_ORDER)
     work.play(
-        lambda topic: jobs.keep_customer_by_order(spark, topic, lambda: names, table, work.run()),
+        lambda topic, run: jobs.keep_customer_by_order(spark, topic, lambda: names, table, run),
         [*POSITION, "msg_value"],
+        work.receive_order(least_slices=2),
     )
     return table.read().select("oid", "cid", "full_name")
 
@@ -84,14 +85,20 @@ ITEM_MATCHES_AND_MISSES_SQL = f"""{_BOTH_SIDES}
 def _join_items(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     """Play both topics back in step, cut at the same receive times."""
     work = OrderReplay(spark, data_dir)
-    sample = decode_json(work.messages().sample(_HOT_ORDER_SAMPLE, seed=0), ["order_id"])
-    hot_orders = frequent_keys(sample, "order_id")
-    slices = work.receive_order()
-    with (
-        work.sliced([*POSITION, "msg_value"], slices) as orders,
-        work.sliced(["msg_value"], slices, ITEM_TOPIC) as items,
-    ):
+    hot_orders = HotKeys(_hot_orders(work, ORDER_TOPIC), _hot_orders(work, ITEM_TOPIC), lanes=4 * work.tasks)
+    columns, slices = [*POSITION, "msg_value"], work.receive_order()
+    with work.sliced(columns, slices) as orders, work.sliced(columns, slices, ITEM_TOPIC) as items:
         for last in sorted({*orders.slices, *items.slices}):
             topics = orders.up_to(last), items.up_to(last)
-            follow(jobs.join_items(spark, *topics, work.path("matches"), work.run(), how, hot_orders))
+            follow(jobs.join_items(spark, *topics, work.path("matches"), work.stateful_run(), how, hot_orders))
     return work.read("matches", f"order_id string, {WINDOW}, has_item boolean")
+
+
+def _hot_orders(work: OrderReplay, topic: str) -> list[str]:
+    """The orders that alone would fill a tenth of a task in some window."""
+    least_messages = work.messages_per_task / 10
+    messages = work.messages(topic)
+    if messages.count() < least_messages:
+        return []
+    glimpse = decode_json(messages.sample(_HOT_ORDER_SAMPLE, seed=0), ["order_id"])
+    return busy_keys(glimpse, "order_id", jobs.ITEM_WINDOWS, least_messages * _HOT_ORDER_SAMPLE)

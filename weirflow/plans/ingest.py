@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirflow.jobs.ingest import flag_jubilees, ingest_csv, publish_feed_schemas
 from weirflow.plans import sql_parts as sql
@@ -59,8 +58,7 @@ TYPED_HOUSES_SQL = f"SELECT file_name, {_HOUSE_FIELDS} FROM {sql.csv_fields('sco
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store the column names and types of the house files and the water files, from all their lines."""
     work = Workspace(spark, data_dir)
-    lines = work.table("scoring_lines").where(F.col("feed").isin("houses", "water"))
-    return publish_feed_schemas(lines, work.path("schemas"))
+    return publish_feed_schemas(work.table("scoring_lines"), ["houses", "water"], work.path("schemas"))
 
 
 _FIRST_FITTING_TYPE = " ".join(

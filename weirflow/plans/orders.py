@@ -14,7 +14,7 @@ from weirflow.jobs.fan_out import FanOut
 from weirflow.operators.messages import with_text
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import OrderReplay
-from weirflow.schemas import ORDER_FIELDS, POSITION
+from weirflow.schemas import ARCHIVED_ORDER, ORDER_FIELDS, POSITION
 from weirflow.sources.topics import FolderTopic
 from weirflow.streaming.control import active_streams, drain, follow
 
@@ -26,9 +26,12 @@ _ORDERS = sql.decoded()
 def orders_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every decoded message in a Parquet folder. The job is stopped part-way and restarted."""
     work = OrderReplay(spark, data_dir)
-    archive = work.path("archive")
-    work.play(lambda topic: jobs.archive_orders(spark, topic, archive, work.run()), ["msg_offset", "msg_value"])
-    return work.read("archive", jobs.ARCHIVED_ORDER)
+    work.play(
+        lambda topic, run: jobs.archive_orders(spark, topic, work.path("archive"), run),
+        ["msg_offset", "msg_value"],
+        work.receive_order(least_slices=2),
+    )
+    return work.read("archive", ARCHIVED_ORDER)
 
 
 ARCHIVED_ORDERS_SQL = f"SELECT {sql.ORDER_COLUMNS}, msg_offset FROM {_ORDERS}"
@@ -90,7 +93,7 @@ def orders_route_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each order and store it in the folder of its route, with counts per route and micro-batch in the log."""
     work = OrderReplay(spark, data_dir)
     follow(jobs.route_stamped_orders(spark, work.topic(), work.path("routes"), work.run()))
-    return work.read("routes", f"route string, {jobs.ARCHIVED_ORDER}, random_digit_column double, ts_column timestamp")
+    return work.read("routes", f"route string, {ARCHIVED_ORDER}, random_digit_column double, ts_column timestamp")
 
 
 # The routed orders, apart from their stamps.
@@ -127,7 +130,7 @@ QUARANTINE_SQL = f"""
 def orders_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each status change once, however often and however late it was resent."""
     work = OrderReplay(spark, data_dir)
-    follow(jobs.drop_resent_changes(spark, work.topic(), work.path("changes"), work.run()))
+    follow(jobs.drop_resent_changes(spark, work.topic(), work.path("changes"), work.stateful_run()))
     return work.read("changes", jobs.STATUS_CHANGE)
 
 
@@ -138,8 +141,11 @@ def order_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge several micro-batches into a keyed table that holds the newest state of every order."""
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("order_states", jobs.ORDER_STATES)
-    columns = [*POSITION, "sent_at", "msg_value"]
-    work.play(lambda topic: jobs.keep_order_states(spark, topic, table, work.run()), columns)
+    work.play(
+        lambda topic, run: jobs.keep_order_states(spark, topic, table, run),
+        [*POSITION, "sent_at", "msg_value"],
+        work.receive_order(least_slices=2),
+    )
     return table.read().select(*ORDER_FIELDS, "sent_at")
 
 

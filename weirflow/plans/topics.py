@@ -6,12 +6,11 @@ import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weirflow.jobs.orders import order_stream
 from weirflow.jobs.windowed import append_closed_counts
 from weirflow.operators.lateness import lag_quantiles, late_messages
-from weirflow.operators.messages import offset_gaps, partition_offsets, topic_sizes, with_text
+from weirflow.operators.messages import as_messages, offset_gaps, partition_offsets, topic_sizes, with_text
 from weirflow.operators.windows import Windows
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import ITEM_TOPIC, ORDER_TOPIC, OrderReplay, Workspace
@@ -30,8 +29,8 @@ def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ORDER_TOPIC).unionByName(read_table(spark, data_dir, ITEM_TOPIC))
 
 
-def _quarter(messages: DataFrame) -> int:
-    return max(1, math.ceil(messages.count() / 4))
+def _quarter(work: OrderReplay) -> int:
+    return max(1, math.ceil(work.message_count / 4))
 
 
 def topic_dump_from_beginning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def topic_publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the pair files to a new topic with three partitions, and read it from the beginning."""
     work = Workspace(spark, data_dir)
     topic = FolderTopic(work.path("lines"), partitions=3)
-    topic.publish(work.table("pair_lines").select(F.lit(None).alias("msg_key"), F.col("line_text").alias("msg_value")))
+    topic.publish(as_messages(work.table("pair_lines"), "line_text"))
     return with_text(topic.read(spark)).select(*POSITION, "key_text", "value_text")
 
 
@@ -108,7 +107,7 @@ def orders_rate_limited_read(spark: SparkSession, data_dir: str, messages_per_tr
     work = OrderReplay(spark, data_dir)
     backlog = work.messages().select(*POSITION, "msg_value")
     with temporary_folder(spark, "replay") as folder:
-        topic = paced_topic(backlog, POSITION, folder, messages_per_trigger or _quarter(backlog), work.tasks)
+        topic = paced_topic(backlog, POSITION, folder, messages_per_trigger or _quarter(work), work.tasks)
         orders = order_stream(spark, topic, ["order_id"]).select(*POSITION, "order_id")
         follow(to_batch_folders(orders, work.path("orders"), work.run()))
     return work.read("orders", "msg_partition int, msg_offset bigint, order_id string, batch_id bigint")
@@ -120,8 +119,8 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     times = work.messages().select("received_at", *POSITION, "sent_at")
     minutes = Windows("sent_at", "1 minute", delay="1 hour")
     with temporary_folder(spark, "replay") as folder:
-        topic = paced_topic(times, ["received_at", *POSITION], folder, _quarter(times), work.tasks)
-        query = append_closed_counts(spark, topic, minutes, work.path("counts"), work.run(trigger_seconds=0))
+        topic = paced_topic(times, ["received_at", *POSITION], folder, _quarter(work), work.tasks)
+        query = append_closed_counts(spark, topic, minutes, work.path("counts"), work.stateful_run(trigger_seconds=0))
         try:
             query.processAllAvailable()
             return progress_report(spark, query)

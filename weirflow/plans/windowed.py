@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from weirflow.operators.windows import Windows
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import OrderReplay
 from weirflow.sources.replay import daily_slices
+from weirflow.sources.topics import Topic
 from weirflow.streaming.control import follow
 
 log = logging.getLogger(__name__)
@@ -66,7 +68,7 @@ SLIDING_FIRST_PER_INSTANT_SQL = f"""
 def _first_per_instant(spark: SparkSession, data_dir: str, schema: str, **window: str) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     output = work.path("firsts")
-    work.play(lambda topic: jobs.first_status_per_instant(spark, topic, output, work.run(), **window), ["msg_value"])
+    work.play(lambda topic, run: jobs.first_status_per_instant(spark, topic, output, run, **window), ["msg_value"])
     return work.read("firsts", schema)
 
 
@@ -89,7 +91,7 @@ SLIDING_STATUSES_SQL = f"SELECT DISTINCT order_status, window_start, window_end
 def _first_per_window(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     output = work.path("firsts")
-    work.play(lambda topic: jobs.first_status_per_window(spark, topic, windows, output, work.run()), ["msg_value"])
+    work.play(lambda topic, run: jobs.first_status_per_window(spark, topic, windows, output, run), ["msg_value"])
     return work.read("firsts", f"order_status string, {jobs.WINDOW}")
 
 
@@ -103,7 +105,7 @@ def minute_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("counts", jobs.WINDOW_COUNTS)
     minutes = Windows("received_at", "1 minute")
-    follow(jobs.keep_window_counts(spark, work.topic(), minutes, table, work.run(), mode="complete"))
+    follow(jobs.keep_window_counts(spark, work.topic(), minutes, table, work.stateful_run(), mode="complete"))
     return table.read()
 
 
@@ -121,7 +123,7 @@ SLIDING_COUNTS_SQL = f"SELECT {_COUNTS} FROM {sql.windowed(sql.messages(), 'rece
 def _updated_counts(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("counts", jobs.WINDOW_COUNTS)
-    work.play(lambda topic: jobs.keep_window_counts(spark, topic, windows, table, work.run()))
+    work.play(lambda topic, run: jobs.keep_window_counts(spark, topic, windows, table, run))
     return table.read()
 
 
@@ -145,7 +147,7 @@ def _closed_counts(
 ) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     output = work.path("counts")
-    work.play(lambda topic: jobs.append_closed_counts(spark, topic, windows, output, work.run()), columns, slices)
+    work.play(lambda topic, run: jobs.append_closed_counts(spark, topic, windows, output, run), columns, slices)
     return work.read("counts", jobs.WINDOW_COUNTS.schema)
 
 
@@ -154,7 +156,7 @@ def event_time_counts_change_log(spark: SparkSession, data_dir: str) -> DataFram
     work = OrderReplay(spark, data_dir)
     hours = Windows("sent_at", "1 hour", "30 minutes", delay="1 hour")
     work.play(
-        lambda topic: jobs.log_count_revisions(spark, topic, hours, work.path("revisions"), work.run()),
+        lambda topic, run: jobs.log_count_revisions(spark, topic, hours, work.path("revisions"), run),
         ["sent_at"],
         daily_slices("received_at"),
     )
@@ -198,17 +200,20 @@ def status_counts_resume_after_stop(spark: SparkSession, data_dir: str) -> DataF
     def fail(batch_id: int) -> None:
         raise PlannedFailure(f"recovery drill after writing batch {batch_id}")
 
-    with work.sliced(["msg_value"], work.receive_order()) as sliced:
+    def count(topic: Topic, after_write: Callable[[int], None] | None = None) -> None:
+        follow(jobs.keep_status_counts(spark, topic, windows, table, work.stateful_run(), after_write))
+
+    with work.sliced(["msg_value"], work.receive_order(least_slices=2)) as sliced:
         *earlier, whole = sliced.views()
         for topic in earlier:
-            follow(jobs.keep_status_counts(spark, topic, windows, table, work.run()))
+            count(topic)
         try:
-            follow(jobs.keep_status_counts(spark, whole, windows, table, work.run(), after_write=fail))
+            count(whole, after_write=fail)
         except StreamingQueryException as error:
             if PlannedFailure.__name__ not in str(error):
                 raise
             log.info("the job failed as planned; restarting it from its checkpoint")
-        follow(jobs.keep_status_counts(spark, whole, windows, table, work.run()))
+        count(whole)
     return table.read()
 
 
@@ -221,7 +226,7 @@ def hourly_distinct_orders_approx(spark: SparkSession, data_dir: str) -> DataFra
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("estimates", jobs.DISTINCT_ESTIMATES)
     hours = Windows("received_at", "1 hour", delay="1 hour")
-    work.play(lambda topic: jobs.keep_distinct_estimates(spark, topic, hours, table, work.run()), ["msg_value"])
+    work.play(lambda topic, run: jobs.keep_distinct_estimates(spark, topic, hours, table, run), ["msg_value"])
     return table.read().drop("window_end")
 
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.schemas import SchemaSpec, as_struct, load_schema, save_schema
+from weirflow.schemas import SchemaSpec, load_schema, save_schema
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.replay import SlicedTopic, even_time_slices, landing_folder
-from weirflow.sources.tables import read_table, table_path
+from weirflow.sources.tables import read_parquet, read_table, table_path
 from weirflow.sources.topics import FolderTopic, Topic
-from weirflow.storage import Files, scratch_folder, temporary_folder
+from weirflow.storage import scratch_folder, temporary_folder
 from weirflow.stores.keyed import ParquetKeyedTable, TableSpec
 from weirflow.streaming.control import follow
 from weirflow.streaming.runs import StreamRun
@@ -24,9 +25,16 @@ from weirflow.streaming.runs import StreamRun
 ORDER_TOPIC = "order_messages"
 ITEM_TOPIC = "order_item_messages"
 
-# How much one task takes in a micro-batch. A larger topic gets more micro-batches, not larger ones.
-_MESSAGES_PER_TASK = 1_000_000
-_BYTES_PER_TASK = 128 * 2**20
+# The session setting for how many messages one task takes in a replayed micro-batch. A larger topic gets more
+# micro-batches, not larger ones.
+MESSAGES_PER_TASK = "spark.weirflow.replay.messagesPerTask"
+_DEFAULT_MESSAGES_PER_TASK = 1_000_000
+
+# State stays on the executors' heap for a topic of up to this many micro-batches, and goes to their disks beyond.
+_BATCHES_ON_HEAP = 2
+
+# A job without state holds nothing between rows, so its micro-batches are limited only to commit now and then.
+_STATELESS_BYTES_PER_CORE = 2**30
 
 
 class Workspace:
@@ -47,8 +55,7 @@ class Workspace:
 
     def read(self, name: str, schema: SchemaSpec) -> DataFrame:
         """The columns ``schema`` of the Parquet output at ``path(name)``."""
-        struct = as_struct(schema)
-        return self.spark.read.schema(struct).parquet(self.path(name)).select(*struct.names)
+        return read_parquet(self.spark, self.path(name), schema)
 
     def keyed_table(self, name: str, spec: TableSpec) -> ParquetKeyedTable:
         """An empty keyed table."""
@@ -71,39 +78,63 @@ class Workspace:
 class OrderReplay(Workspace):
     """A run of a plan that streams the captured order topic."""
 
+    def messages(self, name: str = ORDER_TOPIC) -> DataFrame:
+        """All messages of a captured topic."""
+        return self.table(name)
+
+    def topic(self, name: str = ORDER_TOPIC) -> FolderTopic:
+        """A topic as it lies, without a copy, for jobs to which the order of messages does not matter."""
+        limit = _STATELESS_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return FolderTopic(table_path(self._data_dir, name), options={"maxBytesPerTrigger": limit})
+
+    @cached_property
+    def message_count(self) -> int:
+        """The size of the order topic, which Spark takes from the file footers."""
+        return self.messages().count()
+
+    @cached_property
+    def messages_per_task(self) -> int:
+        """The value of the setting ``MESSAGES_PER_TASK``."""
+        return int(self.spark.conf.get(MESSAGES_PER_TASK, str(_DEFAULT_MESSAGES_PER_TASK)))
+
     @cached_property
     def tasks(self) -> int:
         """Tasks per micro-batch: one per core, or up to the session's shuffle partitions if the topic is large."""
-        size = Files(self.spark).size(table_path(self._data_dir, ORDER_TOPIC))
-        wanted = min(math.ceil(size / _BYTES_PER_TASK), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return max(wanted, self.spark.sparkContext.defaultParallelism)
-
-    def run(self, trigger_seconds: float | None = None) -> StreamRun:
-        return StreamRun(self.path("checkpoint"), trigger_seconds, state_partitions=self.tasks)
+        needed = math.ceil(self.message_count / self.messages_per_task)
+        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(min(needed, allowed), self.spark.sparkContext.defaultParallelism)
 
-    def messages(self, name: str = ORDER_TOPIC) -> DataFrame:
-        """All messages of a captured topic."""
-        return FolderTopic(table_path(self._data_dir, name)).read(self.spark)
+    @cached_property
+    def batch_count(self) -> int:
+        """The number of micro-batches in which no task gets more than its share of messages."""
+        return max(1, math.ceil(self.message_count / (self.messages_per_task * self.tasks)))
 
-    def topic(self) -> FolderTopic:
-        """The order topic as it lies, without a copy, for jobs to which the order of messages does not matter."""
-        limit = {"maxBytesPerTrigger": 8 * _BYTES_PER_TASK * self.tasks}
-        return FolderTopic(table_path(self._data_dir, ORDER_TOPIC), options=limit)
+    def stateful_run(self, trigger_seconds: float | None = None) -> StreamRun:
+        """The plan's checkpoint, with the partitions and the store for state chosen by the size of the topic."""
+        on_disk = self.batch_count > _BATCHES_ON_HEAP
+        return replace(self.run(trigger_seconds), state_partitions=self.tasks, state_on_disk=on_disk)
 
-    def receive_order(self) -> Column:
-        """Slices of the receive time, each of a size that suits one micro-batch."""
-        return even_time_slices(self.messages(), "received_at", _MESSAGES_PER_TASK * self.tasks)
+    def receive_order(self, least_slices: int = 1) -> Column | None:
+        """Slices of the receive time that each suit one micro-batch, or ``None`` if one slice holds everything."""
+        count = max(least_slices, self.batch_count)
+        return even_time_slices(self.messages(), "received_at", count) if count > 1 else None
 
     @contextmanager
-    def sliced(self, columns: Sequence[str], slices: Column, name: str = ORDER_TOPIC) -> Iterator[SlicedTopic]:
-        """The message columns that a job reads, laid out in slices until the block ends."""
+    def sliced(self, columns: Sequence[str], slices: Column | None, name: str = ORDER_TOPIC) -> Iterator[SlicedTopic]:
+        """``received_at`` and the other columns that a job reads, in slices, until the block ends."""
+        if slices is None:
+            yield SlicedTopic.whole(table_path(self._data_dir, name))
+            return
         with temporary_folder(self.spark, "replay") as folder:
             yield SlicedTopic.write(self.messages(name).select("received_at", *columns), slices, folder)
 
     def play(
-        self, start_job: Callable[[Topic], StreamingQuery], columns: Sequence[str] = (), slices: Column | None = None
+        self,
+        start_job: Callable[[Topic, StreamRun], StreamingQuery],
+        columns: Sequence[str] = (),
+        slices: Column | None = None,
     ) -> None:
-        """Feed a job ``received_at`` and ``columns`` in receive order, stopping and restarting it after each slice."""
+        """Feed a job the topic slice by slice, by default in receive order, with a stop and a restart after each."""
         with self.sliced(columns, self.receive_order() if slices is None else slices) as sliced:
             for topic in sliced.views():
-                follow(start_job(topic))
+                follow(start_job(topic, self.stateful_run()))

@@ -30,7 +30,11 @@ ORDER_FIELDS = (
     "order_delivered_customer_date",
     "order_estimated_delivery_date",
 )
+ORDER = ", ".join(f"{name} string" for name in ORDER_FIELDS)
+ARCHIVED_ORDER = f"{ORDER}, msg_offset bigint"
 
+CUSTOMER = "cid string, full_name string"
+USER = "user_id bigint, display_name string, created_at timestamp"
 TICK = "tick_value bigint, tick_at timestamp"
 
 # The fields of the CSV feeds, by position.
@@ -46,6 +50,25 @@ WATER = (
     "organic_carbon double, trihalomethanes double, turbidity double, potability int"
 )
 
+# One line of a landing folder that was captured as a table. line_no counts from 1 within a file.
+LINE = "line_id bigint, file_name string, landed_at timestamp, line_no int, line_text string"
+
+# The tables in a folder of captured input.
+CAPTURED_TABLES = {
+    "order_messages": MESSAGE,
+    "order_item_messages": MESSAGE,
+    "order_archive": ARCHIVED_ORDER,
+    "customer_names": CUSTOMER,
+    "customer_name_writes": f"write_id bigint, {CUSTOMER}",
+    "users_many": USER,
+    "rate_ticks": TICK,
+    "pair_lines": LINE,
+    "category_lines": LINE,
+    "scoring_lines": f"feed string, {LINE}",
+    "house_prices": f"row_id bigint, {HOUSE}",
+    "water_samples": f"row_id bigint, {WATER}",
+}
+
 
 def as_struct(spec: SchemaSpec) -> StructType:
     """Accept a schema as a ``StructType``, as DDL text or as Spark's JSON text."""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +28,10 @@ SKEW_SETTINGS = {
 UNSORTED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _SETTINGS_LOCK = threading.RLock()
+_CONCURRENT_JOBS = 6
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def build_session(
@@ -76,6 +83,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do ``work`` for several items at once, so that the cluster is not idle between the Spark jobs of each."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
+
+
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:

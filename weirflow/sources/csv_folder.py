@@ -55,6 +55,18 @@ class CsvFolder:
         return text.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def identified(lines: DataFrame, id_column: str) -> DataFrame:
+    """Lines that were read with their origin, with a 64-bit id in place of it; only ``file_name`` stays.
+
+    Files should bring the id as a field. Where they do not, it is a hash of the file's name and the line's values,
+    which is the same in every run, and also for two equal lines of one file.
+    """
+    named = lines.drop("landed_at", "block_start")
+    if id_column in named.columns:
+        return named
+    return named.withColumn(id_column, F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header under the schema that Spark infers, at the price of one more pass over them."""
     return spark.read.csv(path, header=True, inferSchema=True)

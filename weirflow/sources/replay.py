@@ -7,9 +7,8 @@ writes every file; nothing passes through one machine, and a busy hour or a huge
 
 from __future__ import annotations
 
-import math
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,6 @@ from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.topics import FolderTopic
 from weirflow.storage import Files
 
-_MOST_SLICES = 1024
 _LEAST_MESSAGES_PER_FILE = 1000
 
 # A replayed file is read once, so it is written for speed rather than size, in row groups that tasks can share.
@@ -38,16 +36,12 @@ _LOSSLESS_CSV = {
 }
 
 
-def even_time_slices(rows: DataFrame, time_column: str, rows_per_slice: int | None = None) -> Column:
-    """Number stretches of time, at least two, that hold about equally many of the rows and never are empty."""
+def even_time_slices(rows: DataFrame, time_column: str, count: int) -> Column:
+    """Number up to ``count`` stretches of time that hold about equally many rows. No instant is divided."""
     micros = F.unix_micros(time_column)
-    grid = F.expr(f"array({', '.join(f'{step / _MOST_SLICES}D' for step in range(_MOST_SLICES))})")
-    count, newest, quantiles = rows.agg(F.count("*"), F.max(micros), F.percentile_approx(micros, grid, 2000)).first()
-    if not count:
-        return F.lit(0)
-    slices = min(max(2, math.ceil(count / (rows_per_slice or count))), _MOST_SLICES)
-    ends = {quantiles[step * _MOST_SLICES // slices] for step in range(1, slices)} - {newest}
-    return F.size(F.filter(F.lit(sorted(ends)).cast("array<bigint>"), lambda end: end < micros))
+    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
+    ends = rows.agg(F.percentile_approx(micros, shares, 100 * count)).first()[0] or []
+    return F.size(F.filter(F.lit(sorted(set(ends))).cast("array<bigint>"), lambda end: end < micros))
 
 
 def daily_slices(time_column: str) -> Column:
@@ -64,7 +58,13 @@ class SlicedTopic:
     """
 
     folder: str
-    slices: tuple[int, ...]
+    slices: Mapping[int, str]
+
+    @classmethod
+    def whole(cls, path: str) -> SlicedTopic:
+        """A table of messages as a single slice, which needs no copy."""
+        folder, _, name = path.rpartition("/")
+        return cls(folder, {0: name})
 
     @classmethod
     def write(cls, messages: DataFrame, slice_number: Column, folder: str) -> SlicedTopic:
@@ -73,17 +73,17 @@ class SlicedTopic:
         writer = messages.withColumn("slice", slice_number).write.options(**_QUICK_PARQUET)
         with default_settings(spark, UNSORTED_WRITE_SETTINGS):
             writer.partitionBy("slice").mode("append").parquet(folder)
-        found = sorted(int(path.rpartition("=")[2]) for path in Files(spark).glob(f"{folder}/slice=*"))
-        return cls(folder, tuple(found or [0]))
+        names = [path.rpartition("/")[2] for path in Files(spark).glob(f"{folder}/slice=*")]
+        return cls(folder, {int(name.removeprefix("slice=")): name for name in names})
 
     def up_to(self, last: int) -> FolderTopic:
         """The topic with the slices up to and including ``last``."""
-        numbers = sorted({last, *(number for number in self.slices if number < last)})
-        return FolderTopic(f"{self.folder}/slice={{{','.join(map(str, numbers))}}}")
+        names = [name for number, name in self.slices.items() if number <= last]
+        return FolderTopic(f"{self.folder}/{{{','.join(names or ['nothing'])}}}")
 
     def views(self) -> list[FolderTopic]:
-        """The topic after each slice, oldest first."""
-        return [self.up_to(number) for number in self.slices]
+        """The topic after each slice, oldest first. An empty topic has one view."""
+        return [self.up_to(number) for number in sorted(self.slices) or [0]]
 
 
 def paced_topic(

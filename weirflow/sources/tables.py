@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.schemas import SchemaSpec, as_struct
+from weirflow.schemas import CAPTURED_TABLES, SchemaSpec, as_struct
 from weirflow.storage import Files
 
 
@@ -16,8 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a folder of tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the ``CAPTURED_TABLES`` of a folder of tables."""
+    return spark.read.schema(CAPTURED_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: SchemaSpec) -> DataFrame:
+    """Exactly the columns ``schema`` of a folder, which may still be empty. Partition columns can be among them."""
+    struct = as_struct(schema)
+    return spark.read.schema(struct).parquet(path).select(*struct.names)
 
 
 def stream_parquet(

@@ -152,4 +152,4 @@ def _from_records(records: DataFrame) -> DataFrame:
 
 
 def _to_records(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.select(F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary")).toDF("key", "value")

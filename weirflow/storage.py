@@ -40,10 +40,6 @@ class Files:
         system, location = self._resolve(path)
         return system.getContentSummary(location).getLength()
 
-    def make_folder(self, path: str) -> None:
-        system, location = self._resolve(path)
-        system.mkdirs(location)
-
     def rename(self, path: str, target: str) -> None:
         system, location = self._resolve(path)
         destination = self._path_class(target)
@@ -135,3 +131,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors until the block ends. The share of a lost executor is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

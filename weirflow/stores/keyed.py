@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weirflow.operators.dedup import newest_per_key, not_among
 from weirflow.schemas import SchemaSpec, as_struct
 from weirflow.session import literal_rows
-from weirflow.storage import Files
+from weirflow.storage import Files, cached
 from weirflow.stores.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -173,8 +173,7 @@ class CassandraTable(KeyedTable):
         return self.spark.read.load(format=self.data_source, **self._options).select(*self.schema.names)
 
     def _store(self, winners: DataFrame, truncate: bool) -> int:
-        winners.persist()
-        try:
+        with cached(winners):
             rejected = winners.where(~F.col("has_key")).agg(F.sum("_writes")).first()[0]
             rows = winners.where("has_key").select(*self.schema.names)
             if truncate:
@@ -182,8 +181,6 @@ class CassandraTable(KeyedTable):
             else:
                 writer = self._without_outdated(rows).write.mode("append")
             writer.save(format=self.data_source, **self._options)
-        finally:
-            winners.unpersist()
         return rejected or 0
 
     def _without_outdated(self, rows: DataFrame) -> DataFrame:

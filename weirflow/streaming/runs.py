@@ -26,6 +26,14 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# RocksDB keeps state on the executors' disks, and sends only each micro-batch's changes to the checkpoint.
+_DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class AlreadyClaimed(ValueError):
     """A checkpoint or an output folder belongs to another stream."""
@@ -41,12 +49,14 @@ class StreamRun:
             off the input that is there and then ends.
         state_partitions: Number of state partitions; by default the session's shuffle partitions. Spark fixes it at
             the first start.
+        state_on_disk: Keep state in RocksDB, which is slower than the heap but not limited by it. Fixed likewise.
         reset: Start from the beginning in a new generation of the checkpoint. The old one is kept.
     """
 
     checkpoint: str
     trigger_seconds: float | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = False
     reset: bool = False
 
     def branch(self, name: str) -> StreamRun:
@@ -71,10 +81,13 @@ class StreamRun:
 
         name = f"{checkpoint.split('/')[-2]}-{zlib.crc32(checkpoint.encode()):08x}"
         writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**self._trigger())
-        local = _LOCAL_DISK_SETTINGS if checkpoint.startswith("file:") else {}
-        with default_settings(spark, _STREAM_SETTINGS | local), shuffle_partitions(spark, self.state_partitions):
+        with default_settings(spark, self._settings(checkpoint)), shuffle_partitions(spark, self.state_partitions):
             yield writer
 
+    def _settings(self, checkpoint: str) -> dict[str, str]:
+        local = _LOCAL_DISK_SETTINGS if checkpoint.startswith("file:") else {}
+        return _STREAM_SETTINGS | local | (_DISK_STATE_SETTINGS if self.state_on_disk else {})
+
     def _trigger(self) -> dict:
         if self.trigger_seconds is None:
             return {"availableNow": True}

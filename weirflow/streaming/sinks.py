@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.storage import cached
 from weirflow.stores.batches import write_batch_once
 from weirflow.stores.keyed import KeyedTable
 from weirflow.streaming.runs import StreamRun
@@ -33,14 +35,17 @@ def to_batch_folders(
     mode: str = "append",
     partition_by: Sequence[str] = (),
     per_batch: BatchStep | None = None,
+    cache: bool = False,
 ) -> StreamingQuery:
     """Keep what each micro-batch emits in a folder of its own, exactly once. This takes any output mode.
 
-    ``per_batch`` transforms a micro-batch with everything a bounded DataFrame allows.
+    ``per_batch`` transforms a micro-batch with everything a bounded DataFrame allows. Set ``cache`` if it reads the
+    micro-batch more than once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(per_batch(batch) if per_batch else batch, path, batch_id, partition_by)
+        with cached(batch) if cache else nullcontext():
+            write_batch_once(per_batch(batch) if per_batch else batch, path, batch_id, partition_by)
 
     with run.writer(rows, path, appends_to_folder=True) as writer:
         return writer.outputMode(mode).foreachBatch(write).start()
