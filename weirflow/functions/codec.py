@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +14,9 @@ from weirflow.schemas import text_struct
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Marks the end of the frame around a value. No producer knows it, so no value can close the frame early.
+_SEAL = secrets.token_hex(6)
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, with U+FFFD in place of invalid sequences."""
@@ -24,14 +29,16 @@ def parse_framed(value: Column, fields: Sequence[str]) -> Column:
     ``from_json`` stops reading after the first object, so it accepts two messages glued together, or an object
     followed by rubbish. Parsing the value as the first of two array elements forces it to read to the end.
     """
-    framed = F.concat(F.lit('{"items":['), value.cast("string"), F.lit(",null]}"))
+    closing = f",{json.dumps({fields[0]: _SEAL})}]}}"
+    framed = F.concat(F.lit('{"items":['), value.cast("string"), F.lit(closing))
     schema = StructType().add("items", ArrayType(text_struct(fields))).add("broken", StringType())
     return F.from_json(framed, schema, _STRICT_JSON)
 
 
-def framed_object(parsed: Column) -> Column:
+def framed_object(parsed: Column, fields: Sequence[str]) -> Column:
     """The members found by ``parse_framed``, or null if the value was not exactly one JSON object."""
-    return F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 2), F.get(parsed["items"], 0))
+    is_sealed = F.get(parsed["items"], 1)[fields[0]] == _SEAL
+    return F.when(parsed["broken"].isNull() & is_sealed, F.get(parsed["items"], 0))
 
 
 def json_text(columns: Sequence[Column]) -> Column:

@@ -1,7 +1,7 @@
 """Streaming jobs that join the order topic with tables and with the item topic.
 
-The tables grow with the business, so no join here forces a broadcast. Spark broadcasts a side while its size allows;
-beyond that it shuffles, and ``SKEW_SETTINGS``, which every stream starts with, split the partition of a hot key.
+The tables grow with the business, and one wholesale customer or one endlessly resent order can make up a large part
+of the topic. The joins of ``operators.joins`` allow for both.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.jobs.orders import order_stream
-from weirflow.operators.joins import HotKeys, WindowJoin
+from weirflow.operators.joins import HotKeys, WindowJoin, join_table
 from weirflow.operators.windows import Windows
 from weirflow.schemas import CUSTOMER, POSITION
 from weirflow.sources.topics import Topic
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.streaming.runs import StreamRun
-from weirflow.streaming.sinks import BatchStep, to_batch_folders, to_keyed_table, to_parquet
+from weirflow.streaming.sinks import to_batch_folders, to_keyed_table
 
 # Gives the customer names as they are now. It is called for every micro-batch, so new customers are found.
 NameReader = Callable[[], DataFrame]
@@ -38,7 +38,8 @@ def name_orders(
     spark: SparkSession, topic: Topic, read_names: NameReader, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Append order id, customer id and name of every message of a known customer to a Parquet table."""
-    return to_batch_folders(_order_customers(spark, topic), output, run, per_batch=_naming(read_names))
+    orders = _order_customers(spark, topic, *POSITION)
+    return to_batch_folders(orders, output, run, per_batch=lambda batch: _named(batch, read_names).drop(*POSITION))
 
 
 def keep_customer_by_order(
@@ -46,14 +47,19 @@ def keep_customer_by_order(
 ) -> StreamingQuery:
     """Keep the known customer that each order was last received with in a ``CUSTOMER_BY_ORDER`` table."""
     orders = _order_customers(spark, topic, *CUSTOMER_BY_ORDER.newest_by)
-    return to_keyed_table(orders, table, run, per_batch=_naming(read_names))
+    return to_keyed_table(orders, table, run, per_batch=lambda batch: _named(batch, read_names))
 
 
 def join_archive(spark: SparkSession, topic: Topic, archive: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Append, for every message, each status that the archive holds for its order, with the message's receive time."""
     orders = order_stream(spark, topic, ["order_id"])
-    arrivals = orders.select("order_id", F.col("received_at").alias("order_receive_time"))
-    return to_parquet(arrivals.join(archive.select("order_id", "order_status"), "order_id"), output, run)
+    arrivals = orders.select("order_id", F.col("received_at").alias("order_receive_time"), *POSITION)
+    statuses = archive.select("order_id", "order_status")
+
+    def look_up(batch: DataFrame) -> DataFrame:
+        return join_table(batch, statuses, "order_id", POSITION, repeated_keys=True, cache=True).drop(*POSITION)
+
+    return to_batch_folders(arrivals, output, run, per_batch=look_up)
 
 
 def join_items(
@@ -76,7 +82,7 @@ def join_items(
     def settled(batch: DataFrame) -> DataFrame:
         return join.settle(batch).withColumnRenamed("has_partner", "has_item")
 
-    return to_batch_folders(join.match(left, right), output, run, per_batch=settled, cache=join.needs_settling)
+    return to_batch_folders(join.match(left, right), output, run, per_batch=settled)
 
 
 def _order_customers(spark: SparkSession, topic: Topic, *keep: str) -> DataFrame:
@@ -84,5 +90,5 @@ def _order_customers(spark: SparkSession, topic: Topic, *keep: str) -> DataFrame
     return orders.select(F.col("order_id").alias("oid"), F.col("customer_id").alias("cid"), *keep)
 
 
-def _naming(read_names: NameReader) -> BatchStep:
-    return lambda batch: batch.join(read_names().select("cid", "full_name"), "cid")
+def _named(batch: DataFrame, read_names: NameReader) -> DataFrame:
+    return join_table(batch, read_names().select("cid", "full_name"), "cid", POSITION, cache=True)

@@ -142,6 +142,8 @@ def train_potability_model(
     spark = samples.sparkSession
     usable = water.screen_samples(samples, set_aside_path)
     training = training_rows(usable)
+    if training.isEmpty():
+        raise ValueError("there are no usable samples to train on")
     search = water.search_settings(training) if tuned else None
     save_model(spark, water.fit_model(training, search.best if search else None), model_path)
     return PotabilityTraining(model_path, usable, search)

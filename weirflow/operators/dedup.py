@@ -54,7 +54,12 @@ def first_sightings(stream: DataFrame, key: Sequence[str], unbounded: bool = Fal
     )
 
 
-def not_among(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``seen``. Nulls equal each other."""
+def not_among(rows: DataFrame, seen: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
+    """The rows whose key does not occur in ``seen``. Nulls equal each other in the key columns ``nullable``.
+
+    The others are compared plainly, which lets Spark apply a later condition on them to ``seen`` too.
+    """
     known = seen.select(*(F.col(name).alias(f"_seen_{name}") for name in key))
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in key], "left_anti")
+    pairs = {name: (F.col(name), F.col(f"_seen_{name}")) for name in key}
+    same = [own.eqNullSafe(other) if name in nullable else own == other for name, (own, other) in pairs.items()]
+    return rows.join(known, same, "left_anti")

@@ -1,4 +1,8 @@
-"""Joining two streams by key and time window."""
+"""Joins that keep a hot key from landing in one task: of a micro-batch with a table, and of two streams.
+
+Spark's own skew handling is not enough for these. It cannot split the state of a stream, and it judges a shuffle
+partition by its compressed size, which hides a key whose rows are copies of each other.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +13,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.windows import Windows, flatten_window
+from weirflow.session import fits_broadcast
+
+# A key is hot from this many rows on. Hot keys are looked for in this share of the rows, which decides only how
+# the work is spread, never what comes out.
+HOT_ROWS = 100_000
+GLIMPSE = 0.01
 
 _MOST_HOT_KEYS = 1000
+_LANES = ("_left_lane", "_right_lane")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too busy on one side of a join for a single task, and over how many lanes to spread each.
+    """The keys that are hot on each side of a join, and over how many lanes to spread each of them.
 
-    They never change the result, but must stay the same for the life of a checkpoint.
+    The rows of a hot key are dealt to the lanes, and only their partners are copied to every lane, so each pair still
+    meets exactly once. For a join of streams, the hot keys must stay the same for the life of a checkpoint.
     """
 
     left: Sequence = ()
     right: Sequence = ()
     lanes: int = 64
 
+    def spread_left(self, rows: DataFrame, key: str, row_id: Sequence[Column | str]) -> DataFrame:
+        """Add the lanes to join on. Rows with a null key, which an outer join keeps, are dealt out too."""
+        own = self._own_lane(F.col(key).isin(*self.left) | F.col(key).isNull(), row_id)
+        return rows.withColumn("_left_lane", own).withColumn("_right_lane", self._every_lane(key, self.right))
+
+    def spread_right(self, rows: DataFrame, key: str, row_id: Sequence[Column | str]) -> DataFrame:
+        """Add the lanes to join on, to the rows that have a key."""
+        keyed = rows.where(F.col(key).isNotNull())
+        own = self._own_lane(F.col(key).isin(*self.right), row_id)
+        return keyed.withColumn("_right_lane", own).withColumn("_left_lane", self._every_lane(key, self.left))
+
+    def _own_lane(self, is_hot: Column, row_id: Sequence[Column | str]) -> Column:
+        return F.when(is_hot, F.pmod(F.hash(*row_id), F.lit(self.lanes))).otherwise(0)
+
+    def _every_lane(self, key: str, hot_partners: Sequence) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(*hot_partners), self.lanes - 1).otherwise(0)))
+
+
+def glimpse(rows: DataFrame) -> DataFrame:
+    """The share of the rows that ``hot_keys`` looks at."""
+    return rows.sample(GLIMPSE, seed=0)
+
+
+def hot_keys(glimpsed: DataFrame, key: str, within: Sequence[str] = ()) -> list:
+    """The keys that are hot for some value of the columns ``within``. Of very many, the hottest are given."""
+    counts = glimpsed.where(F.col(key).isNotNull()).groupBy(key, *within).count()
+    peaks = counts.where(F.col("count") >= HOT_ROWS * GLIMPSE).groupBy(key).agg(F.max("count").alias("peak"))
+    return [row[key] for row in peaks.orderBy(F.desc("peak"), key).take(_MOST_HOT_KEYS)]
+
+
+def join_table(
+    rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str], repeated_keys: bool = False, cache: bool = False
+) -> DataFrame:
+    """The inner join of bounded ``rows``, each identified by ``row_id``, with a table of any size.
+
+    A table within Spark's broadcast limit goes to every task. With a larger one, hot keys are looked for and spread
+    over lanes. That reads ``rows`` twice; ``cache`` then persists them, and the caller releases them.
+    ``repeated_keys`` says that keys can be hot in the table too, which must then be read straight from files.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    if cache:
+        rows.persist()
+    hot = HotKeys(
+        left=hot_keys(glimpse(rows), key),
+        right=hot_keys(glimpse(table), key) if repeated_keys else (),
+        lanes=4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
+    if not hot.left and not hot.right:
+        return rows.join(table, key)
+    partners = hot.spread_right(table, key, [F.monotonically_increasing_id()])
+    return hot.spread_left(rows, key, row_id).join(partners, [key, *_LANES]).drop(*_LANES)
+
 
 @dataclass(frozen=True)
 class WindowJoin:
@@ -31,11 +96,8 @@ class WindowJoin:
 
     The result has the key, the window's bounds and ``has_partner``, once per match. With ``how="left"`` a left row
     without a partner comes out once, when the watermarks of both sides have passed its window. Rows are forgotten at
-    that point, so ``windows`` needs a delay.
-
-    Spark cannot split the state partition of a hot key at run time, so it is done here. The rows of a hot key are dealt
-    to lanes by ``row_id``, the columns that identify a row, and only their partners are copied to every lane. Left
-    rows with a null key match nothing and are always dealt out.
+    that point, so ``windows`` needs a delay. After a restart, Spark moves on only once each side has had a new row.
+    ``row_id`` names the columns that identify a row on either side.
     """
 
     key: str
@@ -52,45 +114,23 @@ class WindowJoin:
 
     def match(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The joined stream. Run it in append mode, and pass each micro-batch through ``settle``."""
-        key = F.col(self.key)
-        hot_left, hot_right = key.isin(*self.hot.left), key.isin(*self.hot.right)
-        copy_of = [F.when(hot_right, F.struct(*self.row_id)).alias("_copy_of")] if self.needs_settling else []
-        seekers = self.windows.assign(left, key, self._own_lane(hot_left | key.isNull()).alias("_left_lane"), *copy_of)
-        keyed = right.where(key.isNotNull())
-        partners = self.windows.assign(keyed, key, self._own_lane(hot_right).alias("_right_lane"))
-        joined = seekers.withColumn("_right_lane", self._every_lane(hot_right)).join(
-            partners.select("*", self._every_lane(hot_left).alias("_left_lane"), F.lit(True).alias("_partner")),
-            [self.key, "window", "_left_lane", "_right_lane"],
-            self.how,
-        )
-        marked = joined.withColumn("has_partner", F.col("_partner").isNotNull())
-        return flatten_window(marked.drop("_left_lane", "_right_lane", "_partner"))
-
-    @property
-    def needs_settling(self) -> bool:
-        """Whether ``match`` can report a miss for one lane of a row that has partners in another."""
-        return self.how == "left" and bool(self.hot.right)
+        on = [self.key, *_LANES]
+        copy_of = F.when(F.col(self.key).isin(*self.hot.right), F.struct(*self.row_id)).alias("_copy_of")
+        seekers = self.windows.assign(self.hot.spread_left(left, self.key, self.row_id), *on, copy_of)
+        partners = self.windows.assign(self.hot.spread_right(right, self.key, self.row_id), *on)
+        joined = seekers.join(partners.withColumn("_partner", F.lit(True)), [*on, "window"], self.how)
+        has_partner = F.col("_partner").isNotNull().alias("has_partner")
+        return flatten_window(joined.select(self.key, "window", has_partner, "_copy_of"))
 
     def settle(self, batch: DataFrame) -> DataFrame:
-        """Keep one miss for a row that was copied to every lane and missed in all. This reads ``batch`` twice.
+        """Keep a miss of a row that was copied to every lane only if it missed in all, and then once.
 
-        The copies share a window, so their misses come out in the same micro-batch.
+        The copies share a window, so their misses come out in the same micro-batch. Where there can be any, the
+        micro-batch is persisted, and the caller releases it.
         """
-        if not self.needs_settling:
-            return batch
+        if self.how == "inner" or not self.hot.right:
+            return batch.drop("_copy_of")
+        batch.persist()
         is_lane_miss = F.col("_copy_of").isNotNull() & ~F.col("has_partner")
         misses = batch.where(is_lane_miss).groupBy(*batch.columns).count().where(F.col("count") == self.hot.lanes)
         return batch.where(~is_lane_miss).unionByName(misses.drop("count")).drop("_copy_of")
-
-    def _own_lane(self, is_hot: Column) -> Column:
-        return F.when(is_hot, F.pmod(F.hash(*self.row_id), F.lit(self.hot.lanes))).otherwise(0)
-
-    def _every_lane(self, is_hot: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(is_hot, self.hot.lanes - 1).otherwise(0)))
-
-
-def busy_keys(rows: DataFrame, key: str, windows: Windows, least_rows: float) -> list:
-    """The keys with ``least_rows`` or more in some window, for ``HotKeys``. Of very many, the busiest are given."""
-    counts = windows.count(rows.select(key, windows.time_column).dropna(), by=[key])
-    peaks = counts.where(F.col("message_count") >= least_rows).groupBy(key).agg(F.max("message_count").alias("peak"))
-    return [row[key] for row in peaks.orderBy(F.desc("peak"), key).take(_MOST_HOT_KEYS)]

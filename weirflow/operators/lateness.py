@@ -8,8 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.operators.joins import join_table
 from weirflow.operators.medians import SKETCH_ACCURACY
 from weirflow.operators.running import running_max
+from weirflow.schemas import POSITION
 from weirflow.storage import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -29,8 +31,8 @@ def late_messages(messages: DataFrame, delay: timedelta) -> DataFrame:
     """The messages sent before ``watermark_at``, which trails the newest time seen on their arrival by ``delay``."""
     watermark = F.timestamp_micros(F.unix_micros("newest_seen") - delay // _MICROSECOND).alias("watermark_at")
     late_polls = polls(messages).where(F.col("oldest") < watermark).select("received_at", watermark)
-    # Once written, their size is known, so Spark need not shuffle the messages unless there are very many.
-    marked = messages.join(materialize(late_polls, "late-polls"), "received_at")
+    # Once written, their size is known, so the messages are not shuffled unless there are very many.
+    marked = join_table(messages, materialize(late_polls, "late-polls"), "received_at", POSITION)
     return marked.where(F.col("sent_at") < F.col("watermark_at")).select(*messages.columns, "watermark_at")
 
 

@@ -24,7 +24,7 @@ def decode_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     # Spark copies a projected expression into every filter on it. A generator's output is not copied, so going
     # through a one-element array keeps it at one parse per message.
     parsed = messages.select("*", F.explode(F.array(parse_framed(F.col("msg_value"), fields))).alias("_parsed"))
-    members = parsed.withColumn("_members", framed_object(F.col("_parsed")))
+    members = parsed.withColumn("_members", framed_object(F.col("_parsed"), fields))
     return members.select(*messages.columns, "_members.*", F.col("_members").isNotNull().alias("is_readable"))
 
 

@@ -40,7 +40,7 @@ def category_endless_stream_load(spark: SparkSession, data_dir: str) -> DataFram
     """Load each micro-batch under its own load time. The job is stopped half-way, and restarted for the rest."""
     work = Workspace(spark, data_dir)
     lines = work.table("category_lines")
-    half = even_time_slices(lines, "landed_at")
+    half = even_time_slices(lines, "landed_at", 2)
     for landed in (half == 0, half > 0):
         folder = landing_folder(lines.where(landed), work.path("landing"), CATEGORY)
         follow(jobs.load_per_batch(spark, folder, work.path("categories"), work.run()))

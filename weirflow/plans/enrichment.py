@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.jobs import enrichment as jobs
 from weirflow.jobs.windowed import ARRIVAL, WINDOW
-from weirflow.operators.joins import HotKeys, busy_keys
+from weirflow.operators.joins import HOT_ROWS, HotKeys, glimpse, hot_keys
 from weirflow.operators.messages import decode_json
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import ITEM_TOPIC, ORDER_TOPIC, OrderReplay
 from weirflow.schemas import POSITION
 from weirflow.streaming.control import follow
 
-# The share of messages looked at to find hot orders. It decides only how work is spread, never what comes out.
-_HOT_ORDER_SAMPLE = 0.01
-
 
 def orders_with_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every message of a known customer that customer's name."""
@@ -33,10 +30,10 @@ def customer_by_order_upsert_stream(spark: SparkSession, data_dir: str) -> DataF
     work = OrderReplay(spark, data_dir)
     names = work.table("customer_names")
     table = work.keyed_table("customer_by_order", jobs.CUSTOMER_BY_ORDER)
-    work.play(
+    work.play_with_restart(
         lambda topic, run: jobs.keep_customer_by_order(spark, topic, lambda: names, table, run),
         [*POSITION, "msg_value"],
-        work.receive_order(least_slices=2),
+        work.receive_order(),
     )
     return table.read().select("oid", "cid", "full_name")
 
@@ -86,19 +83,17 @@ def _join_items(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     """Play both topics back in step, cut at the same receive times."""
     work = OrderReplay(spark, data_dir)
     hot_orders = HotKeys(_hot_orders(work, ORDER_TOPIC), _hot_orders(work, ITEM_TOPIC), lanes=4 * work.tasks)
-    columns, slices = [*POSITION, "msg_value"], work.receive_order()
-    with work.sliced(columns, slices) as orders, work.sliced(columns, slices, ITEM_TOPIC) as items:
-        for last in sorted({*orders.slices, *items.slices}):
-            topics = orders.up_to(last), items.up_to(last)
-            follow(jobs.join_items(spark, *topics, work.path("matches"), work.stateful_run(), how, hot_orders))
+    work.play(
+        lambda orders, items, run: jobs.join_items(spark, orders, items, work.path("matches"), run, how, hot_orders),
+        [*POSITION, "msg_value"],
+        [ORDER_TOPIC, ITEM_TOPIC],
+    )
     return work.read("matches", f"order_id string, {WINDOW}, has_item boolean")
 
 
 def _hot_orders(work: OrderReplay, topic: str) -> list[str]:
-    """The orders that alone would fill a tenth of a task in some window."""
-    least_messages = work.messages_per_task / 10
     messages = work.messages(topic)
-    if messages.count() < least_messages:
+    if messages.count() < HOT_ROWS:
         return []
-    glimpse = decode_json(messages.sample(_HOT_ORDER_SAMPLE, seed=0), ["order_id"])
-    return busy_keys(glimpse, "order_id", jobs.ITEM_WINDOWS, least_messages * _HOT_ORDER_SAMPLE)
+    orders = decode_json(glimpse(messages), ["order_id"])
+    return hot_keys(jobs.ITEM_WINDOWS.assign(orders, "order_id"), "order_id", within=["window"])

@@ -73,9 +73,8 @@ CATEGORY_INDEX_SQL = """
            (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1)::int AS category_index,
            category, count(*) AS row_count
     FROM places WHERE category IS NOT NULL GROUP BY column_name, category
-    UNION ALL
-    SELECT column_name, count(DISTINCT category)::int, NULL, count(*) - count(category)
-    FROM places GROUP BY column_name"""
+    UNION ALL SELECT 'city', count(DISTINCT city)::int, NULL, count(*) - count(city) FROM house_prices
+    UNION ALL SELECT 'country', count(DISTINCT country)::int, NULL, count(*) - count(country) FROM house_prices"""
 
 
 def house_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

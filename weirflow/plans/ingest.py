@@ -48,11 +48,7 @@ def house_csv_typed_stream(spark: SparkSession, data_dir: str, files_per_trigger
     return work.read("houses", folder.schema)
 
 
-_HOUSE_FIELDS = ", ".join(
-    f"{sql.typed(f'field[{place}]', kind)} AS {name}"
-    for place, (name, kind) in enumerate(map(str.split, HOUSE.split(",")), start=1)
-)
-TYPED_HOUSES_SQL = f"SELECT file_name, {_HOUSE_FIELDS} FROM {sql.csv_fields('scoring_lines')} WHERE feed = 'houses'"
+TYPED_HOUSES_SQL = f"SELECT file_name, {sql.scoring_fields('houses', HOUSE)}"
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

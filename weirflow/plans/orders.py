@@ -26,10 +26,10 @@ _ORDERS = sql.decoded()
 def orders_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every decoded message in a Parquet folder. The job is stopped part-way and restarted."""
     work = OrderReplay(spark, data_dir)
-    work.play(
+    work.play_with_restart(
         lambda topic, run: jobs.archive_orders(spark, topic, work.path("archive"), run),
         ["msg_offset", "msg_value"],
-        work.receive_order(least_slices=2),
+        work.receive_order(),
     )
     return work.read("archive", ARCHIVED_ORDER)
 
@@ -141,10 +141,10 @@ def order_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge several micro-batches into a keyed table that holds the newest state of every order."""
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("order_states", jobs.ORDER_STATES)
-    work.play(
+    work.play_with_restart(
         lambda topic, run: jobs.keep_order_states(spark, topic, table, run),
         [*POSITION, "sent_at", "msg_value"],
-        work.receive_order(least_slices=2),
+        work.receive_order(),
     )
     return table.read().select(*ORDER_FIELDS, "sent_at")
 

@@ -60,3 +60,10 @@ def typed(text: str, kind: str) -> str:
     if kind == "string":
         return text
     return f"CASE WHEN regexp_full_match({text}, '{patterns[kind]}') THEN try_cast({text} AS {kind}) END"
+
+
+def scoring_fields(feed: str, schema: str) -> str:
+    """The end of a SELECT: the typed fields of the DDL ``schema``, from the data lines of one scoring feed."""
+    declared = enumerate(map(str.split, schema.split(",")), start=1)
+    fields = ", ".join(f"{typed(f'field[{place}]', kind)} AS {name}" for place, (name, kind) in declared)
+    return f"{fields} FROM {csv_fields('scoring_lines')} WHERE feed = '{feed}'"

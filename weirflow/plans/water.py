@@ -61,6 +61,8 @@ def water_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled measurements of every usable sample, scaled to a standard deviation of one."""
     work = Workspace(spark, data_dir)
     samples = water.screen_samples(work.table("water_samples"), work.path("set_aside"))
+    if samples.isEmpty():
+        return samples.select("row_id", F.array(*water.MEASUREMENTS).alias("features_sc"), "label")
     prepared = water.fit_preparation(samples).transform(samples)
     return prepared.select("row_id", vector_to_array(F.col("features_sc")).alias("features_sc"), "label")
 

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.jobs import windowed as jobs
 from weirflow.operators.windows import Windows
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import OrderReplay
 from weirflow.sources.replay import daily_slices
-from weirflow.sources.topics import Topic
 from weirflow.streaming.control import follow
 
 log = logging.getLogger(__name__)
@@ -129,7 +128,10 @@ def _updated_counts(spark: SparkSession, data_dir: str, windows: Windows) -> Dat
 
 def minute_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per minute, writing each count once, a minute after its window has ended."""
-    return _closed_counts(spark, data_dir, Windows("received_at", "1 minute", delay="1 minute"))
+    work = OrderReplay(spark, data_dir)
+    minutes = Windows("received_at", "1 minute", delay="1 minute")
+    work.play(lambda topic, run: jobs.append_closed_counts(spark, topic, minutes, work.path("counts"), run))
+    return work.read("counts", jobs.WINDOW_COUNTS.schema)
 
 
 CLOSED_MINUTE_COUNTS_SQL = f"""
@@ -138,16 +140,13 @@ CLOSED_MINUTE_COUNTS_SQL = f"""
 
 def event_time_counts_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per minute of event time, a receive day at a time, without those whose window had closed."""
-    minutes = Windows("sent_at", "1 minute", delay="1 hour")
-    return _closed_counts(spark, data_dir, minutes, ("sent_at",), daily_slices("received_at"))
-
-
-def _closed_counts(
-    spark: SparkSession, data_dir: str, windows: Windows, columns: tuple[str, ...] = (), slices: Column | None = None
-) -> DataFrame:
     work = OrderReplay(spark, data_dir)
-    output = work.path("counts")
-    work.play(lambda topic, run: jobs.append_closed_counts(spark, topic, windows, output, run), columns, slices)
+    minutes = Windows("sent_at", "1 minute", delay="1 hour")
+    work.play_with_restart(
+        lambda topic, run: jobs.append_closed_counts(spark, topic, minutes, work.path("counts"), run),
+        ["sent_at"],
+        daily_slices("received_at"),
+    )
     return work.read("counts", jobs.WINDOW_COUNTS.schema)
 
 
@@ -155,7 +154,7 @@ def event_time_counts_change_log(spark: SparkSession, data_dir: str) -> DataFram
     """Count messages per sliding hour of event time, a receive day at a time, and keep every revision of a count."""
     work = OrderReplay(spark, data_dir)
     hours = Windows("sent_at", "1 hour", "30 minutes", delay="1 hour")
-    work.play(
+    work.play_with_restart(
         lambda topic, run: jobs.log_count_revisions(spark, topic, hours, work.path("revisions"), run),
         ["sent_at"],
         daily_slices("received_at"),
@@ -200,20 +199,18 @@ def status_counts_resume_after_stop(spark: SparkSession, data_dir: str) -> DataF
     def fail(batch_id: int) -> None:
         raise PlannedFailure(f"recovery drill after writing batch {batch_id}")
 
-    def count(topic: Topic, after_write: Callable[[int], None] | None = None) -> None:
-        follow(jobs.keep_status_counts(spark, topic, windows, table, work.stateful_run(), after_write))
-
-    with work.sliced(["msg_value"], work.receive_order(least_slices=2)) as sliced:
-        *earlier, whole = sliced.views()
-        for topic in earlier:
-            count(topic)
+    with work.playback(["msg_value"], work.receive_order()) as playback:
+        run = work.stateful_run(trigger_seconds=0)
+        start = partial(jobs.keep_status_counts, spark, *playback.topics, windows, table, run)
+        earlier, later = playback.halves()
+        playback.feed(start(), earlier)
         try:
-            count(whole, after_write=fail)
+            playback.feed(start(after_write=fail), later)
         except StreamingQueryException as error:
             if PlannedFailure.__name__ not in str(error):
                 raise
             log.info("the job failed as planned; restarting it from its checkpoint")
-        count(whole)
+        playback.feed(start(), later)
     return table.read()
 
 

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.schemas import SchemaSpec, load_schema, save_schema
 from weirflow.sources.csv_folder import CsvFolder
-from weirflow.sources.replay import SlicedTopic, even_time_slices, landing_folder
+from weirflow.sources.replay import Playback, even_time_slices, landing_folder
 from weirflow.sources.tables import read_parquet, read_table, table_path
-from weirflow.sources.topics import FolderTopic, Topic
+from weirflow.sources.topics import FolderTopic
 from weirflow.storage import scratch_folder, temporary_folder
 from weirflow.stores.keyed import ParquetKeyedTable, TableSpec
 from weirflow.streaming.control import follow
@@ -36,6 +36,9 @@ _BATCHES_ON_HEAP = 2
 # A job without state holds nothing between rows, so its micro-batches are limited only to commit now and then.
 _STATELESS_BYTES_PER_CORE = 2**30
 
+# Starts a job, given its topics and then its run.
+StartJob = Callable[..., StreamingQuery]
+
 
 class Workspace:
     """One run of a plan. Its outputs last until the application ends."""
@@ -114,27 +117,28 @@ class OrderReplay(Workspace):
         on_disk = self.batch_count > _BATCHES_ON_HEAP
         return replace(self.run(trigger_seconds), state_partitions=self.tasks, state_on_disk=on_disk)
 
-    def receive_order(self, least_slices: int = 1) -> Column | None:
-        """Slices of the receive time that each suit one micro-batch, or ``None`` if one slice holds everything."""
-        count = max(least_slices, self.batch_count)
-        return even_time_slices(self.messages(), "received_at", count) if count > 1 else None
+    def receive_order(self) -> Column:
+        """Slices of the receive time, at least two, that each suit one micro-batch."""
+        return even_time_slices(self.messages(), "received_at", max(2, self.batch_count))
 
     @contextmanager
-    def sliced(self, columns: Sequence[str], slices: Column | None, name: str = ORDER_TOPIC) -> Iterator[SlicedTopic]:
+    def playback(
+        self, columns: Sequence[str], slices: Column, names: Sequence[str] = (ORDER_TOPIC,)
+    ) -> Iterator[Playback]:
         """``received_at`` and the other columns that a job reads, in slices, until the block ends."""
-        if slices is None:
-            yield SlicedTopic.whole(table_path(self._data_dir, name))
-            return
         with temporary_folder(self.spark, "replay") as folder:
-            yield SlicedTopic.write(self.messages(name).select("received_at", *columns), slices, folder)
-
-    def play(
-        self,
-        start_job: Callable[[Topic, StreamRun], StreamingQuery],
-        columns: Sequence[str] = (),
-        slices: Column | None = None,
-    ) -> None:
-        """Feed a job the topic slice by slice, by default in receive order, with a stop and a restart after each."""
-        with self.sliced(columns, self.receive_order() if slices is None else slices) as sliced:
-            for topic in sliced.views():
-                follow(start_job(topic, self.stateful_run()))
+            yield Playback([self.messages(name).select("received_at", *columns) for name in names], slices, folder)
+
+    def play(self, start_job: StartJob, columns: Sequence[str] = (), names: Sequence[str] = (ORDER_TOPIC,)) -> None:
+        """Feed a job the topics in receive order. What fits into one micro-batch is read where it lies."""
+        if self.batch_count == 1:
+            follow(start_job(*(FolderTopic(table_path(self._data_dir, name)) for name in names), self.stateful_run()))
+            return
+        with self.playback(columns, self.receive_order(), names) as playback:
+            playback.feed(start_job(*playback.topics, self.stateful_run(trigger_seconds=0)), playback.slices)
+
+    def play_with_restart(self, start_job: StartJob, columns: Sequence[str], slices: Column) -> None:
+        """Feed a job the order topic one slice per micro-batch, and stop and restart it half-way."""
+        with self.playback(columns, slices) as playback:
+            for half in playback.halves():
+                playback.feed(start_job(*playback.topics, self.stateful_run(trigger_seconds=0)), half)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Joins carry no broadcast hints: Spark broadcasts a side only when its measured size allows it. Beyond that size
-# these settings make it cut the shuffle partition of a hot key into several tasks.
+# Make Spark cut an oversized shuffle partition of a join into several tasks sooner than it would by default.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -76,6 +75,12 @@ def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]
             spark.conf.set(name, before)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of Python rows as a DataFrame of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

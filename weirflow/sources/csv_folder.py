@@ -49,7 +49,8 @@ class CsvFolder:
         text = reader.options(header=self.header, **self.options).schema(text_struct(struct.names)).csv(self.path)
         columns = {field.name: parse_field(text[place], field.dataType) for place, field in enumerate(struct)}
         if origin:
-            columns.setdefault("file_name", F.col("_metadata.file_name"))
+            # Spark gives the name as part of a URI, in which a plus sign, unlike in a query, stands for itself.
+            columns.setdefault("file_name", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
             columns.setdefault("landed_at", F.col("_metadata.file_modification_time"))
             columns.setdefault("block_start", F.col("_metadata.file_block_start"))
         return text.select(*(column.alias(name) for name, column in columns.items()))

@@ -8,11 +8,11 @@ writes every file; nothing passes through one machine, and a busy hour or a huge
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirflow.functions.times import utc_day
@@ -23,6 +23,7 @@ from weirflow.session import UNSORTED_WRITE_SETTINGS, default_settings
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.topics import FolderTopic
 from weirflow.storage import Files
+from weirflow.streaming.control import drain, stop_streams
 
 _LEAST_MESSAGES_PER_FILE = 1000
 
@@ -49,41 +50,46 @@ def daily_slices(time_column: str) -> Column:
     return F.unix_date(utc_day(time_column))
 
 
-@dataclass(frozen=True)
-class SlicedTopic:
-    """Captured messages in numbered slices, from which the topic can be seen as it was after each of them.
+class Playback:
+    """Captured topics cut into numbered slices, which reach a running job one micro-batch at a time.
 
-    Running a job to its end on each view in turn, from one checkpoint, gives it one slice per micro-batch and a
-    restart between slices.
+    Attributes:
+        topics: What the job reads, in the order of the captured topics. They are empty at first.
+        slices: The numbers of the slices that hold a message, ascending.
     """
 
-    folder: str
-    slices: Mapping[int, str]
-
-    @classmethod
-    def whole(cls, path: str) -> SlicedTopic:
-        """A table of messages as a single slice, which needs no copy."""
-        folder, _, name = path.rpartition("/")
-        return cls(folder, {0: name})
-
-    @classmethod
-    def write(cls, messages: DataFrame, slice_number: Column, folder: str) -> SlicedTopic:
+    def __init__(self, captured: Sequence[DataFrame], slice_number: Column, folder: str) -> None:
         """Lay the messages out in one pass without a shuffle. Columns that are left out read as null."""
-        spark = messages.sparkSession
-        writer = messages.withColumn("slice", slice_number).write.options(**_QUICK_PARQUET)
-        with default_settings(spark, UNSORTED_WRITE_SETTINGS):
-            writer.partitionBy("slice").mode("append").parquet(folder)
-        names = [path.rpartition("/")[2] for path in Files(spark).glob(f"{folder}/slice=*")]
-        return cls(folder, {int(name.removeprefix("slice=")): name for name in names})
-
-    def up_to(self, last: int) -> FolderTopic:
-        """The topic with the slices up to and including ``last``."""
-        names = [name for number, name in self.slices.items() if number <= last]
-        return FolderTopic(f"{self.folder}/{{{','.join(names or ['nothing'])}}}")
-
-    def views(self) -> list[FolderTopic]:
-        """The topic after each slice, oldest first. An empty topic has one view."""
-        return [self.up_to(number) for number in sorted(self.slices) or [0]]
+        spark = captured[0].sparkSession
+        self._files = Files(spark)
+        self._folders = [f"{folder}/topic-{place}" for place in range(len(captured))]
+        for messages, own in zip(captured, self._folders, strict=True):
+            writer = messages.withColumn("slice", slice_number).write.options(**_QUICK_PARQUET)
+            with default_settings(spark, UNSORTED_WRITE_SETTINGS):
+                writer.partitionBy("slice").parquet(f"{own}/waiting")
+        written = self._files.glob(f"{folder}/*/waiting/slice=*")
+        self.slices = sorted({int(path.rpartition("=")[2]) for path in written})
+        self.topics = [FolderTopic(f"{own}/released/*") for own in self._folders]
+
+    def halves(self) -> tuple[list[int], list[int]]:
+        """The earlier and the later slices, for a job that is stopped in between."""
+        middle = len(self.slices) // 2
+        return self.slices[:middle], self.slices[middle:]
+
+    def feed(self, query: StreamingQuery, slices: Sequence[int]) -> None:
+        """Release each of the slices when the query has worked off the one before, and then stop the query."""
+        try:
+            for number in slices:
+                self._release(number)
+                query.processAllAvailable()
+            drain(query)
+        finally:
+            stop_streams([query])
+
+    def _release(self, number: int) -> None:
+        for own in self._folders:
+            if self._files.exists(f"{own}/waiting/slice={number}"):
+                self._files.rename(f"{own}/waiting/slice={number}", f"{own}/released/{number}")
 
 
 def paced_topic(

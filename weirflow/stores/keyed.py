@@ -115,7 +115,8 @@ class ParquetKeyedTable(KeyedTable):
         if not later or self.spec.newest_by:
             return self._merge(versions)
         # When the last write wins, the base is only filtered. Spark broadcasts the changed keys if they are few.
-        return not_among(self._scan(base), self._scan(*later), self.spec.key).unionByName(self._merge(later))
+        unchanged = not_among(self._scan(base), self._scan(*later), self.spec.key, self.spec.nullable_key)
+        return unchanged.unionByName(self._merge(later))
 
     def compact(self) -> None:
         """Fold all changes into a new base, after which reads are plain scans."""

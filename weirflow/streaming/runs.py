@@ -13,9 +13,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from weirflow.session import SKEW_SETTINGS, UNSORTED_WRITE_SETTINGS, default_settings, shuffle_partitions
 from weirflow.storage import Files
 
-# State that a watermark has evicted would stay in memory as part of the version before. Only a retried task needs
-# that version, and it can load it from the checkpoint.
-_STREAM_SETTINGS = {**SKEW_SETTINGS, **UNSORTED_WRITE_SETTINGS, "spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
+_STREAM_SETTINGS = {
+    **SKEW_SETTINGS,
+    **UNSORTED_WRITE_SETTINGS,
+    # State that a watermark has evicted would stay in memory as part of the version before. Only a retried task needs
+    # that version, and it can load it from the checkpoint.
+    "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+    # No job has more than one stateful step. Told so, Spark judges a row by the watermark of all earlier micro-batches,
+    # instead of by one that lags a micro-batch behind whenever there is a backlog.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 
 # On a local disk, Hadoop already keeps a checksum beside every file, and Spark's default way of renaming starts
 # several processes per checkpoint file. Other file systems keep Spark's defaults.

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.storage import cached
 from weirflow.stores.batches import write_batch_once
 from weirflow.stores.keyed import KeyedTable
 from weirflow.streaming.runs import StreamRun
 
+# Transforms a micro-batch with everything a bounded DataFrame allows. It may persist the micro-batch, which the sink
+# releases after the write.
 BatchStep = Callable[[DataFrame], DataFrame]
 
 
@@ -35,18 +35,12 @@ def to_batch_folders(
     mode: str = "append",
     partition_by: Sequence[str] = (),
     per_batch: BatchStep | None = None,
-    cache: bool = False,
 ) -> StreamingQuery:
-    """Keep what each micro-batch emits in a folder of its own, exactly once. This takes any output mode.
+    """Keep what each micro-batch emits, after ``per_batch`` if given, in a folder of its own, exactly once.
 
-    ``per_batch`` transforms a micro-batch with everything a bounded DataFrame allows. Set ``cache`` if it reads the
-    micro-batch more than once.
+    Unlike ``to_parquet``, this takes any output mode.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if cache else nullcontext():
-            write_batch_once(per_batch(batch) if per_batch else batch, path, batch_id, partition_by)
-
+    write = _after(per_batch, lambda batch, batch_id: write_batch_once(batch, path, batch_id, partition_by))
     with run.writer(rows, path, appends_to_folder=True) as writer:
         return writer.outputMode(mode).foreachBatch(write).start()
 
@@ -55,12 +49,8 @@ def to_keyed_table(
     rows: DataFrame, table: KeyedTable, run: StreamRun, per_batch: BatchStep | None = None
 ) -> StreamingQuery:
     """Upsert each micro-batch, after ``per_batch`` if given, into a keyed table."""
-
-    def write(batch: DataFrame, _: int) -> None:
-        table.upsert(per_batch(batch) if per_batch else batch)
-
     with run.writer(rows, table.location) as writer:
-        return writer.foreachBatch(write).start()
+        return writer.foreachBatch(_after(per_batch, lambda batch, _: table.upsert(batch))).start()
 
 
 def aggregate_to_keyed_table(
@@ -92,3 +82,14 @@ def to_console(rows: DataFrame, run: StreamRun, mode: str = "append", truncate:
     """Print the first rows of each micro-batch. For looking at small streams only: Spark gathers the whole batch."""
     with run.writer(rows, "console") as writer:
         return writer.start(format="console", outputMode=mode, truncate=truncate)
+
+
+def _after(step: BatchStep | None, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write(step(batch) if step else batch, batch_id)
+        finally:
+            if batch.is_cached:
+                batch.unpersist()
+
+    return handle
