@@ -10,6 +10,7 @@ STATEMENTS = {
     ingest.pair_csv_stream_ingest: ingest.PAIRS_SQL,
     ingest.tick_jubilee_stream: ingest.JUBILEE_TICKS_SQL,
     ingest.house_csv_typed_stream: ingest.TYPED_HOUSES_SQL,
+    ingest.scoring_field_defects: ingest.FIELD_DEFECTS_SQL,
     ingest.csv_schema_inference: ingest.INFERRED_SCHEMAS_SQL,
     categories.category_daily_backfill: categories.DAILY_LOAD_SUMMARY_SQL,
     categories.category_translation_upsert: categories.NEWEST_TRANSLATIONS_SQL,
@@ -17,7 +18,10 @@ STATEMENTS = {
     topics.topic_partition_offsets: topics.PARTITION_OFFSETS_SQL,
     topics.topic_message_count: topics.TOPIC_SIZES_SQL,
     topics.topic_offset_gaps: topics.OFFSET_GAPS_SQL,
+    topics.topic_retention_preview: topics.RETENTION_EFFECT_SQL,
+    topics.topic_busiest_orders: topics.BUSIEST_ORDERS_SQL,
     topics.late_message_audit: topics.LATE_MESSAGES_SQL,
+    topics.watermark_delay_tradeoff: topics.LATE_COUNTS_SQL,
     orders.orders_archive_stream: orders.ARCHIVED_ORDERS_SQL,
     orders.orders_republish_json: orders.ORDERS_AS_JSON_SQL,
     orders.orders_republish_row_text: orders.ORDERS_AS_ROW_TEXT_SQL,
@@ -67,6 +71,7 @@ STATEMENTS = {
     water.water_fill_medians: water.FILLED_WITH_MEDIANS_SQL,
     water.water_scaled_features: water.SCALED_FEATURES_SQL,
     water.water_measurement_auc: water.MEASUREMENT_AREAS_SQL,
+    water.water_measurement_drift: water.MEASUREMENT_DRIFT_SQL,
 }
 
 REPLAYED_WITH_STATE = [

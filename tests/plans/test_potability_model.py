@@ -12,6 +12,7 @@ from weirflow.ml.tuning import GRID
 from weirflow.ml.water import FILL_VALUES, MEASUREMENTS
 from weirflow.plans import sql_parts, water
 from weirflow.schemas import WATER
+from weirflow.sources.tables import table_path
 
 # How far a fitted probability may lie from the exact one.
 SLACK = 0.005
@@ -49,6 +50,21 @@ def test_training_scores_every_usable_sample(spark, data_dir, samples, model):
     assert all(prediction == (probability > 0.5) for *_, probability, prediction in found)
 
 
+def test_gaps_can_be_filled_with_the_medians_of_the_training_rows(spark, data_dir, samples):
+    unfilled = pd.read_parquet(table_path(data_dir, "water_samples")).loc[samples.index]
+    refilled = unfilled.fillna(unfilled[samples.is_training][list(FILL_VALUES)].median())
+    expected = exact.Logistic(refilled[samples.is_training]).probability(refilled)
+    found = rows(water.potability_train_median_fill(spark, data_dir), "row_id", "probability")
+    assert [probability for _, probability in found] == pytest.approx(expected, abs=SLACK)
+
+
+def test_calibration_sorts_every_test_row_into_its_tenth(spark, data_dir):
+    scored = water.potability_train(spark, data_dir).where("data_split = 'test'").toPandas()
+    tenths = scored.groupby((scored.probability * 10).astype(int).clip(upper=9))
+    expected = [(band, len(part), part.probability.mean(), part.label.mean()) for band, part in tenths]
+    assert np.array(rows(water.potability_calibration(spark, data_dir))) == pytest.approx(np.array(expected))
+
+
 def test_coefficients_have_converged(spark, caplog, data_dir, samples, model):
     caplog.set_level(logging.INFO, "weirflow")
     terms = dict(rows(water.potability_coefficients(spark, data_dir)))

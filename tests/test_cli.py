@@ -104,6 +104,7 @@ def test_streams_into_keyed_tables(command, odd_tables, output, table, line, kin
         (f"topics size {ORDERS}", f"{topics.TOPIC_SIZES_SQL} HAVING topic = 'orders'"),
         (f"topics gaps {ORDERS}", topics.OFFSET_GAPS_SQL),
         (f"topics late {ORDERS}", topics.LATE_MESSAGES_SQL),
+        (f"topics delays {ORDERS}", topics.LATE_COUNTS_SQL),
         (f"orders unknown-customers {ORDERS} {NAMES}", audits.UNKNOWN_CUSTOMERS_SQL),
         (f"orders delivery-totals {ORDERS} {NAMES}", audits.DELIVERY_TOTALS_SQL),
         (f"orders reconcile {ORDERS} {ARCHIVE}", audits.STATUS_RECONCILIATION_SQL),
@@ -122,6 +123,8 @@ def test_reports_can_be_saved(spark, command, odd_tables, output, line, statemen
         (f"topics offsets {ORDERS}", "latest_offset"),
         (f"topics offsets {ORDERS} --explain", "HashAggregate"),
         (f"topics lag {ORDERS} --percent 75", "|75 "),
+        (f"topics retention {ORDERS} --hours 24", "expired_count"),
+        (f"orders busiest {ORDERS} --show 1", "|hot "),
         ("plans describe", "orders_route_counts: Count"),
     ],
 )

@@ -15,7 +15,7 @@ from weirflow.operators.csv_lines import infer_schema
 from weirflow.operators.dedup import first_sightings, newest_per_key, not_among
 from weirflow.operators.lateness import late_messages
 from weirflow.operators.medians import exact_medians, fill_gaps
-from weirflow.operators.messages import offset_gaps
+from weirflow.operators.offsets import offset_gaps
 from weirflow.operators.running import number_rows, running_max, running_sums
 from weirflow.operators.windows import Windows
 from weirflow.session import literal_rows

@@ -59,10 +59,17 @@ def compare_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.compare_price_models(_training_rows(spark, args, HOUSE), args.models, args.set_aside)
 
 
-@group.command(_TRAINING | _MODEL | switch("--tune", "search twelve settings for the best first") | REPORT)
+@group.command(
+    _TRAINING
+    | _MODEL
+    | switch("--tune", "search twelve settings for the best first")
+    | switch("--median-fill", "fill gaps with the medians of the training rows instead of fixed values")
+    | REPORT
+)
 def train_potability(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, test and save the potability model, and report its evaluation or its search."""
-    trained = training.train_potability_model(_training_rows(spark, args, WATER), args.model, args.set_aside, args.tune)
+    samples = _training_rows(spark, args, WATER)
+    trained = training.train_potability_model(samples, args.model, args.set_aside, args.tune, args.median_fill)
     return trained.search.report(spark, trained.report_auc()) if trained.search else trained.evaluation()
 
 

@@ -163,6 +163,12 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return audits.reconcile_statuses(messages_from(spark, args), _archive(spark, args))
 
 
+@group.command(TOPIC | REPORT)
+def busiest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the orders with the most messages in ten minutes, as candidates for the hot ids of join-items."""
+    return audits.busiest_orders(messages_from(spark, args), args.show)
+
+
 @group.command(_ARCHIVE | OUTPUT)
 def remove_replays(spark: SparkSession, args: Namespace) -> None:
     """Copy the archive without the rows that were written more than once."""

@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.cli.arguments import REPORT, TOPIC, CommandGroup, messages_from, optional, required, topic_from
-from weirflow.operators.lateness import lag_quantiles, late_messages
-from weirflow.operators.messages import as_messages, offset_gaps, partition_offsets, topic_sizes, with_text
+from weirflow.operators.lateness import USUAL_DELAY_MINUTES, lag_quantiles, late_counts, late_messages
+from weirflow.operators.messages import as_messages, with_text
+from weirflow.operators.offsets import offset_gaps, partition_offsets, retention_effect, topic_sizes
 from weirflow.schemas import POSITION
 
 group = CommandGroup("topics", "fill, read and inspect a message topic")
@@ -56,3 +57,15 @@ def late(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the messages that arrived behind a watermark."""
     times = messages_from(spark, args).select(*POSITION, "sent_at", "received_at")
     return late_messages(times, timedelta(minutes=args.delay_minutes))
+
+
+@group.command(TOPIC | optional("--minutes", "the delays", type=int, nargs="+", default=USUAL_DELAY_MINUTES) | REPORT)
+def delays(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the messages that each of several watermark delays would call late."""
+    return late_counts(messages_from(spark, args), args.minutes)
+
+
+@group.command(TOPIC | required("--hours", "the retention time to try", type=float) | REPORT)
+def retention(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each partition would keep and lose under a retention time. Nothing is removed."""
+    return retention_effect(messages_from(spark, args), timedelta(hours=args.hours))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.jobs.enrichment import ITEM_WINDOWS
 from weirflow.jobs.orders import NEWEST_MESSAGE, ROUTES, route
 from weirflow.operators.dedup import count_copies, newest_per_key
 from weirflow.operators.messages import decode_json
@@ -59,6 +60,16 @@ def reconcile_statuses(messages: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def busiest_orders(messages: DataFrame, count: int) -> DataFrame:
+    """The ``count`` largest groups of one order's messages on one topic in one window of the item join.
+
+    These are the ids to name as hot when starting that join.
+    """
+    orders = decode_json(messages, ["order_id"]).where(F.col("order_id").isNotNull())
+    groups = ITEM_WINDOWS.count(orders, by=["topic", "order_id"]).drop("window_end")
+    return groups.orderBy(F.desc("message_count"), "topic", "order_id", "window_start").limit(count)
+
+
 def remove_replays(archive: DataFrame, output: str) -> None:
     """Write each distinct row of the archive once, with its ``copy_count``, to a folder that must not exist yet."""
     count_copies(archive).write.parquet(output)

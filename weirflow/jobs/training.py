@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weirflow.ml import houses, water
 from weirflow.ml.datasets import held_out_rows, training_rows
-from weirflow.ml.metrics import rmse, roc_summary, threshold_counts
+from weirflow.ml.metrics import calibration, rmse, roc_summary, threshold_counts
 from weirflow.ml.tuning import Search, coefficients
 from weirflow.operators.medians import exact_medians
 from weirflow.session import literal_rows, side_by_side
@@ -91,6 +91,10 @@ class PotabilityTraining:
         """Hits and false alarms on the test rows at every whole percent of probability."""
         return threshold_counts(self._scored_test_rows())
 
+    def calibration(self) -> DataFrame:
+        """How often test rows are drinkable, for each tenth of the probability that the model gives them."""
+        return calibration(self._scored_test_rows())
+
     def report_auc(self) -> float | None:
         """Log and return the area under the ROC curve of the test rows' probabilities."""
         area = self.evaluation().first()["auc"]
@@ -136,16 +140,21 @@ def compare_price_models(
 
 
 def train_potability_model(
-    samples: DataFrame, model_path: str, set_aside_path: str, tuned: bool = False
+    samples: DataFrame, model_path: str, set_aside_path: str, tuned: bool = False, median_fill: bool = False
 ) -> PotabilityTraining:
-    """Train the potability model and save it in place of an older one. ``tuned`` searches for its setting first."""
+    """Train the potability model and save it in place of an older one.
+
+    ``tuned`` searches for its setting first. ``median_fill`` fills gaps with the medians of the training rows instead
+    of fixed values; like those, they are saved in the model.
+    """
     spark = samples.sparkSession
     usable = water.screen_samples(samples, set_aside_path)
     training = training_rows(usable)
     if training.isEmpty():
         raise ValueError("there are no usable samples to train on")
-    search = water.search_settings(training) if tuned else None
-    save_model(spark, water.fit_model(training, search.best if search else None), model_path)
+    fill_values = water.median_fill_values(training) if median_fill else water.FILL_VALUES
+    search = water.search_settings(training, fill_values) if tuned else None
+    save_model(spark, water.fit_model(training, search.best if search else None, fill_values), model_path)
     return PotabilityTraining(model_path, usable, search)
 
 

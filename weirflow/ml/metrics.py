@@ -84,6 +84,28 @@ def threshold_counts(rows: DataFrame, probability: str = "probability") -> DataF
     )
 
 
+def calibration(rows: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``probability`` that has rows, numbered from 0: the chance foretold, and the share of ``label`` 1."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return rows.groupBy(band.alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_share"),
+    )
+
+
+def distribution_distance(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact Kolmogorov-Smirnov ``distance`` between the values with ``label`` 1 and those with 0.
+
+    It is the widest gap between the two cumulative distributions, and null if either has no value.
+    """
+    classes = ["positives", "negatives"]
+    placed = running_sums(_class_counts(rows, *by, value), classes, [value], within=by)
+    first, second = (F.try_divide(F.col(f"{name}_before") + F.col(name), f"{name}_total") for name in classes)
+    sizes = (F.sum(name).alias(name) for name in classes)
+    return placed.groupBy(*by).agg(*sizes, F.max(F.abs(first - second)).alias("distance"))
+
+
 def _class_counts(rows: DataFrame, *by: Column | str) -> DataFrame:
     label = F.col("label")
     return rows.groupBy(*by).agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import all_finite
 from weirflow.ml.datasets import is_validation, screen, with_holdout
-from weirflow.ml.metrics import roc_summary
+from weirflow.ml.metrics import distribution_distance, roc_summary
 from weirflow.ml.tuning import GRID, Search, Setting, linear_scores
-from weirflow.operators.medians import filled, finite_values
+from weirflow.operators.medians import exact_medians, filled, finite_values
 from weirflow.session import literal_rows, side_by_side
 from weirflow.storage import cached
 
@@ -55,15 +56,26 @@ def has_label() -> Column:
     return F.col("potability").isNotNull() & F.col("potability").isin(0, 1)
 
 
+def is_usable_sample() -> Column:
+    """True for a sample that a model can learn from. Outliers and repeated samples are usable."""
+    return can_be_scored() & has_label()
+
+
 def screen_samples(samples: DataFrame, set_aside_path: str) -> DataFrame:
     """The usable samples with ``label`` and ``data_split``. The others are counted and set aside."""
-    usable = screen(samples, can_be_scored() & has_label(), set_aside_path).usable
+    usable = screen(samples, is_usable_sample(), set_aside_path).usable
     return with_holdout(usable).withColumn("label", F.col("potability"))
 
 
-def fit_preparation(samples: DataFrame) -> PipelineModel:
+def median_fill_values(training: DataFrame) -> dict[str, float]:
+    """The training rows' medians in place of ``FILL_VALUES``, except for a measurement that none of them has."""
+    medians = exact_medians(training, list(FILL_VALUES))
+    return FILL_VALUES | {name: median for name, median in medians.items() if median is not None}
+
+
+def fit_preparation(samples: DataFrame, fill_values: Mapping[str, float] = FILL_VALUES) -> PipelineModel:
     """The steps from a sample's columns to ``features_sc``: fill, assemble, divide by the standard deviations."""
-    fills = (f"ifnull(nanvl({name}, {value!r}D), {value!r}D) AS {name}_filled" for name, value in FILL_VALUES.items())
+    fills = (f"ifnull(nanvl({name}, {value!r}D), {value!r}D) AS {name}_filled" for name, value in fill_values.items())
     inputs = [f"{name}_filled" if name in FILL_VALUES else name for name in MEASUREMENTS]
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
@@ -73,9 +85,14 @@ def fit_preparation(samples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(samples)
 
 
-def fit_model(training: DataFrame, setting: Setting | None = None, tolerance: float = TOLERANCE) -> PipelineModel:
+def fit_model(
+    training: DataFrame,
+    setting: Setting | None = None,
+    fill_values: Mapping[str, float] = FILL_VALUES,
+    tolerance: float = TOLERANCE,
+) -> PipelineModel:
     """Fit the preparation and the regression, and log how the objective fell and whether it converged."""
-    preparation = fit_preparation(training)
+    preparation = fit_preparation(training, fill_values)
     regression = _regression(setting or Setting(), tolerance).fit(preparation.transform(training))
     summary = regression.summary
     for iteration, objective in enumerate(summary.objectiveHistory):
@@ -87,10 +104,10 @@ def fit_model(training: DataFrame, setting: Setting | None = None, tolerance: fl
     return PipelineModel([*preparation.stages, regression])
 
 
-def search_settings(training: DataFrame) -> Search:
+def search_settings(training: DataFrame, fill_values: Mapping[str, float] = FILL_VALUES) -> Search:
     """Fit every setting without the validation rows, and judge it on them by the area under the ROC curve."""
     fitting = training.where(~is_validation())
-    preparation = fit_preparation(fitting)
+    preparation = fit_preparation(fitting, fill_values)
     regressions = [_regression(setting).setMaxIter(SEARCH_ITERATIONS) for setting in GRID]
     with cached(preparation.transform(fitting).select("features_sc", "label")) as prepared:
         candidates = side_by_side(training.sparkSession, lambda regression: regression.fit(prepared), regressions)
@@ -114,5 +131,13 @@ def measurement_areas(samples: DataFrame) -> DataFrame:
     return complete.select("measurement", "positives", "negatives", "auc", "hard_auc")
 
 
+def measurement_drift(training: DataFrame, incoming: DataFrame) -> DataFrame:
+    """How far each measurement of incoming samples, unfilled, is distributed from what the model has learned on."""
+    known = finite_values(training, MEASUREMENTS).withColumn("label", F.lit(0))
+    new = finite_values(incoming, MEASUREMENTS).withColumn("label", F.lit(1))
+    distances = distribution_distance(known.unionByName(new), "value", by=["measurement"])
+    return distances.selectExpr("measurement", "negatives AS training_count", "positives AS incoming_count", "distance")
+
+
 def _regression(setting: Setting, tolerance: float = TOLERANCE) -> LogisticRegression:
     return LogisticRegression(featuresCol="features_sc", maxIter=MAX_ITERATIONS, tol=tolerance, **setting.as_params())

@@ -39,6 +39,26 @@ def parse_lines(lines: DataFrame, schema: SchemaSpec, header: bool = True) -> Da
     return _split(data_lines(lines, header), struct.names).select(*lines.columns, *fields)
 
 
+def field_defects(lines: DataFrame, schema: SchemaSpec) -> DataFrame:
+    """Per field: the data lines, those that leave it empty, and those whose text does not fit its type.
+
+    Readers turn both into null, so this is the place to learn which it was.
+    """
+    struct = as_struct(schema)
+
+    def defects(field: StructField) -> Column:
+        text = F.col("_fields")[field.name]
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("line_count"),
+            (F.count("*") - F.count(text)).alias("empty_count"),
+            (F.count(text) - F.count(parse_field(text, field.dataType))).alias("misfit_count"),
+        )
+
+    summary = _split(data_lines(lines), struct.names).agg(F.array(*map(defects, struct)).alias("fields"))
+    return summary.select(F.inline("fields"))
+
+
 def infer_schema(lines: DataFrame) -> StructType:
     """The schema of one feed: names from its earliest header, types from every one of its data lines.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.windows import Windows, flatten_window
-from weirflow.session import fits_broadcast
+from weirflow.session import fits_broadcast, shuffle_width
 
 # A key is hot from this many rows on. Hot keys are looked for in this share of the rows, which decides only how
 # the work is spread, never what comes out.
@@ -82,7 +82,7 @@ def join_table(
     hot = HotKeys(
         left=hot_keys(glimpse(rows), key),
         right=hot_keys(glimpse(table), key) if repeated_keys else (),
-        lanes=4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        lanes=4 * shuffle_width(rows.sparkSession),
     )
     if not hot.left and not hot.right:
         return rows.join(table, key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.joins import join_table
@@ -14,6 +14,9 @@ from weirflow.operators.running import running_max
 from weirflow.schemas import POSITION
 from weirflow.storage import materialize
 
+# The delays that the jobs use by default, and two longer ones to compare them with.
+USUAL_DELAY_MINUTES = (1, 2, 10, 60, 360, 1440)
+
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -36,6 +39,20 @@ def late_messages(messages: DataFrame, delay: timedelta) -> DataFrame:
     return marked.where(F.col("sent_at") < F.col("watermark_at")).select(*messages.columns, "watermark_at")
 
 
+def late_counts(messages: DataFrame, delay_minutes: Sequence[int]) -> DataFrame:
+    """For each watermark delay, how many of the messages it would call late."""
+    shortest = min(delay_minutes)
+    behind = F.unix_micros("watermark_at") - F.unix_micros("sent_at")
+    total = F.lit(messages.count()).cast("bigint").alias("message_count")
+
+    def outcome(minutes: int) -> Column:
+        late = F.count_if(behind > timedelta(minutes=minutes - shortest) // _MICROSECOND)
+        return F.struct(F.lit(minutes).alias("delay_minutes"), total, late.alias("late_count"))
+
+    candidates = late_messages(messages.select(*POSITION, "sent_at", "received_at"), timedelta(minutes=shortest))
+    return candidates.agg(F.array(*map(outcome, delay_minutes)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def lag_quantiles(messages: DataFrame, percent_points: Sequence[int]) -> DataFrame:
     """Per topic and percent point, the lag from sending to receiving, from one mergeable sketch per topic."""
     lag = F.unix_micros("received_at") - F.unix_micros("sent_at")

@@ -1,19 +1,14 @@
-"""Decoding messages, and the bookkeeping of a topic's offsets."""
+"""Turning messages into fields and text, and text into messages."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.functions.codec import framed_object, parse_framed, utf8_text
 
-# Gaps are searched within blocks of 2**14 offsets, then between those within blocks of 2**39, then between these.
-# Offsets are unique in a partition, so no window ever holds more than 2**25 rows.
-_BLOCK_BITS = (14, 39, None)
-
 
 def decode_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the top-level members ``fields`` of each JSON ``msg_value`` as text columns, and ``is_readable``.
@@ -36,66 +31,3 @@ def as_messages(rows: DataFrame, column: str) -> DataFrame:
 def with_text(messages: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``: the key and the whole value as UTF-8 text."""
     return messages.withColumns({"key_text": utf8_text(F.col("msg_key")), "value_text": utf8_text(F.col("msg_value"))})
-
-
-def partition_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic and partition: the first offset held, the offset the next message will get, and the messages held."""
-    return messages.groupBy("topic", "msg_partition").agg(
-        F.min("msg_offset").alias("earliest_offset"),
-        (F.max("msg_offset") + 1).alias("latest_offset"),
-        F.count("*").alias("message_count"),
-    )
-
-
-def topic_sizes(messages: DataFrame) -> DataFrame:
-    """Per topic: the size its latest offsets suggest, how much of that has expired, and what it really holds."""
-    return (
-        partition_offsets(messages)
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("partition_count"),
-            F.sum("latest_offset").alias("latest_offset_sum"),
-            F.sum("earliest_offset").alias("expired_count"),
-            F.sum("message_count").alias("message_count"),
-        )
-    )
-
-
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """One row per run of missing offsets between two messages of a partition of one topic.
-
-    A topic has few partitions, so sorting each in one task would not scale. Runs of offsets are compared with their
-    neighbours within small blocks, and only the first and last offset of each block go on to the next level.
-    """
-    spans = _offset_runs(messages)
-    levels = []
-    for bits in _BLOCK_BITS:
-        blocked = spans.withColumn("block", F.shiftright("low", bits) if bits else F.lit(0))
-        in_block = Window.partitionBy("msg_partition", "block").orderBy("low")
-        levels.append(blocked.select("msg_partition", F.lag("high").over(in_block).alias("previous"), "low"))
-        spans = blocked.groupBy("msg_partition", "block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .where(F.col("previous") + 1 < F.col("low"))
-        .select(
-            "msg_partition",
-            (F.col("previous") + 1).alias("first_missing"),
-            (F.col("low") - 1).alias("last_missing"),
-            (F.col("low") - F.col("previous") - 1).alias("missing_count"),
-        )
-    )
-
-
-def _offset_runs(messages: DataFrame) -> DataFrame:
-    """Unbroken runs of offsets, ``low`` to ``high``. Tasks pack 64 offsets into the bits of a word for the shuffle."""
-    words = messages.groupBy("msg_partition", F.col("msg_offset").bitwiseAND(~63).alias("base")).agg(
-        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63)))").alias("held")
-    )
-
-    def edges(neighbours: Column) -> Column:
-        bits = F.col("held").bitwiseAND(F.bitwise_not(neighbours))
-        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
-
-    firsts, lasts = edges(F.shiftleft("held", 1)).alias("first"), edges(F.shiftrightunsigned("held", 1)).alias("last")
-    runs = words.select("msg_partition", "base", F.inline(F.arrays_zip(firsts, lasts)))
-    return runs.selectExpr("msg_partition", "base + first AS low", "base + last AS high")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirflow.jobs.ingest import flag_jubilees, ingest_csv, publish_feed_schemas
+from weirflow.operators.csv_lines import field_defects
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import Workspace
-from weirflow.schemas import HOUSE, PAIR, TICK
+from weirflow.schemas import HOUSE, PAIR, TICK, WATER
 from weirflow.sources.replay import landing_folder
-from weirflow.sources.tables import stream_parquet, table_path
+from weirflow.sources.tables import read_table, stream_parquet, table_path
 from weirflow.streaming.control import drain, follow
 from weirflow.streaming.sinks import to_parquet
 
+_SCORING_FEEDS = {"houses": HOUSE, "water": WATER}
+
 
 def pair_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the headerless pair files under their declared schema. A key that is no 32-bit integer is null."""
@@ -51,10 +57,30 @@ def house_csv_typed_stream(spark: SparkSession, data_dir: str, files_per_trigger
 TYPED_HOUSES_SQL = f"SELECT file_name, {sql.scoring_fields('houses', HOUSE)}"
 
 
+def scoring_field_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field of the house and water files, how many lines leave it empty and how many spoil it."""
+    lines = read_table(spark, data_dir, "scoring_lines")
+    reports = (
+        field_defects(lines.where(F.col("feed") == feed), schema).select(F.lit(feed).alias("feed"), "*")
+        for feed, schema in _SCORING_FEEDS.items()
+    )
+    return reduce(DataFrame.unionByName, reports)
+
+
+FIELD_DEFECTS_SQL = f"WITH lines AS {sql.csv_fields('scoring_lines')} " + " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, '{name}' AS column_name, count(*) AS line_count,
+               count(*) FILTER ({text} IS NULL) AS empty_count,
+               count({text}) FILTER ({sql.typed(text, kind)} IS NULL) AS misfit_count
+        FROM lines WHERE lines.feed = '{feed}'"""
+    for feed, schema in _SCORING_FEEDS.items()
+    for text, name, kind in sql.declared_fields(schema)
+)
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store the column names and types of the house files and the water files, from all their lines."""
     work = Workspace(spark, data_dir)
-    return publish_feed_schemas(work.table("scoring_lines"), ["houses", "water"], work.path("schemas"))
+    return publish_feed_schemas(work.table("scoring_lines"), list(_SCORING_FEEDS), work.path("schemas"))
 
 
 _FIRST_FITTING_TYPE = " ".join(

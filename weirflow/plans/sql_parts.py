@@ -62,8 +62,12 @@ def typed(text: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{patterns[kind]}') THEN try_cast({text} AS {kind}) END"
 
 
+def declared_fields(schema: str) -> list[tuple[str, str, str]]:
+    """For each field of a DDL schema: its text in a row of ``csv_fields``, its name and its type."""
+    return [(f"field[{place}]", *field.split()) for place, field in enumerate(schema.split(","), start=1)]
+
+
 def scoring_fields(feed: str, schema: str) -> str:
-    """The end of a SELECT: the typed fields of the DDL ``schema``, from the data lines of one scoring feed."""
-    declared = enumerate(map(str.split, schema.split(",")), start=1)
-    fields = ", ".join(f"{typed(f'field[{place}]', kind)} AS {name}" for place, (name, kind) in declared)
+    """The end of a SELECT: the typed fields of a DDL schema, from the data lines of one scoring feed."""
+    fields = ", ".join(f"{typed(text, kind)} AS {name}" for text, name, kind in declared_fields(schema))
     return f"{fields} FROM {csv_fields('scoring_lines')} WHERE feed = '{feed}'"

@@ -7,10 +7,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirflow.jobs.audits import busiest_orders
 from weirflow.jobs.orders import order_stream
 from weirflow.jobs.windowed import append_closed_counts
-from weirflow.operators.lateness import lag_quantiles, late_messages
-from weirflow.operators.messages import as_messages, offset_gaps, partition_offsets, topic_sizes, with_text
+from weirflow.operators.lateness import USUAL_DELAY_MINUTES, lag_quantiles, late_counts, late_messages
+from weirflow.operators.messages import as_messages, with_text
+from weirflow.operators.offsets import offset_gaps, partition_offsets, retention_effect, topic_sizes
 from weirflow.operators.windows import Windows
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import ITEM_TOPIC, ORDER_TOPIC, OrderReplay, Workspace
@@ -85,6 +87,33 @@ OFFSET_GAPS_SQL = """
     FROM order_messages QUALIFY missing_count > 0"""
 
 
+def topic_retention_preview(spark: SparkSession, data_dir: str, retention: timedelta = timedelta(days=1)) -> DataFrame:
+    """What each partition of both topics would keep and lose if messages were retained for a day."""
+    return retention_effect(_both_topics(spark, data_dir), retention)
+
+
+RETENTION_EFFECT_SQL = f"""
+    WITH judged AS (
+        SELECT *, max(epoch_us(sent_at)) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset)
+                  < max(epoch_us(received_at)) OVER () - epoch_us(INTERVAL 24 HOURS) AS goes
+        FROM {_BOTH_TOPICS})
+    SELECT topic, msg_partition, coalesce(min(msg_offset) FILTER (NOT goes), max(msg_offset) + 1) AS earliest_offset,
+           count(*) FILTER (NOT goes) AS kept_count, count(*) FILTER (goes) AS expired_count,
+           coalesce(sum(octet_length(msg_value)) FILTER (goes), 0)::bigint AS expired_value_bytes
+    FROM judged GROUP BY topic, msg_partition"""
+
+
+def topic_busiest_orders(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The orders that sent the most messages to either topic within one window of the item join."""
+    return busiest_orders(_both_topics(spark, data_dir), count)
+
+
+BUSIEST_ORDERS_SQL = f"""
+    SELECT topic, order_id, window_start, count(*) AS message_count
+    FROM {sql.windowed(sql.decoded(_BOTH_TOPICS), "received_at", 600)} WHERE order_id IS NOT NULL
+    GROUP BY ALL ORDER BY message_count DESC, topic, order_id, window_start LIMIT 20"""
+
+
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order messages that arrive behind a watermark trailing the event time by one hour."""
     times = read_table(spark, data_dir, ORDER_TOPIC).select(*POSITION, "sent_at", "received_at")
@@ -97,6 +126,18 @@ LATE_MESSAGES_SQL = f"""
     FROM {sql.messages()} QUALIFY sent_at < watermark_at"""
 
 
+def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order messages would be late under each of the usual watermark delays."""
+    return late_counts(read_table(spark, data_dir, ORDER_TOPIC), USUAL_DELAY_MINUTES)
+
+
+LATE_COUNTS_SQL = f"""
+    WITH seen AS (SELECT sent_at, {_NEWEST_SEEN} AS newest FROM {sql.messages()})
+    SELECT delay_minutes, (SELECT count(*) FROM seen) AS message_count,
+           (SELECT count(*) FROM seen WHERE sent_at < newest - to_minutes(delay_minutes)) AS late_count
+    FROM (SELECT unnest({list(USUAL_DELAY_MINUTES)}) AS delay_minutes)"""
+
+
 def message_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag that 50, 90, 95 and 99 percent of each topic's messages stay within."""
     return lag_quantiles(_both_topics(spark, data_dir), (50, 90, 95, 99))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from weirflow.jobs.scoring import POTABILITY_PREDICTIONS, score_water
 from weirflow.jobs.training import PotabilityTraining, learn_fill_values, load_fill_values, train_potability_model
 from weirflow.ml import water
-from weirflow.ml.datasets import training_rows
+from weirflow.ml.datasets import training_rows, with_holdout
 from weirflow.ml.tuning import coefficients
+from weirflow.operators.csv_lines import parse_lines
 from weirflow.operators.medians import approximate_medians, fill_gaps
+from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import Workspace
 from weirflow.schemas import WATER
 from weirflow.sources.tables import read_table
@@ -68,9 +70,10 @@ def water_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SCALED = ", ".join(f"coalesce({name} / nullif(stddev_samp({name}) OVER (), 0), 0)" for name in water.MEASUREMENTS)
-SCALED_FEATURES_SQL = f"""
-    SELECT row_id, [{_SCALED}] AS features_sc, potability AS label FROM ({FILLED_WITH_CONSTANTS_SQL})
-    WHERE potability IN (0, 1) AND {" AND ".join(f"isfinite({name})" for name in water.MEASUREMENTS)}"""
+_USABLE = f"""(
+    SELECT * FROM ({FILLED_WITH_CONSTANTS_SQL})
+    WHERE potability IN (0, 1) AND {" AND ".join(f"isfinite({name})" for name in water.MEASUREMENTS)})"""
+SCALED_FEATURES_SQL = f"SELECT row_id, [{_SCALED}] AS features_sc, potability AS label FROM {_USABLE}"
 
 
 def water_measurement_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +94,37 @@ MEASUREMENT_AREAS_SQL = f"""
     GROUP BY measurement"""
 
 
+def water_measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the samples in the incoming files have drifted from the training rows, measurement by measurement."""
+    usable = read_table(spark, data_dir, "water_samples").where(water.is_usable_sample())
+    incoming = parse_lines(read_table(spark, data_dir, "scoring_lines").where(F.col("feed") == "water"), WATER)
+    return water.measurement_drift(training_rows(with_holdout(usable)), incoming)
+
+
+_MEASURED = ", ".join(water.MEASUREMENTS)
+MEASUREMENT_DRIFT_SQL = f"""
+    WITH samples AS (
+        SELECT false AS is_new, {_MEASURED} FROM water_samples SEMI JOIN {_USABLE} USING (row_id) WHERE row_id % 5 <> 0
+        UNION ALL SELECT true, {_MEASURED} FROM (SELECT {sql.scoring_fields("water", WATER)})),
+    shares AS (
+        SELECT measurement, is_new,
+               sum(is_new::int) OVER so_far / nullif(sum(is_new::int) OVER whole, 0)
+               - sum(1 - is_new::int) OVER so_far / nullif(sum(1 - is_new::int) OVER whole, 0) AS gap
+        FROM (UNPIVOT samples ON {_MEASURED} INTO NAME measurement VALUE value) WHERE isfinite(value)
+        WINDOW whole AS (PARTITION BY measurement), so_far AS (PARTITION BY measurement ORDER BY value))
+    SELECT measurement, count(*) FILTER (NOT is_new) AS training_count, count(*) FILTER (is_new) AS incoming_count,
+           max(abs(gap)) AS distance
+    FROM shares GROUP BY measurement"""
+
+
 def potability_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and save the potability model, and score every usable sample with it."""
-    training = _train(Workspace(spark, data_dir))
-    training.report_auc()
-    return training.scored().select("row_id", "data_split", "label", "probability", "prediction")
+    return _predictions(_train(Workspace(spark, data_dir)))
+
+
+def potability_train_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same training, with gaps filled by the medians of the training rows instead of fixed values."""
+    return _predictions(_train(Workspace(spark, data_dir), median_fill=True))
 
 
 def potability_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +145,11 @@ def potability_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(Workspace(spark, data_dir)).roc_curve()
 
 
+def potability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's probabilities can be taken at their word: the share of drinkable test rows per tenth."""
+    return _train(Workspace(spark, data_dir)).calibration()
+
+
 def potability_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate twelve settings of the potability model, then refit, save and test the best."""
     training = _train(Workspace(spark, data_dir), tuned=True)
@@ -132,5 +166,10 @@ def potability_stream_scoring(spark: SparkSession, data_dir: str, files_per_trig
     return table.read()
 
 
-def _train(work: Workspace, tuned: bool = False) -> PotabilityTraining:
-    return train_potability_model(work.table("water_samples"), work.path("model"), work.path("set_aside"), tuned)
+def _train(work: Workspace, **choices: bool) -> PotabilityTraining:
+    return train_potability_model(work.table("water_samples"), work.path("model"), work.path("set_aside"), **choices)
+
+
+def _predictions(training: PotabilityTraining) -> DataFrame:
+    training.report_auc()
+    return training.scored().select("row_id", "data_split", "label", "probability", "prediction")

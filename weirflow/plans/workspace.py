@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.schemas import SchemaSpec, load_schema, save_schema
+from weirflow.session import shuffle_width
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.replay import Playback, even_time_slices, landing_folder
 from weirflow.sources.tables import read_parquet, read_table, table_path
@@ -104,8 +105,7 @@ class OrderReplay(Workspace):
     def tasks(self) -> int:
         """Tasks per micro-batch: one per core, or up to the session's shuffle partitions if the topic is large."""
         needed = math.ceil(self.message_count / self.messages_per_task)
-        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(min(needed, allowed), self.spark.sparkContext.defaultParallelism)
+        return max(min(needed, shuffle_width(self.spark)), self.spark.sparkContext.defaultParallelism)
 
     @cached_property
     def batch_count(self) -> int:

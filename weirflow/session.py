@@ -26,6 +26,7 @@ SKEW_SETTINGS = {
 # Lets a task fill a few partition folders at once, instead of sorting its rows by folder first.
 UNSORTED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.RLock()
 _CONCURRENT_JOBS = 6
 
@@ -65,14 +66,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Use ``count`` shuffle partitions until the block ends; ``None`` keeps the session's number."""
-    name = "spark.sql.shuffle.partitions"
     with _SETTINGS_LOCK:
-        before = spark.conf.get(name)
-        spark.conf.set(name, str(count or before))
+        before = shuffle_width(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

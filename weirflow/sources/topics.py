@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.operators.messages import partition_offsets
+from weirflow.operators.offsets import partition_offsets
 from weirflow.operators.running import number_rows
 from weirflow.schemas import MESSAGE
 from weirflow.sources.options import FILE_OPTIONS, KAFKA_OPTIONS, check_options
