@@ -143,6 +143,12 @@ def test_a_hot_order_is_spread_over_the_state_partitions(spark, feed, items, out
     assert max(rows_per_task(spark, output)) < 200
 
 
+def test_a_join_does_not_resume_with_other_hot_keys(spark, feed, items, output, run):
+    follow(enrichment.join_items(spark, feed.topic, items.topic, output, run))
+    with pytest.raises(AlreadyClaimed):
+        enrichment.join_items(spark, feed.topic, items.topic, output, run, hot_orders=HotKeys(left=["a"]))
+
+
 def test_a_key_is_hot_only_if_its_rows_share_a_window(spark, large_tables):
     data = [("hot", 0)] * 400 + [("steady", window) for window in range(400)] + [(None, 0)] * 400
     frame = literal_rows(spark, data, "key string, window int")

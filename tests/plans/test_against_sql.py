@@ -103,14 +103,20 @@ def test_plan_gives_what_its_sql_states(spark, request, plan, tables):
 
 
 @pytest.mark.parametrize("plan", REPLAYED_WITH_STATE)
-def test_small_micro_batches_with_restarts_and_state_on_disk_change_nothing(spark, setting, odd_tables, plan):
+def test_small_micro_batches_and_state_on_disk_change_nothing(spark, setting, monkeypatch, odd_tables, plan):
     whole = OrderReplay(spark, odd_tables)
     setting("spark.sql.shuffle.partitions", whole.tasks)
     setting(MESSAGES_PER_TASK, max(1, whole.message_count // (3 * whole.tasks)))
-    assert OrderReplay(spark, odd_tables).stateful_run().state_on_disk
+    monkeypatch.setattr("weirflow.plans.workspace.executor_memory", lambda _: 0)
+    assert OrderReplay(spark, odd_tables).batch_count >= 3
     assert_matches_sql(plan(spark, odd_tables), odd_tables, STATEMENTS[plan])
 
 
+def test_state_goes_to_disk_only_if_it_might_outgrow_the_heap(spark, odd_tables):
+    assert not OrderReplay(spark, odd_tables, state_bytes=1000).stateful_run().state_on_disk
+    assert OrderReplay(spark, odd_tables, state_bytes=2**40).stateful_run().state_on_disk
+
+
 @pytest.mark.parametrize("plan", BY_CALENDAR_DAY)
 def test_session_time_zone_and_ansi_mode_change_nothing(spark, setting, odd_tables, plan):
     setting("spark.sql.session.timeZone", "America/St_Johns")

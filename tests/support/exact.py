@@ -36,11 +36,12 @@ def finite_rows(rows: pd.DataFrame, columns) -> pd.DataFrame:
 
 
 def least_squares_prices(training: pd.DataFrame, features, houses: pd.DataFrame) -> np.ndarray:
-    """The prices of ``houses`` by an unpenalised fit. Collinear features share their weight in standard units."""
+    """The prices of ``houses`` with an L2 strength of 0.01, which MLlib takes in units of the prices' deviation."""
     values = training[list(features)].to_numpy(float)
     centre, scale = values.mean(axis=0), np.where(values.std(axis=0) > 0, values.std(axis=0), np.inf)
     known, wanted = ((rows[list(features)].to_numpy(float) - centre) / scale for rows in (training, houses))
-    weights = np.linalg.lstsq(known, training.price - training.price.mean(), rcond=1e-12)[0]
+    penalty = 0.01 / training.price.std(ddof=0) * len(known) * np.eye(len(centre))
+    weights = np.linalg.solve(known.T @ known + penalty, known.T @ (training.price - training.price.mean()))
     return wanted @ weights + training.price.mean()
 
 

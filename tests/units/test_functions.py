@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -64,15 +65,39 @@ def test_only_one_complete_json_object_is_readable(spark):
 def test_members_match_exactly_at_the_top_level_and_stay_text(spark):
     expected = {
         "{}": (None, None),
+        " {\t}\r\n": (None, None),
+        '{"a":"}","b":"é"}\n': ("}", "é"),
         ' {\n"b": "", "a": " x "} ': (" x ", ""),
         '{"A":"1","other":{"a":"2"},"b":null}': (None, None),
         '{"a": 7, "b": true}': ("7", "true"),
         '{"a": {"x": [1, null]}, "b": [ ]}': ('{"x":[1,null]}', "[]"),
-        r'{"a":"é\n\"", "broken":"1", "items":[]}': ('é\n"', None),
+        r'{"a":"é\n\"", "_broken":"1"}': ('é\n"', None),
     }
     assert decoded(spark, expected) == [(*fields, True) for fields in expected.values()]
 
 
+def test_randomly_damaged_values_are_judged_as_by_pythons_parser(spark):
+    draw = random.Random(6)
+
+    def damaged() -> str:
+        pieces = list('{"a":"x","c":{"a":[1,null]},"b":"y"}')
+        for _ in range(draw.randrange(1, 4)):
+            start = draw.randrange(len(pieces) + 1)
+            pieces[start : start + draw.choice([0, 0, 1, 5])] = draw.choice(["", *'{}[]",: \n\\é1'])
+        return "".join(pieces)
+
+    def judged(text: str) -> tuple:
+        try:
+            members = json.loads(text)
+        except ValueError:
+            return None, None, False
+        found = members.get("a"), members.get("b")
+        return *(each if isinstance(each, str | None) else json.dumps(each, separators=",:") for each in found), True
+
+    values = [damaged() for _ in range(5000)]
+    assert dict(zip(values, decoded(spark, values), strict=True)) == {value: judged(value) for value in values}
+
+
 def test_a_filter_on_a_field_does_not_parse_the_message_again(spark, feed):
     feed.send(message())
     filtered = decode_json(feed.topic.read(spark), ["a", "b"]).where("a = 'x' AND b IS NOT NULL")

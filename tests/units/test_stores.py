@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.results import data_files, query_plan, rows, stored
-from weirflow.session import default_settings, literal_rows
+from weirflow.session import temporary_settings, literal_rows
 from weirflow.storage import materialize, shared_root
 from weirflow.stores import versions
 from weirflow.stores.batches import write_batch_once
@@ -136,9 +136,9 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_default_settings_give_way_to_the_users_and_do_not_last(spark, setting):
+def test_temporary_settings_give_way_to_the_users_and_do_not_last(spark, setting):
     setting("spark.weirflow.chosen", "by the user")
-    with default_settings(spark, {"spark.weirflow.chosen": "default", "spark.weirflow.open": "default"}):
+    with temporary_settings(spark, {"spark.weirflow.chosen": "default", "spark.weirflow.open": "default"}):
         assert spark.conf.get("spark.weirflow.chosen") == "by the user"
         assert spark.conf.get("spark.weirflow.open") == "default"
     assert spark.conf.get("spark.weirflow.open", None) is None

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import json
 import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import BooleanType, StringType
 
 from weirflow.schemas import text_struct
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-
-# Marks the end of the frame around a value. No producer knows it, so no value can close the frame early.
-_SEAL = secrets.token_hex(6)
+# The member that marks the end of a value. No producer knows its name, so none can send it early.
+_SEAL = f"_{secrets.token_hex(5)}"
+_BROKEN = "_broken"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+_SPACE = r"[ \t\r\n]*+"
+_UP_TO_LAST_BRACE = rf"(?s)\A(.*)[}}]{_SPACE}\z"
+_EMPTY_OBJECT = rf"\A{_SPACE}[{{]{_SPACE}[}}]{_SPACE}\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -23,22 +25,28 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_framed(value: Column, fields: Sequence[str]) -> Column:
-    """Parse a message value for ``framed_object``, keeping the top-level members ``fields`` as text.
+def parse_sealed(value: Column, fields: Sequence[str]) -> Column:
+    """A struct with the top-level members ``fields`` of a binary value, as text. They count only if it ``is_sealed``.
 
     ``from_json`` stops reading after the first object, so it accepts two messages glued together, or an object
-    followed by rubbish. Parsing the value as the first of two array elements forces it to read to the end.
+    followed by rubbish. Here one more member, the seal, goes in front of the value's last brace. The parser finds it
+    only if the first object reaches to the end.
     """
-    closing = f",{json.dumps({fields[0]: _SEAL})}]}}"
-    framed = F.concat(F.lit('{"items":['), value.cast("string"), F.lit(closing))
-    schema = StructType().add("items", ArrayType(text_struct(fields))).add("broken", StringType())
-    return F.from_json(framed, schema, _STRICT_JSON)
+    text = value.cast("string")
+    last_byte_off = F.substr(value, F.lit(1), F.length(value) - 1).cast("string")
+    unclosed = F.when(text.endswith("}"), last_byte_off).otherwise(F.regexp_extract(text, _UP_TO_LAST_BRACE, 1))
+    schema = text_struct(fields).add(_SEAL, BooleanType()).add(_BROKEN, StringType())
+    return F.from_json(F.concat(unclosed, F.lit(f',"{_SEAL}":true}}')), schema, _STRICT_JSON)
+
+
+def is_sealed(parsed: Column) -> Column:
+    """Whether the value given to ``parse_sealed`` was exactly one JSON object with at least one member."""
+    return parsed[_SEAL].isNotNull() & parsed[_BROKEN].isNull()
 
 
-def framed_object(parsed: Column, fields: Sequence[str]) -> Column:
-    """The members found by ``parse_framed``, or null if the value was not exactly one JSON object."""
-    is_sealed = F.get(parsed["items"], 1)[fields[0]] == _SEAL
-    return F.when(parsed["broken"].isNull() & is_sealed, F.get(parsed["items"], 0))
+def is_empty_object(value: Column) -> Column:
+    """Whether the value is a JSON object without members; never null."""
+    return value.isNotNull() & value.cast("string").rlike(_EMPTY_OBJECT)
 
 
 def json_text(columns: Sequence[Column]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.functions.times import day_stamp, load_stamp, load_stamp_of, utc_day
 from weirflow.schemas import CATEGORY
-from weirflow.session import UNSORTED_WRITE_SETTINGS, default_settings
+from weirflow.session import UNSORTED_WRITE_SETTINGS, temporary_settings
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.streaming.runs import StreamRun, refuse_if_streamed_to
@@ -66,7 +66,7 @@ def backfill_days(categories: DataFrame, table: str, only_day: date | None = Non
     dated = categories.select(
         "product_category_name", "product_category_name_english", day_stamp(utc_day("landed_at")).alias("p_date")
     )
-    with default_settings(spark, UNSORTED_WRITE_SETTINGS):
+    with temporary_settings(spark, UNSORTED_WRITE_SETTINGS):
         dated.write.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite", partitionBy="p_date")
 
 

@@ -82,7 +82,8 @@ def join_items(
     def settled(batch: DataFrame) -> DataFrame:
         return join.settle(batch).withColumnRenamed("has_partner", "has_item")
 
-    return to_batch_folders(join.match(left, right), output, run, per_batch=settled)
+    laned = run.fixing(hot_orders=sorted(join.hot.left), hot_items=sorted(join.hot.right), lanes=join.hot.lanes)
+    return to_batch_folders(join.match(left, right), output, laned, per_batch=settled)
 
 
 def _order_customers(spark: SparkSession, topic: Topic, *keep: str) -> DataFrame:

@@ -6,8 +6,6 @@ rows share its micro-batch. Rows that cannot be scored are set aside, and counte
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from weirflow.stores.batches import write_batch_once
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.stores.models import load_model
 from weirflow.streaming.runs import StreamRun
+from weirflow.streaming.sinks import BatchWriter
 
 PRICES = "line_id bigint, features array<double>, prediction double"
 POTABILITY_PREDICTIONS = TableSpec(
@@ -38,7 +37,9 @@ def price_houses(
     def store(rows: DataFrame, batch_id: int) -> None:
         write_batch_once(model.transform(rows).select("line_id", _array("features"), "prediction"), output, batch_id)
 
-    return _score(spark, folder, houses.can_be_priced(), store, set_aside_path, run)
+    is_scorable = houses.can_be_priced()
+    with run.writer(_counted_lines(spark, folder, is_scorable), [output, set_aside_path]) as writer:
+        return writer.foreachBatch(_splitting(is_scorable, store, set_aside_path)).start()
 
 
 def score_water(
@@ -51,26 +52,23 @@ def score_water(
         vectors = map(_array, ("rawPrediction", "features_sc", "probability"))
         table.upsert(model.transform(rows).select("line_id", *vectors, "prediction"))
 
-    return _score(spark, folder, water.can_be_scored(), store, set_aside_path, run)
+    is_scorable = water.can_be_scored()
+    with run.writer(_counted_lines(spark, folder, is_scorable), [set_aside_path], table.location) as writer:
+        return writer.foreachBatch(_splitting(is_scorable, store, set_aside_path)).start()
 
 
-def _score(
-    spark: SparkSession,
-    folder: CsvFolder,
-    is_scorable: Column,
-    store: Callable[[DataFrame, int], None],
-    set_aside_path: str,
-    run: StreamRun,
-) -> StreamingQuery:
+def _counted_lines(spark: SparkSession, folder: CsvFolder, is_scorable: Column) -> DataFrame:
+    counts = F.count_if(is_scorable).alias("scored"), F.count_if(~is_scorable).alias("set_aside")
+    return identified(folder.read_stream(spark, origin=True), "line_id").observe("lines", *counts)
+
+
+def _splitting(is_scorable: Column, store: BatchWriter, set_aside_path: str) -> BatchWriter:
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             store(batch.where(is_scorable), batch_id)
             write_batch_once(batch.where(~is_scorable), set_aside_path, batch_id)
 
-    counts = F.count_if(is_scorable).alias("scored"), F.count_if(~is_scorable).alias("set_aside")
-    lines = identified(folder.read_stream(spark, origin=True), "line_id").observe("lines", *counts)
-    with run.writer(lines, set_aside_path, appends_to_folder=True) as writer:
-        return writer.foreachBatch(split).start()
+    return split
 
 
 def _array(vector: str) -> Column:

@@ -63,7 +63,7 @@ def first_status_per_window(
     """Append each status once per window, as soon as the window first sees it."""
     statuses = windows.assign(order_stream(spark, topic, ["order_status"]), "order_status")
     firsts = first_sightings(statuses, ["order_status", "window"])
-    return to_batch_folders(flatten_window(firsts), output, run, mode="update")
+    return to_batch_folders(flatten_window(firsts), output, _fixing(run, windows), mode="update")
 
 
 def keep_window_counts(
@@ -74,14 +74,14 @@ def keep_window_counts(
     ``update`` writes only the windows that changed and forgets closed ones. ``complete`` writes all of them every
     time, and so never forgets a window or drops a message.
     """
-    return aggregate_to_keyed_table(windows.count(topic.read_stream(spark)), table, run, mode)
+    return aggregate_to_keyed_table(windows.count(topic.read_stream(spark)), table, _fixing(run, windows), mode)
 
 
 def append_closed_counts(
     spark: SparkSession, topic: Topic, windows: Windows, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Append each window's count once, when the watermark has passed its end. Messages that come later are dropped."""
-    return to_parquet(windows.count(topic.read_stream(spark)), output, run)
+    return to_parquet(windows.count(topic.read_stream(spark)), output, _fixing(run, windows))
 
 
 def log_count_revisions(
@@ -90,7 +90,7 @@ def log_count_revisions(
     """Append a window's running count whenever it changes, with the UTC day on which the change was received."""
     messages = topic.read_stream(spark).withColumn("received_day", utc_day("received_at"))
     revisions = windows.count(messages, also=[F.max("received_day").alias("received_day")])
-    return to_batch_folders(revisions, output, run, mode="update")
+    return to_batch_folders(revisions, output, _fixing(run, windows), mode="update")
 
 
 def keep_status_counts(
@@ -103,7 +103,7 @@ def keep_status_counts(
 ) -> StreamingQuery:
     """Keep the number of messages per status, null included, and window in a ``STATUS_COUNTS`` table."""
     counts = windows.count(order_stream(spark, topic, ["order_status"]), by=["order_status"])
-    return aggregate_to_keyed_table(counts, table, run, after_write=after_write)
+    return aggregate_to_keyed_table(counts, table, _fixing(run, windows), after_write=after_write)
 
 
 def keep_distinct_estimates(
@@ -112,7 +112,12 @@ def keep_distinct_estimates(
     """Keep estimates of the distinct orders and customers per window in a ``DISTINCT_ESTIMATES`` table."""
     estimates = [_distinct("order_id").alias("approx_orders"), _distinct("customer_id").alias("approx_customers")]
     counts = windows.count(order_stream(spark, topic, ["order_id", "customer_id"]), also=estimates)
-    return aggregate_to_keyed_table(counts, table, run)
+    return aggregate_to_keyed_table(counts, table, _fixing(run, windows))
+
+
+def _fixing(run: StreamRun, windows: Windows) -> StreamRun:
+    """Windows of another shape would be mixed up with those in the state. Only the delay may change."""
+    return run.fixing(time_column=windows.time_column, length=windows.length, slide=windows.slide)
 
 
 def _arrivals(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.session import default_settings, literal_rows
+from weirflow.session import temporary_settings, literal_rows
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def measure_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> d
     terms = [F.expr(f"{term} AS x{place}") for place, term in enumerate(["1D", *shifted])]
     upper = np.triu_indices(len(terms))
     sums = F.expr(f"array({', '.join(f'sum(x{i} * x{j})' for i, j in zip(*upper, strict=True))})")
-    with default_settings(rows.sparkSession, {"spark.sql.codegen.maxFields": str(len(terms) ** 2 + 100)}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.codegen.maxFields": str(len(terms) ** 2 + 100)}):
         groups = rows.select(group.alias("group"), *terms).groupBy("group").agg(sums).collect()
 
     def symmetric(values: list[float]) -> np.ndarray:

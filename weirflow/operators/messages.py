@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.codec import framed_object, parse_framed, utf8_text
+from weirflow.functions.codec import is_empty_object, is_sealed, parse_sealed, utf8_text
 
 
 def decode_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -16,11 +16,15 @@ def decode_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     No message is lost: a value that is not exactly one JSON object gives null fields. A member that is neither text
     nor null becomes its compact JSON text. Ask only for the fields you need; the others are skipped unbuilt.
     """
+    value, parsed = F.col("msg_value"), F.col("_parsed")
     # Spark copies a projected expression into every filter on it. A generator's output is not copied, so going
     # through a one-element array keeps it at one parse per message.
-    parsed = messages.select("*", F.explode(F.array(parse_framed(F.col("msg_value"), fields))).alias("_parsed"))
-    members = parsed.withColumn("_members", framed_object(F.col("_parsed"), fields))
-    return members.select(*messages.columns, "_members.*", F.col("_members").isNotNull().alias("is_readable"))
+    return (
+        messages.withColumn("_parsed", F.explode(F.array(parse_sealed(value, fields))))
+        .withColumn("_members", F.when(is_sealed(parsed), parsed))
+        .withColumn("is_readable", F.col("_members").isNotNull() | is_empty_object(value))
+        .select(*messages.columns, *(f"_members.{name}" for name in fields), "is_readable")
+    )
 
 
 def as_messages(rows: DataFrame, column: str) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirflow.session import shuffle_width
 from weirflow.storage import materialize
 
 # monotonically_increasing_id holds the task number above this many bits and the row's place in the task below.
@@ -86,7 +85,7 @@ def _accumulate(
         )
     )
     # Hashing the range numbers would give some tasks several ranges and others none.
-    one_range_per_task = ranged.repartitionById(shuffle_width(rows.sparkSession), "_range")
+    one_range_per_task = ranged.repartitionById(len(ranged.inputFiles()), "_range")
     earlier_rows = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     near = one_range_per_task.withColumns({f"_{name}_near": combine(name).over(earlier_rows) for name in columns})
     return near.join(carried, "_piece")

@@ -81,7 +81,7 @@ ITEM_MATCHES_AND_MISSES_SQL = f"""{_BOTH_SIDES}
 
 def _join_items(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     """Play both topics back in step, cut at the same receive times."""
-    work = OrderReplay(spark, data_dir)
+    work = OrderReplay(spark, data_dir, state_bytes=1000)
     hot_orders = HotKeys(_hot_orders(work, ORDER_TOPIC), _hot_orders(work, ITEM_TOPIC), lanes=4 * work.tasks)
     work.play(
         lambda orders, items, run: jobs.join_items(spark, orders, items, work.path("matches"), run, how, hot_orders),

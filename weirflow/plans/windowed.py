@@ -65,7 +65,7 @@ SLIDING_FIRST_PER_INSTANT_SQL = f"""
 
 
 def _first_per_instant(spark: SparkSession, data_dir: str, schema: str, **window: str) -> DataFrame:
-    work = OrderReplay(spark, data_dir)
+    work = OrderReplay(spark, data_dir, state_bytes=400)
     output = work.path("firsts")
     work.play(lambda topic, run: jobs.first_status_per_instant(spark, topic, output, run, **window), ["msg_value"])
     return work.read("firsts", schema)

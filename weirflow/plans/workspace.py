@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.schemas import SchemaSpec, load_schema, save_schema
-from weirflow.session import shuffle_width
+from weirflow.session import executor_memory, shuffle_width
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.replay import Playback, even_time_slices, landing_folder
 from weirflow.sources.tables import read_parquet, read_table, table_path
@@ -31,9 +31,6 @@ ITEM_TOPIC = "order_item_messages"
 MESSAGES_PER_TASK = "spark.weirflow.replay.messagesPerTask"
 _DEFAULT_MESSAGES_PER_TASK = 1_000_000
 
-# State stays on the executors' heap for a topic of up to this many micro-batches, and goes to their disks beyond.
-_BATCHES_ON_HEAP = 2
-
 # A job without state holds nothing between rows, so its micro-batches are limited only to commit now and then.
 _STATELESS_BYTES_PER_CORE = 2**30
 
@@ -80,7 +77,14 @@ class Workspace:
 
 
 class OrderReplay(Workspace):
-    """A run of a plan that streams the captured order topic."""
+    """A run of a plan that streams the captured order topic.
+
+    ``state_bytes`` is the heap that the job may need for each message, if its state grows with the messages at all.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, state_bytes: int = 0) -> None:
+        super().__init__(spark, data_dir)
+        self._state_bytes = state_bytes
 
     def messages(self, name: str = ORDER_TOPIC) -> DataFrame:
         """All messages of a captured topic."""
@@ -113,8 +117,8 @@ class OrderReplay(Workspace):
         return max(1, math.ceil(self.message_count / (self.messages_per_task * self.tasks)))
 
     def stateful_run(self, trigger_seconds: float | None = None) -> StreamRun:
-        """The plan's checkpoint, with the partitions and the store for state chosen by the size of the topic."""
-        on_disk = self.batch_count > _BATCHES_ON_HEAP
+        """The plan's checkpoint, with one state partition per task, on disk if the state might outgrow the heap."""
+        on_disk = self.message_count * self._state_bytes > executor_memory(self.spark)
         return replace(self.run(trigger_seconds), state_partitions=self.tasks, state_on_disk=on_disk)
 
     def receive_order(self) -> Column:

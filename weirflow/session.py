@@ -26,6 +26,13 @@ SKEW_SETTINGS = {
 # Lets a task fill a few partition folders at once, instead of sorting its rows by folder first.
 UNSORTED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression takes several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.RLock()
 _CONCURRENT_JOBS = 6
@@ -44,35 +51,25 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    base = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = builder.config(map={**base, **(settings or {})}).getOrCreate()
-    _set_missing(spark, SKEW_SETTINGS)
+    spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    _apply(spark, _unchosen(spark, SKEW_SETTINGS))
     spark.sparkContext.setLogLevel(log_level)
     return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, until the block ends, those of ``settings`` that the session's owner has not chosen."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], shuffle_partitions: int | None = None
+) -> Iterator[None]:
+    """Until the block ends, apply ``shuffle_partitions`` and those ``defaults`` that the user has not chosen."""
     with _SETTINGS_LOCK:
-        applied = _set_missing(spark, settings)
+        changes = _unchosen(spark, defaults) | ({_SHUFFLE_PARTITIONS: shuffle_partitions} if shuffle_partitions else {})
+        before = {name: spark.conf.get(name, None) for name in changes}
+        _apply(spark, changes)
         try:
             yield
         finally:
-            for name in applied:
-                spark.conf.unset(name)
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Use ``count`` shuffle partitions until the block ends; ``None`` keeps the session's number."""
-    with _SETTINGS_LOCK:
-        before = shuffle_width(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+            _apply(spark, before)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -80,6 +77,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def executor_memory(spark: SparkSession) -> int:
+    """The bytes of heap that the present executors together have for data."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -100,8 +103,13 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in started]
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    return missing
+def _unchosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | int | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

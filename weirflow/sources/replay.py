@@ -19,7 +19,7 @@ from weirflow.functions.times import utc_day
 from weirflow.operators.csv_lines import data_lines
 from weirflow.operators.running import is_first_in_task
 from weirflow.schemas import SchemaSpec, as_struct
-from weirflow.session import UNSORTED_WRITE_SETTINGS, default_settings
+from weirflow.session import UNSORTED_WRITE_SETTINGS, temporary_settings
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.topics import FolderTopic
 from weirflow.storage import Files
@@ -65,7 +65,7 @@ class Playback:
         self._folders = [f"{folder}/topic-{place}" for place in range(len(captured))]
         for messages, own in zip(captured, self._folders, strict=True):
             writer = messages.withColumn("slice", slice_number).write.options(**_QUICK_PARQUET)
-            with default_settings(spark, UNSORTED_WRITE_SETTINGS):
+            with temporary_settings(spark, UNSORTED_WRITE_SETTINGS):
                 writer.partitionBy("slice").parquet(f"{own}/waiting")
         written = self._files.glob(f"{folder}/*/waiting/slice=*")
         self.slices = sorted({int(path.rpartition("=")[2]) for path in written})

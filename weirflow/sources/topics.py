@@ -124,7 +124,7 @@ class KafkaTopic:
         _to_records(messages).write.save(format=self.data_source, mode="append", **self._producer_options())
 
     def publish_stream(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        with run.writer(_to_records(messages), f"kafka topic {self.name}") as writer:
+        with run.writer(_to_records(messages), target=f"kafka topic {self.name}") as writer:
             return writer.start(format=self.data_source, **self._producer_options())
 
     def _consumer_options(self) -> dict[str, object]:

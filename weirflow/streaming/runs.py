@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from weirflow.session import SKEW_SETTINGS, UNSORTED_WRITE_SETTINGS, default_settings, shuffle_partitions
+from weirflow.session import SKEW_SETTINGS, UNSORTED_WRITE_SETTINGS, temporary_settings
 from weirflow.storage import Files
 
 _STREAM_SETTINGS = {
@@ -58,6 +59,7 @@ class StreamRun:
             the first start.
         state_on_disk: Keep state in RocksDB, which is slower than the heap but not limited by it. Fixed likewise.
         reset: Start from the beginning in a new generation of the checkpoint. The old one is kept.
+        fixed: Parameters that the state depends on, set by ``fixing``.
     """
 
     checkpoint: str
@@ -65,30 +67,33 @@ class StreamRun:
     state_partitions: int | None = None
     state_on_disk: bool = False
     reset: bool = False
+    fixed: str = ""
 
     def branch(self, name: str) -> StreamRun:
         """The same run with a checkpoint of its own, for one of several queries of a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def fixing(self, **parameters: object) -> StreamRun:
+        """The same run, but refusing to resume from state that was built with other values of these parameters."""
+        return replace(self, fixed=json.dumps(parameters, sort_keys=True))
+
     @contextmanager
-    def writer(self, rows: DataFrame, output: str, appends_to_folder: bool = False) -> Iterator[DataStreamWriter]:
+    def writer(self, rows: DataFrame, folders: Sequence[str] = (), target: str = "") -> Iterator[DataStreamWriter]:
         """A writer for ``rows`` with trigger, checkpoint and name set. Start it inside the block.
 
-        Spark silently skips input when two streams share a checkpoint, and silently skips output when a new
-        checkpoint meets a folder of old batches. So a checkpoint serves one ``output`` only, and a folder that is
-        appended to takes batches from one checkpoint only.
+        ``folders`` are those that the stream appends to, and ``target`` names any other output. Spark silently skips
+        input when two streams share a checkpoint, and silently skips output when a new checkpoint meets a folder of
+        old batches. So a checkpoint serves the same outputs for life, and a folder takes batches from one checkpoint.
         """
         spark = rows.sparkSession
         files = Files(spark)
         checkpoint = self._generation(files)
-        claims = {f"{checkpoint}/_output": output}
-        if appends_to_folder:
-            claims = {f"{checkpoint}/_output": files.absolute(output), f"{output}/_checkpoint": checkpoint}
-        _claim(files, claims)
+        purpose = " ".join(filter(None, [*map(files.absolute, folders), target, self.fixed]))
+        _claim(files, {f"{checkpoint}/_purpose": purpose} | {f"{folder}/_checkpoint": checkpoint for folder in folders})
 
         name = f"{checkpoint.split('/')[-2]}-{zlib.crc32(checkpoint.encode()):08x}"
         writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**self._trigger())
-        with default_settings(spark, self._settings(checkpoint)), shuffle_partitions(spark, self.state_partitions):
+        with temporary_settings(spark, self._settings(checkpoint), self.state_partitions):
             yield writer
 
     def _settings(self, checkpoint: str) -> dict[str, str]:

@@ -15,16 +15,19 @@ from weirflow.streaming.runs import StreamRun
 # releases after the write.
 BatchStep = Callable[[DataFrame], DataFrame]
 
+# Stores a micro-batch, given with its id.
+BatchWriter = Callable[[DataFrame, int], object]
+
 
 def to_parquet(rows: DataFrame, path: str, run: StreamRun, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append to a Parquet folder, exactly once across restarts."""
-    with run.writer(rows, path, appends_to_folder=True) as writer:
+    with run.writer(rows, [path]) as writer:
         return writer.start(path, format="parquet", partitionBy=list(partition_by))
 
 
 def to_named_table(rows: DataFrame, name: str, path: str, run: StreamRun) -> StreamingQuery:
     """Append to a catalog table stored at ``path``, which SQL can read while the stream runs."""
-    with run.writer(rows, path, appends_to_folder=True) as writer:
+    with run.writer(rows, [path]) as writer:
         return writer.toTable(name, format="parquet", path=path)
 
 
@@ -41,7 +44,7 @@ def to_batch_folders(
     Unlike ``to_parquet``, this takes any output mode.
     """
     write = _after(per_batch, lambda batch, batch_id: write_batch_once(batch, path, batch_id, partition_by))
-    with run.writer(rows, path, appends_to_folder=True) as writer:
+    with run.writer(rows, [path]) as writer:
         return writer.outputMode(mode).foreachBatch(write).start()
 
 
@@ -49,7 +52,7 @@ def to_keyed_table(
     rows: DataFrame, table: KeyedTable, run: StreamRun, per_batch: BatchStep | None = None
 ) -> StreamingQuery:
     """Upsert each micro-batch, after ``per_batch`` if given, into a keyed table."""
-    with run.writer(rows, table.location) as writer:
+    with run.writer(rows, target=table.location) as writer:
         return writer.foreachBatch(_after(per_batch, lambda batch, _: table.upsert(batch))).start()
 
 
@@ -74,17 +77,17 @@ def aggregate_to_keyed_table(
         if after_write:
             after_write(batch_id)
 
-    with run.writer(totals, table.location) as writer:
+    with run.writer(totals, target=table.location) as writer:
         return writer.outputMode(mode).foreachBatch(write).start()
 
 
 def to_console(rows: DataFrame, run: StreamRun, mode: str = "append", truncate: bool = False) -> StreamingQuery:
     """Print the first rows of each micro-batch. For looking at small streams only: Spark gathers the whole batch."""
-    with run.writer(rows, "console") as writer:
+    with run.writer(rows, target="console") as writer:
         return writer.start(format="console", outputMode=mode, truncate=truncate)
 
 
-def _after(step: BatchStep | None, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+def _after(step: BatchStep | None, write: BatchWriter) -> BatchWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
             write(step(batch) if step else batch, batch_id)
