@@ -186,6 +186,11 @@ def test_a_keyed_table_is_written_searched_and_compacted(spark, command, odd_tab
     assert "Renamed" in capsys.readouterr().out
 
 
+def test_a_table_that_was_never_written_is_not_taken_for_empty(command):
+    with pytest.raises(FileNotFoundError, match="no keyed table"):
+        command("tables find --table {work}/misspelled")
+
+
 def test_a_range_of_numeric_keys_reaches_the_scan(command, output, capsys):
     command(f"tables upsert --kind users --table {output} --input {{data}}/users_many.parquet")
     command(f"tables find --kind users --table {output} --between 9 5000000000 --explain")

@@ -13,10 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.cli import feeds, models, orders, replays, tables, topics, windowed
 from weirflow.session import build_session
+from weirflow.sources.options import UnknownOption
+from weirflow.stores.keyed import TruncationNotConfirmed
 from weirflow.streaming.control import follow
+from weirflow.streaming.runs import AlreadyClaimed
 
 GROUPS = (feeds.group, topics.group, orders.group, windowed.group, tables.group, models.group, replays.group)
 
+# Errors that mean the command was wrong, and need no stack trace.
+_REFUSALS = (AlreadyClaimed, FileNotFoundError, TruncationNotConfirmed, UnknownOption)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for ``weirflow <group> <command> <options>``."""
@@ -55,5 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             signal.signal(number, lambda *_: stop_request.set())
     try:
         run(spark, args, stop_request)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"weirflow: {refusal}") from None
     finally:
         spark.stop()

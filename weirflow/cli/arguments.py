@@ -170,3 +170,11 @@ def keyed_table(spark: SparkSession, address: str, spec: TableSpec) -> KeyedTabl
     if place.scheme == "cassandra":
         return CassandraTable(spark, place.netloc, place.path.strip("/"), spec)
     return ParquetKeyedTable(spark, address, spec)
+
+
+def existing_table(spark: SparkSession, address: str, spec: TableSpec) -> KeyedTable:
+    """A keyed table to read. A folder that was never written is refused, lest a typing error pass for no rows."""
+    table = keyed_table(spark, address, spec)
+    if isinstance(table, ParquetKeyedTable) and not table.versions.current():
+        raise FileNotFoundError(f"there is no keyed table at {table.location}")
+    return table

@@ -17,6 +17,7 @@ from weirflow.cli.arguments import (
     TOPIC,
     TOPIC_HELP,
     CommandGroup,
+    existing_table,
     keyed_table,
     messages_from,
     optional,
@@ -176,7 +177,7 @@ def remove_replays(spark: SparkSession, args: Namespace) -> None:
 
 
 def _names(spark: SparkSession, args: Namespace) -> KeyedTable:
-    return keyed_table(spark, args.names, enrichment.CUSTOMER_NAMES)
+    return existing_table(spark, args.names, enrichment.CUSTOMER_NAMES)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.cli.arguments import REPORT, TABLE, CommandGroup, keyed_table, optional, required, switch
+from weirflow.cli.arguments import REPORT, TABLE, CommandGroup, existing_table, keyed_table, optional, required, switch
 from weirflow.jobs import categories, enrichment, orders, scoring, windowed
 from weirflow.operators import lookups
 from weirflow.schemas import USER
@@ -64,7 +64,7 @@ def set_name(spark: SparkSession, args: Namespace) -> None:
 )
 def find(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find and count the rows with given values or in a range; without either, all rows."""
-    table = _table(spark, args)
+    table = existing_table(spark, args.table, KINDS[args.kind])
     column = args.column or table.spec.key[0]
 
     def typed(texts: list[str]) -> list[Column]:
@@ -81,7 +81,7 @@ def find(spark: SparkSession, args: Namespace) -> DataFrame:
 @group.command(TABLE | _KIND | REPORT)
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the first rows in key order."""
-    table = _table(spark, args)
+    table = existing_table(spark, args.table, KINDS[args.kind])
     return lookups.preview(table.read(), table.spec.key[0], args.show)
 
 

@@ -67,7 +67,7 @@ def linear_scores(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 
     def formula(model: Model) -> str:
         terms = (f"{weight!r}D * x[{place}]" for place, weight in enumerate(model.coefficients.toArray().tolist()))
-        return " + ".join([*terms, f"{model.intercept!r}D"])
+        return " + ".join([*terms, f"double('{model.intercept!r}')"])
 
     values = rows.select("label", vector_to_array(F.col(models[0].getFeaturesCol())).alias("x"))
     scores = F.array(*(F.expr(formula(model)) for model in models))

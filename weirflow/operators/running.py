@@ -1,17 +1,19 @@
 """Running totals and row numbers over more rows than one task can sort.
 
 A window ordered over a whole table, or over a few huge groups, runs in as few tasks. Here the rows are cut into
-ranges of the sort order. Each range is accumulated on its own, and then receives the total of the ranges before it,
-which comes from a table with one row per range and group.
+ranges of the sort order. Each range is accumulated in a task of its own, starting from a seed: an extra row that holds
+the total of the ranges before it.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirflow.session import literal_rows
 from weirflow.storage import materialize
 
 # monotonically_increasing_id holds the task number above this many bits and the row's place in the task below.
@@ -25,13 +27,7 @@ def running_sums(
 
     ``order_by`` must tell the rows of a group apart.
     """
-    parts = _accumulate(rows, columns, order_by, within, F.sum)
-    zero = F.lit(0)
-    before = [
-        (F.coalesce(f"_{name}_near", zero) + F.coalesce(f"_{name}_far", zero)).alias(f"{name}_before")
-        for name in columns
-    ]
-    return parts.select(*rows.columns, *before, *(f"{name}_total" for name in columns))
+    return _accumulate(rows, columns, order_by, within, F.sum).fillna(0, [f"{name}_before" for name in columns])
 
 
 def running_max(
@@ -41,17 +37,17 @@ def running_max(
 
     ``order_by`` must tell the rows of a group apart.
     """
-    parts = _accumulate(rows, [column], order_by, within, F.max)
-    return parts.select(*rows.columns, F.greatest(f"_{column}_near", f"_{column}_far").alias(f"{column}_before"))
+    return _accumulate(rows, [column], order_by, within, F.max).drop(f"{column}_total")
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Add a column that numbers the rows 0, 1, 2 and so on, in no particular order and without shuffling them."""
+    """Add a column that numbers the rows 0, 1, 2 and so on, in the order they come in and without shuffling them."""
     # The ids depend on how rows fall into tasks, so they are written down before they are read twice.
     placed = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), "numbering")
     placed = placed.withColumn("_task", F.shiftright("_id", _PLACE_BITS))
-    earlier_tasks = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
-    one_row_per_task = placed.groupBy("_task").count().select("_task", earlier_tasks.alias("_start"))
+    sizes = dict(sorted(placed.groupBy("_task").count().collect()))
+    starts = zip(sizes, itertools.accumulate(sizes.values(), initial=0), strict=False)
+    one_row_per_task = literal_rows(rows.sparkSession, starts, "_task bigint, _start bigint")
     number = F.col("_start") + F.col("_id").bitwiseAND(2**_PLACE_BITS - 1)
     return placed.join(F.broadcast(one_row_per_task), "_task").select(*rows.columns, number.alias(name))
 
@@ -68,24 +64,28 @@ def _accumulate(
     within: Sequence[str],
     combine: Callable[[str], Column],
 ) -> DataFrame:
-    """Combine each column over the earlier rows of the range (near), the earlier ranges (far) and the whole group."""
+    """Combine each column over the group's earlier rows (``<column>_before``) and all rows (``<column>_total``)."""
     # Range bounds come from a sample and differ between evaluations, so each row's range is written down.
     numbered = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(numbered, "ranges").withColumn("_piece", F.struct(*within, "_range"))
+    ranged = materialize(numbered, "ranges")
 
-    group = Window.partitionBy(*(F.col("_piece")[name] for name in within))
-    earlier_ranges = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_piece")
+    group = Window.partitionBy(*within)
+    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (
+        ranged.groupBy(*within, "_range")
         .agg(*(combine(name).alias(name) for name in columns))
         .select(
-            "_piece",
-            *(combine(name).over(earlier_ranges).alias(f"_{name}_far") for name in columns),
-            *(combine(name).over(group).alias(f"{name}_total") for name in columns),
+            *within,
+            "_range",
+            F.lit(True).alias("_is_seed"),
+            *(combine(name).over(earlier_ranges).alias(name) for name in columns),
+            *(combine(name).over(group).alias(f"_{name}_total") for name in columns),
         )
     )
     # Hashing the range numbers would give some tasks several ranges and others none.
-    one_range_per_task = ranged.repartitionById(len(ranged.inputFiles()), "_range")
-    earlier_rows = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    near = one_range_per_task.withColumns({f"_{name}_near": combine(name).over(earlier_rows) for name in columns})
-    return near.join(carried, "_piece")
+    seeded = ranged.unionByName(seeds, allowMissingColumns=True).repartitionById(len(ranged.inputFiles()), "_range")
+    in_range = Window.partitionBy("_range", *within).orderBy(F.desc_nulls_last("_is_seed"), *order_by)
+    earlier_rows = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    results = {f"{name}_before": combine(name).over(earlier_rows) for name in columns}
+    results |= {f"{name}_total": F.first(f"_{name}_total").over(earlier_rows) for name in columns}
+    return seeded.withColumns(results).where(F.col("_is_seed").isNull()).select(*rows.columns, *results)

@@ -129,7 +129,7 @@ QUARANTINE_SQL = f"""
 
 def orders_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each status change once, however often and however late it was resent."""
-    work = OrderReplay(spark, data_dir, state_bytes=400)
+    work = OrderReplay(spark, data_dir, state_bytes=400, forgets=False)
     follow(jobs.drop_resent_changes(spark, work.topic(), work.path("changes"), work.stateful_run()))
     return work.read("changes", jobs.STATUS_CHANGE)
 

@@ -80,11 +80,13 @@ class OrderReplay(Workspace):
     """A run of a plan that streams the captured order topic.
 
     ``state_bytes`` is the heap that the job may need for each message, if its state grows with the messages at all.
+    ``forgets`` says whether a watermark frees it again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_bytes: int = 0) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, state_bytes: int = 0, forgets: bool = True) -> None:
         super().__init__(spark, data_dir)
         self._state_bytes = state_bytes
+        self._forgets = forgets
 
     def messages(self, name: str = ORDER_TOPIC) -> DataFrame:
         """All messages of a captured topic."""
@@ -118,7 +120,9 @@ class OrderReplay(Workspace):
 
     def stateful_run(self, trigger_seconds: float | None = None) -> StreamRun:
         """The plan's checkpoint, with one state partition per task, on disk if the state might outgrow the heap."""
-        on_disk = self.message_count * self._state_bytes > executor_memory(self.spark)
+        # A job that forgets holds one micro-batch at a time, which a burst can fill with a third of the topic.
+        held = self.message_count / min(self.batch_count, 3) if self._forgets else self.message_count
+        on_disk = held * self._state_bytes > executor_memory(self.spark)
         return replace(self.run(trigger_seconds), state_partitions=self.tasks, state_on_disk=on_disk)
 
     def receive_order(self) -> Column:
