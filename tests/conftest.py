@@ -14,6 +14,7 @@ from weirflow.streaming.runs import StreamRun
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",

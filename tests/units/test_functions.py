@@ -80,6 +80,7 @@ def test_randomly_damaged_values_are_judged_as_by_pythons_parser(spark):
     draw = random.Random(6)
 
     def damaged() -> str:
+        """A message made up for the test, with a few characters added, changed or cut out."""
         pieces = list('{"a":"x","c":{"a":[1,null]},"b":"y"}')
         for _ in range(draw.randrange(1, 4)):
             start = draw.randrange(len(pieces) + 1)

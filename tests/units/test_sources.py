@@ -115,9 +115,10 @@ def test_a_kafka_topic_hands_the_connector_binary_keys_and_values(spark, monkeyp
     assert [(rows(frame, "key", "value"), topic) for frame, topic in sent] == [([(None, "é".encode())], "lines")]
 
 
-def test_slices_arrive_in_receive_order_and_keep_a_poll_together(spark, output, run):
+@pytest.mark.parametrize("gather", [False, True])
+def test_slices_arrive_in_receive_order_and_keep_a_poll_together(spark, output, run, gather):
     messages = message_frame(spark, [message(received=seconds) for seconds in [9, 5, 1, 5, 5, 0, 5, 8, 7, 9, 6, 5]])
-    playback = Playback([messages], even_time_slices(messages, "received_at", 4), f"{output}/slices")
+    playback = Playback([messages], even_time_slices(messages, "received_at", 4), f"{output}/slices", gather)
     stream = playback.topics[0].read_stream(spark)
     playback.feed(to_batch_folders(stream, f"{output}/seen", replace(run, trigger_seconds=0)), playback.slices)
     batches = spark.read.parquet(f"{output}/seen").groupBy("batch_id").agg(F.count("*"), F.max("received_at"))

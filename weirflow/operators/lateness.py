@@ -12,6 +12,7 @@ from weirflow.operators.joins import join_table
 from weirflow.operators.medians import SKETCH_ACCURACY
 from weirflow.operators.running import running_max
 from weirflow.schemas import POSITION
+from weirflow.session import in_long_tasks
 from weirflow.storage import materialize
 
 # The delays that the jobs use by default, and two longer ones to compare them with.
@@ -56,9 +57,7 @@ def late_counts(messages: DataFrame, delay_minutes: Sequence[int]) -> DataFrame:
 def lag_quantiles(messages: DataFrame, percent_points: Sequence[int]) -> DataFrame:
     """Per topic and percent point, the lag from sending to receiving, from one mergeable sketch per topic."""
     lag = F.unix_micros("received_at") - F.unix_micros("sent_at")
-    sketched = messages.groupBy("topic").agg(
-        F.count("*").alias("message_count"),
-        F.percentile_approx(lag, [point / 100 for point in percent_points], SKETCH_ACCURACY).alias("lags"),
-    )
+    lags = F.percentile_approx(lag, [point / 100 for point in percent_points], SKETCH_ACCURACY).alias("lags")
+    sketched = in_long_tasks(messages).groupBy("topic").agg(F.count("*").alias("message_count"), lags)
     by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "lags")).alias("percent_point", "lag_micros")
     return sketched.select("*", by_point).select("topic", "percent_point", "message_count", "lag_micros")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import is_finite
 from weirflow.operators.running import running_sums
+from weirflow.session import in_long_tasks
 
 # A sketched quantile is off by at most one part in this many of the rows.
 SKETCH_ACCURACY = 5_000
@@ -54,4 +55,4 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return in_long_tasks(rows).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -31,6 +31,9 @@ ITEM_TOPIC = "order_item_messages"
 MESSAGES_PER_TASK = "spark.weirflow.replay.messagesPerTask"
 _DEFAULT_MESSAGES_PER_TASK = 1_000_000
 
+# Up to this many slices are written without a shuffle.
+_FEW_SLICES = 8
+
 # A job without state holds nothing between rows, so its micro-batches are limited only to commit now and then.
 _STATELESS_BYTES_PER_CORE = 2**30
 
@@ -134,8 +137,9 @@ class OrderReplay(Workspace):
         self, columns: Sequence[str], slices: Column, names: Sequence[str] = (ORDER_TOPIC,)
     ) -> Iterator[Playback]:
         """``received_at`` and the other columns that a job reads, in slices, until the block ends."""
+        captured = [self.messages(name).select("received_at", *columns) for name in names]
         with temporary_folder(self.spark, "replay") as folder:
-            yield Playback([self.messages(name).select("received_at", *columns) for name in names], slices, folder)
+            yield Playback(captured, slices, folder, gather=self.batch_count > _FEW_SLICES)
 
     def play(self, start_job: StartJob, columns: Sequence[str] = (), names: Sequence[str] = (ORDER_TOPIC,)) -> None:
         """Feed a job the topics in receive order. What fits into one micro-batch is read where it lies."""

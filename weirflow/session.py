@@ -77,6 +77,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in a few tasks per core, without a shuffle.
+
+    For aggregates with few groups and large partial results, such as sketches: the task that merges them then gets a
+    number that depends on the cluster, instead of one for every split of the input.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(4 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 def executor_memory(spark: SparkSession) -> int:
     """The bytes of heap that the present executors together have for data."""
     executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()

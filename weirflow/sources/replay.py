@@ -19,7 +19,7 @@ from weirflow.functions.times import utc_day
 from weirflow.operators.csv_lines import data_lines
 from weirflow.operators.running import is_first_in_task
 from weirflow.schemas import SchemaSpec, as_struct
-from weirflow.session import UNSORTED_WRITE_SETTINGS, temporary_settings
+from weirflow.session import UNSORTED_WRITE_SETTINGS, in_long_tasks, temporary_settings
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.topics import FolderTopic
 from weirflow.storage import Files
@@ -41,7 +41,7 @@ def even_time_slices(rows: DataFrame, time_column: str, count: int) -> Column:
     """Number up to ``count`` stretches of time that hold about equally many rows. No instant is divided."""
     micros = F.unix_micros(time_column)
     shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
-    ends = rows.agg(F.percentile_approx(micros, shares, 100 * count)).first()[0] or []
+    ends = in_long_tasks(rows).agg(F.percentile_approx(micros, shares, 100 * count)).first()[0] or []
     return F.size(F.filter(F.lit(sorted(set(ends))).cast("array<bigint>"), lambda end: end < micros))
 
 
@@ -58,13 +58,18 @@ class Playback:
         slices: The numbers of the slices that hold a message, ascending.
     """
 
-    def __init__(self, captured: Sequence[DataFrame], slice_number: Column, folder: str) -> None:
-        """Lay the messages out in one pass without a shuffle. Columns that are left out read as null."""
+    def __init__(self, captured: Sequence[DataFrame], slice_number: Column, folder: str, gather: bool = False) -> None:
+        """Lay the messages out in one pass. Columns that are left out read as null.
+
+        Each task writes a file for every slice it meets. Set ``gather`` if there are many slices: a shuffle then
+        makes files of a good size, and splits a slice that is too large for one task.
+        """
         spark = captured[0].sparkSession
         self._files = Files(spark)
         self._folders = [f"{folder}/topic-{place}" for place in range(len(captured))]
         for messages, own in zip(captured, self._folders, strict=True):
-            writer = messages.withColumn("slice", slice_number).write.options(**_QUICK_PARQUET)
+            numbered = messages.withColumn("slice", slice_number)
+            writer = (numbered.hint("rebalance", "slice") if gather else numbered).write.options(**_QUICK_PARQUET)
             with temporary_settings(spark, UNSORTED_WRITE_SETTINGS):
                 writer.partitionBy("slice").parquet(f"{own}/waiting")
         written = self._files.glob(f"{folder}/*/waiting/slice=*")
