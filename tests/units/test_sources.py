@@ -83,6 +83,12 @@ def test_publishing_again_continues_the_offsets(spark, output):
     assert spark.read.parquet(output).dtypes == topic.read(spark).dtypes
 
 
+def test_publishing_keeps_to_the_messages_per_file(spark, output):
+    FolderTopic(output, messages_per_file=2).publish(lines(spark, *"abcdefghijklmnopqrst"))
+    sizes = [size for (size,) in rows(spark.read.parquet(output).groupBy(F.input_file_name()).count(), "count")]
+    assert (sum(sizes), max(sizes)) == (20, 2)
+
+
 def test_reading_positions_leaves_the_values_on_disk(spark, feed):
     feed.send(message())
     assert "ReadSchema: struct<msg_offset:bigint>" in query_plan(feed.topic.read(spark).select("msg_offset"))

@@ -41,6 +41,7 @@ class FolderTopic:
     """A topic kept as Parquet files of message rows, which a stream takes oldest file first.
 
     Files are read whole, so ``messages_per_trigger`` needs ``messages_per_file``, the most that any file holds.
+    ``publish`` keeps to that number; for files from any other writer it is your promise.
     """
 
     path: str
@@ -76,7 +77,8 @@ class FolderTopic:
         partition = ((F.col("number") + sum(latest.values())) % self.partitions).cast("int")
         offset = F.get(next_offsets, partition) + F.expr(f"number div {self.partitions}")
         placed = numbered.withColumns({"msg_partition": partition, "msg_offset": offset})
-        self._stamped(placed).write.mode("append").parquet(self.path)
+        limit = {"maxRecordsPerFile": self.messages_per_file} if self.messages_per_file else {}
+        self._stamped(placed).write.options(**limit).mode("append").parquet(self.path)
 
     def publish_stream(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Each message keeps the position of its source, so the order survives and nothing is shuffled."""
