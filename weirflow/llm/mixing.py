@@ -90,7 +90,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | No
         last_keys = _last_keys(by_key, {name: float(rest) for name, (_, rest) in shares.items()})
 
     plan = unused_name(keyed, "plan")
-    plans = [((name, size, float(targets[name]), shares[name][0], last_keys.get(name)),) for name, size in sizes.items()]
+    plans = [((name, sizes[name], float(targets[name]), shares[name][0], last_keys.get(name)),) for name in sizes]
     schema = f"{plan} struct<source string, size bigint, target double, epochs int, last_key double>"
     per_source = F.broadcast(literal_rows(docs.sparkSession, plans, schema))
     sampled = F.when(F.col("sample_key") <= F.col(f"{plan}.last_key"), 1).otherwise(0)

@@ -185,7 +185,8 @@ def _schedule(queued: DataFrame, robin: DeficitRoundRobin, stretch_length: int)
     tasks = max(shuffle_width(queued.sparkSession), robin.sequence_count // (64 * stretch_length))
     routed = queued.mapInArrow(route, f"{queued.schema.toDDL()}, stretch int").repartitionById(tasks, "stretch")
     cut_type = ", ".join(f"{name} bigint" for name in _CUT)
-    return routed.groupBy("stretch").applyInArrow(cut, f"row bigint, queue_start bigint, cuts array<struct<{cut_type}>>")
+    schema = f"row bigint, queue_start bigint, cuts array<struct<{cut_type}>>"
+    return routed.groupBy("stretch").applyInArrow(cut, schema)
 
 
 def _cut_stretch(docs: pa.Table, sent: np.ndarray, first_sequence: int) -> pa.Table:

@@ -9,11 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.llm.embedding_dedup import near_duplicate_vectors
 from weirflow.llm.jaccard_join import near_duplicate_groups
+from weirflow.llm.language_id import identify_languages, train_language_code
+from weirflow.llm.language_model import score_documents, train_language_model
 from weirflow.llm.mixing import plan_mix
 from weirflow.llm.packing import pack
+from weirflow.llm.pii import find_personal_data, train_tagger
+from weirflow.llm.pii_examples import example_table
+from weirflow.llm.pii_patterns import PATTERN_KINDS
+from weirflow.llm.quality import judge_quality, language_references
 from weirflow.llm.repeats import remove_repeats
 from weirflow.llm.tokens import Tokenization
+from weirflow.llm.toxicity import score_toxicity, train_toxicity
 from weirflow.sources.tables import table_path
 
 
@@ -34,6 +42,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding, where vectors link at a cosine of 0.9."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens that all mirror the corpus's sources."""
     pieces = pack(read_corpus_table(spark, data_dir), Tokenization.of_words(tokenizer_dir))
@@ -41,11 +54,34 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each text under a recurrent and a unigram model, learned from six sevenths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, its distances from its language, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_quality(docs, language_references(docs)).drop("text", "lang")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where five-word shingle sets link at a Jaccard similarity of 0.75."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic, learned from the labels of four fifths of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(5, 0)
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2, 1 in turn and the mix is 150% of the corpus."""
     planned = plan_mix(read_corpus_table(spark, data_dir))
@@ -53,6 +89,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "quality_weight")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the count and a digest of the personal data of fixed form, and a list of all that was found."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(docs, train_tagger(example_table(spark))).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
+        listed(F.concat("pattern_spans", "tagged_spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each text, learned from three quarters of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(4, 2)
+    model = train_language_code(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document is in one of several folds. A document without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

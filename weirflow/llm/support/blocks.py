@@ -15,7 +15,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weirflow.llm.support.arrays import Groups, runs
@@ -88,6 +88,10 @@ class Blocks:
         """The place of each 64-bit hash. Shards hold ranges, so answers in shard order are in the keys' order."""
         return (((keys >> 32) * np.uint64(self.count)) >> 32).astype(np.int32)
 
+    def shard_column(self, key: str) -> Column:
+        """``shards`` for a column of hashes."""
+        return F.shiftright(F.shiftrightunsigned(key, 32) * self.count, 32).cast("int")
+
     def each(self, rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``work`` with every place and its rows."""
         return self._gathered(rows).applyInArrow(lambda key, table: work(key[0].as_py(), table), schema)
