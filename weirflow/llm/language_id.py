@@ -57,10 +57,14 @@ class LanguageCode:
     weights: np.ndarray
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """From the classifiers' outputs for some texts, the probability of each language (rows) for each (columns)."""
+        """From the classifiers' outputs for some texts, the probability of each language (rows) for each (columns).
+
+        Two codewords differ in about half their bits. Those all see the same text, so their losses are averaged.
+        """
         if_set, if_clear = np.logaddexp(0, -margins.T, dtype=float), np.logaddexp(0, margins.T, dtype=float)
         is_set = self.codewords > 0
-        return softmax(-(self.reliability * is_set) @ if_set - (self.reliability * ~is_set) @ if_clear)
+        losses = (self.reliability * is_set) @ if_set + (self.reliability * ~is_set) @ if_clear
+        return softmax(-2 * losses / (len(if_set) + 1))
 
 
 def codewords(count: int) -> np.ndarray:
