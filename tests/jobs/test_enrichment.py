@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.inputs import HOUR, MINUTE, FeedableTopic, at, forget_last_commit, message, order
-from tests.support.results import rows, state_rows, stored
+from tests.support.results import rows, shuffles_above, state_rows, stored
 from weirflow.jobs import enrichment
 from weirflow.jobs.fan_out import FanOut
-from weirflow.operators import joins
-from weirflow.operators.joins import HotKeys, WindowJoin
+from weirflow.operators import dedup, joins
+from weirflow.operators.joins import WindowJoin
 from weirflow.operators.windows import Windows
 from weirflow.session import literal_rows
 from weirflow.sources.topics import FolderTopic
@@ -48,7 +48,9 @@ def rows_per_task(spark, output):
     return [count for _, count in rows(spark.read.parquet(output).groupBy(F.input_file_name()).count())]
 
 
-def test_each_micro_batch_sees_the_names_as_they_are_by_then(spark, feed, names, output, run):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
+def test_each_micro_batch_sees_the_names_as_they_are_by_then(spark, setting, feed, names, output, run, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     query = enrichment.name_orders(spark, feed.topic, names.read, output, replace(run, trigger_seconds=0))
     try:
         feed.send(message(order("a", customer="c1")), message(order("b", customer="c2")))
@@ -112,19 +114,18 @@ def test_partners_meet_across_restarts_and_a_miss_waits_for_both_watermarks(spar
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_keys_change_no_result(spark, feed, items, output, run, how):
+def test_combining_repeated_orders_changes_no_result(spark, feed, items, output, run, how):
     draw = random.Random(5)
-    hot = HotKeys(left=["a", "b", "lonely"], right=["b", "c", "lonely", "alone"], lanes=5)
     placed, listed = [], []
     for _ in range(2):
         placed += [(draw.choice(["a", "b", "c", "d", "lonely", "alone"]), draw.choice([0, 600])) for _ in range(30)]
         listed += [(draw.choice("abcd"), draw.choice([0, 0, 0, 600])) for _ in range(6)]
         feed.send(*(message(order(order_id), time) for order_id, time in placed[-30:]))
         items.send(*(message(order(order_id), time) for order_id, time in listed[-6:]))
-        follow(enrichment.join_items(spark, feed.topic, items.topic, output, run, how, hot))
+        follow(enrichment.join_items(spark, feed.topic, items.topic, output, run, how))
     for topic in (feed, items):
         topic.send(message(order("z"), HOUR))
-    follow(enrichment.join_items(spark, feed.topic, items.topic, output, run, how, hot))
+    follow(enrichment.join_items(spark, feed.topic, items.topic, output, run, how))
 
     matches = [(order_id, at(time), True) for order_id, time in placed for _ in range(listed.count((order_id, time)))]
     misses = [(order_id, at(time), False) for order_id, time in placed if (order_id, time) not in listed]
@@ -133,31 +134,57 @@ def test_hot_keys_change_no_result(spark, feed, items, output, run, how):
 
 
 @pytest.mark.parametrize("side", ["left", "right"])
-def test_a_hot_order_is_spread_over_the_state_partitions(spark, feed, items, output, run, side):
+def test_an_order_that_turns_hot_is_combined_in_the_state_and_spread_in_the_output(
+    spark, monkeypatch, feed, items, output, run, side
+):
+    monkeypatch.setattr(dedup, "COPIES_PER_PIECE", 30)
     busy, quiet = (feed, items) if side == "left" else (items, feed)
-    busy.send(*[message(order("hot"))] * 400)
+    start = partial(enrichment.join_items, spark, feed.topic, items.topic, output, replace(run, state_partitions=4))
     quiet.send(message(order("hot")))
-    four_ways, hot = replace(run, state_partitions=4), HotKeys(**{side: ["hot"]})
-    follow(enrichment.join_items(spark, feed.topic, items.topic, output, four_ways, "inner", hot))
+    follow(start())
+    busy.send(*(message(order("hot"), time) for time in range(400)))
+    query = start()
+    follow(query)
+    assert state_rows(query) == 2
     assert sum(rows_per_task(spark, output)) == 400
     assert max(rows_per_task(spark, output)) < 200
 
 
-def test_a_join_does_not_resume_with_other_hot_keys(spark, feed, items, output, run):
+def test_an_inner_join_does_not_resume_as_a_left_one(spark, feed, items, output, run):
     follow(enrichment.join_items(spark, feed.topic, items.topic, output, run))
     with pytest.raises(AlreadyClaimed):
-        enrichment.join_items(spark, feed.topic, items.topic, output, run, hot_orders=HotKeys(left=["a"]))
+        enrichment.join_items(spark, feed.topic, items.topic, output, run, "left")
+
+
+def test_every_key_that_outweighs_its_share_of_a_task_is_hot(spark, large_tables):
+    keys = spark.range(40_000).selectExpr("CASE WHEN id < 20000 THEN id % 10 WHEN id < 35000 THEN 100 + id % 50 END key")
+    assert sorted(joins.hot_keys(keys, "key")) == list(range(10))
+
+
+def test_a_large_table_is_cut_to_the_keys_of_a_batch_before_it_is_shuffled(spark, large_tables):
+    table, batch = spark.range(100_000).toDF("key"), spark.range(0, 300, 3).toDF("key")
+    cut = joins.cut_to_keys(table, batch, "key")
+    assert set(rows(batch)) <= set(rows(cut))
+    assert cut.count() < 105
+    assert not shuffles_above(cut, "Range (0, 100000")
 
 
-def test_a_key_is_hot_only_if_its_rows_share_a_window(spark, large_tables):
-    data = [("hot", 0)] * 400 + [("steady", window) for window in range(400)] + [(None, 0)] * 400
-    frame = literal_rows(spark, data, "key string, window int")
-    assert joins.hot_keys(joins.glimpse(frame), "key", within=["window"]) == ["hot"]
+def test_a_large_archive_is_searched_for_hot_orders_only_once(spark, large_tables, monkeypatch, feed, output, run):
+    searched, search = [], joins.hot_keys
+    for module in (joins, enrichment):
+        monkeypatch.setattr(module, "hot_keys", lambda frame, key: searched.append(frame.columns) or search(frame, key))
+    for order_id in "abc":
+        feed.send(message(order(order_id)))
+    archive = literal_rows(spark, [("a", "shipped"), ("c", None)], "order_id string, order_status string")
+    one_by_one = replace(feed.topic, messages_per_trigger=1, messages_per_file=1)
+    follow(enrichment.join_archive(spark, one_by_one, archive, output, run))
+    assert stored(spark, output, "order_id", "batch_id") == [("a", 0), ("c", 2)]
+    assert searched.count(archive.columns) == 1
 
 
 def test_a_join_of_streams_without_a_watermark_is_refused():
     with pytest.raises(ValueError, match="watermark"):
-        WindowJoin("order_id", Windows("received_at", "10 minutes"), ["msg_offset"])
+        WindowJoin("order_id", Windows("received_at", "10 minutes"))
 
 
 def test_the_fan_out_starts_all_of_its_streams_or_none(spark, feed, names, output, run):

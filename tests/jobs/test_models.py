@@ -2,8 +2,10 @@
 
 import logging
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support.inputs import forget_last_commit
@@ -104,3 +106,55 @@ def test_water_scoring_fills_gaps_and_resumes_where_it_stopped(spark, samples, f
     first, second = rows(table.read().drop("line_id"))
     assert first == second
     assert stored(spark, f"{output}/unscored", "file_name") == [("a.csv",), ("b.csv",)]
+
+
+def test_equal_lines_are_each_scored_once_also_when_their_batch_is_replayed(spark, samples, folders, landing, run):
+    model_path = training.train_potability_model(samples, *folders).model_path
+    table = ParquetKeyedTable(spark, f"{model_path}-predictions", scoring.POTABILITY_PREDICTIONS)
+    start = partial(scoring.score_water, spark, CsvFolder(landing.path, WATER), model_path, table, folders[1], run)
+    landing.add("a.csv", "header", A_SAMPLE, A_SAMPLE, f"6{A_SAMPLE}", A_SAMPLE)
+    follow(start())
+    before = rows(table.read())
+    forget_last_commit(run)
+    follow(start())
+    assert len(before) == 4
+    assert rows(table.read()) == before
+
+
+def test_constant_features_get_no_weight_in_any_model(spark, larger_tables):
+    constants = {"bathrooms": F.lit(2.3), "floors": F.lit(0.1)}
+    sales = read_table(spark, larger_tables, "house_prices").withColumns(constants).where(houses.is_usable_sale())
+    for fitted in houses.fit_models(training_rows(houses.labelled(sales)), houses.ALL_MODELS):
+        weights = dict(zip(fitted.spec.features, fitted.model.stages[-1].coefficients, strict=True))
+        assert weights["bathrooms"] == weights["floors"] == 0 != weights["sqft_lot"]
+
+
+def test_a_feature_that_was_constant_does_not_move_a_streamed_price(spark, sales, folders, landing, output, run):
+    trained = training.train_price_model(sales.withColumn("bathrooms", F.lit(2.3)), houses.NUMERIC_MODEL, *folders)
+    landing.add("a.csv", "header", A_HOUSE, A_HOUSE.replace(",1.5,", ",2.3,"))
+    follow(scoring.price_houses(spark, CsvFolder(landing.path, HOUSE), trained.model_path, output, folders[1], run))
+    first, second = stored(spark, output, "prediction")
+    assert first == second
+
+
+def test_very_many_cities_and_a_dominant_one_are_numbered_in_many_tasks(spark, setting, folders, landing, output, run):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Birch is number 0, and the 21,000 towns with one sale each follow in the order of their names.
+    number = "if(id < 21000, id + 1, 0)"
+    sales = spark.range(150_000).selectExpr(
+        "5 * id + 1 AS row_id",
+        f"1000D + 10 * {number} AS price",
+        f"if(id < 21000, format_string('town %05d', {number}), 'Birch') AS city",
+        "'Norland' AS country",
+        *(f"1 AS {name}" for name in houses.NUMERIC_FEATURES),
+    )
+    trained = training.train_price_model(sales, houses.LOCATION_MODEL, *folders)
+    per_task = trained.scored().groupBy(F.spark_partition_id()).agg(F.count_if(F.col("prediction") > 0))
+    assert max(count for _, count in rows(per_task)) < 60_000
+    (saved,) = Path(trained.model_path).glob("*/pipeline")
+    assert len(PipelineModel.load(str(saved)).stages) == 2
+
+    landing.add("a.csv", "header", *(A_HOUSE.replace("Birch", city) for city in ("Birch", "town 20500", "new")))
+    follow(scoring.price_houses(spark, CsvFolder(landing.path, HOUSE), trained.model_path, output, folders[1], run))
+    assert [price for (price,) in stored(spark, output, "prediction")] == pytest.approx([1000, 206_000, 211_010], abs=1)

@@ -5,7 +5,7 @@ import pytest
 from tests.support.results import assert_matches_sql
 from weirflow.plans import audits, categories, customers, enrichment, houses, ingest, orders, topics, water, windowed
 from weirflow.plans.workspace import MESSAGES_PER_TASK, OrderReplay
-
+from weirflow.sources.replay import Playback
 STATEMENTS = {
     ingest.pair_csv_stream_ingest: ingest.PAIRS_SQL,
     ingest.tick_jubilee_stream: ingest.JUBILEE_TICKS_SQL,
@@ -47,6 +47,7 @@ STATEMENTS = {
     customers.user_id_lookups: customers.USER_LOOKUPS_SQL,
     customers.customer_names_preview: customers.CUSTOMER_PREVIEW_SQL,
     customers.customer_names_upsert: customers.UPSERTED_NAMES_SQL,
+    customers.customer_lookup_after_writes: customers.UPSERTED_IN_LIST_SQL,
     customers.customer_names_overwrite: customers.LAST_NAME_WRITES_SQL,
     customers.customer_single_row_write: customers.NAMES_WITH_ONE_WRITE_SQL,
     windowed.orders_tumbling_windows: windowed.TUMBLING_LABELS_SQL,
@@ -103,18 +104,22 @@ def test_plan_gives_what_its_sql_states(spark, request, plan, tables):
 
 
 @pytest.mark.parametrize("plan", REPLAYED_WITH_STATE)
-def test_small_micro_batches_and_state_on_disk_change_nothing(spark, setting, monkeypatch, odd_tables, plan):
+def test_smaller_micro_batches_change_nothing(spark, setting, odd_tables, plan):
     whole = OrderReplay(spark, odd_tables)
     setting("spark.sql.shuffle.partitions", whole.tasks)
-    setting(MESSAGES_PER_TASK, max(1, whole.message_count // (3 * whole.tasks)))
-    monkeypatch.setattr("weirflow.plans.workspace.executor_memory", lambda _: 0)
-    assert OrderReplay(spark, odd_tables).batch_count >= 3
+    setting(MESSAGES_PER_TASK, max(1, whole.message_count // (4 * whole.tasks)))
+    assert OrderReplay(spark, odd_tables).batch_count > whole.batch_count
     assert_matches_sql(plan(spark, odd_tables), odd_tables, STATEMENTS[plan])
 
 
-def test_state_goes_to_disk_only_if_it_might_outgrow_the_heap(spark, odd_tables):
-    assert not OrderReplay(spark, odd_tables, state_bytes=1000).stateful_run().state_on_disk
-    assert OrderReplay(spark, odd_tables, state_bytes=2**40).stateful_run().state_on_disk
+@pytest.mark.parametrize("plan", [windowed.minute_counts_update, enrichment.orders_left_join_item_stream])
+def test_even_a_small_topic_is_replayed_in_several_micro_batches_on_rocksdb(spark, monkeypatch, sample_tables, plan):
+    queries, feed = [], Playback.feed
+    monkeypatch.setattr(Playback, "feed", lambda self, query, slices: queries.append(query) or feed(self, query, slices))
+    plan(spark, sample_tables)
+    states = [progress.stateOperators[0] for progress in queries[0].recentProgress if progress.numInputRows]
+    assert len(states) >= 3
+    assert all(state.numRowsTotal and "rocksdbGetCount" in state.customMetrics for state in states)
 
 
 @pytest.mark.parametrize("plan", BY_CALENDAR_DAY)

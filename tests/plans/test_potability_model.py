@@ -94,12 +94,15 @@ def test_grid_search_tests_only_the_setting_that_validates_best(spark, data_dir,
     found = rows(water.potability_grid_search(spark, data_dir))
     assert [row[:3] for row in found] == sorted(GRID)
     validation = samples[samples.is_validation]
-    for strength, _, _, area, *_ in (row for row in found if row[1:3] == (True, 0)):
-        chances = exact.Logistic(samples[samples.is_fitting], strength).probability(validation)
-        assert area == pytest.approx(exact.area_by_pairs(chances, validation.potability), abs=0.002)
+    areas = {}
+    for setting in GRID:
+        chances = exact.Logistic(samples[samples.is_fitting], *setting).probability(validation)
+        areas[setting] = exact.area_by_pairs(chances, validation.potability)
+    assert {row[:3]: row[3] for row in found} == pytest.approx(areas, abs=0.002)
 
     (best,) = (row for row in found if row[4])
     assert best[3] == max(row[3] for row in found)
+    assert areas[best[:3]] == pytest.approx(max(areas.values()), abs=0.0005)
     assert [row for row in found if row[5] is not None] == [best]
     assert best[5] > 0.6
 

@@ -50,18 +50,25 @@ def root_mean_square(values) -> float:
 
 
 class Logistic:
-    """The minimiser of mean log loss plus half the strength times the squared weights, by Newton's method."""
+    """The minimiser of mean log loss plus an elastic-net penalty, by Newton's method with coordinate descent."""
 
-    def __init__(self, training: pd.DataFrame, strength: float = 0.01) -> None:
+    def __init__(self, training: pd.DataFrame, strength: float = 0.01, intercept: bool = True, l1: float = 0) -> None:
         self._deviations = training[list(MEASUREMENTS)].std().to_numpy()
-        inputs = np.column_stack([self.scaled(training), np.ones(len(training))])
-        penalty = np.diag([strength] * len(MEASUREMENTS) + [0])
+        inputs = np.column_stack([self.scaled(training), np.full(len(training), float(intercept))])
+        strengths = np.array([strength] * len(MEASUREMENTS) + [0])
         terms = np.zeros(inputs.shape[1])
-        for _ in range(50):
+        for _ in range(30):
             chance = 1 / (1 + np.exp(-inputs @ terms))
-            slope = inputs.T @ (chance - training.potability.to_numpy()) / len(inputs) + penalty @ terms
-            curvature = (inputs.T * chance * (1 - chance)) @ inputs / len(inputs) + penalty
-            terms -= np.linalg.solve(curvature, slope)
+            slope = inputs.T @ (chance - training.potability.to_numpy()) / len(inputs) + (1 - l1) * strengths * terms
+            curvature = (inputs.T * chance * (1 - chance)) @ inputs / len(inputs) + np.diag((1 - l1) * strengths)
+            if not l1:
+                terms -= np.linalg.lstsq(curvature, slope)[0]
+                continue
+            for place in np.tile(np.flatnonzero(curvature.diagonal()), 100):
+                pull = curvature[place, place] * terms[place] - slope[place]
+                best = np.sign(pull) * max(abs(pull) - l1 * strengths[place], 0) / curvature[place, place]
+                slope += curvature[place] * (best - terms[place])
+                terms[place] = best
         self.weights, self.intercept = terms[:-1], terms[-1]
 
     def scaled(self, samples: pd.DataFrame) -> np.ndarray:

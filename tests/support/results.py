@@ -37,6 +37,21 @@ def query_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_above(frame: DataFrame, leaf: str) -> bool:
+    """Whether the rows of a scan, known by some of its text, reach a shuffle before a broadcast join has cut them."""
+    ancestors: list[tuple[int, str]] = []
+    verdicts = []
+    for line in query_plan(frame).partition("== Initial Plan ==")[0].splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        ancestors = [*(ancestor for ancestor in ancestors if ancestor[0] < depth), (depth, node)]
+        if leaf in node:
+            steps = [text for _, text in ancestors if "Exchange" in text or "BroadcastHashJoin" in text]
+            verdicts.append(bool(steps) and "Exchange" in steps[-1])
+    assert verdicts
+    return any(verdicts)
+
+
 def state_rows(query) -> int:
     """The rows in a stream's state after its last micro-batch."""
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)

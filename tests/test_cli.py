@@ -80,6 +80,7 @@ def test_streams_into_folders(spark, command, odd_tables, output, line, statemen
         (f"orders count-routes {ONCE}", "route-counts", orders.ROUTE_COUNTS_SQL),
         (f"orders keep-states {ONCE}", "order-states", orders.NEWEST_STATES_SQL),
         (f"orders keep-customers {NAMES} {ONCE}", "customer-by-order", enrichment.CUSTOMER_BY_ORDER_SQL),
+        (f"orders keep-customers --plain {NAMES} {ONCE}", "plain-customer-by-order", enrichment.CUSTOMER_BY_ORDER_SQL),
         (
             f"orders fan-out --archive {{work}}/a --target {{work}}/t --delivered {{work}}/d {NAMES} {ONCE}",
             "customer-by-order",
@@ -147,6 +148,34 @@ def test_published_lines_can_be_republished_archived_and_cleaned(spark, command,
     assert stored(spark, output, "order_id", "copy_count") == [(None, 1), ("a", 1)]
 
 
+def test_a_limit_holds_on_a_republished_topic_and_shows_in_its_progress(spark, command, landing, output, capsys):
+    landing.add("orders.txt", *["{}"] * 120)
+    command("topics publish --input {landing} --topic {work}/a")
+    command("orders republish --topic {work}/a --target {work}/b --messages-per-file 50 --checkpoint {work}/c --once")
+    limited = "--topic {work}/b --messages-per-trigger 50 --messages-per-file 50"
+    command(f"orders archive {limited} --output {{work}}/archive --progress {{work}}/progress --explain {ONCE}")
+    printed = capsys.readouterr().out
+    assert "order_status: string" in printed and "Physical Plan" in printed
+    command(f"streams progress --input {{work}}/progress --save {output}")
+    assert stored(spark, output, "input_rows") == [(20,), (50,), (50,)]
+
+
+def test_each_topic_of_the_item_join_has_its_own_limit(spark, command, landing, output):
+    landing.add("orders.txt", *['{"order_id": "a"}'] * 6)
+    command("topics publish --input {landing} --topic {work}/both --messages-per-file 3")
+    limits = "--messages-per-file 3 --messages-per-trigger 3 --items-per-trigger 6 --progress {work}/progress"
+    command(f"orders join-items --topic {{work}}/both --items {{work}}/both {limits} --output {{work}}/out {STATEFUL}")
+    command(f"streams progress --input {{work}}/progress --save {output}")
+    assert stored(spark, output, "batch_id", "input_rows")[:2] == [(0, 9), (1, 3)]
+
+
+def test_a_model_is_trained_on_chosen_features_and_target(spark, command, output, tmp_path):
+    spark.range(50).selectExpr("id AS row_id", "id AS area", "7 + 2 * id AS rent").write.parquet(f"{tmp_path}/flats")
+    folders = "--input {work}/flats --models {work}/models --set-aside {work}/unusable"
+    command(f"models train-price {folders} --name model_1 --features area --target rent --save {output}")
+    assert dict(stored(spark, output)) == pytest.approx({"area": 2, "intercept": 7}, abs=0.05)
+
+
 def test_an_inferred_schema_feeds_a_stream(spark, command, landing, output, tmp_path):
     landing.add("a.csv", "size,weight", "1,2", "3,4.5")
     command("feeds infer-schema --input {landing} --schema {work}/schema.json")

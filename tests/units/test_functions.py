@@ -76,6 +76,11 @@ def test_members_match_exactly_at_the_top_level_and_stay_text(spark):
     assert decoded(spark, expected) == [(*fields, True) for fields in expected.values()]
 
 
+def test_integers_keep_their_digits_and_fractions_read_as_the_nearest_double(spark):
+    values = ['{"a":123456789012345678901234567890,"b":1.50}', '{"a":12345678.5,"b":[2e0]}']
+    assert decoded(spark, values) == [("123456789012345678901234567890", "1.5", True), ("1.23456785E7", "[2.0]", True)]
+
+
 def test_randomly_damaged_values_are_judged_as_by_pythons_parser(spark):
     draw = random.Random(6)
 

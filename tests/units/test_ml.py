@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.exact import area_by_pairs
 from tests.support.results import rows, stored
-from weirflow.ml.categories import TableIndexer, fit_indexers
+from weirflow.ml.categories import fit_indexer
 from weirflow.ml.datasets import screen, with_random_split
 from weirflow.ml.metrics import roc_summary, threshold_counts
 from weirflow.ml.moments import measure_moments
@@ -34,13 +34,10 @@ def test_a_row_keeps_its_side_whatever_the_other_rows(spark):
     assert set(rows(with_random_split(everything, seed=1))) != sides
 
 
-@pytest.mark.parametrize("max_in_model", [100, 2])
-def test_saved_indexers_number_by_frequency_then_code_point(spark, output, max_in_model):
+def test_saved_indexers_number_by_frequency_then_code_point(spark, output):
     schema = "city string, country string"
     training = literal_rows(spark, [(city, None) for city in ["b", "b", "😀", "～", "", None, None, None]], schema)
-    indexers = fit_indexers(training, training.columns, max_in_model)
-    assert isinstance(indexers[0], TableIndexer) == (max_in_model == 2)
-    save_model(spark, PipelineModel(indexers), output)
+    save_model(spark, PipelineModel([fit_indexer(training, training.columns)]), output)
 
     incoming = literal_rows(spark, [(city, "x") for city in [None, "", "B", "b", "～", "😀"]], schema)
     numbered = load_model(spark, output).transform(incoming)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.support.inputs import at, message, message_frame
-from tests.support.results import query_plan, rows
+from tests.support.results import data_files, query_plan, rows
+from weirflow.operators.csv_lines import parse_lines
 from weirflow.operators.messages import as_messages, with_text
 from weirflow.schemas import HOUSE, MESSAGE, PAIR, POSITION, as_struct, load_schema, save_schema
 from weirflow.session import literal_rows
 from weirflow.sources.csv_folder import CsvFolder, identified
 from weirflow.sources.options import UnknownOption
-from weirflow.sources.replay import Playback, even_time_slices
+from weirflow.sources.replay import Playback, even_time_slices, paced_topic
 from weirflow.sources.topics import FolderTopic, KafkaTopic
 from weirflow.streaming.sinks import to_batch_folders
 
@@ -47,13 +48,21 @@ def test_a_csv_folder_loses_no_line_but_headers_and_blank_ones(spark, landing):
     ]
 
 
+def test_tens_of_thousands_of_surplus_fields_are_ignored(spark, landing):
+    wide = "1,one" + ",x" * 21_000
+    landing.add("a.csv", wide, "2,two")
+    assert rows(CsvFolder(landing.path, PAIR, header=False).read(spark)) == [(1, "one"), (2, "two")]
+    captured = literal_rows(spark, [(wide,)], "line_text string")
+    assert rows(parse_lines(captured, PAIR, header=False).drop("line_text")) == [(1, "one")]
+
+
 def test_lines_without_an_id_get_one_from_their_file_and_values(spark, landing):
-    landing.add("a.csv", "1,x", "1,y", "1,", ",1")
+    landing.add("a.csv", "1,x", "1,y", "1,", ",1", "1,x")
     landing.add("b.csv", "1,x")
     folder = CsvFolder(landing.path, PAIR, header=False)
     first, second = (rows(identified(folder.read(spark, origin=True), "id"), "id") for _ in range(2))
     assert first == second
-    assert len(set(first)) == 5
+    assert len(set(first)) == 6
 
 
 @pytest.mark.parametrize(
@@ -129,3 +138,8 @@ def test_slices_arrive_in_receive_order_and_keep_a_poll_together(spark, output,
     playback.feed(to_batch_folders(stream, f"{output}/seen", replace(run, trigger_seconds=0)), playback.slices)
     batches = spark.read.parquet(f"{output}/seen").groupBy("batch_id").agg(F.count("*"), F.max("received_at"))
     assert rows(batches) == [(0, 7, at(5)), (1, 2, at(7)), (2, 3, at(9))]
+
+
+def test_a_small_message_limit_leaves_the_sort_to_many_tasks(spark, output):
+    paced_topic(message_frame(spark, [message()] * 200), POSITION, output, messages_per_trigger=10, tasks=4)
+    assert len({file.name.split("-")[1] for file in data_files(output)}) == 8

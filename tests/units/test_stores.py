@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.results import data_files, query_plan, rows, stored
-from weirflow.session import temporary_settings, literal_rows
+from tests.support.results import data_files, query_plan, rows, shuffles_above, stored
+from weirflow.session import literal_rows, temporary_settings
 from weirflow.storage import materialize, shared_root
 from weirflow.stores import versions
 from weirflow.stores.batches import write_batch_once
@@ -95,6 +95,28 @@ def test_a_condition_on_the_key_reaches_every_scan(spark, output, frame, spec):
     assert all("EqualTo(key,a)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("spec", [LAST_WRITE_WINS, NEWEST_WINS])
+def test_reading_after_a_small_write_does_not_shuffle_the_base(spark, setting, output, frame, spec):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    table = ParquetKeyedTable(spark, output, spec)
+    table.load(spark.range(5000).selectExpr("string(id) AS key", "1 AS version", "'old' AS text"))
+    table.upsert(frame(("7", 2, "new")))
+    assert not shuffles_above(table.read(), Path(table.versions.current()[0].path).name)
+    assert rows(table.read().groupBy("text").count()) == [("new", 1), ("old", 4999)]
+
+
+def test_the_files_of_a_compacted_table_hold_separate_ranges_of_keys(spark, setting, table, frame):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table.upsert(spark.range(5000).selectExpr("string(id) AS key", "1 AS version", "'' AS text"))
+    table.compact()
+    bounds = table.read().groupBy(F.input_file_name()).agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    ends = [end for pair in rows(bounds, "low", "high") for end in pair]
+    assert len(ends) == 16
+    assert ends == sorted(ends)
+    with pytest.raises(TruncationNotConfirmed):
+        table.load(frame())
+
+
 def test_a_writer_removes_only_replaced_folders_of_its_own(spark, output, monkeypatch):
     monkeypatch.setattr(versions, "GRACE_WRITES", 1)
     folders = []
@@ -109,9 +131,9 @@ def test_cassandra_gets_only_keyed_rows_that_are_not_outdated(spark, frame, monk
     held, sent = frame(("a", 5, "old"), ("b", 5, "old")), []
     monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: held)
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((rows(writer._df), options)))
-    table = CassandraTable(spark, "shop", "states", NEWEST_WINS)
+    table = CassandraTable(spark, "shop", "states", NEWEST_WINS, {"pushdown": "true"})
     assert table.upsert(frame(("a", 4, "late"), ("b", 6, "new"), ("c", 1, "new"), (None, 9, ""))) == 1
-    address = {"format": "org.apache.spark.sql.cassandra", "keyspace": "shop", "table": "states"}
+    address = {"format": "org.apache.spark.sql.cassandra", "keyspace": "shop", "table": "states", "pushdown": "true"}
     assert sent == [([("b", 6, "new"), ("c", 1, "new")], address)]
 
 

@@ -11,7 +11,8 @@ from tests.support.results import rows, stored
 from weirflow.jobs.orders import ROUTE_COUNTS, count_routes
 from weirflow.sources.ticks import counter_stream
 from weirflow.stores.keyed import ParquetKeyedTable
-from weirflow.streaming.control import active_streams, follow, progress_report, stop_streams
+from weirflow.streaming.control import active_streams, follow, stop_streams
+from weirflow.streaming.progress import recording_progress
 from weirflow.streaming.runs import AlreadyClaimed
 from weirflow.streaming.sinks import to_batch_folders, to_parquet
 
@@ -42,13 +43,23 @@ def test_only_a_reset_reads_the_topic_again(spark, feed, output, run):
     assert rows(table.read()) == [("unknown", 2)]
 
 
-def test_the_message_limit_bounds_each_micro_batch(spark, feed, output, run):
+def test_every_limited_micro_batch_is_reported_although_spark_forgets_them(spark, setting, feed, output, run):
+    setting("spark.sql.streaming.numRecentProgressUpdates", 2)
     for _ in range(5):
         feed.send(message(), message())
     limited = replace(feed.topic, messages_per_trigger=5, messages_per_file=2)
-    query = to_batch_folders(limited.read_stream(spark), output, run)
-    follow(query)
-    assert rows(progress_report(spark, query), "batch_id", "input_rows") == [(0, 4), (1, 4), (2, 2)]
+    with recording_progress(spark, f"{output}-progress") as progress:
+        query = to_batch_folders(limited.read_stream(spark), output, run)
+        follow(query)
+        assert rows(progress.report(query), "batch_id", "input_rows") == [(0, 4), (1, 4), (2, 2)]
+    assert len(query.recentProgress) < 3
+
+
+def test_a_file_that_breaks_the_message_limit_is_refused(spark, feed, output, run):
+    feed.send(message(), message(), message())
+    limited = replace(feed.topic, messages_per_trigger=2, messages_per_file=2)
+    with pytest.raises(StreamingQueryException, match="from-0.parquet holds more than 2 messages"):
+        follow(to_parquet(limited.read_stream(spark), output, run))
 
 
 def test_all_streams_are_listed_and_stop_on_one_request(spark, feed, output, run):

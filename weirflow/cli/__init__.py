@@ -7,18 +7,20 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.cli import feeds, models, orders, replays, tables, topics, windowed
+from weirflow.cli import feeds, models, orders, replays, streams, tables, topics, windowed
 from weirflow.session import build_session
 from weirflow.sources.options import UnknownOption
 from weirflow.stores.keyed import TruncationNotConfirmed
 from weirflow.streaming.control import follow
+from weirflow.streaming.progress import recording_progress
 from weirflow.streaming.runs import AlreadyClaimed
 
-GROUPS = (feeds.group, topics.group, orders.group, windowed.group, tables.group, models.group, replays.group)
+GROUPS = [module.group for module in (feeds, topics, orders, windowed, tables, models, streams, replays)]
 
 # Errors that mean the command was wrong, and need no stack trace.
 _REFUSALS = (AlreadyClaimed, FileNotFoundError, TruncationNotConfirmed, UnknownOption)
@@ -35,11 +37,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, args: argparse.Namespace, stop_request: threading.Event | None = None) -> None:
     """Run a parsed command. Streams are followed until they end or ``stop_request`` is set."""
-    match args.command(spark, args):
-        case StreamingQuery() as query:
-            follow(query, stop_request=stop_request)
-        case list() as queries:
-            follow(*queries, stop_request=stop_request)
+    folder = getattr(args, "progress", None)
+    with recording_progress(spark, folder) if folder else nullcontext() as progress:
+        outcome = args.command(spark, args)
+        if not isinstance(outcome, StreamingQuery | list):
+            _report(outcome, args)
+            return
+        queries = outcome if isinstance(outcome, list) else [outcome]
+        follow(*queries, stop_request=stop_request)
+        for query in queries if progress else ():
+            progress.catch_up(query)
+
+
+def _report(outcome: DataFrame | None, args: argparse.Namespace) -> None:
+    match outcome:
         case DataFrame() as report if args.explain:
             report.printSchema()
             report.explain("formatted")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +72,7 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 TOPIC_HELP = "a folder of message files, or kafka://SERVERS/TOPIC"
-TABLE_HELP = "a folder, or cassandra://KEYSPACE/TABLE"
+TABLE_HELP = "a folder, or cassandra://KEYSPACE/TABLE[?OPTION=VALUE&...]"
 
 _SOURCE_OPTIONS = optional(
     "--option", "an option of Spark's source; repeatable", action="append", type=_name_and_value, metavar="NAME=VALUE"
@@ -91,7 +91,11 @@ CSV_FILES = (
 OUTPUT = required("--output", "the Parquet folder to write")
 TABLE = required("--table", f"the keyed table: {TABLE_HELP}")
 NAMES = required("--names", f"the keyed table of customer names: {TABLE_HELP}")
-CHECKPOINT = required("--checkpoint", "the job's own folder, from which it resumes")
+CHECKPOINT = (
+    required("--checkpoint", "the job's own folder, from which it resumes")
+    | optional("--progress", "record every micro-batch in this folder, for 'streams progress'")
+    | switch("--explain", "print the stream's schema and query plan before it starts")
+)
 STREAM = (
     CHECKPOINT
     | optional("--trigger", "seconds between micro-batches", type=float, default=DEFAULT_TRIGGER_SECONDS)
@@ -128,6 +132,7 @@ def run_from(args: Namespace) -> StreamRun:
         state_partitions=getattr(args, "state_partitions", None),
         state_on_disk=not getattr(args, "state_on_heap", True),
         reset=args.reset,
+        explain=args.explain,
     )
 
 
@@ -136,25 +141,24 @@ def csv_from(args: Namespace, schema: SchemaSpec, header: bool = True) -> CsvFol
     return CsvFolder(args.input, schema, header, args.files_per_trigger, dict(args.option or ()))
 
 
-def topic_from(args: Namespace, address: str | None = None) -> Topic:
-    """The topic that ``TOPIC`` describes, or that at another ``address`` with the same limits and options."""
-    address = address or args.topic
+def topic_from(args: Namespace) -> Topic:
+    """The topic that ``TOPIC`` describes."""
+    return source_topic(args, args.topic, args.messages_per_trigger, args.messages_per_file)
+
+
+def source_topic(args: Namespace, address: str, per_trigger: int | None, per_file: int | None) -> Topic:
+    """A topic with its own limits on messages, and the source options of the command."""
     place, options = urlsplit(address), dict(args.option or ())
     if place.scheme == "kafka":
-        return KafkaTopic(place.netloc, place.path.strip("/"), args.messages_per_trigger, options)
-    return FolderTopic(
-        address,
-        messages_per_trigger=args.messages_per_trigger,
-        messages_per_file=args.messages_per_file,
-        options=options,
-    )
+        return KafkaTopic(place.netloc, place.path.strip("/"), per_trigger, options)
+    return FolderTopic(address, messages_per_trigger=per_trigger, messages_per_file=per_file, options=options)
 
 
 def target_topic(args: Namespace, address: str) -> Topic:
-    """A topic to publish to. Of the source's options, it shares only those for the Kafka client."""
+    """A topic to publish to. It shares the source's messages per file, or its options for the Kafka client."""
     place = urlsplit(address)
     if place.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address, messages_per_file=args.messages_per_file)
     client = {name: value for name, value in args.option or () if name.startswith("kafka.")}
     return KafkaTopic(place.netloc, place.path.strip("/"), options=client)
 
@@ -168,7 +172,7 @@ def keyed_table(spark: SparkSession, address: str, spec: TableSpec) -> KeyedTabl
     """The keyed table at ``address``."""
     place = urlsplit(address)
     if place.scheme == "cassandra":
-        return CassandraTable(spark, place.netloc, place.path.strip("/"), spec)
+        return CassandraTable(spark, place.netloc, place.path.strip("/"), spec, dict(parse_qsl(place.query)))
     return ParquetKeyedTable(spark, address, spec)
 
 

@@ -69,7 +69,8 @@ def load_categories(spark: SparkSession, args: Namespace) -> None:
 @group.command(CSV_FILES | OUTPUT | CHECKPOINT)
 def load_new_categories(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Load the category files that no earlier start has loaded into the partition of the present time, and end."""
-    return categories.load_per_start(spark, csv_from(args, CATEGORY), args.output, StreamRun(args.checkpoint))
+    run = StreamRun(args.checkpoint, explain=args.explain)
+    return categories.load_per_start(spark, csv_from(args, CATEGORY), args.output, run)
 
 
 @group.command(CSV_FILES | OUTPUT | STREAM)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,12 +44,19 @@ _MODEL = required("--model", "the model's folder")
 
 
 @group.command(
-    _TRAINING | _MODELS | optional("--name", "the model", choices=_PRICE_MODELS, default="model_2") | REPORT
+    _TRAINING
+    | _MODELS
+    | optional("--name", "the model", choices=_PRICE_MODELS, default="model_2")
+    | optional("--features", "numeric columns to learn from, instead of the model's own", nargs="+")
+    | optional("--target", "the column to predict", default="price")
+    | REPORT
 )
 def train_price(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, test and save one house price model, and report its weights or its search."""
-    sales = _training_rows(spark, args, HOUSE)
-    trained = training.train_price_model(sales, _PRICE_MODELS[args.name], args.models, args.set_aside)
+    spec = replace(_PRICE_MODELS[args.name], target=args.target)
+    if args.features:
+        spec = replace(spec, numeric=tuple(args.features), required=tuple(args.features))
+    trained = training.train_price_model(_training_rows(spark, args, HOUSE), spec, args.models, args.set_aside)
     error = trained.report_rmse()
     return trained.search.report(spark, error) if trained.search else trained.coefficients()
 

@@ -23,13 +23,13 @@ from weirflow.cli.arguments import (
     optional,
     required,
     run_from,
+    source_topic,
     switch,
     target_topic,
     topic_from,
 )
 from weirflow.jobs import audits, enrichment, orders
 from weirflow.jobs.fan_out import FanOut
-from weirflow.operators.joins import HotKeys
 from weirflow.schemas import ARCHIVED_ORDER, ORDER_FIELDS
 from weirflow.sources.tables import read_parquet
 from weirflow.stores.keyed import KeyedTable
@@ -107,10 +107,11 @@ def join_names(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return enrichment.name_orders(spark, topic_from(args), _names(spark, args).read, args.output, run_from(args))
 
 
-@group.command(TOPIC | NAMES | TABLE | STREAM)
+@group.command(TOPIC | NAMES | TABLE | switch("--plain", "store only oid, cid and full_name; last write wins") | STREAM)
 def keep_customers(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the customer of every order in a keyed table."""
-    table = keyed_table(spark, args.table, enrichment.CUSTOMER_BY_ORDER)
+    spec = enrichment.PLAIN_CUSTOMER_BY_ORDER if args.plain else enrichment.CUSTOMER_BY_ORDER
+    table = keyed_table(spark, args.table, spec)
     return enrichment.keep_customer_by_order(spark, topic_from(args), _names(spark, args).read, table, run_from(args))
 
 
@@ -124,16 +125,16 @@ def join_archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     TOPIC
     | required("--items", f"the item topic: {TOPIC_HELP}")
     | optional("--how", "'left' also gives the orders without items", choices=("inner", "left"), default="inner")
-    | optional("--hot-orders", "ids with too many order messages for one task", nargs="+", default=())
-    | optional("--hot-items", "ids with too many item messages for one task", nargs="+", default=())
+    | optional("--items-per-trigger", "the item topic's own --messages-per-trigger", type=int)
+    | optional("--items-per-file", "the item topic's own --messages-per-file", type=int)
     | OUTPUT
     | STATEFUL_STREAM
 )
 def join_items(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Match order messages with item messages of the same order in the same ten minutes."""
-    topics = topic_from(args), topic_from(args, args.items)
-    hot = HotKeys(args.hot_orders, args.hot_items)
-    return enrichment.join_items(spark, *topics, args.output, run_from(args), args.how, hot)
+    limits = args.items_per_trigger or args.messages_per_trigger, args.items_per_file or args.messages_per_file
+    topics = topic_from(args), source_topic(args, args.items, *limits)
+    return enrichment.join_items(spark, *topics, args.output, run_from(args), args.how)
 
 
 @group.command(
@@ -166,7 +167,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @group.command(TOPIC | REPORT)
 def busiest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the orders with the most messages in ten minutes, as candidates for the hot ids of join-items."""
+    """List the orders with the most messages in ten minutes."""
     return audits.busiest_orders(messages_from(spark, args), args.show)
 
 

@@ -19,6 +19,7 @@ group = CommandGroup("tables", "write to, read from and tidy up keyed tables")
 KINDS = {
     "customer-names": enrichment.CUSTOMER_NAMES,
     "customer-by-order": enrichment.CUSTOMER_BY_ORDER,
+    "plain-customer-by-order": enrichment.PLAIN_CUSTOMER_BY_ORDER,
     "users": TableSpec(USER, key=("user_id",)),
     "order-states": orders.ORDER_STATES,
     "route-counts": orders.ROUTE_COUNTS,

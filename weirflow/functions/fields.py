@@ -15,6 +15,9 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?\z
 PLAIN_TIMESTAMP_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _ISO_TIMESTAMP_PATTERN = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
+# The CSV parser fails on a line with more fields than this, also if they are surplus. Its own limit is 20,480.
+WIDE_LINES = {"maxColumns": "1000000"}
+
 
 def parse_field(text: Column, data_type: DataType) -> Column:
     """``text`` as a value of ``data_type``, or null if it does not fit. A timestamp without a zone is UTC."""

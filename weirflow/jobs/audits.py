@@ -61,10 +61,7 @@ def reconcile_statuses(messages: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def busiest_orders(messages: DataFrame, count: int) -> DataFrame:
-    """The ``count`` largest groups of one order's messages on one topic in one window of the item join.
-
-    These are the ids to name as hot when starting that join.
-    """
+    """The ``count`` largest groups of one order's messages on one topic in one window of the item join."""
     orders = decode_json(messages, ["order_id"]).where(F.col("order_id").isNotNull())
     groups = ITEM_WINDOWS.count(orders, by=["topic", "order_id"]).drop("window_end")
     return groups.orderBy(F.desc("message_count"), "topic", "order_id", "window_start").limit(count)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.jobs.orders import order_stream
-from weirflow.operators.joins import HotKeys, WindowJoin, join_table
+from weirflow.operators.joins import WindowJoin, hot_keys, join_table
 from weirflow.operators.windows import Windows
 from weirflow.schemas import CUSTOMER, POSITION
+from weirflow.session import fits_broadcast
 from weirflow.sources.topics import Topic
 from weirflow.stores.keyed import KeyedTable, TableSpec
 from weirflow.streaming.runs import StreamRun
@@ -31,6 +32,8 @@ CUSTOMER_BY_ORDER = TableSpec(
     key=("oid",),
     newest_by=("received_at", *POSITION),
 )
+# The same without the position of each row's message, so a later micro-batch wins even if its message is older.
+PLAIN_CUSTOMER_BY_ORDER = TableSpec(NAMED_ORDER, key=("oid",))
 ITEM_WINDOWS = Windows("received_at", "10 minutes", delay="10 minutes")
 
 
@@ -45,9 +48,10 @@ def name_orders(
 def keep_customer_by_order(
     spark: SparkSession, topic: Topic, read_names: NameReader, table: KeyedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Keep the known customer that each order was last received with in a ``CUSTOMER_BY_ORDER`` table."""
-    orders = _order_customers(spark, topic, *CUSTOMER_BY_ORDER.newest_by)
-    return to_keyed_table(orders, table, run, per_batch=lambda batch: _named(batch, read_names))
+    """Keep the known customer that each order last came with in a ``CUSTOMER_BY_ORDER`` table, plain or not."""
+    arrival = CUSTOMER_BY_ORDER.newest_by
+    orders = _order_customers(spark, topic, *arrival)
+    return to_keyed_table(orders, table, run, per_batch=lambda batch: _named(batch, read_names), last_by=arrival)
 
 
 def join_archive(spark: SparkSession, topic: Topic, archive: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
@@ -55,35 +59,25 @@ def join_archive(spark: SparkSession, topic: Topic, archive: DataFrame, output:
     orders = order_stream(spark, topic, ["order_id"])
     arrivals = orders.select("order_id", F.col("received_at").alias("order_receive_time"), *POSITION)
     statuses = archive.select("order_id", "order_status")
+    hot = () if fits_broadcast(statuses) else hot_keys(statuses, "order_id")
 
     def look_up(batch: DataFrame) -> DataFrame:
-        return join_table(batch, statuses, "order_id", POSITION, repeated_keys=True, cache=True).drop(*POSITION)
+        return join_table(batch, statuses, "order_id", POSITION, hot_in_table=hot, cache=True).drop(*POSITION)
 
     return to_batch_folders(arrivals, output, run, per_batch=look_up)
 
 
 def join_items(
-    spark: SparkSession,
-    orders: Topic,
-    items: Topic,
-    output: str,
-    run: StreamRun,
-    how: str = "inner",
-    hot_orders: HotKeys | None = None,
+    spark: SparkSession, orders: Topic, items: Topic, output: str, run: StreamRun, how: str = "inner"
 ) -> StreamingQuery:
     """Append one row per order message and item message of the same order in the same ten minutes.
 
     With ``how="left"``, an order message whose window closes without an item gives a row with ``has_item`` false.
-    ``hot_orders`` are ids so busy that their messages should be spread over many tasks.
     """
     left, right = (order_stream(spark, topic, ["order_id"]) for topic in (orders, items))
-    join = WindowJoin("order_id", ITEM_WINDOWS, POSITION, how, hot_orders or HotKeys())
-
-    def settled(batch: DataFrame) -> DataFrame:
-        return join.settle(batch).withColumnRenamed("has_partner", "has_item")
-
-    laned = run.fixing(hot_orders=sorted(join.hot.left), hot_items=sorted(join.hot.right), lanes=join.hot.lanes)
-    return to_batch_folders(join.match(left, right), output, laned, per_batch=settled)
+    join = WindowJoin("order_id", ITEM_WINDOWS, how)
+    counted = join.match(left, right).withColumnRenamed("has_partner", "has_item")
+    return to_batch_folders(counted, output, run.fixing(how=how), per_batch=join.expand)
 
 
 def _order_customers(spark: SparkSession, topic: Topic, *keep: str) -> DataFrame:

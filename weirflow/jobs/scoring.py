@@ -37,7 +37,7 @@ def price_houses(
     def store(rows: DataFrame, batch_id: int) -> None:
         write_batch_once(model.transform(rows).select("line_id", _array("features"), "prediction"), output, batch_id)
 
-    is_scorable = houses.can_be_priced()
+    is_scorable = houses.can_be_priced(model)
     with run.writer(_counted_lines(spark, folder, is_scorable), [output, set_aside_path]) as writer:
         return writer.foreachBatch(_splitting(is_scorable, store, set_aside_path)).start()
 
@@ -59,14 +59,14 @@ def score_water(
 
 def _counted_lines(spark: SparkSession, folder: CsvFolder, is_scorable: Column) -> DataFrame:
     counts = F.count_if(is_scorable).alias("scored"), F.count_if(~is_scorable).alias("set_aside")
-    return identified(folder.read_stream(spark, origin=True), "line_id").observe("lines", *counts)
+    return folder.read_stream(spark, origin=True).observe("lines", *counts)
 
 
 def _splitting(is_scorable: Column, store: BatchWriter, set_aside_path: str) -> BatchWriter:
     def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            store(batch.where(is_scorable), batch_id)
-            write_batch_once(batch.where(~is_scorable), set_aside_path, batch_id)
+        with cached(identified(batch, "line_id")) as lines:
+            store(lines.where(is_scorable), batch_id)
+            write_batch_once(lines.where(~is_scorable), set_aside_path, batch_id)
 
     return split
 

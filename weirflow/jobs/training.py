@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.ml import houses, water
+from weirflow.ml.categories import split_indexer
 from weirflow.ml.datasets import held_out_rows, training_rows
 from weirflow.ml.metrics import calibration, rmse, roc_summary, threshold_counts
 from weirflow.ml.tuning import Search, coefficients
@@ -108,7 +109,7 @@ class PotabilityTraining:
 def train_price_model(sales: DataFrame, spec: houses.ModelSpec, model_dir: str, set_aside_path: str) -> PriceTraining:
     """Train one price model and save it in ``model_dir`` under its name, in place of an older one."""
     spark, path = sales.sparkSession, f"{model_dir}/{spec.name}"
-    usable = houses.screen_sales(sales, set_aside_path)
+    usable = houses.screen_sales(sales, set_aside_path, spec)
     (fitted,) = houses.fit_models(training_rows(usable), [spec])
     save_model(spark, fitted.model, path)
     return PriceTraining(spec, path, usable, fitted.search)
@@ -123,9 +124,10 @@ def compare_price_models(
     fitted = houses.fit_models(training_rows(usable), specs)
     side_by_side(spark, lambda each: save_model(spark, each.model, f"{model_dir}/{each.spec.name}"), fitted)
 
-    scored = held_out_rows(usable)
-    for each in fitted:
-        scored = each.model.transform(scored).select(*scored.columns, F.col("prediction").alias(each.spec.name))
+    indexers, regressions = zip(*(split_indexer(each.model) for each in fitted), strict=True)
+    scored = PipelineModel(list(set(filter(None, indexers)))).transform(held_out_rows(usable))
+    for spec, regression in zip(specs, regressions, strict=True):
+        scored = regression.transform(scored).select(*scored.columns, F.col("prediction").alias(spec.name))
     test_rows, *errors = scored.agg(F.count("*"), *(rmse(spec.name) for spec in specs)).first()
     best = specs[errors.index(min(errors)) if test_rows else 0]
     log.info("best price model: %s", best.name)

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.operators.joins import join_table
 from weirflow.operators.running import running_sums
 from weirflow.session import literal_rows
 from weirflow.storage import materialize
 
-# Up to this many categories travel to every task inside the model. More stay in a table that is joined.
-MAX_IN_MODEL = 20_000
+CATEGORY_INDEX = "column_name string, category_index int, category string, row_count bigint"
 
 
 def index_name(column: str) -> str:
@@ -46,54 +43,33 @@ def unseen_categories(incoming: DataFrame, training: DataFrame, columns: Sequenc
     return category_counts(incoming, columns).join(known, ["column_name", "category"], "left_anti")
 
 
-def fit_indexers(training: DataFrame, columns: Sequence[str], max_in_model: int = MAX_IN_MODEL) -> list[Transformer]:
-    """Pipeline stages that add the numbers learned from ``training``, for however many categories."""
-    found = category_counts(training, columns).orderBy(F.desc("row_count"), "category").take(max_in_model + 1)
-    if len(found) > max_in_model:
-        return [TableIndexer(columns, materialize(category_index(training, columns), "categories"))]
-    # One model for several columns would give the unseen values of them all the spare number of the first.
-    labels = {name: [row.category for row in found if row.column_name == name] for name in columns}
-    return [StringIndexerModel.from_labels(labels[name], name, index_name(name), "keep") for name in columns]
+class CategoryIndexer(Transformer):
+    """Adds the numbers by joining a ``category_index`` table of any size. A dominant category is spread over tasks."""
 
-
-class TableIndexer(Transformer, HasInputCols, MLReadable, MLWritable):
-    """Adds the numbers by joining a ``category_index`` table, which is saved as Parquet with the pipeline."""
-
-    def __init__(self, columns: Sequence[str] = (), table: DataFrame | None = None) -> None:
+    def __init__(self, table: DataFrame) -> None:
         super().__init__()
-        self._set(inputCols=list(columns))
         self.table = table
+        spare = table.where(F.col("category").isNull()).select("column_name", "category_index")
+        self._spare_numbers = dict(sorted(spare.collect()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        is_fallback = F.col("category").isNull()
-        fallback = dict(self.table.where(is_fallback).select("column_name", "category_index").collect())
-        for name in self.getInputCols():
-            numbers = self.table.where(F.col("column_name") == name).select(
-                F.col("category").alias(name), F.col("category_index").alias("_number")
-            )
-            number = F.coalesce("_number", F.lit(fallback[name])).cast("double")
-            dataset = dataset.join(numbers, name, "left").select(*dataset.columns, number.alias(index_name(name)))
+        for name, spare in self._spare_numbers.items():
+            numbers = self.table.where(F.col("column_name") == name).select("category", "category_index")
+            joined = join_table(dataset, numbers.toDF(name, "_number"), name, dataset.columns, "left")
+            number = F.coalesce("_number", F.lit(spare)).cast("double")
+            dataset = joined.select(*dataset.columns, number.alias(index_name(name)))
         return dataset
 
-    def write(self) -> DefaultParamsWriter:
-        return _TableIndexerWriter(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _TableIndexerReader(cls)
-
 
-class _TableIndexerWriter(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.table.write.parquet(f"{path}/data")
+def fit_indexer(training: DataFrame, columns: Sequence[str]) -> CategoryIndexer:
+    """The first stage of a pipeline, which adds the numbers learned from ``training``."""
+    return CategoryIndexer(materialize(category_index(training, columns), "categories"))
 
 
-class _TableIndexerReader(DefaultParamsReader):
-    def load(self, path: str) -> TableIndexer:
-        indexer = super().load(path)
-        indexer.table = self.sparkSession.read.parquet(f"{path}/data")
-        return indexer
+def split_indexer(model: PipelineModel) -> tuple[CategoryIndexer | None, PipelineModel]:
+    """A pipeline's numbering of categories, if it has one, and the MLlib stages after it."""
+    first, *rest = model.stages
+    return (first, PipelineModel(rest)) if isinstance(first, CategoryIndexer) else (None, model)
 
 
 def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.functions.numbers import all_finite
-from weirflow.ml.categories import fit_indexers, index_name
+from weirflow.ml.categories import fit_indexer, index_name
 from weirflow.ml.datasets import is_validation, screen, with_holdout
 from weirflow.ml.metrics import rmse
 from weirflow.ml.moments import Moments, measure_moments
@@ -41,12 +41,18 @@ PLACES = ("city", "country")
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a price model sees, and whether its setting is searched for."""
+    """What a model sees and predicts, and whether its setting is searched for.
+
+    It learns from the sales whose ``target`` and ``required`` columns are ordinary numbers. The standard models all
+    require the same, so that they are compared on the same rows.
+    """
 
     name: str
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     with_location: bool = False
     tuned: bool = False
+    target: str = "price"
+    required: tuple[str, ...] = NUMERIC_FEATURES
 
     @property
     def features(self) -> list[str]:
@@ -81,36 +87,37 @@ class Fitted:
     search: Search | None
 
 
-def can_be_priced() -> Column:
-    """True for a house whose numeric features are all ordinary numbers."""
-    return all_finite(NUMERIC_FEATURES)
+def can_be_priced(model: PipelineModel) -> Column:
+    """True for a house that has ordinary numbers for all the numeric features of a fitted model."""
+    numbered_places = set(map(index_name, PLACES))
+    return all_finite(name for name in model.stages[-2].getInputCols() if name not in numbered_places)
 
 
-def is_usable_sale() -> Column:
+def is_usable_sale(spec: ModelSpec = NUMERIC_MODEL) -> Column:
     """True for a sale that a model can learn from. Zero prices, outliers and repeated sales are usable."""
-    return all_finite(["price", *NUMERIC_FEATURES])
+    return all_finite([spec.target, *spec.required])
 
 
-def labelled(usable_sales: DataFrame) -> DataFrame:
-    """Add the price as ``label``, and ``data_split``."""
-    return with_holdout(usable_sales).withColumn("label", F.col("price").cast("double"))
+def labelled(usable_sales: DataFrame, spec: ModelSpec = NUMERIC_MODEL) -> DataFrame:
+    """Add the target as ``label``, and ``data_split``."""
+    return with_holdout(usable_sales).withColumn("label", F.col(spec.target).cast("double"))
 
 
-def screen_sales(sales: DataFrame, set_aside_path: str) -> DataFrame:
+def screen_sales(sales: DataFrame, set_aside_path: str, spec: ModelSpec = NUMERIC_MODEL) -> DataFrame:
     """The usable sales with ``label`` and ``data_split``. The others are counted and set aside."""
-    return labelled(screen(sales, is_usable_sale(), set_aside_path).usable)
+    return labelled(screen(sales, is_usable_sale(spec), set_aside_path).usable, spec)
 
 
 def fit_preparation(training: DataFrame, spec: ModelSpec) -> PipelineModel:
     """The steps from a sale's columns to its ``features``."""
-    indexers = fit_indexers(training, PLACES) if spec.with_location else []
+    indexers = [fit_indexer(training, PLACES)] if spec.with_location else []
     return PipelineModel([*indexers, spec.assembler()])
 
 
 def fit_models(training: DataFrame, specs: Sequence[ModelSpec]) -> list[Fitted]:
     """Fit all the models, searches included, from one numbering of the places and one pass over the training rows."""
     spark = training.sparkSession
-    indexers = fit_indexers(training, PLACES) if any(spec.with_location for spec in specs) else []
+    indexers = [fit_indexer(training, PLACES)] if any(spec.with_location for spec in specs) else []
     columns = [*dict.fromkeys(name for spec in specs for name in spec.features), "label"]
     parts = measure_moments(PipelineModel(indexers).transform(training), columns, group=is_validation())
     if not parts:
@@ -120,7 +127,8 @@ def fit_models(training: DataFrame, specs: Sequence[ModelSpec]) -> list[Fitted]:
     def fit(spec: ModelSpec) -> Fitted:
         assembler = spec.assembler()
         search = _search(spark, assembler, parts.get(False), parts.get(True)) if spec.tuned else None
-        regression = _regression(search.best if search else Setting()).fit(assembler.transform(whole.stand_ins(spark)))
+        rows = assembler.transform(whole.stand_ins(spark, spec.features))
+        regression = _regression(search.best if search else Setting()).fit(rows)
         stages = [*(indexers if spec.with_location else []), assembler, regression]
         return Fitted(spec, PipelineModel(stages), whole.count, search)
 
@@ -136,7 +144,7 @@ def _search(
 ) -> Search:
     errors = {}
     if fitting and validation:
-        rows = assembler.transform(fitting.stand_ins(spark))
+        rows = assembler.transform(fitting.stand_ins(spark, assembler.getInputCols()))
         candidates = side_by_side(spark, lambda setting: _regression(setting).fit(rows), GRID)
         scored = linear_scores(assembler.transform(validation.stand_ins(spark)), candidates)
         errors = dict(scored.groupBy("candidate").agg(rmse("score")).collect())

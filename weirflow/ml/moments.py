@@ -15,7 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.session import temporary_settings, literal_rows
+from weirflow.session import literal_rows, temporary_settings
+
+# A variance below this share of a column's mean square is what rounding leaves of none.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,12 @@ class Moments:
         """The moments of two groups from one ``measure_moments`` call, taken together."""
         return Moments(self.columns, self.origin, self.products + other.products)
 
-    def stand_ins(self, spark: SparkSession) -> DataFrame:
-        """Rows with these means and covariances: a pair on each principal axis, on opposite sides of the mean."""
+    def stand_ins(self, spark: SparkSession, zero_if_constant: Sequence[str] = ()) -> DataFrame:
+        """Rows with these means and covariances: a pair on each principal axis, on opposite sides of the mean.
+
+        For a fit, name the features in ``zero_if_constant``. MLlib finds a tiny variance in most other constants, and
+        then gives them a huge weight.
+        """
         offset = self.products[0, 1:] / self.count
         covariance = self.products[1:, 1:] / self.count - np.outer(offset, offset)
         deviation = np.sqrt(covariance.diagonal().clip(min=0))
@@ -45,6 +52,8 @@ class Moments:
         variances, axes = np.linalg.eigh(covariance / np.outer(scale, scale))
         steps = (axes * np.sqrt(len(self.columns) * variances.clip(min=0))).T * deviation
         rows = self.origin + offset + np.vstack([steps, -steps])
+        is_constant = covariance.diagonal() <= _ROUNDING * self.products.diagonal()[1:] / self.count
+        rows[:, is_constant & np.isin(self.columns, zero_if_constant)] = 0
         return literal_rows(spark, rows.tolist(), ", ".join(f"{name} double" for name in self.columns)).coalesce(1)
 
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -38,13 +38,11 @@ MEASUREMENTS = (
 # Typical values that stand in for the three measurements that are often missing.
 FILL_VALUES = {"ph": 7.04, "sulfate": 333.0, "trihalomethanes": 66.6}
 
-# A fit ends as soon as it has converged, usually within ten iterations.
-MAX_ITERATIONS = 100
+# A fit ends when it has converged: within some ten iterations with an intercept, and a hundred or so without. The
+# limit only guards against one that never does, which is logged as a warning.
+MAX_ITERATIONS = 10_000
 TOLERANCE = 1e-6
 
-# Every candidate of a search gets the same budget. Only the winner is then fitted until it has converged.
-SEARCH_ITERATIONS = 10
-
 
 def can_be_scored() -> Column:
     """True for a sample whose measurements are all ordinary numbers once the usual gaps are filled."""
@@ -93,24 +91,18 @@ def fit_model(
 ) -> PipelineModel:
     """Fit the preparation and the regression, and log how the objective fell and whether it converged."""
     preparation = fit_preparation(training, fill_values)
-    regression = _regression(setting or Setting(), tolerance).fit(preparation.transform(training))
-    summary = regression.summary
-    for iteration, objective in enumerate(summary.objectiveHistory):
+    regression = _fit(preparation.transform(training), setting or Setting(), tolerance)
+    for iteration, objective in enumerate(regression.summary.objectiveHistory):
         log.info("iteration %d: objective %.10f", iteration, objective)
-    if summary.totalIterations < MAX_ITERATIONS:
-        log.info("the fit converged after %d iterations", summary.totalIterations)
-    else:
-        log.warning("the fit did not converge in %d iterations", MAX_ITERATIONS)
     return PipelineModel([*preparation.stages, regression])
 
 
 def search_settings(training: DataFrame, fill_values: Mapping[str, float] = FILL_VALUES) -> Search:
-    """Fit every setting without the validation rows, and judge it on them by the area under the ROC curve."""
+    """Fit every setting to convergence without the validation rows, and judge it on them by its ROC area."""
     fitting = training.where(~is_validation())
     preparation = fit_preparation(fitting, fill_values)
-    regressions = [_regression(setting).setMaxIter(SEARCH_ITERATIONS) for setting in GRID]
     with cached(preparation.transform(fitting).select("features_sc", "label")) as prepared:
-        candidates = side_by_side(training.sparkSession, lambda regression: regression.fit(prepared), regressions)
+        candidates = side_by_side(training.sparkSession, lambda setting: _fit(prepared, setting), GRID)
     scored = linear_scores(preparation.transform(training.where(is_validation())), candidates)
     areas = dict(roc_summary(scored, "score", by=["candidate"]).select("candidate", "auc").collect())
     return Search("auc", {setting: areas.get(place) for place, setting in enumerate(GRID)}, larger_is_better=True)
@@ -139,5 +131,12 @@ def measurement_drift(training: DataFrame, incoming: DataFrame) -> DataFrame:
     return distances.selectExpr("measurement", "negatives AS training_count", "positives AS incoming_count", "distance")
 
 
-def _regression(setting: Setting, tolerance: float = TOLERANCE) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features_sc", maxIter=MAX_ITERATIONS, tol=tolerance, **setting.as_params())
+def _fit(prepared: DataFrame, setting: Setting, tolerance: float = TOLERANCE) -> LogisticRegressionModel:
+    limits = {"maxIter": MAX_ITERATIONS, "tol": tolerance}
+    regression = LogisticRegression(featuresCol="features_sc", **limits, **setting.as_params()).fit(prepared)
+    iterations = regression.summary.totalIterations
+    if iterations < MAX_ITERATIONS:
+        log.info("the fit converged after %d iterations with %s", iterations, setting)
+    else:
+        log.warning("the fit did not converge in %d iterations with %s", iterations, setting)
+    return regression

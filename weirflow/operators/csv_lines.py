@@ -18,7 +18,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from weirflow.functions.fields import DECIMAL_PATTERN, INTEGER_PATTERN, PLAIN_TIMESTAMP_PATTERN, is_blank, parse_field
+from weirflow.functions.fields import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    PLAIN_TIMESTAMP_PATTERN,
+    WIDE_LINES,
+    is_blank,
+    parse_field,
+)
 from weirflow.schemas import SchemaSpec, as_struct, text_struct
 
 # One bit per type that a value can fit, narrowest first. Every value also fits text.
@@ -77,7 +84,7 @@ def infer_schema(lines: DataFrame) -> StructType:
 
 def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     # The generator keeps Spark from copying the parse into every filter on a field.
-    fields = F.from_csv("line_text", text_struct(names).toDDL())
+    fields = F.from_csv("line_text", text_struct(names).toDDL(), WIDE_LINES)
     return lines.select("*", F.explode(F.array(fields)).alias("_fields"))
 
 

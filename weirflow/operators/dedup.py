@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.operators.windows import has_watermark
+from weirflow.session import shuffle_width
+
+# The copies of one row are written out in pieces of this many.
+COPIES_PER_PIECE = 10_000
 
 
 def newest_per_key(
@@ -29,6 +33,18 @@ def count_copies(rows: DataFrame, count_as: str = "copy_count") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(count_as))
 
 
+def expand_copies(rows: DataFrame, count: str = "copy_count", number_as: str | None = None) -> DataFrame:
+    """Each row as often as its positive ``count`` says, with a large count shared among all tasks.
+
+    ``number_as`` names an extra column that numbers the copies of a row from 0.
+    """
+    last, first = F.col(count) - 1, F.col("_first")
+    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_PIECE))))
+    numbers = F.explode(F.sequence(first, F.least(first + COPIES_PER_PIECE - 1, last)))
+    copies = pieces.repartition(shuffle_width(rows.sparkSession)).withColumn(number_as or "_number", numbers)
+    return copies.drop(count, "_first", "_number")
+
+
 def first_sightings(stream: DataFrame, key: Sequence[str], unbounded: bool = False) -> DataFrame:
     """One row of each key, in the micro-batch that first brings the key. Run it in update mode.
 
@@ -59,7 +75,16 @@ def not_among(rows: DataFrame, seen: DataFrame, key: Sequence[str], nullable: Se
 
     The others are compared plainly, which lets Spark apply a later condition on them to ``seen`` too.
     """
+    return _join_keys(rows, seen, key, nullable, "left_anti")
+
+
+def among(rows: DataFrame, seen: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
+    """The rows that ``not_among`` leaves out."""
+    return _join_keys(rows, seen, key, nullable, "left_semi")
+
+
+def _join_keys(rows: DataFrame, seen: DataFrame, key: Sequence[str], nullable: Sequence[str], how: str) -> DataFrame:
     known = seen.select(*(F.col(name).alias(f"_seen_{name}") for name in key))
     pairs = {name: (F.col(name), F.col(f"_seen_{name}")) for name in key}
     same = [own.eqNullSafe(other) if name in nullable else own == other for name, (own, other) in pairs.items()]
-    return rows.join(known, same, "left_anti")
+    return rows.join(known, same, how)

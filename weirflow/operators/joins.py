@@ -6,131 +6,147 @@ partition by its compressed size, which hides a key whose rows are copies of eac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.operators.dedup import expand_copies
 from weirflow.operators.windows import Windows, flatten_window
 from weirflow.session import fits_broadcast, shuffle_width
+from weirflow.storage import cached
 
-# A key is hot from this many rows on. Hot keys are looked for in this share of the rows, which decides only how
-# the work is spread, never what comes out.
+# No key with fewer rows is hot. Hot keys are looked for in this share of the rows, which decides only how the work
+# is spread, never what comes out.
 HOT_ROWS = 100_000
 GLIMPSE = 0.01
 
-_MOST_HOT_KEYS = 1000
-_LANES = ("_left_lane", "_right_lane")
+_LANES_PER_TASK = 4
 
+# The keys of a micro-batch are marked in a bitmap of at most this many 64-bit words.
+_BITMAP_WORDS = 2**20
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that are hot on each side of a join, and over how many lanes to spread each of them.
-
-    The rows of a hot key are dealt to the lanes, and only their partners are copied to every lane, so each pair still
-    meets exactly once. For a join of streams, the hot keys must stay the same for the life of a checkpoint.
-    """
-
-    left: Sequence = ()
-    right: Sequence = ()
-    lanes: int = 64
-
-    def spread_left(self, rows: DataFrame, key: str, row_id: Sequence[Column | str]) -> DataFrame:
-        """Add the lanes to join on. Rows with a null key, which an outer join keeps, are dealt out too."""
-        own = self._own_lane(F.col(key).isin(*self.left) | F.col(key).isNull(), row_id)
-        return rows.withColumn("_left_lane", own).withColumn("_right_lane", self._every_lane(key, self.right))
-
-    def spread_right(self, rows: DataFrame, key: str, row_id: Sequence[Column | str]) -> DataFrame:
-        """Add the lanes to join on, to the rows that have a key."""
-        keyed = rows.where(F.col(key).isNotNull())
-        own = self._own_lane(F.col(key).isin(*self.right), row_id)
-        return keyed.withColumn("_right_lane", own).withColumn("_left_lane", self._every_lane(key, self.left))
-
-    def _own_lane(self, is_hot: Column, row_id: Sequence[Column | str]) -> Column:
-        return F.when(is_hot, F.pmod(F.hash(*row_id), F.lit(self.lanes))).otherwise(0)
-
-    def _every_lane(self, key: str, hot_partners: Sequence) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(*hot_partners), self.lanes - 1).otherwise(0)))
+# A task combines this many rows of a stream at a time.
+_COMBINED_AT_ONCE = 500_000
 
 
-def glimpse(rows: DataFrame) -> DataFrame:
-    """The share of the rows that ``hot_keys`` looks at."""
-    return rows.sample(GLIMPSE, seed=0)
-
-
-def hot_keys(glimpsed: DataFrame, key: str, within: Sequence[str] = ()) -> list:
-    """The keys that are hot for some value of the columns ``within``. Of very many, the hottest are given."""
-    counts = glimpsed.where(F.col(key).isNotNull()).groupBy(key, *within).count()
-    peaks = counts.where(F.col("count") >= HOT_ROWS * GLIMPSE).groupBy(key).agg(F.max("count").alias("peak"))
-    return [row[key] for row in peaks.orderBy(F.desc("peak"), key).take(_MOST_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would fill a quarter of a shuffle partition on their own, and so are at most four per partition."""
+    with cached(rows.sample(GLIMPSE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))) as counts:
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        least = max(HOT_ROWS * GLIMPSE, total / _lanes(rows))
+        return [row[key] for row in counts.where(F.col(key).isNotNull() & (F.col("_rows") >= least)).collect()]
 
 
 def join_table(
-    rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str], repeated_keys: bool = False, cache: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: Sequence[Column | str],
+    how: str = "inner",
+    hot_in_table: Sequence = (),
+    cache: bool = False,
 ) -> DataFrame:
-    """The inner join of bounded ``rows``, each identified by ``row_id``, with a table of any size.
+    """The inner or left join of bounded ``rows``, each identified by ``row_id``, with a table of any size.
 
-    A table within Spark's broadcast limit goes to every task. With a larger one, hot keys are looked for and spread
-    over lanes. That reads ``rows`` twice; ``cache`` then persists them, and the caller releases them.
-    ``repeated_keys`` says that keys can be hot in the table too, which must then be read straight from files.
+    A table within Spark's broadcast limit goes to every task. A larger one is cut to the keys of ``rows`` before it is
+    shuffled. The rows of a hot key are dealt to many lanes and only their partners are copied to every lane, so each
+    pair still meets once. That reads ``rows`` several times; ``cache`` then persists them, and the caller releases
+    them. ``hot_in_table`` are the table's ``hot_keys``, for an inner join with a table read straight from files.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
     if cache:
         rows.persist()
-    hot = HotKeys(
-        left=hot_keys(glimpse(rows), key),
-        right=hot_keys(glimpse(table), key) if repeated_keys else (),
-        lanes=4 * shuffle_width(rows.sparkSession),
+    hot_in_rows, lanes = hot_keys(rows, key), _lanes(rows)
+
+    def own_lane(hot: Sequence, identity: Sequence[Column | str]) -> Column:
+        is_dealt = F.col(key).isin(*hot) | F.col(key).isNull()
+        return F.when(is_dealt, F.pmod(F.hash(*identity), F.lit(lanes))).otherwise(0)
+
+    def every_lane(hot: Sequence) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(*hot), lanes - 1).otherwise(0)))
+
+    seekers = rows.withColumn("_left_lane", own_lane(hot_in_rows, row_id))
+    partners = cut_to_keys(table, rows, key)
+    partners = partners.withColumn("_right_lane", own_lane(hot_in_table, [F.monotonically_increasing_id()]))
+    joined = seekers.withColumn("_right_lane", every_lane(hot_in_table)).join(
+        partners.withColumn("_left_lane", every_lane(hot_in_rows)), [key, "_left_lane", "_right_lane"], how
     )
-    if not hot.left and not hot.right:
-        return rows.join(table, key)
-    partners = hot.spread_right(table, key, [F.monotonically_increasing_id()])
-    return hot.spread_left(rows, key, row_id).join(partners, [key, *_LANES]).drop(*_LANES)
+    return joined.drop("_left_lane", "_right_lane")
+
+
+def cut_to_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """All rows of a table whose key is among those of ``rows``, and by chance a few more, without shuffling it."""
+    slot = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(_BITMAP_WORDS)), F.pmod(slot, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
 
 
 @dataclass(frozen=True)
 class WindowJoin:
-    """Matches the rows of two streams that have the same ``key`` in the same window.
+    """Matches the rows of two streams that have the same ``key`` in the same tumbling window.
+
+    Each task first combines its rows to one count per key and window. So a key that turns hot, whichever and whenever,
+    reaches the state as one row per task, and its matches are written out from the counts by all tasks.
 
     The result has the key, the window's bounds and ``has_partner``, once per match. With ``how="left"`` a left row
     without a partner comes out once, when the watermarks of both sides have passed its window. Rows are forgotten at
     that point, so ``windows`` needs a delay. After a restart, Spark moves on only once each side has had a new row.
-    ``row_id`` names the columns that identify a row on either side.
     """
 
     key: str
     windows: Windows
-    row_id: Sequence[str]
     how: str = "inner"
-    hot: HotKeys = HotKeys()
 
     def __post_init__(self) -> None:
         if self.how not in ("inner", "left"):
             raise ValueError(f"how must be 'inner' or 'left', not {self.how!r}")
         if not self.windows.delay:
             raise ValueError("a join of two streams needs a watermark delay, or it keeps every row for ever")
+        if self.windows.slide:
+            raise ValueError("a join of two streams takes tumbling windows")
 
     def match(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The joined stream. Run it in append mode, and pass each micro-batch through ``settle``."""
-        on = [self.key, *_LANES]
-        copy_of = F.when(F.col(self.key).isin(*self.hot.right), F.struct(*self.row_id)).alias("_copy_of")
-        seekers = self.windows.assign(self.hot.spread_left(left, self.key, self.row_id), *on, copy_of)
-        partners = self.windows.assign(self.hot.spread_right(right, self.key, self.row_id), *on)
-        joined = seekers.join(partners.withColumn("_partner", F.lit(True)), [*on, "window"], self.how)
-        has_partner = F.col("_partner").isNotNull().alias("has_partner")
-        return flatten_window(joined.select(self.key, "window", has_partner, "_copy_of"))
-
-    def settle(self, batch: DataFrame) -> DataFrame:
-        """Keep a miss of a row that was copied to every lane only if it missed in all, and then once.
-
-        The copies share a window, so their misses come out in the same micro-batch. Where there can be any, the
-        micro-batch is persisted, and the caller releases it.
-        """
-        if self.how == "inner" or not self.hot.right:
-            return batch.drop("_copy_of")
-        batch.persist()
-        is_lane_miss = F.col("_copy_of").isNotNull() & ~F.col("has_partner")
-        misses = batch.where(is_lane_miss).groupBy(*batch.columns).count().where(F.col("count") == self.hot.lanes)
-        return batch.where(~is_lane_miss).unionByName(misses.drop("count")).drop("_copy_of")
+        """The joined stream of counts. Run it in append mode, and pass each micro-batch through ``expand``."""
+        partners = self._counted(right.where(F.col(self.key).isNotNull()), "_partners")
+        joined = self._counted(left, "_seekers").join(partners, [self.key, "window"], self.how)
+        matches = F.col("_seekers") * F.coalesce("_partners", F.lit(1))
+        has_partner = F.col("_partners").isNotNull().alias("has_partner")
+        return flatten_window(joined.select(self.key, "window", has_partner, matches.alias("match_count")))
+
+    def expand(self, batch: DataFrame) -> DataFrame:
+        """One row for each match that a micro-batch of ``match`` counts."""
+        return expand_copies(batch, "match_count")
+
+    def _counted(self, rows: DataFrame, count_as: str) -> DataFrame:
+        """A stream's own aggregations keep state and cannot feed this join, so Arrow combines within each task."""
+        time, limit = self.windows.time_column, _COMBINED_AT_ONCE
+
+        def combined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+            groups = pa.Table.from_batches(batches).group_by(["key", "start"], use_threads=False)
+            counts = groups.aggregate([("time", "max"), ([], "count_all")]).select(["key", "time_max", "count_all"])
+            return counts.rename_columns(["key", "time", "count"]).to_batches()
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                if sum(map(len, held)) >= limit:
+                    yield from combined(held)
+                    held.clear()
+                held.append(batch)
+            yield from combined(held) if held else ()
+
+        start = F.window(time, self.windows.length).start
+        placed = rows.select(F.col(self.key).alias("key"), F.col(time).alias("time"), start.alias("start"))
+        schema = f"key {rows.schema[self.key].dataType.simpleString()}, time timestamp, count bigint"
+        counts = placed.mapInArrow(combine, schema).toDF(self.key, time, count_as)
+        return self.windows.assign(counts, self.key, count_as)
+
+
+def _lanes(rows: DataFrame) -> int:
+    return _LANES_PER_TASK * shuffle_width(rows.sparkSession)

@@ -14,7 +14,9 @@ def decode_json(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the top-level members ``fields`` of each JSON ``msg_value`` as text columns, and ``is_readable``.
 
     No message is lost: a value that is not exactly one JSON object gives null fields. A member that is neither text
-    nor null becomes its compact JSON text. Ask only for the fields you need; the others are skipped unbuilt.
+    nor null becomes its compact JSON text. Integers keep all their digits; a number with a fraction or an exponent is
+    written as the nearest double, so 12345678.5 reads ``1.23456785E7``. Ask only for the fields you need; the others
+    are skipped unbuilt.
     """
     value, parsed = F.col("msg_value"), F.col("_parsed")
     # Spark copies a projected expression into every filter on it. A generator's output is not copied, so going

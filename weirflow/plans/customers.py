@@ -101,6 +101,20 @@ UPSERTED_NAMES_SQL = f"""
     UNION ALL ({LAST_NAME_WRITES_SQL})"""
 
 
+def customer_lookup_after_writes(
+    spark: SparkSession, data_dir: str, cids: Sequence[str] = (CUSTOMER_ID, OTHER_CUSTOMER_ID)
+) -> DataFrame:
+    """Load the customers into a keyed table, merge the waiting name writes, and ask that table for some keys."""
+    work = Workspace(spark, data_dir)
+    table = work.keyed_table("customer_names", CUSTOMER_NAMES)
+    table.load(work.table("customer_names"))
+    table.upsert(work.table("customer_name_writes"), last_by=["write_id"])
+    return report_matches(one_of(table.read(), "cid", cids), "stored customers by id list")
+
+
+UPSERTED_IN_LIST_SQL = f"SELECT * FROM ({UPSERTED_NAMES_SQL}) WHERE cid IN {CUSTOMER_ID, OTHER_CUSTOMER_ID}"
+
+
 def customer_names_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a copy of the customer table by the waiting name writes, with the truncation confirmed."""
     work = Workspace(spark, data_dir)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.jobs import enrichment as jobs
 from weirflow.jobs.windowed import ARRIVAL, WINDOW
-from weirflow.operators.joins import HOT_ROWS, HotKeys, glimpse, hot_keys
-from weirflow.operators.messages import decode_json
 from weirflow.plans import sql_parts as sql
 from weirflow.plans.workspace import ITEM_TOPIC, ORDER_TOPIC, OrderReplay
 from weirflow.schemas import POSITION
@@ -81,19 +79,10 @@ ITEM_MATCHES_AND_MISSES_SQL = f"""{_BOTH_SIDES}
 
 def _join_items(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     """Play both topics back in step, cut at the same receive times."""
-    work = OrderReplay(spark, data_dir, state_bytes=1000)
-    hot_orders = HotKeys(_hot_orders(work, ORDER_TOPIC), _hot_orders(work, ITEM_TOPIC), lanes=4 * work.tasks)
+    work = OrderReplay(spark, data_dir)
     work.play(
-        lambda orders, items, run: jobs.join_items(spark, orders, items, work.path("matches"), run, how, hot_orders),
-        [*POSITION, "msg_value"],
+        lambda orders, items, run: jobs.join_items(spark, orders, items, work.path("matches"), run, how),
+        ["msg_value"],
         [ORDER_TOPIC, ITEM_TOPIC],
     )
     return work.read("matches", f"order_id string, {WINDOW}, has_item boolean")
-
-
-def _hot_orders(work: OrderReplay, topic: str) -> list[str]:
-    messages = work.messages(topic)
-    if messages.count() < HOT_ROWS:
-        return []
-    orders = decode_json(glimpse(messages), ["order_id"])
-    return hot_keys(jobs.ITEM_WINDOWS.assign(orders, "order_id"), "order_id", within=["window"])

@@ -29,7 +29,7 @@ def orders_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work.play_with_restart(
         lambda topic, run: jobs.archive_orders(spark, topic, work.path("archive"), run),
         ["msg_offset", "msg_value"],
-        work.receive_order(),
+        work.any_order(),
     )
     return work.read("archive", ARCHIVED_ORDER)
 
@@ -129,7 +129,7 @@ QUARANTINE_SQL = f"""
 
 def orders_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each status change once, however often and however late it was resent."""
-    work = OrderReplay(spark, data_dir, state_bytes=400, forgets=False)
+    work = OrderReplay(spark, data_dir)
     follow(jobs.drop_resent_changes(spark, work.topic(), work.path("changes"), work.stateful_run()))
     return work.read("changes", jobs.STATUS_CHANGE)
 

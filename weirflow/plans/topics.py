@@ -21,7 +21,8 @@ from weirflow.sources.replay import paced_topic
 from weirflow.sources.tables import read_table
 from weirflow.sources.topics import FolderTopic
 from weirflow.storage import temporary_folder
-from weirflow.streaming.control import follow, progress_report, stop_streams
+from weirflow.streaming.control import follow, stop_streams
+from weirflow.streaming.progress import recording_progress
 from weirflow.streaming.sinks import to_batch_folders
 
 _BOTH_TOPICS = "(SELECT * FROM order_messages UNION ALL SELECT * FROM order_item_messages)"
@@ -159,11 +160,11 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     times = work.messages().select("received_at", *POSITION, "sent_at")
     minutes = Windows("sent_at", "1 minute", delay="1 hour")
-    with temporary_folder(spark, "replay") as folder:
+    with temporary_folder(spark, "replay") as folder, recording_progress(spark, work.path("progress")) as progress:
         topic = paced_topic(times, ["received_at", *POSITION], folder, _quarter(work), work.tasks)
         query = append_closed_counts(spark, topic, minutes, work.path("counts"), work.stateful_run(trigger_seconds=0))
         try:
             query.processAllAvailable()
-            return progress_report(spark, query)
+            return progress.report(query)
         finally:
             stop_streams([query])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.schemas import SchemaSpec, load_schema, save_schema
-from weirflow.session import executor_memory, shuffle_width
+from weirflow.session import shuffle_width
 from weirflow.sources.csv_folder import CsvFolder
 from weirflow.sources.replay import Playback, even_time_slices, landing_folder
 from weirflow.sources.tables import read_parquet, read_table, table_path
@@ -31,6 +31,9 @@ ITEM_TOPIC = "order_item_messages"
 MESSAGES_PER_TASK = "spark.weirflow.replay.messagesPerTask"
 _DEFAULT_MESSAGES_PER_TASK = 1_000_000
 
+# However small a topic is, its replay carries state from one micro-batch to the next and has a watermark evict it.
+LEAST_BATCHES = 3
+
 # Up to this many slices are written without a shuffle.
 _FEW_SLICES = 8
 
@@ -80,16 +83,7 @@ class Workspace:
 
 
 class OrderReplay(Workspace):
-    """A run of a plan that streams the captured order topic.
-
-    ``state_bytes`` is the heap that the job may need for each message, if its state grows with the messages at all.
-    ``forgets`` says whether a watermark frees it again.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, state_bytes: int = 0, forgets: bool = True) -> None:
-        super().__init__(spark, data_dir)
-        self._state_bytes = state_bytes
-        self._forgets = forgets
+    """A run of a plan that streams the captured order topic."""
 
     def messages(self, name: str = ORDER_TOPIC) -> DataFrame:
         """All messages of a captured topic."""
@@ -118,19 +112,20 @@ class OrderReplay(Workspace):
 
     @cached_property
     def batch_count(self) -> int:
-        """The number of micro-batches in which no task gets more than its share of messages."""
-        return max(1, math.ceil(self.message_count / (self.messages_per_task * self.tasks)))
+        """The number of micro-batches: several, and so many that no task gets more than its share of messages."""
+        return max(LEAST_BATCHES, math.ceil(self.message_count / (self.messages_per_task * self.tasks)))
 
     def stateful_run(self, trigger_seconds: float | None = None) -> StreamRun:
-        """The plan's checkpoint, with one state partition per task, on disk if the state might outgrow the heap."""
-        # A job that forgets holds one micro-batch at a time, which a burst can fill with a third of the topic.
-        held = self.message_count / min(self.batch_count, 3) if self._forgets else self.message_count
-        on_disk = held * self._state_bytes > executor_memory(self.spark)
-        return replace(self.run(trigger_seconds), state_partitions=self.tasks, state_on_disk=on_disk)
+        """The plan's checkpoint, with one state partition per task, in RocksDB as for the commands."""
+        return replace(self.run(trigger_seconds), state_partitions=self.tasks, state_on_disk=True)
 
     def receive_order(self) -> Column:
-        """Slices of the receive time, at least two, that each suit one micro-batch."""
-        return even_time_slices(self.messages(), "received_at", max(2, self.batch_count))
+        """Slices of the receive time that each suit one micro-batch."""
+        return even_time_slices(self.messages(), "received_at", self.batch_count)
+
+    def any_order(self) -> Column:
+        """As many slices, dealt by offset without a look at the messages, for a job to which order does not matter."""
+        return F.pmod(F.hash("msg_offset"), F.lit(self.batch_count))
 
     @contextmanager
     def playback(
@@ -142,10 +137,7 @@ class OrderReplay(Workspace):
             yield Playback(captured, slices, folder, gather=self.batch_count > _FEW_SLICES)
 
     def play(self, start_job: StartJob, columns: Sequence[str] = (), names: Sequence[str] = (ORDER_TOPIC,)) -> None:
-        """Feed a job the topics in receive order. What fits into one micro-batch is read where it lies."""
-        if self.batch_count == 1:
-            follow(start_job(*(FolderTopic(table_path(self._data_dir, name)) for name in names), self.stateful_run()))
-            return
+        """Feed a job the topics in receive order, one slice per micro-batch."""
         with self.playback(columns, self.receive_order(), names) as playback:
             playback.feed(start_job(*playback.topics, self.stateful_run(trigger_seconds=0)), playback.slices)
 

@@ -87,12 +87,6 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(4 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
 
 
-def executor_memory(spark: SparkSession) -> int:
-    """The bytes of heap that the present executors together have for data."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark reckons for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

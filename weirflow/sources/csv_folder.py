@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from weirflow.functions.fields import parse_field
+from weirflow.functions.fields import WIDE_LINES, parse_field
+from weirflow.operators.dedup import count_copies, expand_copies
 from weirflow.schemas import SchemaSpec, as_struct, text_struct
 from weirflow.sources.options import CSV_OPTIONS, check_options
 
@@ -46,7 +47,8 @@ class CsvFolder:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, origin: bool) -> DataFrame:
         struct = as_struct(self.schema)
-        text = reader.options(header=self.header, **self.options).schema(text_struct(struct.names)).csv(self.path)
+        reader = reader.options(header=self.header, **WIDE_LINES).options(**self.options)
+        text = reader.schema(text_struct(struct.names)).csv(self.path)
         columns = {field.name: parse_field(text[place], field.dataType) for place, field in enumerate(struct)}
         if origin:
             # Spark gives the name as part of a URI, in which a plus sign, unlike in a query, stands for itself.
@@ -57,17 +59,18 @@ class CsvFolder:
 
 
 def identified(lines: DataFrame, id_column: str) -> DataFrame:
-    """Lines that were read with their origin, with a 64-bit id in place of it; only ``file_name`` stays.
+    """Bounded lines that were read with their origin, with a 64-bit id in place of it; only ``file_name`` stays.
 
-    Files should bring the id as a field. Where they do not, it is a hash of the file's name and the line's values,
-    which is the same in every run, and also for two equal lines of one file.
+    Files may bring the id as a field. Otherwise it is a hash of the file's name, the line's values and its number among
+    the equal lines of that file, so every line has its own, and the same in every run.
     """
     named = lines.drop("landed_at", "block_start")
     if id_column in named.columns:
         return named
-    return named.withColumn(id_column, F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})))
+    numbered = expand_copies(count_copies(named, "_copies"), "_copies", number_as=id_column)
+    return numbered.withColumn(id_column, F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header under the schema that Spark infers, at the price of one more pass over them."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.options(**WIDE_LINES).csv(path, header=True, inferSchema=True)

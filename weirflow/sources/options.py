@@ -15,7 +15,18 @@ FILE_OPTIONS = (
     "pathGlobFilter",
     "recursiveFileLookup",
 )
-CSV_OPTIONS = (*FILE_OPTIONS, "sep", "quote", "escape", "comment", "encoding", "lineSep", "multiLine", "nullValue")
+CSV_OPTIONS = (
+    *FILE_OPTIONS,
+    "sep",
+    "quote",
+    "escape",
+    "comment",
+    "encoding",
+    "lineSep",
+    "multiLine",
+    "nullValue",
+    "maxColumns",
+)
 KAFKA_OPTIONS = (
     "startingOffsets",
     "startingTimestamp",

@@ -42,7 +42,7 @@ def even_time_slices(rows: DataFrame, time_column: str, count: int) -> Column:
     micros = F.unix_micros(time_column)
     shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
     ends = in_long_tasks(rows).agg(F.percentile_approx(micros, shares, 100 * count)).first()[0] or []
-    return F.size(F.filter(F.lit(sorted(set(ends))).cast("array<bigint>"), lambda end: end < micros))
+    return _rank_among(micros, sorted(set(ends)))
 
 
 def daily_slices(time_column: str) -> Column:
@@ -106,7 +106,9 @@ def paced_topic(
     """
     files_per_trigger = max(1, min(tasks, messages_per_trigger // _LEAST_MESSAGES_PER_FILE))
     messages_per_file = messages_per_trigger // files_per_trigger
-    ordered = messages.repartitionByRange(2 * files_per_trigger, *order_by).sortWithinPartitions(*order_by)
+    # Each sorting task ends with a file that is not full, so there is at most one task for every two files.
+    sorters = max(1, min(2 * tasks, messages.count() // (2 * messages_per_file)))
+    ordered = messages.repartitionByRange(sorters, *order_by).sortWithinPartitions(*order_by)
     ordered.write.options(maxRecordsPerFile=messages_per_file, **_QUICK_PARQUET).mode("append").parquet(folder)
 
     # A stream takes files by age, and tasks finish in any order.
@@ -148,6 +150,17 @@ def landing_folder(
     return CsvFolder(path, struct, header, files_per_trigger, options={"lineSep": "\n"})
 
 
+def _rank_among(value: Column, ascending: Sequence[int]) -> Column:
+    """How many of the numbers are less than the value, by binary search."""
+    numbers = F.lit(list(ascending)).cast("array<bigint>")
+    strides = F.lit([2**power for power in range(len(ascending).bit_length(), -1, -1)])
+
+    def advance(rank: Column, stride: Column) -> Column:
+        return F.when(F.get(numbers, rank + stride - 1) < value, rank + stride).otherwise(rank)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _task_and_file_number(path: str) -> tuple[int, int]:
     """Spark names a file ``part-<task>-<job id>-c<number>.<suffixes>``."""
     pieces = path.rpartition("/")[2].partition(".")[0].split("-")

@@ -41,7 +41,7 @@ class FolderTopic:
     """A topic kept as Parquet files of message rows, which a stream takes oldest file first.
 
     Files are read whole, so ``messages_per_trigger`` needs ``messages_per_file``, the most that any file holds.
-    ``publish`` keeps to that number; for files from any other writer it is your promise.
+    Both ways of publishing keep to that number, and a limited stream fails on a file that breaks it.
     """
 
     path: str
@@ -59,10 +59,12 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        options = dict(self.options)
-        if self.messages_per_trigger:
-            options["maxFilesPerTrigger"] = self.messages_per_trigger // self.messages_per_file
-        return stream_parquet(spark, self.path, MESSAGE, options)
+        if not self.messages_per_trigger:
+            return stream_parquet(spark, self.path, MESSAGE, self.options)
+        limit = {"maxFilesPerTrigger": self.messages_per_trigger // self.messages_per_file}
+        refusal = F.format_string(f"%s holds more than {self.messages_per_file} messages", "_metadata.file_path")
+        check = F.assert_true(F.col("_metadata.row_index") < self.messages_per_file, refusal)
+        return stream_parquet(spark, self.path, MESSAGE, {**self.options, **limit}).where(check.isNull())
 
     def publish(self, messages: DataFrame) -> None:
         """Deal the messages out to the partitions in turn, continuing each partition's offsets without a hole."""
@@ -77,12 +79,14 @@ class FolderTopic:
         partition = ((F.col("number") + sum(latest.values())) % self.partitions).cast("int")
         offset = F.get(next_offsets, partition) + F.expr(f"number div {self.partitions}")
         placed = numbered.withColumns({"msg_partition": partition, "msg_offset": offset})
-        limit = {"maxRecordsPerFile": self.messages_per_file} if self.messages_per_file else {}
-        self._stamped(placed).write.options(**limit).mode("append").parquet(self.path)
+        self._stamped(placed).write.options(**self._file_limit()).mode("append").parquet(self.path)
 
     def publish_stream(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Each message keeps the position of its source, so the order survives and nothing is shuffled."""
-        return to_parquet(self._stamped(messages), self.path, run)
+        return to_parquet(self._stamped(messages), self.path, run, **self._file_limit())
+
+    def _file_limit(self) -> dict[str, int]:
+        return {"maxRecordsPerFile": self.messages_per_file} if self.messages_per_file else {}
 
     def _stamped(self, messages: DataFrame) -> DataFrame:
         return messages.select(

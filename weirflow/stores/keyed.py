@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirflow.operators.dedup import newest_per_key, not_among
+from weirflow.operators.dedup import among, newest_per_key, not_among
 from weirflow.schemas import SchemaSpec, as_struct
 from weirflow.session import literal_rows
 from weirflow.storage import Files, cached
@@ -83,7 +83,8 @@ class KeyedTable(ABC):
         if distinct_keys:
             winners = typed.withColumn("_writes", F.lit(1).cast("bigint"))
         else:
-            winners = newest_per_key(typed, self.spec.key, (*self.spec.newest_by, *last_by), count_as="_writes")
+            order = list(dict.fromkeys([*self.spec.newest_by, *last_by]))
+            winners = newest_per_key(typed, self.spec.key, order, count_as="_writes")
         rejected = self._store(winners.withColumn("has_key", self._has_key()), truncate)
         log.info("%s: rejected %d rows without a key", self.location, rejected)
         return rejected
@@ -98,7 +99,8 @@ class ParquetKeyedTable(KeyedTable):
 
     A write costs as much as the rows it brings, however large the table is; reading lays the changes over the base.
     After ``max_changes`` writes the changes are merged into one folder. They are folded into the base only once they
-    have reached half its size, so a stream of small batches never rewrites a large table again and again.
+    have reached half its size, so a stream of small batches never rewrites a large table again and again. The files
+    of a loaded or merged folder each hold a range of keys, so a lookup reads one of them and skips the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, max_changes: int = 16) -> None:
@@ -112,11 +114,18 @@ class ParquetKeyedTable(KeyedTable):
         if not versions:
             return literal_rows(self.spark, [], self.schema)
         base, *later = versions
-        if not later or self.spec.newest_by:
-            return self._merge(versions)
-        # When the last write wins, the base is only filtered. Spark broadcasts the changed keys if they are few.
-        unchanged = not_among(self._scan(base), self._scan(*later), self.spec.key, self.spec.nullable_key)
-        return unchanged.unionByName(self._merge(later))
+        if not later:
+            return self._scan(base)
+        # The base is only filtered by the changed keys, which Spark broadcasts while they are few.
+        by_changed_keys = self._scan(base), self._scan(*later), self.spec.key, self.spec.nullable_key
+        contested = [among(*by_changed_keys)] if self.spec.newest_by else []
+        return not_among(*by_changed_keys).unionByName(self._merge([*contested, *map(self._scan, later)]))
+
+    def load(self, rows: DataFrame) -> None:
+        """Fill a new table with bounded rows that all have a key, and each another one."""
+        if self._filled_versions():
+            raise TruncationNotConfirmed(f"{self.location} has rows already; upsert or overwrite instead")
+        self._rewrite(rows.to(self.schema), replacing_from=0)
 
     def compact(self) -> None:
         """Fold all changes into a new base, after which reads are plain scans."""
@@ -141,11 +150,12 @@ class ParquetKeyedTable(KeyedTable):
         if 2 * sum(self._files.size(version.path) for version in changes) >= self._files.size(base.path):
             self.compact()
         else:
-            self._rewrite(self._merge(changes), replacing_from=changes[0].first)
+            self._rewrite(self._merge([*map(self._scan, changes)]), replacing_from=changes[0].first)
 
     def _rewrite(self, rows: DataFrame, replacing_from: int) -> None:
         with self.versions.write(replacing_from) as folder:
-            rows.sortWithinPartitions(*self.spec.key).write.parquet(f"{folder}/{_ROWS}")
+            ranged = rows.repartitionByRange(*self.spec.key).sortWithinPartitions(*self.spec.key)
+            ranged.write.parquet(f"{folder}/{_ROWS}")
 
     def _filled_versions(self) -> list[Version]:
         return [version for version in self.versions.current() if self._files.exists(f"{version.path}/{_ROWS}")]
@@ -153,22 +163,28 @@ class ParquetKeyedTable(KeyedTable):
     def _scan(self, *versions: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{version.path}/{_ROWS}" for version in versions))
 
-    def _merge(self, versions: Sequence[Version]) -> DataFrame:
-        if len(versions) == 1:
-            return self._scan(*versions)
-        numbered = [self._scan(version).withColumn("_version", F.lit(version.last)) for version in versions]
+    def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The winning row of each key, from layers that have each key once and are given oldest first."""
+        if len(layers) == 1:
+            return layers[0]
+        numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
         merged = reduce(DataFrame.unionByName, numbered)
-        return newest_per_key(merged, self.spec.key, (*self.spec.newest_by, "_version")).drop("_version")
+        return newest_per_key(merged, self.spec.key, (*self.spec.newest_by, "_layer")).drop("_layer")
 
 
 class CassandraTable(KeyedTable):
-    """A keyed table in Cassandra, through the Spark connector, which must be on the class path."""
+    """A keyed table in Cassandra, through the Spark connector, which must be on the class path.
+
+    ``options`` go to the connector with every read and write.
+    """
 
     data_source = "org.apache.spark.sql.cassandra"
 
-    def __init__(self, spark: SparkSession, keyspace: str, table: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, keyspace: str, table: str, spec: TableSpec, options: Mapping[str, str] | None = None
+    ) -> None:
         super().__init__(spark, f"cassandra://{keyspace}/{table}", spec)
-        self._options = {"keyspace": keyspace, "table": table}
+        self._options = {**(options or {}), "keyspace": keyspace, "table": table}
 
     def read(self) -> DataFrame:
         return self.spark.read.load(format=self.data_source, **self._options).select(*self.schema.names)
@@ -188,7 +204,8 @@ class CassandraTable(KeyedTable):
         """Cassandra lets the last write win, so rows older than the stored ones must not be sent."""
         if not self.spec.newest_by:
             return rows
-        stored = self.read()
-        same_key = [rows[name] == stored[name] for name in self.spec.key]
-        new, old = (F.struct(*(side[name] for name in self.spec.newest_by)) for side in (rows, stored))
-        return rows.join(stored, [*same_key, old > new], "left_anti")
+        key, rank = list(self.spec.key), F.struct(*self.spec.newest_by)
+        # With its Catalyst extensions, the connector answers an inner join on the key by fetching only those keys.
+        stored = rows.select(*key).join(self.read(), key).select(*key, rank.alias("_stored"))
+        is_current = F.col("_stored").isNull() | (rank >= F.col("_stored"))
+        return rows.join(stored, key, "left").where(is_current).select(*rows.columns)

@@ -1,17 +1,26 @@
-"""Saving and loading fitted pipelines."""
+"""Saving and loading fitted pipelines.
+
+A saved model is a plain MLlib ``pipeline`` folder. If it numbers categories, their Parquet table ``categories`` lies
+beside it.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from weirflow.ml.categories import CATEGORY_INDEX, CategoryIndexer, split_indexer
+from weirflow.storage import Files
 from weirflow.stores.versions import Versions
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Make ``model`` the one that ``path`` stands for. An older one stays in use until the new one is complete."""
+    indexer, rest = split_indexer(model)
     with Versions(spark, path).write(replacing_from=0) as folder:
-        model.write().session(spark).save(f"{folder}/pipeline")
+        rest.write().session(spark).save(f"{folder}/pipeline")
+        if indexer:
+            indexer.table.write.parquet(f"{folder}/categories")
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -19,4 +28,9 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     current = Versions(spark, path).current()
     if not current:
         raise FileNotFoundError(f"no model has been saved under {path}")
-    return PipelineModel.read().session(spark).load(f"{current[-1].path}/pipeline")
+    folder = current[-1].path
+    model = PipelineModel.read().session(spark).load(f"{folder}/pipeline")
+    if not Files(spark).exists(f"{folder}/categories"):
+        return model
+    indexer = CategoryIndexer(spark.read.schema(CATEGORY_INDEX).parquet(f"{folder}/categories"))
+    return PipelineModel([indexer, *model.stages])

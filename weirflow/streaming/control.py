@@ -6,24 +6,15 @@ import logging
 import threading
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.session import literal_rows
+from weirflow.streaming.progress import is_batch
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
 
-# The parts of Spark's progress JSON that the report uses.
-_PROGRESS = (
-    "batchId bigint, timestamp string, numInputRows bigint, inputRowsPerSecond double, processedRowsPerSecond double, "
-    "durationMs map<string, bigint>, eventTime map<string, string>, "
-    "stateOperators array<struct<numRowsTotal bigint, numRowsRemoved bigint, memoryUsedBytes bigint, "
-    "numRowsDroppedByWatermark bigint>>"
-)
-
 
 def follow(*queries: StreamingQuery, stop_request: threading.Event | None = None) -> None:
     """Wait until the queries end, logging each micro-batch with the counts it observed.
@@ -67,45 +58,11 @@ def stop_streams(queries: Iterable[StreamingQuery]) -> list[str]:
     return [query.name for query in running]
 
 
-def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent micro-batch: input rows, rates, watermark and state, next to the query's present status.
-
-    ``dropped_rows`` counts late rows where they reach the state, which for an aggregation is after the rows of one
-    task and group have been combined.
-    """
-    batches = [(progress.json,) for progress in _batches(query)]
-    progress = literal_rows(spark, batches, "json string").select(F.from_json("json", _PROGRESS).alias("p"))
-
-    def over_state(metric: str):
-        return F.aggregate(f"p.stateOperators.{metric}", F.lit(0).cast("bigint"), lambda total, part: total + part)
-
-    return progress.select(
-        F.lit(query.isActive).alias("is_active"),
-        F.lit(query.status["message"]).alias("status"),
-        F.col("p.batchId").alias("batch_id"),
-        F.col("p.timestamp").cast("timestamp").alias("started_at"),
-        F.col("p.durationMs")["triggerExecution"].alias("duration_millis"),
-        F.col("p.numInputRows").alias("input_rows"),
-        F.col("p.inputRowsPerSecond").alias("input_rows_per_second"),
-        F.col("p.processedRowsPerSecond").alias("processed_rows_per_second"),
-        F.col("p.eventTime")["watermark"].cast("timestamp").alias("watermark"),
-        over_state("numRowsTotal").alias("state_rows"),
-        over_state("memoryUsedBytes").alias("state_bytes"),
-        over_state("numRowsRemoved").alias("forgotten_rows"),
-        over_state("numRowsDroppedByWatermark").alias("dropped_rows"),
-    )
-
-
-def _batches(query: StreamingQuery) -> list:
-    """Recent progress, without the entries that Spark adds while the query is idle."""
-    return [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
-
-
 def _log_batches(query: StreamingQuery, after: int) -> int:
     """Log the micro-batches with an id above ``after``, and return the last id logged."""
     if not log.isEnabledFor(logging.INFO):
         return after
-    for progress in _batches(query):
+    for progress in filter(is_batch, query.recentProgress):
         if progress.batchId > after:
             observed = "".join(f", {name} {row.asDict()}" for name, row in progress.observedMetrics.items())
             log.info("%s batch %d: %d input rows%s", query.name, progress.batchId, progress.numInputRows, observed)

@@ -25,15 +25,6 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
-# On a local disk, Hadoop already keeps a checksum beside every file, and Spark's default way of renaming starts
-# several processes per checkpoint file. Other file systems keep Spark's defaults.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 # RocksDB keeps state on the executors' disks, and sends only each micro-batch's changes to the checkpoint.
 _DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,6 +50,7 @@ class StreamRun:
             the first start.
         state_on_disk: Keep state in RocksDB, which is slower than the heap but not limited by it. Fixed likewise.
         reset: Start from the beginning in a new generation of the checkpoint. The old one is kept.
+        explain: Print the stream's schema and plan before it starts.
         fixed: Parameters that the state depends on, set by ``fixing``.
     """
 
@@ -67,6 +59,7 @@ class StreamRun:
     state_partitions: int | None = None
     state_on_disk: bool = False
     reset: bool = False
+    explain: bool = False
     fixed: str = ""
 
     def branch(self, name: str) -> StreamRun:
@@ -93,13 +86,13 @@ class StreamRun:
 
         name = f"{checkpoint.split('/')[-2]}-{zlib.crc32(checkpoint.encode()):08x}"
         writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**self._trigger())
-        with temporary_settings(spark, self._settings(checkpoint), self.state_partitions):
+        settings = _STREAM_SETTINGS | (_DISK_STATE_SETTINGS if self.state_on_disk else {})
+        with temporary_settings(spark, settings, self.state_partitions):
+            if self.explain:
+                rows.printSchema()
+                rows.explain("formatted")
             yield writer
 
-    def _settings(self, checkpoint: str) -> dict[str, str]:
-        local = _LOCAL_DISK_SETTINGS if checkpoint.startswith("file:") else {}
-        return _STREAM_SETTINGS | local | (_DISK_STATE_SETTINGS if self.state_on_disk else {})
-
     def _trigger(self) -> dict:
         if self.trigger_seconds is None:
             return {"availableNow": True}

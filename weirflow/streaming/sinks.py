@@ -19,10 +19,12 @@ BatchStep = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], object]
 
 
-def to_parquet(rows: DataFrame, path: str, run: StreamRun, partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Append to a Parquet folder, exactly once across restarts."""
+def to_parquet(
+    rows: DataFrame, path: str, run: StreamRun, partition_by: Sequence[str] = (), **options: object
+) -> StreamingQuery:
+    """Append to a Parquet folder, exactly once across restarts. ``options`` go to Spark's writer."""
     with run.writer(rows, [path]) as writer:
-        return writer.start(path, format="parquet", partitionBy=list(partition_by))
+        return writer.start(path, format="parquet", partitionBy=list(partition_by), **options)
 
 
 def to_named_table(rows: DataFrame, name: str, path: str, run: StreamRun) -> StreamingQuery:
@@ -49,11 +51,11 @@ def to_batch_folders(
 
 
 def to_keyed_table(
-    rows: DataFrame, table: KeyedTable, run: StreamRun, per_batch: BatchStep | None = None
+    rows: DataFrame, table: KeyedTable, run: StreamRun, per_batch: BatchStep | None = None, last_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Upsert each micro-batch, after ``per_batch`` if given, into a keyed table."""
+    """Upsert each micro-batch, after ``per_batch`` if given, into a keyed table. ``last_by`` is as for ``upsert``."""
     with run.writer(rows, target=table.location) as writer:
-        return writer.foreachBatch(_after(per_batch, lambda batch, _: table.upsert(batch))).start()
+        return writer.foreachBatch(_after(per_batch, lambda batch, _: table.upsert(batch, last_by))).start()
 
 
 def aggregate_to_keyed_table(
