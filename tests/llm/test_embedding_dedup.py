@@ -51,7 +51,8 @@ def test_hard_pairs_and_a_crowd_are_found_and_nothing_below_the_threshold(spark)
     assert n_links[:500].mean() >= 0.92
     assert (groups[-1000:] == 1499).all()
     assert (kept == (groups == np.arange(len(vectors)))).all()
-    assert measure_recall(frame, result, queries_per_pass=40) == pytest.approx(n_links[::50].sum() / true_links[::50].sum())
+    recall = measure_recall(frame, result, queries_per_pass=40)
+    assert recall == pytest.approx(n_links[::50].sum() / true_links[::50].sum())
     assert n_links.sum() >= 0.99 * true_links.sum()
 
 

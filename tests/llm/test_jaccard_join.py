@@ -65,7 +65,8 @@ def test_windows_bring_every_close_pair_into_one_region(draw):
 def test_awkward_documents_are_grouped_as_by_brute_force(spark, draw):
     words, long_text = prose(draw, 12).split(), prose(draw, 30_000)
     exactly_enough, just_too_few = [" ".join(words), " ".join(words[:10])], ["p q r s t u v", "p q r s t u"]
-    texts = [*ODD_TEXTS * 2, *exactly_enough, *just_too_few, "a b", "A\tB ", "b a", "É", "é", "z " * 5, "z " * 50, "z z"]
+    texts = [*ODD_TEXTS * 2, *exactly_enough, *just_too_few, "a b", "A\tB ", "b a", "É", "é"]
+    texts += ["z z", "z " * 5, "z " * 50]
     texts += [long_text, edited(draw, long_text, 300), long_text[:9000] + prose(draw, 9000)]
     docs = [*enumerate(texts, -3), (None, "a b"), (77, "twice the same"), (77, "twice the same"), (77, "b a")]
     frame = with_clashes(documents(spark, docs), "place", "region", "component_id", "n_shingles")
@@ -77,7 +78,7 @@ def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_a_link(s
     texts = [crowd] * 20 + [edited(draw, crowd, draw.randint(1, 4)) for _ in range(60)]
     texts += [" ".join(story[(start := draw.randrange(400)) : start + 100]) for _ in range(70)]
     verdicts, judge = [], jaccard_join._verdicts
-    monkeypatch.setattr(jaccard_join, "_verdicts", lambda placed: verdicts.extend(judge(placed).collect()) or judge(placed))
+    monkeypatch.setattr(jaccard_join, "_verdicts", lambda some: verdicts.extend(judge(some).collect()) or judge(some))
     docs = list(zip(draw.sample(range(1000), len(texts)), texts, strict=True))
     assert Counter(rows(near_duplicate_groups(documents(spark, docs), region_bytes=30_000))) == brute_force(docs)
     assert {verdict.splits for verdict in verdicts} == {True, False}

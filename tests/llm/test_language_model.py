@@ -13,6 +13,7 @@ from weirflow.llm import gru, language_model
 from weirflow.llm.gru import Gru, GruShape
 from weirflow.llm.language_model import score_documents, train_language_model
 from weirflow.llm.plans import document_likelihoods
+from weirflow.llm.support import blocks
 
 SHAPE = GruShape(hidden=3, classes=3, end=0)
 
@@ -46,7 +47,9 @@ def test_the_state_is_carried_across_windows_and_not_across_texts(network, monke
     assert -among_others[2:-1].mean() == pytest.approx(in_one_window)
 
 
-def test_counts_and_base_scores_of_awkward_documents_equal_those_by_hand(spark, draw):
+@pytest.mark.parametrize("max_direct", [1000, 2])
+def test_counts_and_base_scores_of_awkward_documents_equal_those_by_hand(spark, draw, monkeypatch, max_direct):
+    monkeypatch.setattr(blocks, "MAX_DIRECT", max_direct)
     texts = [*ODD_TEXTS, "The the THE end", prose(draw, 9000, "abc"), "never seen", "the unseen END"]
     training = [*enumerate(texts[:-2]), (3, "x"), (None, "x")]
     model = train_language_model(with_clashes(documents(spark, training), "place", "token"))

@@ -21,7 +21,7 @@ def test_complete_epochs_come_first_and_the_least_keys_fill_the_rest(spark, draw
     docs = [(number, text, "en", draw.choice(["a", "B", "～", "😀", None])) for number, text in enumerate(texts)]
     frame = with_clashes(documents(spark, docs), "size", "Copies", "target", "sample_key")
     planned = plan_mix(frame).collect()
-    assert {row.doc_id: row.size for row in planned} == {number: len(words_of(text)) for number, text in enumerate(texts)}
+    assert {row.doc_id: row.size for row in planned} == {doc[0]: len(words_of(doc[1])) for doc in docs}
 
     by_source = defaultdict(list)
     for row in sorted(planned, key=lambda row: row.sample_key):

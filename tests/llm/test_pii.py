@@ -37,7 +37,9 @@ def plain_spans(text):
         luhn = sum(digit if place % 2 == 0 else sum(map(int, str(2 * digit))) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or ""))
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
@@ -57,9 +59,9 @@ def small_field():
 
 
 def path_scores(field, features):
-    emitted = field.emissions[features].sum(axis=0)
+    emitted, moves = field.emissions[features].sum(axis=0), field.transitions
     paths = itertools.product(range(3), repeat=features.shape[1])
-    return {path: emitted[range(len(path)), path].sum() + field.transitions[path[:-1], path[1:]].sum() for path in paths}
+    return {path: emitted[range(len(path)), path].sum() + moves[path[:-1], path[1:]].sum() for path in paths}
 
 
 @settings(deadline=None, database=None, max_examples=1000)
@@ -100,7 +102,8 @@ def test_unseen_examples_are_tagged_exactly(spark, tagger):
 
 
 def test_spans_count_code_points_and_reach_the_end_of_a_long_text(spark, tagger, draw):
-    texts = [*ODD_TEXTS, "😀é Dr. Émile Tosquane, é@x a@b.example", prose(draw, 20_000) + " password=0a1b2c3d4e5f6a7b8c"]
+    texts = [*ODD_TEXTS, "😀é Dr. Émile Tosquane, é@x a@b.example"]
+    texts += [prose(draw, 20_000) + " password=0a1b2c3d4e5f6a7b8c"]
     found = by_id(find_personal_data(with_clashes(documents(spark, texts), "tagged_spans"), tagger))
     spans = [found[number].pattern_spans + found[number].tagged_spans for number in range(len(texts))]
     assert [[(kind, text[start:end]) for kind, start, end in own] for text, own in zip(texts, spans, strict=True)] == [
@@ -111,7 +114,7 @@ def test_spans_count_code_points_and_reach_the_end_of_a_long_text(spark, tagger,
 
 
 def test_masking_merges_overlaps_and_changes_nothing_else(spark, tagger):
-    texts = {"write to a@10.0.0.1 é or Mrs. Dovarune": "write to [EMAIL] é or Mrs. [NAME]", None: None, "plain": "plain"}
+    texts = {"to a@10.0.0.1 é or Mrs. Dovarune": "to [EMAIL] é or Mrs. [NAME]", None: None, "plain": "plain"}
     before, after = (
         with_clashes(documents(spark, [(None, text) for text in own] * 2), "masked") for own in (texts, texts.values())
     )

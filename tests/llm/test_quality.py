@@ -34,7 +34,8 @@ def sentences(draw, count, small_words=("the", "of", "and")):
 
 def test_base_measures_of_awkward_documents_equal_plain_python(spark, draw):
     phrase = prose(draw, 9)
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\n\n \n \nx\nx\r\nx", "<a> #1 & *2* | 5% $", prose(draw, 30_000) + " z" * 9]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\n\n \n \nx\nx\r\nx", "<a> #1 & *2* | 5% $"]
+    texts += [prose(draw, 30_000) + " z" * 9]
     texts += [f"{phrase} {prose(draw, count)} {phrase}" for count in (41, 42)]
     texts += [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(20)]
     docs = [(number, text, draw.choice(["en", None])) for number, text in enumerate(texts)] + [(None, "x", "de")] * 2
@@ -74,6 +75,6 @@ def test_verdicts_agree_with_the_labels_and_need_no_python(spark, larger_tables)
     verdicts = document_quality(spark, larger_tables)
     assert not any(name in query_plan(verdicts) for name in ("Python", "Arrow", "Pandas"))
     labelled = verdicts.join(read_corpus_table(spark, larger_tables, "labels"), "doc_id")
-    outcomes = Counter((good, kept) for good, kept, failed in rows(labelled, "quality", "kept", "base_failed") if not failed)
+    outcomes = Counter(row[1:] for row in rows(labelled, "base_failed", "quality", "kept") if not row[0])
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -34,7 +34,7 @@ def brute_force(docs, length=50):
 
 
 def outcomes(frame):
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in frame.collect())
+    return Counter((*row[:2], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in frame.collect())
 
 
 @settings(deadline=None, database=None)
@@ -59,12 +59,14 @@ def test_awkward_documents_lose_what_brute_force_finds(spark, draw, length, hot_
     passage, long_text = prose(draw, 60), prose(draw, 25_000)
     texts = [*ODD_TEXTS, passage * 3, long_text, long_text[:-9] + "é", "a" * 300, "a" * 49, "ab" * 99, "\x00" * 70] * 2
     texts += [passage[:25], passage[25:50], passage[:49], passage[:50], "é" * 30 + "ê", "é" * 30 + "ë"]
-    texts += [prose(draw, 9) + passage[draw.randrange(99) : draw.randrange(99, 300)] + prose(draw, 3) for _ in range(80)]
+    quotations = [passage[draw.randrange(99) : draw.randrange(99, 300)] for _ in range(80)]
+    texts += [prose(draw, 9) + quotation + prose(draw, 3) for quotation in quotations]
     texts += ["".join(draw.choices(["ab", "abb", "é"], [30, 1, 1], k=90)) for _ in range(40)]
     own = prose(draw, 30)
     docs = [*zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True), (None, passage), *[(2**62, own)] * 2]
     frame = with_clashes(documents(spark, docs), "place", "kept", "n_bytes")
-    assert outcomes(remove_repeats(frame, length, hot_anchor, block_bytes=100_000)) == Counter(brute_force(docs, length))
+    found = remove_repeats(frame, length, hot_anchor, block_bytes=100_000)
+    assert outcomes(found) == Counter(brute_force(docs, length))
 
 
 def test_a_group_lists_all_occurrences_and_not_only_neighbours(spark, draw):

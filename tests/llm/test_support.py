@@ -1,15 +1,19 @@
 """The helpers that the corpus operators share."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import words_of
+from tests.llm.corpus import documents, prose, words_of
 from tests.support.results import rows
-from weirflow.llm.support import frames
+from weirflow.llm.support import blocks, frames
 from weirflow.llm.support.arrays import portions, step_order
+from weirflow.llm.support.blocks import blocks_for, frequencies_of
 from weirflow.llm.support.components import LINK, components
 from weirflow.llm.support.frames import look_up, source_totals, working_tables
 from weirflow.llm.support.texts import Texts
@@ -43,6 +47,25 @@ def test_sequences_advance_together_longest_first():
     assert (order.tolist(), steps.tolist()) == ([1, 4, 0, 2, 5, 3], [0, 3, 5, 6])
 
 
+@pytest.mark.parametrize("max_direct", [1000, 5])
+def test_blocks_learn_corpus_frequencies_directly_and_by_way_of_groups(spark, draw, monkeypatch, max_direct):
+    def word_hashes(block):
+        texts = Texts.of(block["text"])
+        return texts.hashes(texts.words().starts, texts.words().lengths)
+
+    def report(block, received):
+        words = [word for text in block["text"].to_pylist() for word in text.split()]
+        return pa.table({"word": words, "frequency": frequencies_of(word_hashes(block), received).astype(np.int32)})
+
+    monkeypatch.setattr(blocks, "MAX_DIRECT", max_direct)
+    texts = [prose(draw, 40, "ab") for _ in range(50)]
+    places = blocks_for(documents(spark, texts), block_bytes=600)
+    dealt = places.deal(documents(spark, texts))
+    found = places.each(report, "word string, frequency int", dealt, places.frequencies(dealt, word_hashes))
+    assert (places.group > 1) == (max_direct == 5)
+    assert set(rows(found)) == set(Counter(" ".join(texts).split()).items())
+
+
 def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark, draw):
     chain = draw.sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 140)), (7000, 7000)]

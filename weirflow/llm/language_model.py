@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.llm.gru import Gru, GruShape
 from weirflow.llm.support.arrays import GOLDEN, Groups, offsets_of, run_sums, runs
-from weirflow.llm.support.blocks import BLOCK_BYTES, Packets, blocks_for, ids_and_texts
+from weirflow.llm.support.blocks import BLOCK_BYTES, Entries, Packets, blocks_for, ids_and_texts
 from weirflow.llm.support.frames import keep_result, uniform
 from weirflow.llm.support.learning import Adam, Dictionary
 from weirflow.llm.support.texts import Texts, chunks
@@ -91,11 +92,12 @@ def train_language_model(docs: DataFrame, hidden: int = 16, classes: int = 32) -
         for tokens, buckets, _ in _token_blocks(batches):
             same = Groups(tokens)
             tokens, buckets = tokens[same.examples], buckets[same.examples]
-            packets = _COUNTED.pack(0, blocks.shards(tokens), token=tokens, bucket=buckets, times=same.sizes)
-            yield from packets.to_batches()
+            entries = {"to": blocks.shards(tokens), "token": tokens, "bucket": buckets, "times": same.sizes}
+            sender = TaskContext.get().partitionId() * blocks.group % blocks.count
+            yield from _COUNTED.pack(sender, entries, blocks.group).to_batches()
 
-    reports = docs.select("text").mapInArrow(report, _COUNTED.schema)
-    counts = keep_result(blocks.each(reports, _add_up, "token bigint, bucket int, times bigint"), "token-counts")
+    reports = blocks.deliver(_COUNTED, docs.select("text").mapInArrow(report, _COUNTED.schema))
+    counts = keep_result(blocks.each(_add_up, "token bigint, bucket int, times bigint", reports), "token-counts")
     totals = np.zeros((2, _BUCKETS), np.int64)
     for bucket, times, distinct in counts.groupBy("bucket").agg(F.sum("times"), F.count("*")).collect():
         totals[:, bucket] = times, distinct
@@ -124,12 +126,12 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 2
     alphabet, shape, weights = model.alphabet, model.shape, model.weights
     unigram_total = model.train_tokens + model.distinct_tokens + 1
 
-    def ask(place: int, block: pa.Table) -> pa.Table:
+    def ask(block: pa.Table) -> Entries:
         tokens = np.sort(_tokens(block["text"])[0])
         distinct = tokens[runs(tokens)[0]]
-        return _ASKED.pack(place, blocks.shards(distinct), token=distinct)
+        return {"to": blocks.shards(distinct), "token": distinct}
 
-    def score(_: int, block: pa.Table, received: pa.Table) -> pa.Table:
+    def score(block: pa.Table, received: pa.Table) -> pa.Table:
         symbols, times, lengths = _symbols_and_counts(block["text"], alphabet, received)
         offsets = offsets_of(lengths)
         counted = run_sums(np.log10(times + 1), offsets, float)
@@ -146,8 +148,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 2
         )
 
     sharded = model.counts.select(blocks.shard_column("token").alias("place"), "token", "times")
-    answers = blocks.each_with(sharded, blocks.each(dealt, ask, _ASKED.schema), _answer, _ANSWERED.schema)
-    return blocks.each_with(dealt, answers, score, _SCORES)
+    answers = blocks.send(_answer, _ANSWERED, sharded, blocks.send(ask, _ASKED, dealt))
+    return blocks.each(score, _SCORES, dealt, answers)
 
 
 def _tokens(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
@@ -169,7 +171,7 @@ def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
             yield _tokens(batch["text"][chunk])
 
 
-def _add_up(_: int, received: pa.Table) -> pa.Table:
+def _add_up(received: pa.Table) -> pa.Table:
     seen = _COUNTED.unpack(received)
     same = Groups(seen.token)
     return pa.table(
@@ -181,12 +183,12 @@ def _add_up(_: int, received: pa.Table) -> pa.Table:
     )
 
 
-def _answer(place: int, counts: pa.Table, received: pa.Table) -> pa.Table:
+def _answer(counts: pa.Table, received: pa.Table) -> Entries:
     asked = _ASKED.unpack(received)
     positions, rows = Dictionary(counts["token"].to_numpy().view(np.uint64)).find(asked.token)
     times = np.zeros(len(asked.token), np.int64)
     times[positions] = counts["times"].to_numpy()[rows]
-    return _ANSWERED.pack(place, asked.sender, times=times)
+    return {"to": asked.sender, "times": times}
 
 
 def _symbols_and_counts(column: pa.ChunkedArray, alphabet: Alphabet, received: pa.Table) -> tuple[np.ndarray, ...]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from weirflow.llm.suffix_array import cut_excerpts, find_repeats
 from weirflow.llm.support.arrays import GOLDEN, Groups, as_lists, mix, offsets_of, owners_of, portions, ranges
-from weirflow.llm.support.blocks import BLOCK_BYTES, Blocks, Packets, blocks_for, frequencies_of, ids_and_texts
+from weirflow.llm.support.blocks import BLOCK_BYTES, Blocks, Entries, Packets, blocks_for, frequencies_of, ids_and_texts
 from weirflow.llm.support.texts import Texts
 
 MIN_LENGTH = 50
@@ -102,27 +103,26 @@ class _Search:
         """The hash of the anchor of each excerpt of a block."""
         return self._excerpts(_Block(rows))[2]
 
-    def send(self, blocks: Blocks, place: int, rows: pa.Table, received: pa.Table) -> pa.Table:
+    def send(self, blocks: Blocks, rows: pa.Table, received: pa.Table) -> Entries:
         """A block's distinct excerpts that may hold a repeat. Their rank in the block is their ``slot``."""
         block = _Block(rows)
         starts, anchors, excerpts = self._candidates(block, received)
         equal = Groups(excerpts)
-        return self.packets.pack(
-            place,
-            blocks.shards(anchors[equal.examples]),
-            excerpt=excerpts[equal.examples],
-            anchor=anchors[equal.examples],
-            slot=np.arange(len(equal.sizes)),
-            first_doc_id=equal.reduce(np.minimum, block.ids[block.texts.owners(starts)]),
-            copies=equal.sizes,
-        )
+        return {
+            "to": blocks.shards(anchors[equal.examples]),
+            "excerpt": excerpts[equal.examples],
+            "anchor": anchors[equal.examples],
+            "slot": np.arange(len(equal.sizes)),
+            "first_doc_id": equal.reduce(np.minimum, block.ids[block.texts.owners(starts)]),
+            "copies": equal.sizes,
+        }
 
-    def answer(self, place: int, received: pa.Table) -> pa.Table:
+    def answer(self, received: pa.Table) -> Entries:
         """The repeats among a shard's excerpts, for the blocks that sent them."""
         sent = self.packets.unpack(received)
         by_anchor = Groups(sent.anchor)
         parts = [self._among(sent, by_anchor.members(some)[0]) for some in portions(by_anchor.sizes, _EXCERPTS_AT_ONCE)]
-        return _FOUND.pack(place, **{name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
+        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
     def locate(self, block: _Block, received: pa.Table) -> _Occurrences:
         """Put each repeat that a shard found into every copy of its excerpt."""
@@ -136,7 +136,7 @@ class _Search:
             found.occurrences[which],
         )
 
-    def _among(self, sent: SimpleNamespace, entries: np.ndarray) -> dict[str, np.ndarray]:
+    def _among(self, sent: SimpleNamespace, entries: np.ndarray) -> Entries:
         """The answers for all the entries of some anchors."""
         equal = Groups(sent.excerpt[entries])
         distinct = entries[equal.examples]
@@ -212,14 +212,14 @@ def _search(
     blocks = blocks_for(docs, block_bytes)
     dealt = blocks.deal(docs)
 
-    def finish(_: int, rows: pa.Table, received: pa.Table) -> pa.Table:
+    def finish(rows: pa.Table, received: pa.Table) -> pa.Table:
         block = _Block(rows)
         return report(block, search.locate(block, received))
 
     frequencies = blocks.frequencies(dealt, search.anchors)
-    sent = blocks.each_with(dealt, frequencies, lambda *block: search.send(blocks, *block), search.packets.schema)
-    found = blocks.each(sent, search.answer, _FOUND.schema)
-    return blocks.each_with(dealt, found.unionByName(frequencies, allowMissingColumns=True), finish, schema)
+    sent = blocks.send(partial(search.send, blocks), search.packets, dealt, frequencies)
+    found = blocks.send(search.answer, _FOUND, sent)
+    return blocks.each(finish, schema, dealt, found.unionByName(frequencies, allowMissingColumns=True))
 
 
 def _cut(block: _Block, found: _Occurrences) -> pa.Table:

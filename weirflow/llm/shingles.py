@@ -26,12 +26,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     docs = ids_and_texts(docs)
     blocks = blocks_for(docs, block_bytes)
     dealt = blocks.deal(docs)
-    return blocks.each_with(
-        dealt,
-        blocks.frequencies(dealt, lambda block: _shingles(block["text"], words)[0]),
-        lambda _, block, received: _describe(block, received, words, percent),
-        "doc_id bigint, n_shingles bigint, shared binary, rare array<bigint>, neighbours array<bigint>",
-    )
+    frequencies = blocks.frequencies(dealt, lambda block: _shingles(block["text"], words)[0])
+    schema = "doc_id bigint, n_shingles bigint, shared binary, rare array<bigint>, neighbours array<bigint>"
+    return blocks.each(lambda block, received: _describe(block, received, words, percent), schema, dealt, frequencies)
 
 
 def neighbour_links(sets: DataFrame) -> DataFrame:

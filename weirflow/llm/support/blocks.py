@@ -2,7 +2,10 @@
 
 Documents are dealt to *blocks* of a few megabytes, and keys to as many *shards*. A block sends each of its distinct
 keys once to the key's shard, and the shard answers. So a key that fills a third of the corpus costs its shard one
-entry per block. Everything between one block and one shard is a single compressed row, a *packet*.
+entry per block. Entries that travel together are a single compressed row, a *packet*, which Spark shuffles.
+
+With very many shards, a block would have only an entry or two for each. It then addresses groups of shards instead,
+and a second shuffle regroups the entries of many blocks by shard, so packets stay large at any corpus size.
 """
 
 from __future__ import annotations
@@ -23,43 +26,54 @@ from weirflow.session import shuffle_width
 
 BLOCK_BYTES = 8 * 2**20
 
+# Up to this many places send their packets to each other directly.
+MAX_DIRECT = 2048
+
 # Frequencies are counted up to this number.
 MAX_FREQUENCY = 2**16 - 1
 
 _BLOCKS_PER_TASK = 16
+_MOST_TASKS = 50_000
+
+# Arrays of equal length: the place that each entry goes ``to``, and the fields of its kind of packet.
+Entries = dict[str, np.ndarray]
 
 
 class Packets:
     """A kind of packet, given by the numpy type of each of its fields."""
 
     def __init__(self, **fields: str) -> None:
-        self._fields = fields
-        self.schema = ", ".join(["place int", "sender int", *(f"{name} binary" for name in fields)])
+        self._fields = {"to": "i4", "sender": "i4", **fields}
+        self.schema = ", ".join(["place int", "first_sender int", *(f"`{name}` binary" for name in self._fields)])
+
+    def pack(self, sender: np.ndarray | int, entries: Entries, group: int = 1) -> pa.Table:
+        """One row for each place that is addressed, or for each ``group`` of them. Entries keep their order."""
+        order = np.argsort(entries["to"], kind="stable")
+        ordered = {name: values[order] for name, values in entries.items()}
+        ordered["sender"] = sender[order] if np.ndim(sender) else np.full(len(order), sender, np.int32)
+        starts, lengths = runs(ordered["to"] // group)
+        to, senders = ordered["to"][starts], ordered["sender"][starts]
+        places = to if group == 1 else senders // group * group + to // group
 
-    def pack(self, sender: int, to: np.ndarray, **entries: np.ndarray) -> pa.Table:
-        """One row for each place in ``to``, with its entries in their present order."""
-        order = np.argsort(to, kind="stable")
-        starts, lengths = runs(to[order])
         bounds = list(zip(starts.tolist(), (starts + lengths).tolist(), strict=True))
         compress = zstandard.ZstdCompressor(level=1).compress
-        columns = {"place": to[order[starts]].astype(np.int32), "sender": np.full(len(starts), sender, np.int32)}
+        columns = {"place": places.astype(np.int32), "first_sender": senders}
         for name, kind in self._fields.items():
-            values = entries[name][order].astype(kind, copy=False)
+            values = ordered[name].astype(kind, copy=False)
             columns[name] = pa.array([compress(values[start:stop].tobytes()) for start, stop in bounds], pa.binary())
         return pa.table(columns)
 
     def unpack(self, rows: pa.Table) -> SimpleNamespace:
         """The fields and the ``sender`` of all entries, ordered by sender. Packets of other kinds are passed over."""
-        rows = rows.select(["sender", *self._fields]).drop_null()
-        senders = rows["sender"].to_numpy()
-        order = np.argsort(senders)
+        rows = rows.select(["first_sender", *self._fields]).drop_null().sort_by("first_sender")
         decompress = zstandard.ZstdDecompressor().decompress
-        entries = {}
-        for name, kind in self._fields.items():
-            parts = [decompress(part) for part in rows[name].take(order).to_pylist()]
-            entries[name] = np.frombuffer(b"".join(parts), kind)
-            counts = [len(part) // entries[name].itemsize for part in parts]
-        return SimpleNamespace(sender=np.repeat(senders[order], counts), **entries)
+        joined = {name: b"".join(map(decompress, rows[name].to_pylist())) for name in self._fields}
+        return SimpleNamespace(**{name: np.frombuffer(joined[name], kind) for name, kind in self._fields.items()})
+
+    def regroup(self, rows: pa.Table) -> pa.Table:
+        """Turn the packets of some senders for a group of places into one packet for each of those."""
+        entries = vars(self.unpack(rows))
+        return self.pack(entries.pop("sender"), entries)
 
 
 _SIGHTINGS = Packets(fingerprint="u4", times="u2")
@@ -68,17 +82,14 @@ _FREQUENCIES = Packets(frequency="u2")
 
 @dataclass(frozen=True)
 class Blocks:
-    """``count`` places, each of which is a block and a shard, shared evenly among ``tasks`` tasks."""
+    """``count`` places, each of which is a block and a shard, shared evenly among ``tasks`` tasks.
+
+    Packets are addressed to groups of ``group`` places.
+    """
 
     count: int
     tasks: int
-
-    @staticmethod
-    def sized(text_bytes: int, least_tasks: int, block_bytes: int) -> Blocks:
-        """Enough places for blocks of ``block_bytes`` on average."""
-        needed = max(1, math.ceil(text_bytes / block_bytes))
-        tasks = max(least_tasks, math.ceil(needed / _BLOCKS_PER_TASK))
-        return Blocks(tasks * math.ceil(needed / tasks), tasks)
+    group: int
 
     def deal(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``place``. It depends on the row alone, so a retried task gets the same block."""
@@ -92,16 +103,18 @@ class Blocks:
         """``shards`` for a column of hashes."""
         return F.shiftright(F.shiftrightunsigned(key, 32) * self.count, 32).cast("int")
 
-    def each(self, rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``work`` with every place and its rows."""
-        return self._gathered(rows).applyInArrow(lambda key, table: work(key[0].as_py(), table), schema)
+    def each(self, work: Callable[..., pa.Table], schema: str, *tables: DataFrame) -> DataFrame:
+        """Call ``work`` at every place with its rows of one or two tables."""
+        return self._at_places(lambda _, *rows: work(*rows), schema, tables)
 
-    def each_with(
-        self, rows: DataFrame, packets: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Call ``work`` with every place, its rows and the packets sent to it."""
-        both = self._gathered(rows).cogroup(self._gathered(packets))
-        return both.applyInArrow(lambda key, table, received: work(key[0].as_py(), table, received), schema)
+    def send(self, work: Callable[..., Entries], kind: Packets, *tables: DataFrame) -> DataFrame:
+        """Like ``each``, for work that has entries for other places. Returns their packets."""
+        sent = self._at_places(lambda place, *rows: kind.pack(place, work(*rows), self.group), kind.schema, tables)
+        return self.deliver(kind, sent)
+
+    def deliver(self, kind: Packets, sent: DataFrame) -> DataFrame:
+        """Packets for single places, from packets for groups."""
+        return sent if self.group == 1 else self.each(kind.regroup, kind.schema, sent)
 
     def frequencies(self, dealt: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Packets that tell each block how often its keys occur in all blocks. Read them with ``frequencies_of``.
@@ -110,28 +123,38 @@ class Blocks:
         key in several thousand it includes that of another key.
         """
 
-        def report(place: int, block: pa.Table) -> pa.Table:
+        def report(block: pa.Table) -> Entries:
             keys = np.sort(keys_of(block))
             starts, times = runs(keys)
             keys = keys[starts]
-            return _SIGHTINGS.pack(place, self.shards(keys), fingerprint=keys, times=times.clip(max=MAX_FREQUENCY))
+            return {"to": self.shards(keys), "fingerprint": keys, "times": times.clip(max=MAX_FREQUENCY)}
 
-        def answer(place: int, received: pa.Table) -> pa.Table:
+        def answer(received: pa.Table) -> Entries:
             seen = _SIGHTINGS.unpack(received)
             same = Groups(seen.fingerprint)
             totals = same.reduce(np.add, seen.times.astype(np.int64)).clip(max=MAX_FREQUENCY)
-            return _FREQUENCIES.pack(place, seen.sender, frequency=same.spread(totals))
+            return {"to": seen.sender, "frequency": same.spread(totals.astype(np.uint16))}
+
+        return self.send(answer, _FREQUENCIES, self.send(report, _SIGHTINGS, dealt))
 
-        return self.each(self.each(dealt, report, _SIGHTINGS.schema), answer, _FREQUENCIES.schema)
+    def _at_places(self, work: Callable[..., pa.Table], schema: str, tables: tuple[DataFrame, ...]) -> DataFrame:
+        first, *second = map(self._gathered, tables)
+        if not second:
+            return first.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
+        return first.cogroup(*second).applyInArrow(lambda key, rows, more: work(key[0].as_py(), rows, more), schema)
 
     def _gathered(self, rows: DataFrame) -> GroupedData:
+        # Naming the columns anew keeps them apart when both sides of a cogroup derive from the same table.
         return rows.repartitionById(self.tasks, "place").toDF(*rows.columns).groupBy("place")
 
 
 def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Measure the texts and choose the number of places from their size."""
+    """Measure the texts, and choose enough places for blocks of ``block_bytes`` on average."""
     text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16)).first()[0]
-    return Blocks.sized(text_bytes or 0, shuffle_width(docs.sparkSession), block_bytes)
+    needed = math.ceil((text_bytes or 1) / block_bytes)
+    tasks = max(shuffle_width(docs.sparkSession), min(math.ceil(needed / _BLOCKS_PER_TASK), _MOST_TASKS))
+    count = tasks * math.ceil(needed / tasks)
+    return Blocks(count, tasks, 1 if count <= MAX_DIRECT else math.isqrt(count - 1) + 1)
 
 
 def frequencies_of(keys: np.ndarray, received: pa.Table) -> np.ndarray:
