@@ -157,7 +157,7 @@ def test_an_inner_join_does_not_resume_as_a_left_one(spark, feed, items, output,
 
 
 def test_every_key_that_outweighs_its_share_of_a_task_is_hot(spark, large_tables):
-    keys = spark.range(40_000).selectExpr("CASE WHEN id < 20000 THEN id % 10 WHEN id < 35000 THEN 100 + id % 50 END key")
+    keys = spark.range(40_000).selectExpr("if(id < 20000, id % 10, if(id < 35000, 100 + id % 50, NULL)) AS key")
     assert sorted(joins.hot_keys(keys, "key")) == list(range(10))
 
 

@@ -115,7 +115,7 @@ def test_smaller_micro_batches_change_nothing(spark, setting, odd_tables, plan):
 @pytest.mark.parametrize("plan", [windowed.minute_counts_update, enrichment.orders_left_join_item_stream])
 def test_even_a_small_topic_is_replayed_in_several_micro_batches_on_rocksdb(spark, monkeypatch, sample_tables, plan):
     queries, feed = [], Playback.feed
-    monkeypatch.setattr(Playback, "feed", lambda self, query, slices: queries.append(query) or feed(self, query, slices))
+    monkeypatch.setattr(Playback, "feed", lambda self, query, some: queries.append(query) or feed(self, query, some))
     plan(spark, sample_tables)
     states = [progress.stateOperators[0] for progress in queries[0].recentProgress if progress.numInputRows]
     assert len(states) >= 3
