@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, with_clashes, words_of
 from tests.support.results import rows
 from weirflow.llm import jaccard_join
-from weirflow.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from weirflow.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from weirflow.llm.plans import near_duplicate_documents, read_corpus_table
 from weirflow.llm.voronoi import SetSpace
 
@@ -84,6 +84,16 @@ def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_a_link(s
     assert {verdict.splits for verdict in verdicts} == {True, False}
 
 
+def test_classes_and_their_pairs_give_every_link(spark, draw):
+    crowd = prose(draw, 100)
+    texts = [None, None, crowd, crowd.upper(), *(edited(draw, crowd, draw.randint(1, 3)) for _ in range(50))]
+    classes, pairs = similar_pairs(documents(spark, texts), region_bytes=20_000)
+    assert [row for row in rows(classes) if row[0] != row[1]] == [(3, 2)]
+    sets = {doc_id: shingles(texts[doc_id]) for doc_id in [2, *range(4, len(texts))]}
+    candidates = itertools.combinations(sets, 2)
+    assert rows(pairs) == [(a, b) for a, b in candidates if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+
+
 def test_the_first_document_of_each_group_stays_with_all_its_columns(spark):
     frame = with_clashes(documents(spark, ["a b c", "A B C", None, None, "other"]), "component_id")
     kept = drop_near_duplicates(frame)

@@ -13,6 +13,7 @@ with everyone, in tiles that each fit a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -36,6 +37,15 @@ _SET = ("doc_id", "n_shingles", "shared")
 _MEMBER = "region bigint, doc_id bigint, n_shingles bigint, shared binary, label bigint"
 
 
+@dataclass(frozen=True)
+class _Goal:
+    """What links, how much a task holds, and whether all links are wanted or only enough to connect each group."""
+
+    percent: int
+    region_bytes: int
+    every_pair: bool
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -52,14 +62,10 @@ def near_duplicate_groups(
     with nothing. Nor does a row without an id, whose group is null. Rows that share an id share a group. Texts of any
     length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be above 0 and at most 100")
     with working_tables(docs, "jaccard-join") as keep:
         sets = keep(shingle_sets(docs, shingle_words, min_percent, block_bytes))
-        neighbourhoods = components(neighbour_links(sets), keep).toDF("doc_id", "region")
-        members = sets.where(F.col("shared").isNotNull()).join(neighbourhoods, "doc_id")
-        links = _region_links(members.select("region", *_SET), keep, min_percent, region_bytes)
-        groups = components(reduce(DataFrame.unionByName, links), keep).withColumnRenamed("node", "doc_id")
+        links = _links(sets, neighbour_links(sets), keep, _Goal(min_percent, region_bytes, every_pair=False))
+        groups = components(links, keep).withColumnRenamed("node", "doc_id")
         grouped = sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
         return keep_result(grouped.withColumn("component_id", F.coalesce("component_id", "doc_id")), "groups")
 
@@ -70,27 +76,58 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
-def _region_links(members: DataFrame, keep: Keep, percent: int, region_bytes: int) -> Iterator[DataFrame]:
-    """Level by level, links that connect all that the links within each region connect.
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    region_bytes: int = REGION_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind ``near_duplicate_groups``, with documents of equal shingle sets folded into one class.
+
+    Returns each row's ``doc_id`` and ``class_id`` (the least id of its class), and the linked classes as ``one`` and a
+    greater ``other``. A crowd of different near copies has quadratically many links; its group costs only linear work.
+    """
+    with working_tables(docs, "jaccard-join") as keep:
+        sets = keep(shingle_sets(docs, shingle_words, min_percent, BLOCK_BYTES))
+        may_have_copies = F.octet_length("shared") == 8 * F.col("n_shingles")
+        named = sets.select("doc_id", F.when(may_have_copies, F.sha2("shared", 256)).alias("digest"))
+        firsts = keep(named.dropna().groupBy("digest").agg(F.min("doc_id").alias("first")))
+        class_id = F.coalesce("first", "doc_id").alias("class_id")
+        classes = keep_result(look_up(named, "digest", firsts, salt="doc_id").select("doc_id", class_id), "classes")
+
+        distinct = sets.join(classes.where("doc_id = class_id"), "doc_id", "left_semi")
+        links = _links(distinct, neighbour_links(sets), keep, _Goal(min_percent, region_bytes, every_pair=True))
+        ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        return classes, keep_result(ordered.where("one < other").distinct(), "pairs")
+
+
+def _links(sets: DataFrame, neighbours: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
+    regions = components(neighbours, keep).toDF("doc_id", "region")
+    members = sets.where(F.col("shared").isNotNull()).join(regions, "doc_id").select("region", *_SET)
+    return reduce(DataFrame.unionByName, _region_links(members, keep, goal))
+
+
+def _region_links(members: DataFrame, keep: Keep, goal: _Goal) -> Iterator[DataFrame]:
+    """The links within the regions, level by level.
 
     A member's ``label`` is a document that it is known to be connected to.
     """
-    members = members.withColumn("label", F.col("doc_id"))
+    members, slices = members.withColumn("label", F.col("doc_id")), _slices(goal.region_bytes)
     while True:
         members = keep(members)
-        sizes = keep(members.groupBy("region").agg(_slices(region_bytes).alias("slices"), _bytes().alias("bytes")))
+        sizes = keep(members.groupBy("region").agg(slices.alias("slices"), _bytes().alias("bytes")))
         total_bytes, most_slices = sizes.agg(F.sum("bytes"), F.max("slices")).first()
-        tasks = (total_bytes or 0) // region_bytes
+        tasks = (total_bytes or 0) // goal.region_bytes
         if (most_slices or 0) <= 2:
-            yield _join_in_tasks(members, percent, tasks)
+            yield _join_in_tasks(members, goal, tasks)
             return
         sized = look_up(members, "region", keep(sizes.where(F.col("slices") > 2).drop("bytes")), salt="doc_id")
-        yield _join_in_tasks(sized.where(F.col("slices").isNull()).drop("slices"), percent, tasks)
+        yield _join_in_tasks(sized.where(F.col("slices").isNull()).drop("slices"), goal, tasks)
 
-        placed = keep(_place(keep(sized.where(F.col("slices").isNotNull())), percent))
+        placed = keep(_place(keep(sized.where(F.col("slices").isNotNull())), goal.percent))
         yield placed.select(F.col("doc_id").alias("one"), F.explode("linked").alias("other"))
         judged = look_up(placed.drop("linked"), "region", keep(_verdicts(placed)), salt="doc_id")
-        yield _join_in_tiles(judged.where(~F.col("splits")), keep, percent, region_bytes)
+        yield _join_in_tiles(judged.where(~F.col("splits")), keep, goal)
         copied = judged.where("splits").withColumn("cell", F.explode("cells"))
         members = copied.select(F.xxhash64("region", "cell").alias("region"), *_SET, "label")
 
@@ -152,11 +189,11 @@ def _verdicts(placed: DataFrame) -> DataFrame:
     return pairs_after.join(cores, "region").select("region", "core", splits.alias("splits"))
 
 
-def _join_in_tiles(members: DataFrame, keep: Keep, percent: int, region_bytes: int) -> DataFrame:
+def _join_in_tiles(members: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
     """Let each slice of the members outside the core meet every other slice. The core's slices are numbered last."""
     in_core = F.col("label") == F.col("core")
     outer, inner = F.col("outer"), F.col("inner")
-    counts = [_slices(region_bytes, ~in_core).alias("outer"), _slices(region_bytes, in_core).alias("inner")]
+    counts = [_slices(goal.region_bytes, ~in_core).alias("outer"), _slices(goal.region_bytes, in_core).alias("inner")]
     slices = keep(members.groupBy("region").agg(*counts).where(outer > 0))
     sized = look_up(members, "region", slices, salt="doc_id").where(outer > 0)
 
@@ -165,26 +202,31 @@ def _join_in_tiles(members: DataFrame, keep: Keep, percent: int, region_bytes: i
     met = sliced.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
     tile = F.xxhash64("region", F.least(own, "met"), F.greatest(own, "met"))
     tiles = slices.agg(F.sum(outer * (outer + inner))).first()[0]
-    return _join_in_tasks(met.select(tile.alias("region"), *_SET, "label"), percent, tiles or 0)
+    return _join_in_tasks(met.select(tile.alias("region"), *_SET, "label"), goal, tiles or 0)
 
 
-def _join_in_tasks(members: DataFrame, percent: int, bundles: int) -> DataFrame:
+def _join_in_tasks(members: DataFrame, goal: _Goal, bundles: int) -> DataFrame:
     """Join regions that fit a task. Most are tiny, so they reach Python in bundles of about one full region's size."""
     width = shuffle_width(members.sparkSession)
     bundle = F.pmod(F.xxhash64("region"), F.lit(max(bundles, width))).cast("int")
     bundled = members.withColumn("bundle", bundle).repartitionById(max(width, bundles // 16), "bundle")
-    return bundled.groupBy("bundle").applyInArrow(lambda rows: _join_bundle(rows, percent), LINK)
+    return bundled.groupBy("bundle").applyInArrow(lambda rows: _join_bundle(rows, goal), LINK)
 
 
-def _join_bundle(members: pa.Table, percent: int) -> pa.Table:
+def _join_bundle(members: pa.Table, goal: _Goal) -> pa.Table:
     members = members.sort_by("region")
     ids, sizes, known = (members[name].to_numpy() for name in ("doc_id", "n_shingles", "label"))
-    shared = members["shared"].to_pylist()
-    roots = ids.copy()
+    shared, links = members["shared"].to_pylist(), []
     for start, count in zip(*runs(members["region"].to_numpy()), strict=True):
         region = slice(start, start + count)
-        connected = Groups(known[region])
-        labels = connected.spread(connected.reduce(np.minimum, np.arange(count)))
-        SetSpace(shared[region], sizes[region], percent).join(labels)
-        roots[region] = ids[region][labels]
-    return pa.table({"one": ids, "other": roots})
+        space = SetSpace(shared[region], sizes[region], goal.percent)
+        links.append(ids[region][space.pairs() if goal.every_pair else _spanning_pairs(space, known[region])])
+    return pa.table(list(np.hstack(links)), ["one", "other"])
+
+
+def _spanning_pairs(space: SetSpace, known_labels: np.ndarray) -> np.ndarray:
+    """Each member of a region paired with the first member of its group."""
+    members, connected = np.arange(len(known_labels)), Groups(known_labels)
+    labels = connected.spread(connected.reduce(np.minimum, members))
+    space.join(labels)
+    return np.stack([members, labels])

@@ -114,6 +114,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        repeated_passages,
+        near_duplicate_embeddings,
+        packed_pieces,
+        document_likelihoods,
+        document_quality,
+        near_duplicate_documents,
+        toxicity_scores,
+        source_mix,
+        personal_data_spans,
+        document_languages,
+    )
+}
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document is in one of several folds. A document without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

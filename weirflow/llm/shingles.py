@@ -23,6 +23,8 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     ``shared`` holds the 64-bit hashes of the shingles that other documents have too. It is null if they are too few
     for a similarity of ``percent`` with any document.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("the similarity must be above 0 and at most 100 percent")
     docs = ids_and_texts(docs)
     blocks = blocks_for(docs, block_bytes)
     dealt = blocks.deal(docs)

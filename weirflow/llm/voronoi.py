@@ -7,7 +7,7 @@ later of the two regions brings every close pair together in some region.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -55,25 +55,30 @@ class SetSpace:
         in_window = distances <= distances.min(axis=1, keepdims=True) + window
         return in_window & (np.arange(distances.shape[1]) >= distances.argmin(axis=1, keepdims=True))
 
+    def pairs(self) -> np.ndarray:
+        """All pairs that link, as two rows. A pair may come more than once, and a set may be paired with itself."""
+        return np.hstack([np.zeros((2, 0), np.int64), *self._links(lambda members: members)])
+
     def join(self, labels: np.ndarray) -> None:
-        """Unite in ``labels`` all sets that link. Sets that are connected already need not be compared.
+        """Unite in ``labels`` all sets that link. The largest group of a region is not compared within itself."""
+        for pairs in self._links(lambda members: members[labels[members] != np.bincount(labels[members]).argmax()]):
+            unite(labels, *pairs)
+
+    def _links(self, open_members: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+        """The links of the members that ``open_members`` picks from a region.
 
         Pivots are compared with their whole region and then leave it. The rest is split around them, or, where the
         windows would copy too much, stays together and gets new pivots.
         """
         random = np.random.default_rng(0)
-        waiting = [np.arange(len(labels))]
+        waiting = [np.arange(len(self._sizes))]
         while waiting:
             members = waiting.pop()
-            if len(members) < 2:
-                continue
-            outsiders = members[labels[members] != np.bincount(labels[members]).argmax()]
-            if not len(outsiders):
+            if len(members) < 2 or not len(pivots := random.permutation(open_members(members))[:PIVOTS]):
                 continue
-            pivots = random.permutation(outsiders)[:PIVOTS]
             distances, links = self.compare(members, pivots)
             linked, pivot = np.nonzero(links)
-            unite(labels, members[linked], pivots[pivot])
+            yield np.stack([members[linked], pivots[pivot]])
 
             stays = (members[:, None] != pivots).all(axis=1)
             members, inside = members[stays], self.regions(distances[stays])
