@@ -137,7 +137,7 @@ def _bytes(among: Column | None = None) -> Column:
 
 
 def _slices(region_bytes: int, among: Column | None = None) -> Column:
-    """Into how many slices some members must be dealt. A slice of very long documents still holds a few."""
+    """Into how many slices of half a region some members are dealt. One of very long documents still holds a few."""
     members = F.count("*") if among is None else F.count_if(among)
     return F.ceil(F.least(2 * _bytes(among) / region_bytes, members / 2))
 
@@ -191,7 +191,7 @@ def _verdicts(placed: DataFrame) -> DataFrame:
 
 def _join_in_tiles(members: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
     """Let each slice of the members outside the core meet every other slice. The core's slices are numbered last."""
-    in_core = F.col("label") == F.col("core")
+    in_core = F.lit(False) if goal.every_pair else F.col("label") == F.col("core")
     outer, inner = F.col("outer"), F.col("inner")
     counts = [_slices(goal.region_bytes, ~in_core).alias("outer"), _slices(goal.region_bytes, in_core).alias("inner")]
     slices = keep(members.groupBy("region").agg(*counts).where(outer > 0))
