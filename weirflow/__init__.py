@@ -1,3 +1,3 @@
 """Streaming ingestion, keyed tables and model scoring on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
