@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weirflow.llm.crf import Crf
 from weirflow.llm.pii_examples import SPANS
 from weirflow.llm.pii_patterns import Span, pattern_spans
-from weirflow.llm.support.arrays import Groups, owners_of, runs
+from weirflow.llm.support.arrays import Groups, owners_of, ranges, runs
 from weirflow.llm.support.frames import bounded_sample, with_text_results
 from weirflow.llm.support.learning import Dictionary
 from weirflow.llm.support.texts import Texts, all_bytes_but
@@ -27,6 +27,10 @@ MAX_EXAMPLES = 5000
 
 # A word is a cue if the labelled table has it this often in or near a span.
 _CUE_OCCURRENCES = 8
+
+# A longer line is decoded as several chains side by side. Its tokens still see their neighbours across a cut.
+_LONGEST_CHAIN = 256
+
 _NO_PATTERN_BYTES = all_bytes_but(b"@0123456789")
 
 
@@ -121,7 +125,9 @@ def _spans(texts: Texts, tagger: Tagger) -> tuple[list[list[Span]], list[list[Sp
 def _tag(texts: Texts, tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The label and the byte bounds of each run of tokens in a line that get the same kind."""
     tokens = Tokens(texts)
-    labels = tagger.field.decode(tokens.features(tagger.cues), tokens.per_line)
+    pieces = -(-tokens.per_line // _LONGEST_CHAIN)
+    chains = np.minimum(np.repeat(tokens.per_line, pieces) - _LONGEST_CHAIN * ranges(0, pieces), _LONGEST_CHAIN)
+    labels = tagger.field.decode(tokens.features(tagger.cues), chains)
     firsts, counts = runs(owners_of(tokens.per_line) * (len(tagger.kinds) + 1) + labels)
     found = labels[firsts] > 0
     firsts, lasts = firsts[found], (firsts + counts - 1)[found]
