@@ -31,7 +31,10 @@ from weirflow.session import shuffle_width
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
+
+# The most that a region holds if one task joins it. Its time can grow with the square of its members.
 REGION_BYTES = 8 * 2**20
+REGION_MEMBERS = 256
 
 _SET = ("doc_id", "n_shingles", "shared")
 _MEMBER = "region bigint, doc_id bigint, n_shingles bigint, shared binary, label bigint"
@@ -139,7 +142,8 @@ def _bytes(among: Column | None = None) -> Column:
 def _slices(region_bytes: int, among: Column | None = None) -> Column:
     """Into how many slices of half a region some members are dealt. One of very long documents still holds a few."""
     members = F.count("*") if among is None else F.count_if(among)
-    return F.ceil(F.least(2 * _bytes(among) / region_bytes, members / 2))
+    regions = F.greatest(_bytes(among) / region_bytes, members / REGION_MEMBERS)
+    return F.ceil(F.least(2 * regions, members / 2))
 
 
 def _place(members: DataFrame, percent: int) -> DataFrame:
