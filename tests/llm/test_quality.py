@@ -49,9 +49,10 @@ def test_the_distance_is_that_of_jensen_and_shannon(spark):
     assert found == pytest.approx((0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))))
 
 
-def test_a_document_is_held_to_its_own_language_if_it_is_long_enough(spark, draw):
+def test_a_long_enough_document_is_held_to_its_language_even_if_a_third_of_that_is_junk(spark, draw):
     german = ("der", "die", "und")
     corpus = [(0, sentences(draw, 300), "en") for _ in range(20)] + [(0, sentences(draw, 3000, german), "de")]
+    corpus += [(0, "BUY!! NOW!! " * 150, "en")] * 10
     cases = [
         (sentences(draw, 400), "en", True),
         (sentences(draw, 400, german), "de", True),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirflow.llm.support.frames import keep_result, look_up, unused_name, with_fields
+from weirflow.llm.support.frames import keep_result, look_up, unused_name, with_fields, working_tables
 
 REPEAT_WINDOW = 8
 
@@ -28,6 +28,10 @@ _MARKED_CLASSES = (r"A-Z\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\-""", _SYMBOLS)
 # The chance divergence of n draws over k bins is about (k - 1) / (8 n ln 2) bits. Three times that is allowed for.
 _NOISE = 3 / (8 * math.log(2))
 
+# A shorter text has no say in the word shares of its language, and no share of a language is quite 0.
+_VOTING_WORDS = 50
+_LEAST_SHARE = 1e-4
+
 _RESULTS = (
     *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
     *("kept", "char_distance", "word_distance"),
@@ -58,24 +62,26 @@ class QualityRules:
 def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """The histograms of each ``lang``, from all documents: ``char_shares``, ``common_words`` and ``word_shares``.
 
-    The last word share is that of all other words. The character shares are the centre of the documents' own under the
-    Hellinger distance, which a minority of junk hardly moves. Documents without a language get no common words.
+    The last word share is that of all other words. A share is the median of the documents' own, so junk does not move
+    it, even if copies of one text are a third of the rows. Documents without a language get no common words.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    counts = _let(_words(text), lambda words: _char_counts(text, _word_chars(words)))
-    roots = docs.where(text != "").select("lang", F.posexplode(F.transform(_shares(counts), lambda x: F.sqrt(x))))
-    centres = roots.groupBy("lang", "pos").agg(F.pow(F.avg("col"), 2).alias("share"))
-    chars = centres.groupBy("lang").agg(_shares(_in_order("pos", "share")).alias("char_shares"))
+    texts, text = docs.where(F.col("text") != "").select("doc_id", "lang", "text"), F.col("text")
 
-    words = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(_words(text)).alias("word"))
-    counted = keep_result(words.groupBy("lang", "word").count(), "word-counts")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counted.withColumn("rank", rank).where(F.col("rank") <= common_words).groupBy("lang")
-    common = top.agg(_in_order("rank", "word").alias("common_words"), _in_order("rank", "count").alias("counts"))
-    totals = counted.groupBy("lang").agg(F.sum("count").alias("total"))
-    word_shares = _shares(_with_rest(F.col("counts"), F.col("total"))).alias("word_shares")
-    by_words = common.join(totals, "lang").select("lang", "common_words", word_shares)
-    return keep_result(chars.join(by_words, "lang", "left"), "language-references")
+    def word_shares(words: Column) -> Column:
+        return F.when(F.size(words) >= _VOTING_WORDS, _shares(_word_counts(words, F.col("common_words"))))
+
+    # Rounded shares have few distinct values, which keeps the state of an exact median small.
+    median = F.median(F.round("share", 3)) + _LEAST_SHARE
+    histograms = F.array(_shares(_char_counts(text, _word_chars(_words(text)))), _let(_words(text), word_shares))
+    with working_tables(docs, "common-words") as keep:
+        common = keep(_common_words(texts, common_words))
+        own = look_up(texts, "lang", common, salt="doc_id").select("lang", F.posexplode(histograms))
+        bins = own.select("lang", F.col("pos").alias("histogram"), F.posexplode("col").alias("bin", "share"))
+        medians = bins.groupBy("lang", "histogram", "bin").agg(median.alias("share"))
+        typical = medians.groupBy("lang", "histogram").agg(_shares(_in_order("bin", "share")).alias("shares"))
+        side_by_side = typical.groupBy("lang").pivot("histogram", [0, 1]).agg(F.first("shares"))
+        references = side_by_side.toDF("lang", "char_shares", "word_shares").join(common, "lang", "left")
+        return keep_result(references, "language-references")
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -109,6 +115,14 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
+def _common_words(texts: DataFrame, count: int) -> DataFrame:
+    """Spark applies the limit on the rank within each task first, so no task sorts a whole language's words."""
+    words = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= count)
+    return top.groupBy("lang").agg(_in_order("rank", "word").alias("common_words"))
+
+
 def _measures(text: Column, words: Column, common_words: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     return F.struct(
