@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.operators.joins import join_table
 from weirflow.operators.running import running_sums
 from weirflow.session import literal_rows
-from weirflow.storage import materialize
+from weirflow.storage import scratch_folder
 
-CATEGORY_INDEX = "column_name string, category_index int, category string, row_count bigint"
+_NUMBERS = "category string, category_index int"
 
 
 def index_name(column: str) -> str:
@@ -44,17 +45,30 @@ def unseen_categories(incoming: DataFrame, training: DataFrame, columns: Sequenc
 
 
 class CategoryIndexer(Transformer):
-    """Adds the numbers by joining a ``category_index`` table of any size. A dominant category is spread over tasks."""
+    """Adds the numbers by joining a stored ``category_index`` of any size, which has a folder for each column.
 
-    def __init__(self, table: DataFrame) -> None:
+    Each column's table is broadcast if it is small. Otherwise a dominant category is spread over many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__()
-        self.table = table
-        spare = table.where(F.col("category").isNull()).select("column_name", "category_index")
-        self._spare_numbers = dict(sorted(spare.collect()))
+        self._spark, self._path = spark, path
+
+    def save(self, path: str) -> None:
+        """Copy the numbering to a new folder."""
+        _store(self._index(), path)
+
+    @cached_property
+    def _spare_numbers(self) -> list[tuple[int, str]]:
+        """Each column with the number of its unseen values, which is also its number of categories. Fewest first."""
+        return sorted(self._index().where(F.col("category").isNull()).select("category_index", "column_name").collect())
+
+    def _index(self) -> DataFrame:
+        return self._spark.read.schema(f"{_NUMBERS}, row_count bigint, column_name string").parquet(self._path)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for name, spare in self._spare_numbers.items():
-            numbers = self.table.where(F.col("column_name") == name).select("category", "category_index")
+        for spare, name in self._spare_numbers:
+            numbers = self._spark.read.schema(_NUMBERS).parquet(f"{self._path}/column_name={name}")
             joined = join_table(dataset, numbers.toDF(name, "_number"), name, dataset.columns, "left")
             number = F.coalesce("_number", F.lit(spare)).cast("double")
             dataset = joined.select(*dataset.columns, number.alias(index_name(name)))
@@ -63,7 +77,9 @@ class CategoryIndexer(Transformer):
 
 def fit_indexer(training: DataFrame, columns: Sequence[str]) -> CategoryIndexer:
     """The first stage of a pipeline, which adds the numbers learned from ``training``."""
-    return CategoryIndexer(materialize(category_index(training, columns), "categories"))
+    path = f"{scratch_folder(training.sparkSession, 'categories')}/index"
+    _store(category_index(training, columns), path)
+    return CategoryIndexer(training.sparkSession, path)
 
 
 def split_indexer(model: PipelineModel) -> tuple[CategoryIndexer | None, PipelineModel]:
@@ -72,5 +88,9 @@ def split_indexer(model: PipelineModel) -> tuple[CategoryIndexer | None, Pipelin
     return (first, PipelineModel(rest)) if isinstance(first, CategoryIndexer) else (None, model)
 
 
+def _store(index: DataFrame, path: str) -> None:
+    index.write.partitionBy("column_name").parquet(path)
+
+
 def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "column_name", "category")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from weirflow.ml.categories import CATEGORY_INDEX, CategoryIndexer, split_indexer
+from weirflow.ml.categories import CategoryIndexer, split_indexer
 from weirflow.storage import Files
 from weirflow.stores.versions import Versions
 
@@ -20,7 +20,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     with Versions(spark, path).write(replacing_from=0) as folder:
         rest.write().session(spark).save(f"{folder}/pipeline")
         if indexer:
-            indexer.table.write.parquet(f"{folder}/categories")
+            indexer.save(f"{folder}/categories")
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -32,5 +32,4 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     model = PipelineModel.read().session(spark).load(f"{folder}/pipeline")
     if not Files(spark).exists(f"{folder}/categories"):
         return model
-    indexer = CategoryIndexer(spark.read.schema(CATEGORY_INDEX).parquet(f"{folder}/categories"))
-    return PipelineModel([indexer, *model.stages])
+    return PipelineModel([CategoryIndexer(spark, f"{folder}/categories"), *model.stages])
