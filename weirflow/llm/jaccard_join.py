@@ -105,7 +105,7 @@ def similar_pairs(
 
 
 def _links(sets: DataFrame, neighbours: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
-    regions = components(neighbours, keep).toDF("doc_id", "region")
+    regions = components(neighbours, keep).select("node", F.xxhash64("component_id")).toDF("doc_id", "region")
     members = sets.where(F.col("shared").isNotNull()).join(regions, "doc_id").select("region", *_SET)
     return reduce(DataFrame.unionByName, _region_links(members, keep, goal))
 
@@ -115,19 +115,23 @@ def _region_links(members: DataFrame, keep: Keep, goal: _Goal) -> Iterator[DataF
 
     A member's ``label`` is a document that it is known to be connected to.
     """
-    members, slices = members.withColumn("label", F.col("doc_id")), _slices(goal.region_bytes)
+    members = members.withColumn("label", F.col("doc_id"))
+    measures = _slices(goal.region_bytes).alias("slices"), _bytes().alias("bytes"), F.min("n_shingles").alias("least")
+    # A member whose shared shingles are too few even for the smallest set of its region links with nothing there.
+    shared = F.octet_length("shared") / 8
+    can_link = 100 * shared >= goal.percent * (F.col("n_shingles") + F.col("least") - shared)
     while True:
         members = keep(members)
-        sizes = keep(members.groupBy("region").agg(slices.alias("slices"), _bytes().alias("bytes")))
+        sizes = keep(members.groupBy("region").agg(*measures))
         total_bytes, most_slices = sizes.agg(F.sum("bytes"), F.max("slices")).first()
         tasks = (total_bytes or 0) // goal.region_bytes
         if (most_slices or 0) <= 2:
             yield _join_in_tasks(members, goal, tasks)
             return
         sized = look_up(members, "region", keep(sizes.where(F.col("slices") > 2).drop("bytes")), salt="doc_id")
-        yield _join_in_tasks(sized.where(F.col("slices").isNull()).drop("slices"), goal, tasks)
+        yield _join_in_tasks(sized.where(F.col("slices").isNull()).drop("slices", "least"), goal, tasks)
 
-        placed = keep(_place(keep(sized.where(F.col("slices").isNotNull())), goal.percent))
+        placed = keep(_place(keep(sized.where(F.col("slices").isNotNull() & can_link)), goal.percent))
         yield placed.select(F.col("doc_id").alias("one"), F.explode("linked").alias("other"))
         judged = look_up(placed.drop("linked"), "region", keep(_verdicts(placed)), salt="doc_id")
         yield _join_in_tiles(judged.where(~F.col("splits")), keep, goal)
@@ -204,7 +208,8 @@ def _join_in_tiles(members: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
     draw, own = F.xxhash64("doc_id"), F.col("own")
     sliced = sized.withColumn("own", F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
     met = sliced.withColumn("met", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
-    tile = F.xxhash64("region", F.least(own, "met"), F.greatest(own, "met"))
+    # The tiles of a region are full and many. Consecutive numbers deal them out evenly.
+    tile = F.shiftright("region", 1) + F.least(own, "met") * (outer + inner) + F.greatest(own, "met")
     tiles = slices.agg(F.sum(outer * (outer + inner))).first()[0]
     return _join_in_tasks(met.select(tile.alias("region"), *_SET, "label"), goal, tiles or 0)
 
@@ -212,7 +217,7 @@ def _join_in_tiles(members: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
 def _join_in_tasks(members: DataFrame, goal: _Goal, bundles: int) -> DataFrame:
     """Join regions that fit a task. Most are tiny, so they reach Python in bundles of about one full region's size."""
     width = shuffle_width(members.sparkSession)
-    bundle = F.pmod(F.xxhash64("region"), F.lit(max(bundles, width))).cast("int")
+    bundle = F.pmod("region", F.lit(max(bundles, width))).cast("int")
     bundled = members.withColumn("bundle", bundle).repartitionById(max(width, bundles // 16), "bundle")
     return bundled.groupBy("bundle").applyInArrow(lambda rows: _join_bundle(rows, goal), LINK)
 
