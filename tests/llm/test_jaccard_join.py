@@ -74,14 +74,21 @@ def test_awkward_documents_are_grouped_as_by_brute_force(spark, draw):
 
 
 def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_a_link(spark, draw, monkeypatch):
-    crowd, story = prose(draw, 100), prose(draw, 500).split()
-    texts = [crowd] * 20 + [edited(draw, crowd, draw.randint(1, 4)) for _ in range(60)]
-    texts += [" ".join(story[(start := draw.randrange(400)) : start + 100]) for _ in range(70)]
-    verdicts, judge = [], jaccard_join._verdicts
-    monkeypatch.setattr(jaccard_join, "_verdicts", lambda some: verdicts.extend(judge(some).collect()) or judge(some))
+    crowd, story, saga = prose(draw, 100), prose(draw, 450).split(), prose(draw, 5000).split()
+    texts = [crowd] * 20 + [edited(draw, crowd, draw.randint(1, 3)) for _ in range(30)] * 2
+    texts += [" ".join(story[start : start + draw.randint(94, 106)]) for start in range(0, 350, 5)]
+    texts += [" ".join(saga[start : start + draw.randint(98, 102)]) for start in range(0, 4900, 11)]
+    ways, judge = set(), jaccard_join._verdicts
+
+    def noting_ways(*arguments):
+        verdicts, sublists = judge(*arguments)
+        ways.update(verdict.way for verdict in verdicts.collect())
+        return verdicts, sublists
+
+    monkeypatch.setattr(jaccard_join, "_verdicts", noting_ways)
     docs = list(zip(draw.sample(range(1000), len(texts)), texts, strict=True))
-    assert Counter(rows(near_duplicate_groups(documents(spark, docs), region_bytes=30_000))) == brute_force(docs)
-    assert {verdict.splits for verdict in verdicts} == {True, False}
+    assert Counter(rows(near_duplicate_groups(documents(spark, docs), region_bytes=40_000))) == brute_force(docs)
+    assert ways >= {"pivots", "shingles", "tiles"}
 
 
 def test_classes_and_their_pairs_give_every_link(spark, draw):

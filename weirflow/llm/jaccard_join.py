@@ -7,7 +7,8 @@ way inside a task.
 
 A crowd of near copies lies inside every window and cannot be split so. But those of its members that link to connected
 pivots form one group already, the *core*, and need no comparison with each other. Only the other members are compared
-with everyone, in tiles that each fit a task.
+with everyone, in tiles that each fit a task. A region that sprawls far beyond the reach of its pivots, such as a long
+chain of revisions, is first broken up into the holders of each rare shingle.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.shingles import neighbour_links, shingle_sets
+from weirflow.llm.shingles import neighbour_links, rare_shingles, shingle_sets
 from weirflow.llm.support.arrays import Groups, as_lists, runs, unite
 from weirflow.llm.support.blocks import BLOCK_BYTES
 from weirflow.llm.support.components import LINK, components
 from weirflow.llm.support.frames import Keep, keep_result, look_up, working_tables
 from weirflow.llm.voronoi import PIVOTS, USEFUL_SPLIT, SetSpace
-from weirflow.session import shuffle_width
+from weirflow.session import literal_rows, shuffle_width
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -133,10 +134,16 @@ def _region_links(members: DataFrame, keep: Keep, goal: _Goal) -> Iterator[DataF
 
         placed = keep(_place(keep(sized.where(F.col("slices").isNotNull() & can_link)), goal.percent))
         yield placed.select(F.col("doc_id").alias("one"), F.explode("linked").alias("other"))
-        judged = look_up(placed.drop("linked"), "region", keep(_verdicts(placed)), salt="doc_id")
-        yield _join_in_tiles(judged.where(~F.col("splits")), keep, goal)
-        copied = judged.where("splits").withColumn("cell", F.explode("cells"))
-        members = copied.select(F.xxhash64("region", "cell").alias("region"), *_SET, "label")
+        verdicts, sublists = _verdicts(placed, keep, goal)
+        ways = {row.way for row in verdicts.select("way").distinct().collect()}
+        judged = look_up(placed.drop("linked"), "region", verdicts, salt="doc_id")
+        if "tiles" in ways:
+            yield _join_in_tiles(judged.where("way = 'tiles'"), keep, goal)
+        if not ways & {"pivots", "shingles"}:
+            return
+        by_pivot = judged.where("way = 'pivots'").withColumn("cell", F.explode("cells"))
+        by_shingle = judged.where("way = 'shingles'").join(sublists, ["region", "doc_id"])
+        members = by_pivot.unionByName(by_shingle).select(F.xxhash64("region", "cell").alias("region"), *_SET, "label")
 
 
 def _bytes(among: Column | None = None) -> Column:
@@ -187,14 +194,44 @@ def _place_slice(members: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _verdicts(placed: DataFrame) -> DataFrame:
-    """For each region, whether its split is useful, and the label of its core."""
-    cells = placed.select("region", F.explode("cells").alias("cell")).groupBy("region", "cell").count()
-    pairs_after = cells.groupBy("region").agg(F.sum(F.pow("count", 2)).alias("pairs"))
-    labels = placed.groupBy("region", "label").count().groupBy("region")
-    cores = labels.agg(F.max_by("label", F.struct("count", "label")).alias("core"), F.sum("count").alias("members"))
-    splits = F.col("pairs") <= USEFUL_SPLIT * F.pow("members", 2)
-    return pairs_after.join(cores, "region").select("region", "core", splits.alias("splits"))
+def _verdicts(placed: DataFrame, keep: Keep, goal: _Goal) -> tuple[DataFrame, DataFrame]:
+    """For each region, the label of its ``core`` and the ``way`` to go on; and the ``_sublists`` that were considered.
+
+    The way is to split by 'pivots' or by 'shingles' if that leaves clearly fewer pairs than 'tiles' would compare.
+    """
+
+    def pairs_in(cells: DataFrame, name: str) -> DataFrame:
+        return cells.groupBy("region", "cell").count().groupBy("region").agg(F.sum(F.pow("count", 2)).alias(name))
+
+    members = F.sum("count").cast("double")
+    outside_core = members if goal.every_pair else members - F.max("count")
+    by_label = placed.groupBy("region", "label").count().groupBy("region")
+    cores = by_label.agg(
+        F.max_by("label", F.struct("count", "label")).alias("core"),
+        (USEFUL_SPLIT * outside_core * members).alias("allowed"),
+        (2 * F.max("count") < members).alias("sprawls"),
+    )
+    cells = placed.select("region", F.explode("cells").alias("cell"))
+    regions = keep(cores.join(pairs_in(cells, "by_pivots"), "region"))
+
+    sprawling = regions.where("sprawls AND by_pivots > allowed").select("region", "sprawls")
+    sublists = literal_rows(placed.sparkSession, [], "region bigint, doc_id bigint, cell bigint")
+    if not sprawling.isEmpty():
+        sublists = keep(_sublists(look_up(placed, "region", sprawling, salt="doc_id").where("sprawls"), keep, goal))
+    way = F.expr(
+        "CASE WHEN allowed = 0 THEN 'done' WHEN by_pivots <= allowed THEN 'pivots' "
+        "WHEN by_shingles <= allowed THEN 'shingles' ELSE 'tiles' END"
+    )
+    compared = regions.join(pairs_in(sublists, "by_shingles"), "region", "left")
+    return keep(compared.select("region", "core", way.alias("way"))), sublists
+
+
+def _sublists(members: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:
+    """Make a ``cell`` of the holders of each rare shingle in a region. Shingles with the same holders share one."""
+    shingles = members.withColumn("shingle", F.explode(rare_shingles(goal.percent)))
+    held = keep(shingles.select("region", "doc_id", F.xxhash64("region", "shingle").alias("key")).distinct())
+    cells = keep(held.groupBy("key").agg(F.bit_xor(F.xxhash64("doc_id")).alias("cell")))
+    return look_up(held, "key", cells, salt="doc_id").drop("key").distinct()
 
 
 def _join_in_tiles(members: DataFrame, keep: Keep, goal: _Goal) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.llm.support.arrays import GOLDEN, Groups, as_lists, mix, offsets_of, owners_of, ranges, run_sums
@@ -20,8 +20,8 @@ from weirflow.llm.support.texts import Texts, chunks
 def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``shared``, and two columns for ``neighbour_links``.
 
-    ``shared`` holds the 64-bit hashes of the shingles that other documents have too. It is null if they are too few
-    for a similarity of ``percent`` with any document.
+    ``shared`` holds the 64-bit hashes of the shingles that other documents have too, rarest first. It is null if they
+    are too few for a similarity of ``percent`` with any document.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
@@ -41,6 +41,13 @@ def neighbour_links(sets: DataFrame) -> DataFrame:
     return within_blocks.unionByName(between_blocks).distinct()
 
 
+def rare_shingles(percent: int) -> Column:
+    """The hashes of the rare shingles among a row's ``shared`` ones, as an array of hexadecimal numbers."""
+    unique = F.expr("n_shingles - octet_length(shared) div 8")
+    count = F.expr(f"least(n_shingles * {100 - percent} div 100 + 1, n_shingles)") - unique
+    return F.regexp_extract_all(F.hex(F.substring("shared", 1, (8 * count).cast("int"))), F.lit(".{16}"), 0)
+
+
 def _shingles(column: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct shingle hashes of each text, end to end, and how many each text has."""
     parts = [_chunk_shingles(Texts.of(column[chunk], lower=True), words) for chunk in chunks(column)]

@@ -3,6 +3,9 @@
 A set belongs to the region of its nearest pivot. If ``x`` in region ``i`` is within ``r`` of ``y`` in region ``j``,
 the triangle inequality gives ``d(x, pivot j) <= d(x, pivot i) + 2r``. So copying the sets in that *window* to the
 later of the two regions brings every close pair together in some region.
+
+No distance exceeds 1, so a set that is far from all pivots would lie in every window. Regions therefore have a limited
+reach. All sets beyond it form a last, *outside* region, which gets the sets within ``r`` of that border too.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ PIVOTS = 8
 # A split is used if the pairs in its regions are at most this share of the pairs before.
 USEFUL_SPLIT = 0.7
 
+# No set at a greater distance from a pivot gets into its region, not even through a window.
+_FARTHEST = 0.95
+
 # Keeps a set on the very edge of a window inside it, despite rounding.
 _SLACK = 1e-9
 
@@ -50,10 +56,12 @@ class SetSpace:
         return 1 - common / union, 100 * common >= self._percent * union
 
     def regions(self, distances: np.ndarray) -> np.ndarray:
-        """For each member and pivot, whether the member is in the pivot's region, as a native or through a window."""
-        window = 2 * (1 - self._percent / 100) + _SLACK
-        in_window = distances <= distances.min(axis=1, keepdims=True) + window
-        return in_window & (np.arange(distances.shape[1]) >= distances.argmin(axis=1, keepdims=True))
+        """Whether each member is in each pivot's region and then in the outside one, natively or through a window."""
+        radius = 1 - self._percent / 100 + _SLACK
+        reach, nearest = _FARTHEST - radius, distances.min(axis=1, keepdims=True)
+        in_window = distances <= np.minimum(nearest + 2 * radius, reach + radius)
+        is_later = np.arange(distances.shape[1]) >= distances.argmin(axis=1, keepdims=True)
+        return np.hstack([in_window & is_later & (nearest <= reach), nearest > reach - radius])
 
     def pairs(self) -> np.ndarray:
         """All pairs that link, as two rows. A pair may come more than once, and a set may be paired with itself."""
