@@ -9,6 +9,7 @@ chance, so a histogram is judged only from a least length on, and its limit wide
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,11 +18,9 @@ from pyspark.sql import functions as F
 
 from weirflow.llm.support.frames import keep_result, look_up, unused_name, with_fields, working_tables
 
-REPEAT_WINDOW = 8
-
-_SPACE = r"\x20\x09-\x0D"
+_WINDOW_WORDS = 8
 _SYMBOLS = r"#*$%&|<>"
-_PLAIN = rf"[a-z{_SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+_OTHER_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits, sentence marks and symbols. Three more classes are white space, other letters, and all the rest.
 _MARKED_CLASSES = (r"A-Z\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\-""", _SYMBOLS)
 
@@ -72,7 +71,7 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
 
     # Rounded shares have few distinct values, which keeps the state of an exact median small.
     median = F.median(F.round("share", 3)) + _LEAST_SHARE
-    histograms = F.array(_shares(_char_counts(text, _word_chars(_words(text)))), _let(_words(text), word_shares))
+    histograms = F.array(_shares(_char_counts(text)), _let(_words(text), word_shares))
     with working_tables(docs, "common-words") as keep:
         common = keep(_common_words(texts, common_words))
         own = look_up(texts, "lang", common, salt="doc_id").select("lang", F.posexplode(histograms))
@@ -87,7 +86,7 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
 def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every whole text and decide whether it is kept. The new columns replace any of the same names.
 
-    - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (characters among ``#*$%&|<>``);
+    - ``n_words`` between ASCII white space, their ``word_chars``, and ``n_symbols`` among ``#*$%&|<>``;
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words inside a window of eight that the text has more than once, compared by 64-bit hashes;
     - ``base_failed``: too few words, or too many repeated ones;
@@ -124,10 +123,10 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 
 
 def _measures(text: Column, words: Column, common_words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
-        _char_counts(text, _word_chars(words)).alias("char_counts"),
+        _char_counts(text).alias("char_counts"),
         _word_counts(words, common_words).alias("word_counts"),
         _let(lines, lambda some: F.size(some) - F.size(F.array_distinct(some))).cast("bigint").alias("n_dup_lines"),
         _repeat_words(words).alias("n_repeat_words"),
@@ -154,36 +153,46 @@ def _verdict(measured: Column, reference: Column, rules: QualityRules) -> Column
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
-
+    return F.array_remove(F.split(text, r"\s"), "")
 
-def _word_chars(words: Column) -> Column:
-    return F.length(F.concat_ws("", words))
 
+def _char_counts(text: Column) -> Column:
+    """White space, plain letters, each marked class, and the rest."""
 
-def _char_counts(text: Column, word_chars: Column) -> Column:
-    """White space, plain letters, each marked class, and the rest. Only the first search reads all the text."""
+    def count(rest: Column, members: str) -> Column:
+        return F.length(F.regexp_replace(rest, f"[^{members}]+", ""))
 
-    def counts(marked: Column, in_words: Column) -> Column:
-        each = [F.length(F.regexp_replace(marked, f"[^{members}]+", "")) for members in _MARKED_CLASSES]
-        return _with_rest(F.array(F.length(text) - in_words, in_words - F.length(marked), *each), F.length(text))
+    def counts(rest: Column, spaces: Column) -> Column:
+        white_space = spaces + count(rest, r"\s")
+        letters = F.length(text) - spaces - F.length(rest) + count(rest, _OTHER_LETTERS)
+        marked = [count(rest, members) for members in _MARKED_CLASSES]
+        return _with_rest(F.array(white_space, letters, *marked), F.length(text))
 
-    return _let(F.regexp_replace(text, _PLAIN, ""), lambda marked: _let(word_chars, lambda n: counts(marked, n)))
+    # Nearly all of a text goes in one quick search, so the slower ones see little.
+    unusual = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return _let(unusual, lambda rest: _let(blanks, lambda spaces: counts(rest, spaces)))
 
 
 def _word_counts(words: Column, common_words: Column) -> Column:
     """How often each common word occurs, and then all others."""
 
-    def counts(common: Column) -> Column:
-        return F.transform(common_words, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
+    def counts(likely: Column) -> Column:
+        return F.transform(common_words, lambda word: F.size(likely) - F.size(F.array_remove(likely, word)))
 
-    return _with_rest(_let(F.filter(words, lambda word: F.array_contains(common_words, word)), counts), F.size(words))
+    joined = F.array_join(common_words, " ")
+    candidates = _let(joined, lambda common: F.filter(words, lambda word: common.contains(word)))
+    return _with_rest(_let(candidates, counts), F.size(words))
 
 
 def _repeat_words(words: Column) -> Column:
-    def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW)
-        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + step] for step in range(REPEAT_WINDOW))))
+    def doubled(stretches: Column, length: int) -> Column:
+        """From the stretches of some length at each position, hashes of those of twice the length."""
+
+        def pair(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, length + 1, F.size(own)), lambda one, after: F.xxhash64(one, after))
+
+        return _let(stretches, pair)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -192,15 +201,15 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))))
+        return _total(F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_WINDOW_WORDS))))
 
     def count(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, _let(_let(ordered, repeated_starts), covered)).otherwise(0)
 
-    hashed = _let(F.transform(words, lambda word: F.xxhash64(word)), windows)
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(hashed, count)).otherwise(0)
+    windows = F.slice(doubled(doubled(doubled(words, 1), 2), 4), 1, F.size(words) - _WINDOW_WORDS + 1)
+    return F.when(F.size(words) > _WINDOW_WORDS, _let(windows, count)).otherwise(0)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
