@@ -20,7 +20,6 @@ from weirflow.sources.tables import read_parquet, read_table, table_path
 from weirflow.sources.topics import FolderTopic
 from weirflow.storage import scratch_folder, temporary_folder
 from weirflow.stores.keyed import ParquetKeyedTable, TableSpec
-from weirflow.streaming.control import follow
 from weirflow.streaming.runs import StreamRun
 
 ORDER_TOPIC = "order_messages"
