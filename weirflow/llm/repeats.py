@@ -87,6 +87,29 @@ class _Occurrences:
     group_sizes: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """The excerpts of a block whose anchors occur more than once, and the *pieces* in which the distinct ones travel.
+
+    A piece is a whole excerpt, or one window of it if its anchor is hot.
+
+    Attributes:
+        starts: Where each excerpt lies in the block.
+        copies: The excerpts, gathered by their bytes.
+        origins: For each piece, its group in ``copies``.
+        shifts: Where the piece begins in its excerpt.
+        routes: The hash by which it finds its shard.
+        pieces: Its bytes.
+    """
+
+    starts: np.ndarray
+    copies: Groups
+    origins: np.ndarray
+    shifts: np.ndarray
+    routes: np.ndarray
+    pieces: np.ndarray
+
+
 class _Search:
     """The steps that blocks and shards take."""
 
@@ -104,17 +127,18 @@ class _Search:
         return self._excerpts(_Block(rows))[2]
 
     def send(self, blocks: Blocks, rows: pa.Table, received: pa.Table) -> Entries:
-        """A block's distinct excerpts that may hold a repeat. Their rank in the block is their ``slot``."""
+        """A block's distinct pieces. Their rank in the block is their ``slot``."""
         block = _Block(rows)
-        starts, anchors, excerpts = self._candidates(block, received)
-        equal = Groups(excerpts)
+        own = self._candidates(block, received)
+        first_doc_ids = own.copies.reduce(np.minimum, block.ids[block.texts.owners(own.starts)])
+        equal = Groups(own.pieces)
         return {
-            "to": blocks.shards(anchors[equal.examples]),
-            "excerpt": excerpts[equal.examples],
-            "anchor": anchors[equal.examples],
+            "to": blocks.shards(own.routes[equal.examples]),
+            "excerpt": own.pieces[equal.examples],
+            "anchor": own.routes[equal.examples],
             "slot": np.arange(len(equal.sizes)),
-            "first_doc_id": equal.reduce(np.minimum, block.ids[block.texts.owners(starts)]),
-            "copies": equal.sizes,
+            "first_doc_id": equal.reduce(np.minimum, first_doc_ids[own.origins]),
+            "copies": equal.reduce(np.add, own.copies.sizes[own.origins]),
         }
 
     def answer(self, received: pa.Table) -> Entries:
@@ -126,12 +150,13 @@ class _Search:
 
     def locate(self, block: _Block, received: pa.Table) -> _Occurrences:
         """Put each repeat that a shard found into every copy of its excerpt."""
-        starts, _, excerpts = self._candidates(block, received)
-        found = _FOUND.unpack(received)
-        copies, which = Groups(excerpts).members(found.slot)
+        own, found = self._candidates(block, received), _FOUND.unpack(received)
+        pieces, answers = Groups(own.pieces).members(found.slot)
+        copies, of_piece = own.copies.members(own.origins[pieces])
+        which = answers[of_piece]
         return _Occurrences(
-            starts[copies] + found.offset[which],
-            found.length[which].astype(np.int64),
+            own.starts[copies] + (own.shifts[pieces] + found.offset[answers])[of_piece],
+            found.length[which],
             found.first_doc_id[which],
             found.occurrences[which],
         )
@@ -156,17 +181,21 @@ class _Search:
             "occurrences": np.add.reduceat(copies[repeats.excerpts], group_starts)[group],
         }
 
-    def _candidates(self, block: _Block, received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, routing hash and bytes of the excerpts whose anchors occur more than once."""
+    def _candidates(self, block: _Block, received: pa.Table) -> _Candidates:
         starts, windows, anchors = self._excerpts(block)
         frequencies = frequencies_of(anchors, received)
-        is_hot = frequencies >= self._hot_anchor
-        pieces = np.where(is_hot, windows, frequencies > 1)
-        origin, starts = owners_of(pieces), ranges(starts, pieces)
-        is_hot, anchors = is_hot[origin], anchors[origin]
-        lengths = np.where(is_hot, 1, windows[origin]) + self._min_length - 1
-        anchors[is_hot] = block.texts.hashes(starts[is_hot], lengths[is_hot])
-        return starts, anchors, cut_excerpts(block.texts.data, starts, lengths, self._width)
+        repeated, lengths = np.flatnonzero(frequencies > 1), windows + self._min_length - 1
+        copies = Groups(cut_excerpts(block.texts.data, starts[repeated], lengths[repeated], self._width))
+
+        distinct = repeated[copies.examples]
+        counts = np.where(frequencies[distinct] >= self._hot_anchor, windows[distinct], 1)
+        origins, shifts = owners_of(counts), ranges(0, counts)
+        whole = distinct[origins]
+        is_hot, routes, begins = frequencies[whole] >= self._hot_anchor, anchors[whole], starts[whole] + shifts
+        lengths = np.where(is_hot, self._min_length, lengths[whole])
+        routes[is_hot] = block.texts.hashes(begins[is_hot], lengths[is_hot])
+        pieces = cut_excerpts(block.texts.data, begins, lengths, self._width)
+        return _Candidates(starts[repeated], copies, origins, shifts, routes, pieces)
 
     def _excerpts(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, number of windows and anchor hash of each run of windows with one anchor in one document."""
