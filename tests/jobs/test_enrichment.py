@@ -94,7 +94,9 @@ def test_an_unknown_customer_does_not_displace_a_known_one(spark, feed, names, o
     assert rows(table.read(), "oid", "cid", "full_name") == [("a", "c1", "First")]
 
 
-def test_partners_meet_across_restarts_and_a_miss_waits_for_both_watermarks(spark, feed, items, output, run):
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_partners_meet_across_restarts_and_a_miss_waits_for_both_watermarks(spark, feed, items, output, run, on_disk):
+    run = replace(run, state_on_disk=on_disk)
     start = partial(enrichment.join_items, spark, feed.topic, items.topic, output, run, "left")
     feed.send(message(order("a")), message(order("lonely")), message(None))
     items.send(message(order("b")), message(None, received=9 * HOUR))
