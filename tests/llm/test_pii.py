@@ -76,10 +76,20 @@ def test_long_runs_of_letters_and_digits_take_no_quadratic_time():
     assert time.process_time() - started < 5
 
 
-def test_viterbi_finds_the_best_of_all_paths(small_field):
+@pytest.mark.parametrize("stretch", [1, 2, 3, 5])
+def test_viterbi_finds_the_best_of_all_paths(small_field, stretch):
     field, features, lengths = small_field
     scored = [path_scores(field, own) for own in np.hsplit(features, np.cumsum(lengths)[:-1])]
-    assert field.decode(features, lengths).tolist() == [label for own in scored for label in max(own, key=own.get)]
+    expected = [label for own in scored for label in max(own, key=own.get)]
+    assert field.decode(features, lengths, stretch).tolist() == expected
+
+
+@pytest.mark.parametrize("stickiness", [0, 5, 500])
+def test_the_seams_of_long_sequences_change_no_label(stickiness):
+    random, lengths = np.random.default_rng(4), np.array([700, 1, 0, 64, 65, 16])
+    field = Crf(random.normal(size=(50, 4)), random.normal(size=(4, 4)) + stickiness * np.eye(4))
+    features = random.integers(50, size=(2, lengths.sum()))
+    assert (field.decode(features, lengths, stretch=16) == field.decode(features, lengths, stretch=700)).all()
 
 
 def test_forward_backward_gives_the_gradient_of_the_enumerated_likelihood(small_field):

@@ -10,9 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from weirflow.llm.support.arrays import step_order
+from weirflow.llm.support.arrays import offsets_of, ranges, step_order
 from weirflow.llm.support.learning import Adam, softmax
 
+# Decoding takes about this many steps, however long a sequence is.
+STRETCH = 256
+
 
 @dataclass(frozen=True)
 class Crf:
@@ -65,22 +68,51 @@ class Crf:
         by_label = [np.bincount(cells, np.tile(row, len(features)), len(self.emissions)) for row in errors]
         return np.column_stack(by_label), by_transitions
 
-    def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The most likely label of every token, by the Viterbi algorithm. Ties go to the lower label."""
-        order, steps = _steps(lengths)
+    def decode(self, features: np.ndarray, lengths: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
+        """The labels of each sequence's most likely path, by the Viterbi algorithm. Ties go to the lower label.
+
+        A long sequence advances as several stretches side by side. Each pass is then continued across the seams for
+        as long as it changes anything, so the path is that of the whole sequence (Maleki et al. 2014).
+        """
+        pieces = -(-lengths // stretch)
+        skipped = stretch * ranges(0, pieces)
+        stretches = np.minimum(np.repeat(lengths, pieces) - skipped, stretch)
+        seams = offsets_of(stretches)[:-1][skipped > 0]
+        order, steps = _steps(stretches)
+        column, continues = np.empty_like(order), np.ones(len(order) + 1, bool)
+        column[order], continues[offsets_of(lengths)] = np.arange(len(order)), False
+
         best = self._scores(features, order)
         for before, now in steps:
-            arriving = (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-            # Only differences matter, and small numbers keep their precision in a very long sequence.
-            best[:, now] += arriving - arriving[0]
+            best[:, now] += self._arriving(best[:, before])
+        stale = seams
+        while len(stale):
+            scores = self._scores(features[:, stale], np.arange(len(stale)))
+            scores += self._arriving(best[:, column[stale - 1]])
+            following = stale[(scores != best[:, column[stale]]).any(axis=0)] + 1
+            best[:, column[stale]] = scores
+            stale = following[continues[following]]
 
         path = best.argmax(axis=0)
         for before, now in reversed(steps):
-            path[before] = (best[:, before] + self.transitions.take(path[now], axis=1)).argmax(axis=0)
-        labels = np.empty_like(path)
-        labels[order] = path
+            path[before] = self._leading_to(path[now], best[:, before])
+        labels, stale = path[column], seams - 1
+        while len(stale):
+            chosen = self._leading_to(labels[stale + 1], best[:, column[stale]])
+            changed = stale[chosen != labels[stale]]
+            labels[stale] = chosen
+            stale = changed[continues[changed]] - 1
         return labels
 
+    def _arriving(self, best: np.ndarray) -> np.ndarray:
+        """From the best scores of some tokens' labels, the best score of reaching each label of the next tokens."""
+        arriving = (best[:, None] + self.transitions[:, :, None]).max(axis=0)
+        # Only differences matter, and small numbers keep their precision in a very long sequence.
+        return arriving - arriving[0]
+
+    def _leading_to(self, next_labels: np.ndarray, best: np.ndarray) -> np.ndarray:
+        return (best + self.transitions.take(next_labels, axis=1)).argmax(axis=0)
+
     def _scores(self, features: np.ndarray, order: np.ndarray) -> np.ndarray:
         scores = self.emissions.take(features[0], axis=0)
         for template in features[1:]:
