@@ -108,6 +108,13 @@ def test_the_first_document_of_each_group_stays_with_all_its_columns(spark):
     assert rows(kept) == [row for row in rows(frame) if row[0] != 1]
 
 
+def test_a_row_that_was_written_again_stays_once(spark):
+    once = [(1, "a b c"), (1, "same id"), (3, None), (4, "alone"), (None, "no id"), (None, "no id")]
+    again = [(1, "a b c"), (1, "a b c"), (2, "A B C"), (2, "A B C"), (3, None)]
+    given, expected = (with_clashes(documents(spark, some), "count", "is_first") for some in (once + again, once))
+    assert rows(drop_near_duplicates(given)) == rows(expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
 

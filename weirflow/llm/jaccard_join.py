@@ -75,9 +75,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """Keep the document with the least id of each group of ``near_duplicate_groups``, with all its rows and columns."""
-    copies = near_duplicate_groups(docs, **options).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    """Keep the document with the least id of each group of ``near_duplicate_groups``, with all its columns.
+
+    Of rows with the same id and text, one stays. Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, **options).where(F.col("doc_id").isNotNull())
+    by_id = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("is_first")).count()
+    surplus = keep_result(by_id.where("NOT is_first OR count > 1"), "surplus")
+    same_id, repeated = docs["doc_id"] == surplus["doc_id"], surplus.where("is_first")
+    single = docs.join(surplus, same_id, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_pairs(
