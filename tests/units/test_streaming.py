@@ -14,7 +14,7 @@ from weirflow.stores.keyed import ParquetKeyedTable
 from weirflow.streaming.control import active_streams, follow, stop_streams
 from weirflow.streaming.progress import recording_progress
 from weirflow.streaming.runs import AlreadyClaimed
-from weirflow.streaming.sinks import to_batch_folders, to_parquet
+from weirflow.streaming.sinks import to_batch_folders, to_console, to_parquet
 
 
 def test_a_checkpoint_serves_one_output_and_a_folder_one_checkpoint(spark, feed, output, run):
@@ -62,6 +62,14 @@ def test_a_file_that_breaks_the_message_limit_is_refused(spark, feed, output, ru
         follow(to_parquet(limited.read_stream(spark), output, run))
 
 
+def test_the_console_counts_a_whole_micro_batch_and_shows_its_first_rows(spark, capsys, feed, run):
+    feed.send(*(message() for _ in range(30)))
+    follow(to_console(feed.topic.read_stream(spark).selectExpr("concat('offset ', msg_offset) AS line"), run))
+    printed = capsys.readouterr().out
+    assert "Batch 0: 30 rows" in printed
+    assert printed.count("|offset ") == 20
+
+
 def test_all_streams_are_listed_and_stop_on_one_request(spark, feed, output, run):
     endless = replace(run, trigger_seconds=1)
     queries = [to_parquet(feed.topic.read_stream(spark), f"{output}/{name}", endless.branch(name)) for name in "ab"]

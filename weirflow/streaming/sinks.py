@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.storage import cached
 from weirflow.stores.batches import write_batch_once
 from weirflow.stores.keyed import KeyedTable
 from weirflow.streaming.runs import StreamRun
@@ -84,9 +85,15 @@ def aggregate_to_keyed_table(
 
 
 def to_console(rows: DataFrame, run: StreamRun, mode: str = "append", truncate: bool = False) -> StreamingQuery:
-    """Print the first rows of each micro-batch. For looking at small streams only: Spark gathers the whole batch."""
+    """Print the size and the first rows of each micro-batch. Spark's own console sink would gather all of its rows."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            print(f"Batch {batch_id}: {batch.count()} rows")
+            batch.show(truncate=truncate)
+
     with run.writer(rows, target="console") as writer:
-        return writer.start(format="console", outputMode=mode, truncate=truncate)
+        return writer.outputMode(mode).foreachBatch(show).start()
 
 
 def _after(step: BatchStep | None, write: BatchWriter) -> BatchWriter:
