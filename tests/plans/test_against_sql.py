@@ -6,6 +6,7 @@ from tests.support.results import assert_matches_sql
 from weirflow.plans import audits, categories, customers, enrichment, houses, ingest, orders, topics, water, windowed
 from weirflow.plans.workspace import MESSAGES_PER_TASK, OrderReplay
 from weirflow.sources.replay import Playback
+from weirflow.streaming.progress import is_batch
 STATEMENTS = {
     ingest.pair_csv_stream_ingest: ingest.PAIRS_SQL,
     ingest.tick_jubilee_stream: ingest.JUBILEE_TICKS_SQL,
@@ -122,6 +123,18 @@ def test_even_a_small_topic_is_replayed_in_several_micro_batches_on_rocksdb(spar
     assert all(state.numRowsTotal and "rocksdbGetCount" in state.customMetrics for state in states)
 
 
+@pytest.mark.parametrize("plan", [windowed.status_dedup_tumbling, enrichment.orders_join_item_stream])
+def test_a_replay_whose_output_awaits_no_watermark_evicts_along_with_its_input(spark, monkeypatch, sample_tables, plan):
+    queries, feed = [], Playback.feed
+    monkeypatch.setattr(Playback, "feed", lambda self, query, some: queries.append(query) or feed(self, query, some))
+    assert_matches_sql(plan(spark, sample_tables), sample_tables, STATEMENTS[plan])
+    batches = list(filter(is_batch, queries[0].recentProgress))
+    assert all(batch.numInputRows for batch in batches)
+    last = batches[-1].stateOperators[0]
+    assert last.numRowsRemoved > 0
+    assert last.numStateStoreInstances == last.numShufflePartitions
+
+
 @pytest.mark.parametrize("plan", BY_CALENDAR_DAY)
 def test_session_time_zone_and_ansi_mode_change_nothing(spark, setting, odd_tables, plan):
     setting("spark.sql.session.timeZone", "America/St_Johns")

@@ -84,5 +84,6 @@ def _join_items(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
         lambda orders, items, run: jobs.join_items(spark, orders, items, work.path("matches"), run, how),
         ["msg_value"],
         [ORDER_TOPIC, ITEM_TOPIC],
+        idle_batches=how == "left",
     )
     return work.read("matches", f"order_id string, {WINDOW}, has_item boolean")

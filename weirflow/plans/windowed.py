@@ -67,7 +67,11 @@ SLIDING_FIRST_PER_INSTANT_SQL = f"""
 def _first_per_instant(spark: SparkSession, data_dir: str, schema: str, **window: str) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     output = work.path("firsts")
-    work.play(lambda topic, run: jobs.first_status_per_instant(spark, topic, output, run, **window), ["msg_value"])
+    work.play(
+        lambda topic, run: jobs.first_status_per_instant(spark, topic, output, run, **window),
+        ["msg_value"],
+        idle_batches=False,
+    )
     return work.read("firsts", schema)
 
 
@@ -90,7 +94,11 @@ SLIDING_STATUSES_SQL = f"SELECT DISTINCT order_status, window_start, window_end
 def _first_per_window(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     output = work.path("firsts")
-    work.play(lambda topic, run: jobs.first_status_per_window(spark, topic, windows, output, run), ["msg_value"])
+    work.play(
+        lambda topic, run: jobs.first_status_per_window(spark, topic, windows, output, run),
+        ["msg_value"],
+        idle_batches=False,
+    )
     return work.read("firsts", f"order_status string, {jobs.WINDOW}")
 
 
@@ -122,7 +130,7 @@ SLIDING_COUNTS_SQL = f"SELECT {_COUNTS} FROM {sql.windowed(sql.messages(), 'rece
 def _updated_counts(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("counts", jobs.WINDOW_COUNTS)
-    work.play(lambda topic, run: jobs.keep_window_counts(spark, topic, windows, table, run))
+    work.play(lambda topic, run: jobs.keep_window_counts(spark, topic, windows, table, run), idle_batches=False)
     return table.read()
 
 
@@ -223,7 +231,11 @@ def hourly_distinct_orders_approx(spark: SparkSession, data_dir: str) -> DataFra
     work = OrderReplay(spark, data_dir)
     table = work.keyed_table("estimates", jobs.DISTINCT_ESTIMATES)
     hours = Windows("received_at", "1 hour", delay="1 hour")
-    work.play(lambda topic, run: jobs.keep_distinct_estimates(spark, topic, hours, table, run), ["msg_value"])
+    work.play(
+        lambda topic, run: jobs.keep_distinct_estimates(spark, topic, hours, table, run),
+        ["msg_value"],
+        idle_batches=False,
+    )
     return table.read().drop("window_end")
 
 

@@ -135,10 +135,17 @@ class OrderReplay(Workspace):
         with temporary_folder(self.spark, "replay") as folder:
             yield Playback(captured, slices, folder, gather=self.batch_count > _FEW_SLICES)
 
-    def play(self, start_job: StartJob, columns: Sequence[str] = (), names: Sequence[str] = (ORDER_TOPIC,)) -> None:
-        """Feed a job the topics in receive order, one slice per micro-batch."""
+    def play(
+        self,
+        start_job: StartJob,
+        columns: Sequence[str] = (),
+        names: Sequence[str] = (ORDER_TOPIC,),
+        idle_batches: bool = True,
+    ) -> None:
+        """Feed a job the topics in receive order, one slice per micro-batch. See ``StreamRun`` for ``idle_batches``."""
+        run = replace(self.stateful_run(trigger_seconds=0), idle_batches=idle_batches)
         with self.playback(columns, self.receive_order(), names) as playback:
-            playback.feed(start_job(*playback.topics, self.stateful_run(trigger_seconds=0)), playback.slices)
+            playback.feed(start_job(*playback.topics, run), playback.slices)
 
     def play_with_restart(self, start_job: StartJob, columns: Sequence[str], slices: Column) -> None:
         """Feed a job the order topic one slice per micro-batch, and stop and restart it half-way."""

@@ -31,8 +31,12 @@ _DISK_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join then keeps one store per partition instead of four, each of which has its own memory and checkpoint files.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_NO_IDLE_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class AlreadyClaimed(ValueError):
     """A checkpoint or an output folder belongs to another stream."""
@@ -49,6 +53,8 @@ class StreamRun:
         state_partitions: Number of state partitions; by default the session's shuffle partitions. Spark fixes it at
             the first start.
         state_on_disk: Keep state in RocksDB, which is slower than the heap but not limited by it. Fixed likewise.
+        idle_batches: Act on a moved watermark at once, in a micro-batch without input. Output that waits for its
+            window to close needs this. Other jobs can evict with their next input, and save a pass over the state.
         reset: Start from the beginning in a new generation of the checkpoint. The old one is kept.
         explain: Print the stream's schema and plan before it starts.
         fixed: Parameters that the state depends on, set by ``fixing``.
@@ -58,6 +64,7 @@ class StreamRun:
     trigger_seconds: float | None = None
     state_partitions: int | None = None
     state_on_disk: bool = False
+    idle_batches: bool = True
     reset: bool = False
     explain: bool = False
     fixed: str = ""
@@ -87,6 +94,8 @@ class StreamRun:
         name = f"{checkpoint.split('/')[-2]}-{zlib.crc32(checkpoint.encode()):08x}"
         writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**self._trigger())
         settings = _STREAM_SETTINGS | (_DISK_STATE_SETTINGS if self.state_on_disk else {})
+        if not self.idle_batches:
+            settings |= _NO_IDLE_SETTINGS
         with temporary_settings(spark, settings, self.state_partitions):
             if self.explain:
                 rows.printSchema()
