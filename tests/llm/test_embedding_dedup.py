@@ -21,8 +21,8 @@ def unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def turned(random, vectors, cosine):
-    aside = random.normal(size=vectors.shape)
+def turned(random, vectors, cosine, spread=1.0):
+    aside = random.normal(size=vectors.shape) * spread
     return cosine * vectors + math.sqrt(1 - cosine**2) * unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
 
 
@@ -56,6 +56,36 @@ def test_hard_pairs_and_a_crowd_are_found_and_nothing_below_the_threshold(spark)
     assert n_links.sum() >= 0.99 * true_links.sum()
 
 
+@pytest.mark.parametrize("id_step", [1, 2], ids=["all ids", "odd ids"])
+def test_the_recall_is_met_on_anisotropic_vectors_beside_a_crowd_of_easy_links(spark, id_step):
+    random, spread = np.random.default_rng(3), np.arange(1, 49) ** -0.5
+    base = unit(random.normal(size=(1500, 48)) * spread)
+    crowd = turned(random, np.tile(base[-1], (400, 1)), 0.9999)
+    vectors = np.vstack([base, turned(random, base, 0.905, spread**3), crowd])
+    frame = table(spark, [(1 + id_step * row, vector) for row, vector in enumerate(vectors.tolist())])
+    search = Search(vectors_per_cell=8)
+    n_links = np.array([row[1] for row in rows(near_duplicate_vectors(frame, search))])
+
+    true_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (n_links <= true_links).all()
+    outside = true_links < len(crowd) / 2
+    recall = n_links[outside].sum() / true_links[outside].sum()
+    assert recall >= search.recall
+
+
+def test_a_pair_counts_once_whether_one_or_both_of_its_vectors_reach_the_other(spark, monkeypatch):
+    vectors = unit(np.random.default_rng(4).normal(size=(600, 6)))
+    index = MultiIndex.fit(vectors, 5)
+    monkeypatch.setattr(MultiIndex, "fit", lambda *_: index)
+    monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 2)
+    result = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), Search(recall=0, vectors_per_task=20))
+
+    cells = index.nearest_cells(vectors, 2)
+    reaches = (cells[:, :, None] == cells[:, 0]).any(axis=1) & (vectors @ vectors.T >= 0.9)
+    assert (reaches != reaches.T).any()
+    assert [row[1] for row in rows(result)] == ((reaches | reaches.T).sum(axis=1) - 1).tolist()
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1e-300, 0.0]), (23, [-1.0, 0.0]), (None, [1.0, 0.0])]

@@ -1,9 +1,12 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified in double precision.
 
 Equal vectors are first folded into one. Each distinct vector lives in one cell of the index and visits its nearest
-cells, as many as the target recall needs. Neighbouring cells share a task. A crowded cell is sliced over several tasks,
-and so are the visitors of a popular one, so that no task holds more than a bounded number of either. A task reports a
-count for each vector and a spanning forest, never the pairs themselves.
+cells, as many as the target recall needs on real links that are found by brute force. A pair is found if either of its
+vectors visits the other's cell.
+
+Neighbouring cells share a task. A crowded cell is sliced over several tasks, and so are the visitors of a popular one,
+so that no task holds more than a bounded number of either. A task reports a count for each vector and a spanning
+forest, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -15,13 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.llm.multi_index import MultiIndex
 from weirflow.llm.support.arrays import Groups, as_lists, offsets_of, owners_of, ranges, runs, unite
 from weirflow.llm.support.components import LINK, components
-from weirflow.llm.support.frames import Keep, bounded_sample, keep_result, look_up, working_tables
+from weirflow.llm.support.frames import Keep, bounded_sample, keep_result, look_up, uniform, working_tables
 from weirflow.session import literal_rows, shuffle_width
 
 _DIGEST = "struct<high bigint, low bigint>"
@@ -30,6 +33,9 @@ _SAMPLE_PER_CENTROID = 16
 _VISITORS_PER_RESIDENT = 4
 _VECTORS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 2**18
+_QUERY_EVERY = 50
+_DRAWN_QUERIES = 2048
+_QUERIES_PER_PASS = 4096
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class Search:
 
     Attributes:
         min_cosine: Vectors link from this cosine on. No pair below it is ever linked.
-        recall: The share of pairs at exactly ``min_cosine`` to be found. Closer pairs are found more often.
+        recall: The share of true links to be found, both of all links and of the average linked vector's own.
         vectors_per_cell: The size of a cell that the codebooks are sized for.
         sample_size: The most vectors that the codebooks are fitted on. A codebook has at most a sixteenth as many
             centroids, so raise it for more than some ten million vectors.
@@ -65,7 +71,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     """
     rows = _with_digests(vectors)
     with working_tables(vectors, "embedding-dedup") as keep:
-        folded = [F.min("vec_id").alias("node"), F.count("*").alias("copies")]
+        is_query = F.bool_or(F.col("vec_id") % _QUERY_EVERY == 0).alias("is_query")
+        folded = [F.min("vec_id").alias("node"), F.count("*").alias("copies"), is_query]
         distinct = keep(rows.where(F.col("digest").isNotNull()).groupBy("digest", "embedding").agg(*folded))
         found = literal_rows(vectors.sparkSession, [], _FOUND)
         for length, count in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect():
@@ -87,7 +94,11 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
 
 
 def measure_recall(
-    vectors: DataFrame, result: DataFrame, min_cosine: float = 0.9, every: int = 50, queries_per_pass: int = 4096
+    vectors: DataFrame,
+    result: DataFrame,
+    min_cosine: float = 0.9,
+    every: int = _QUERY_EVERY,
+    queries_per_pass: int = _QUERIES_PER_PASS,
 ) -> float:
     """The share of true links in a result of ``near_duplicate_vectors``, for the ids divisible by ``every``.
 
@@ -119,7 +130,10 @@ class _Layout:
         self.tasks = int(self._first_task[-1])
 
     def route(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each vector once for every task that needs it, with the cell that it lives in and those it visits there."""
+        """Each vector once for every task that needs it, with the cell that it lives in and those it visits there.
+
+        A resident takes all its ``probes`` along, and a mere visitor only the first, which is its own cell.
+        """
         probes = batch["probes"].flatten().to_numpy().reshape(len(batch), -1)
         draws = batch["digest"].field("low").to_numpy() & (2**62 - 1)
         homes = self._first_shard[probes[:, 0]] + (draws >> 31) % self._slices[probes[:, 0]]
@@ -136,6 +150,8 @@ class _Layout:
         same = Groups(trips)
         tasks, rows = np.divmod(trips[same.examples], len(batch))
         sent = batch.drop_columns("probes").take(rows).append_column("task", pa.array(tasks, pa.int32()))
+        taken = np.where(same.reduce(np.minimum, roles % 2) == 0, probes.shape[1], 1)
+        sent = sent.append_column("probes", as_lists(probes.ravel()[ranges(rows * probes.shape[1], taken)], taken))
         return sent.append_column("roles", as_lists(roles[same.members(slice(None))[0]], same.sizes))
 
 
@@ -170,7 +186,10 @@ def _search(distinct: DataFrame, count: int, search: Search, keep: Keep) -> Data
     sample = _directions(bounded_sample(distinct, search.sample_size, count, ["digest"]).toArrow()["embedding"])
     size = min(math.isqrt(count // search.vectors_per_cell), len(sample) // _SAMPLE_PER_CENTROID)
     index = MultiIndex.fit(sample, max(size, 1))
-    probes, min_cosine = index.probes_for(sample, search.min_cosine, search.recall), search.min_cosine
+    # Where links are rare, the measurement meets few or none of them, so it only ever raises the estimate.
+    estimate, min_cosine = index.probes_for(sample, search.min_cosine, search.recall), search.min_cosine
+    probes = max(estimate, _measured_probes(distinct, count, index, search))
+    distinct = distinct.drop("is_query")
 
     def add_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
@@ -185,22 +204,72 @@ def _search(distinct: DataFrame, count: int, search: Search, keep: Keep) -> Data
     loads[:, cells.to_numpy()] = [column.to_numpy() for column in counts]
     layout = _Layout(*loads, search.vectors_per_task)
 
-    routed = indexed.mapInArrow(
-        lambda batches: map(layout.route, _small_batches(batches)), f"{columns}, task int, roles array<bigint>"
-    )
+    trips = f"{columns}, task int, probes array<bigint>, roles array<bigint>"
+    routed = indexed.mapInArrow(lambda batches: map(layout.route, _small_batches(batches)), trips)
     gathered = routed.repartitionById(max(shuffle_width(distinct.sparkSession), layout.tasks // 16), "task")
     return gathered.groupBy("task").applyInArrow(lambda rows: _verify(rows, min_cosine), _FOUND)
 
 
+def _measured_probes(distinct: DataFrame, count: int, index: MultiIndex, search: Search) -> int:
+    """The fewest cells to visit for the target recall on the true links of some queries with all ``count`` vectors.
+
+    The queries are the vectors with an id divisible by 50, and more drawn by hash, since such ids may be few. The
+    target holds for their links and for the average linked query, so a crowd's many easy links hide no lost pairs.
+    """
+    queries = distinct.where(F.col("is_query") | (uniform("node", "digest") < _DRAWN_QUERIES / count))
+    passes = math.ceil(queries.count() / _QUERIES_PER_PASS)
+    gains = np.zeros((index.size**2, 2))
+    for turn in range(passes):
+        block = queries.where(F.pmod("digest.low", F.lit(passes)) == turn).toArrow()
+        for probes, *gain in _links_by_probes(distinct, block, index, search.min_cosine).collect():
+            gains[probes - 1] += gain
+    found = gains.cumsum(axis=0)
+    linked_queries = found[-1, 1]
+    # Two standard errors to spare, so that the target is also met for the vectors that were not queries.
+    margin = 2 * math.sqrt(search.recall * (1 - search.recall) / max(linked_queries, 1))
+    return int((found >= min(search.recall + margin, 1) * found[-1]).all(axis=1).argmax()) + 1
+
+
+def _links_by_probes(distinct: DataFrame, queries: pa.Table, index: MultiIndex, min_cosine: float) -> DataFrame:
+    """The queries' true links by the ``probes`` they need: their number, and their weight if each query weighs 1."""
+    asked, asked_copies = _directions(queries["embedding"]), queries["copies"].to_numpy().astype(np.float64)
+    asked_digests = pc.struct_field(queries["digest"], "high").to_numpy()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches):
+            some, copies = _directions(batch["embedding"]), batch["copies"].to_numpy()
+            digests = batch["digest"].field("high").to_numpy()
+            for block in np.array_split(np.arange(len(asked)), len(asked) * len(some) // _PAIRS_AT_ONCE + 1):
+                one, other = np.nonzero((asked[block] @ some.T >= min_cosine) & (asked_digests[block, None] != digests))
+                if len(one):
+                    pairs, query = np.column_stack([one, len(block) + other]), block[one]
+                    probes = index.probes_to_meet(np.vstack([asked[block], some]), pairs)
+                    same = Groups(probes * len(asked) + query)
+                    links = same.reduce(np.add, asked_copies[query] * copies[other])
+                    keys = {"query": query[same.examples], "probes": probes[same.examples]}
+                    yield pa.record_batch(keys | {"pairs": same.sizes, "links": links})
+
+    found = distinct.mapInArrow(compare, "query bigint, probes bigint, pairs bigint, links double")
+    summed = found.groupBy("query", "probes").agg(F.sum("pairs").alias("pairs"), F.sum("links").alias("links"))
+    shared = summed.withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy("query")))
+    return shared.groupBy("probes").agg(F.sum("links"), F.sum("share"))
+
+
 def _verify(rows: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare visitors with residents. Of two vectors, the one with the lesser digest finds the other, exactly once."""
+    """Compare visitors with residents. If two vectors visit each other, the one with the lesser digest counts."""
     matrix, norms = _scaled(rows["embedding"])
     ranks, copies = pc.struct_field(rows["digest"], "high").to_numpy(), rows["copies"].to_numpy()
     n_links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    cells, lengths = pc.list_flatten(rows["probes"]).to_numpy(), pc.list_value_length(rows["probes"]).to_numpy()
+    homes, visits = cells[offsets_of(lengths)[:-1]], np.sort(cells * len(rows) + owners_of(lengths))
     for residents, visitors in _meetings(rows["roles"]):
         cosines = matrix[visitors] @ matrix[residents].T / np.outer(norms[visitors], norms[residents])
-        links = (cosines >= min_cosine) & (ranks[visitors, None] < ranks[residents])
-        if links.any():
+        close = (cosines >= min_cosine) & (visitors[:, None] != residents)
+        if close.any():
+            links = close & (ranks[visitors, None] < ranks[residents])
+            visitor, resident = np.nonzero(close & ~links & (homes[visitors, None] != homes[residents]))
+            returns = homes[visitors[visitor]] * len(rows) + residents[resident]
+            links[visitor, resident] = visits.take(np.searchsorted(visits, returns), mode="clip") != returns
             n_links[visitors] += links @ copies[residents]
             n_links[residents] += copies[visitors] @ links
             visitor, resident = np.nonzero(links & (labels[visitors, None] != labels[residents]))

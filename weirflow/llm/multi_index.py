@@ -59,18 +59,32 @@ class MultiIndex:
         return np.column_stack(list(itertools.islice(self.traverse(vectors), count)))
 
     def probes_for(self, sample: np.ndarray, min_cosine: float, recall: float) -> int:
-        """How many cells a vector must visit to find the share ``recall`` of the hardest neighbours.
+        """An estimate of how many cells a vector must visit to find the share ``recall`` of its farthest neighbours.
 
-        Those are made from the sample by turning each vector, in a random direction, to exactly ``min_cosine``.
+        Those are made from the sample by turning each vector to exactly ``min_cosine``, in a direction drawn with the
+        sample's own covariance. Real neighbours can be harder to find; ``probes_to_meet`` measures them.
         """
         queries = np.resize(sample, (_CALIBRATION_PAIRS, sample.shape[1]))
-        aside = np.random.default_rng(0).normal(size=queries.shape)
+        aside = np.random.default_rng(0).normal(size=(len(queries), len(queries))) @ (queries - queries.mean(axis=0))
         aside -= (aside * queries).sum(axis=1, keepdims=True) * queries
         aside /= np.linalg.norm(aside, axis=1, keepdims=True) + 1e-300
         homes = next(self.traverse(min_cosine * queries + np.sqrt(1 - min_cosine**2) * aside))
         found = itertools.accumulate(np.count_nonzero(cells == homes) for cells in self.traverse(queries))
         return next(probes for probes, count in enumerate(found, 1) if count >= recall * len(queries))
 
+    def probes_to_meet(self, vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """For each pair of row numbers, how many cells both vectors must visit until either reaches the other's."""
+        used, numbers = np.unique(pairs, return_inverse=True)
+        ones, others = numbers.reshape(pairs.shape).T
+        steps = self.traverse(vectors[used])
+        homes, probes = next(steps), np.ones(len(pairs), np.int64)
+        apart = np.flatnonzero(homes[ones] != homes[others])
+        while len(apart):
+            cells, one, other = next(steps), ones[apart], others[apart]
+            probes[apart] += 1
+            apart = apart[(cells[one] != homes[other]) & (cells[other] != homes[one])]
+        return probes
+
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length, which does not change their order."""
