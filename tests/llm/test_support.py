@@ -17,7 +17,7 @@ from weirflow.llm.support.blocks import blocks_for, frequencies_of
 from weirflow.llm.support.components import LINK, components
 from weirflow.llm.support.frames import look_up, source_totals, working_tables
 from weirflow.llm.support.texts import Texts
-from weirflow.session import literal_rows
+from weirflow.session import literal_rows, shuffle_width
 from weirflow.storage import Files
 
 
@@ -75,6 +75,21 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark, draw):
     assert found == dict.fromkeys(chain, -20) | dict.fromkeys([999, *range(100, 140)], 100)
 
 
+def test_a_small_graph_is_contracted_in_many_tasks_before_one_task_finishes_it(spark):
+    def watched(table):
+        if "FlatMapGroupsInArrow" in table._jdf.queryExecution().analyzed().toString():
+            nodes_per_task.append([count for _, count in table.groupBy(F.spark_partition_id()).count().collect()])
+        return keep(table)
+
+    nodes_per_task = []
+    chains = literal_rows(spark, [(node - 1, node) for node in range(600) if node % 4], LINK)
+    with working_tables(chains, "test") as keep:
+        found = dict(rows(components(chains, watched)))
+    assert found == {node: node // 4 * 4 for node in range(600)}
+    assert len(nodes_per_task[0]) == shuffle_width(spark)
+    assert sum(nodes_per_task[-1]) < len(found) / 2
+
+
 def test_a_hot_key_is_looked_up_in_many_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)

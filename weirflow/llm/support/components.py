@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weirflow.llm.support.arrays import unite
 from weirflow.llm.support.frames import Keep, look_up
+from weirflow.session import shuffle_width
 
 LINK = "one bigint, other bigint"
 LINKS_PER_TASK = 1_000_000
@@ -22,9 +23,12 @@ def components(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_TAS
     Links are dealt to tasks by a hash of both ends, so a node with very many links burdens no task. Each task solves
     its share. A node then joins one of the groups it was found in, chosen by a hash, which shrinks chains and stars
     alike by a constant factor. The smaller graph of those groups is solved in the same way.
+
+    The first level has at least a share per shuffle partition, so only a contracted graph is finished in one task.
     """
     links = keep(links.where(F.col("one") != F.col("other")).select("one", "other"))
-    shares = max(1, math.ceil(links.count() / links_per_task))
+    fewest = shuffle_width(links.sparkSession) if level == 0 else 1
+    shares = max(fewest, math.ceil(links.count() / links_per_task))
     dealt = links.withColumn("share", F.pmod(F.xxhash64("one", "other"), F.lit(shares)).cast("int"))
     solved = dealt.repartitionById(shares, "share").groupBy("share")
     found = keep(solved.applyInArrow(_solve, "node bigint, component_id bigint"))
