@@ -1,6 +1,7 @@
 """The recurrent network against numerical derivatives and hand counts, and the model on held-out text."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,19 @@ def test_counts_and_base_scores_of_awkward_documents_equal_those_by_hand(spark,
         assert -math.inf < scored[doc_id].score < 0
 
 
+def test_spark_itself_sums_and_joins_the_counts_by_token(spark, monkeypatch, capsys):
+    def explained(table, _):
+        table.explain()
+        return table
+
+    monkeypatch.setattr(language_model, "keep_result", explained)
+    docs = documents(spark, ["a b a", "b c"])
+    model = train_language_model(docs)
+    assert re.search(r"Aggregate\(keys?=\[token#.*sum\(times#", capsys.readouterr().out)
+    score_documents(docs, model).explain()
+    assert re.search(r"Join \[token#", capsys.readouterr().out)
+
+
 def test_the_words_of_each_symbol_share_all_of_its_probability(spark, draw):
     text = prose(draw, 3000, "abcde")
     alphabet = train_language_model(documents(spark, [text]), classes=17).alphabet

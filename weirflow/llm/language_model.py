@@ -17,13 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.llm.gru import Gru, GruShape
 from weirflow.llm.support.arrays import GOLDEN, Groups, offsets_of, run_sums, runs
-from weirflow.llm.support.blocks import BLOCK_BYTES, Entries, Packets, blocks_for, ids_and_texts
+from weirflow.llm.support.blocks import BLOCK_BYTES, blocks_for, ids_and_texts
 from weirflow.llm.support.frames import keep_result, uniform
 from weirflow.llm.support.learning import Adam, Dictionary
 from weirflow.llm.support.texts import Texts, chunks
@@ -33,9 +32,6 @@ ROUNDS = ((0, 1 / 16, 0.03), (1 / 16, 1 / 4, 0.02), (1 / 4, 1, 0.01))
 
 _END = 0
 _BUCKETS = 256
-_COUNTED = Packets(token="u8", bucket="u1", times="u4")
-_ASKED = Packets(token="u8")
-_ANSWERED = Packets(times="i8")
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -86,18 +82,16 @@ def train_language_model(docs: DataFrame, hidden: int = 16, classes: int = 32) -
     if not 17 <= classes <= 256:
         raise ValueError("classes must be from 17 to 256")
     docs = ids_and_texts(docs)
-    blocks = blocks_for(docs)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, buckets, _ in _token_blocks(batches):
             same = Groups(tokens)
-            tokens, buckets = tokens[same.examples], buckets[same.examples]
-            entries = {"to": blocks.shards(tokens), "token": tokens, "bucket": buckets, "times": same.sizes}
-            sender = TaskContext.get().partitionId() * blocks.group % blocks.count
-            yield from _COUNTED.pack(sender, entries, blocks.group).to_batches()
+            tokens, buckets = tokens[same.examples].view(np.int64), buckets[same.examples].astype(np.int32)
+            yield pa.record_batch({"token": tokens, "bucket": buckets, "times": same.sizes})
 
-    reports = blocks.deliver(_COUNTED, docs.select("text").mapInArrow(report, _COUNTED.schema))
-    counts = keep_result(blocks.each(_add_up, "token bigint, bucket int, times bigint", reports), "token-counts")
+    reports = docs.select("text").mapInArrow(report, "token bigint, bucket int, times bigint")
+    summed = reports.groupBy("token").agg(F.min("bucket").alias("bucket"), F.sum("times").alias("times"))
+    counts = keep_result(summed, "token-counts")
     totals = np.zeros((2, _BUCKETS), np.int64)
     for bucket, times, distinct in counts.groupBy("bucket").agg(F.sum("times"), F.count("*")).collect():
         totals[:, bucket] = times, distinct
@@ -126,10 +120,10 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 2
     alphabet, shape, weights = model.alphabet, model.shape, model.weights
     unigram_total = model.train_tokens + model.distinct_tokens + 1
 
-    def ask(block: pa.Table) -> Entries:
+    def ask(block: pa.Table) -> pa.Table:
         tokens = np.sort(_tokens(block["text"])[0])
-        distinct = tokens[runs(tokens)[0]]
-        return {"to": blocks.shards(distinct), "token": distinct}
+        distinct = tokens[runs(tokens)[0]].view(np.int64)
+        return pa.table({"place": pa.repeat(block["place"][0], len(distinct)), "token": distinct})
 
     def score(block: pa.Table, received: pa.Table) -> pa.Table:
         symbols, times, lengths = _symbols_and_counts(block["text"], alphabet, received)
@@ -147,8 +141,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 2
             }
         )
 
-    sharded = model.counts.select(blocks.shard_column("token").alias("place"), "token", "times")
-    answers = blocks.send(_answer, _ANSWERED, sharded, blocks.send(ask, _ASKED, dealt))
+    # A block asks for each of its tokens once, so the commonest token has only one row per block in the join.
+    answers = blocks.each(ask, "place int, token bigint", dealt).join(model.counts.select("token", "times"), "token")
     return blocks.each(score, _SCORES, dealt, answers)
 
 
@@ -171,31 +165,14 @@ def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
             yield _tokens(batch["text"][chunk])
 
 
-def _add_up(received: pa.Table) -> pa.Table:
-    seen = _COUNTED.unpack(received)
-    same = Groups(seen.token)
-    return pa.table(
-        {
-            "token": seen.token[same.examples].view(np.int64),
-            "bucket": seen.bucket[same.examples].astype(np.int32),
-            "times": same.reduce(np.add, seen.times.astype(np.int64)),
-        }
-    )
-
-
-def _answer(counts: pa.Table, received: pa.Table) -> Entries:
-    asked = _ASKED.unpack(received)
-    positions, rows = Dictionary(counts["token"].to_numpy().view(np.uint64)).find(asked.token)
-    times = np.zeros(len(asked.token), np.int64)
-    times[positions] = counts["times"].to_numpy()[rows]
-    return {"to": asked.sender, "times": times}
-
-
 def _symbols_and_counts(column: pa.ChunkedArray, alphabet: Alphabet, received: pa.Table) -> tuple[np.ndarray, ...]:
     tokens, buckets, lengths = _tokens(column)
     same = Groups(tokens)
     symbols = alphabet.symbols(tokens[same.examples], buckets[same.examples])
-    return same.spread(symbols), same.spread(_ANSWERED.unpack(received).times), lengths
+    positions, rows = Dictionary(received["token"].to_numpy().view(np.uint64)).find(tokens[same.examples])
+    times = np.zeros(len(symbols), np.int64)
+    times[positions] = received["times"].to_numpy()[rows]
+    return same.spread(symbols), same.spread(times), lengths
 
 
 def _alphabet(counts: DataFrame, bucket_frequencies: np.ndarray, size: int) -> Alphabet:
