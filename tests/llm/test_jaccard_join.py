@@ -4,6 +4,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, with_clashes, words_of
@@ -11,6 +12,7 @@ from tests.support.results import rows
 from weirflow.llm import jaccard_join
 from weirflow.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from weirflow.llm.plans import near_duplicate_documents, read_corpus_table
+from weirflow.llm.shingles import _stars_of_batches
 from weirflow.llm.voronoi import SetSpace
 
 
@@ -62,6 +64,16 @@ def test_windows_bring_every_close_pair_into_one_region(draw):
     assert inside.sum() < 4 * len(sets)
 
 
+def test_differences_from_the_pivots_give_the_same_distances_in_fewer_hashes(draw):
+    sets = [set(range(100)) ^ set(draw.sample(range(150), draw.randrange(20))) for _ in range(40)] + [{500}]
+    space, everyone, sizes = space_of(sets), np.arange(len(sets)), np.array([len(own) for own in sets])
+    differences = space.differences(everyone, everyone[:8])
+    omitted = sizes - [len(own) // 8 for own in differences]
+    brief = SetSpace(differences, sizes, 75, omitted)
+    assert np.array_equal(brief.compare(everyone, everyone), space.compare(everyone, everyone))
+    assert omitted.sum() > 0.8 * sizes.sum()
+
+
 def test_awkward_documents_are_grouped_as_by_brute_force(spark, draw):
     words, long_text = prose(draw, 12).split(), prose(draw, 30_000)
     exactly_enough, just_too_few = [" ".join(words), " ".join(words[:10])], ["p q r s t u v", "p q r s t u"]
@@ -91,6 +103,47 @@ def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_a_link(s
     assert ways >= {"pivots", "shingles", "tiles"}
 
 
+def test_a_phrase_shared_by_chance_does_not_put_two_crowds_into_one_region(spark, draw, monkeypatch):
+    crowds, phrases = [prose(draw, 100) for _ in range(6)], [prose(draw, 5) for _ in range(7)]
+    texts = [f"{crowd} {end}" for n, crowd in enumerate(crowds) for end in ("a", "b", *phrases[n : n + 2])]
+    sizes, join = [], jaccard_join._region_links
+
+    def noting_sizes(members, *arguments):
+        sizes.extend(count for _, count in members.groupBy("region").count().collect())
+        return join(members, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_region_links", noting_sizes)
+    assert rows(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(first,) for first in range(0, 24, 4)]
+    assert sizes == [4] * 6
+
+
+@pytest.mark.parametrize("percent", [1, 50, 75, 100])
+def test_similar_sets_are_neighbours_by_a_rare_and_by_a_middle_shingle(percent):
+    subsets = [own for size in range(1, 7) for own in itertools.combinations(range(6), size)]
+    for pair in itertools.combinations_with_replacement(subsets, 2):
+        if 100 * len(set(pair[0]) & set(pair[1])) >= percent * len(set(pair[0]) | set(pair[1])):
+            shared = [np.array(own, np.int64).tobytes() for own in pair]
+            sets = pa.record_batch({"nodes": [[0, 1], [2, 3]], "n_shingles": list(map(len, pair)), "shared": shared})
+            neighbours = [stars["neighbours"].to_pylist() for stars in _stars_of_batches([sets], percent)]
+            assert neighbours == [[[], [0]], [[], [1]]]
+
+
+def test_the_tiles_of_a_loose_crowd_are_not_shuffled_all_at_once(spark, draw, monkeypatch):
+    crowd = prose(draw, 100).split()
+    gaps = [draw.sample(range(5, 100, 10), draw.randint(2, 4)) for _ in range(70)]
+    docs = list(enumerate(" ".join(word for place, word in enumerate(crowd) if place not in own) for own in gaps))
+    shuffled, join = [], jaccard_join._join_in_tasks
+
+    def noting_rows(members, *arguments):
+        shuffled.append(members.count())
+        return join(members, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_join_in_tasks", noting_rows)
+    assert Counter(rows(near_duplicate_groups(documents(spark, docs), region_bytes=4_000))) == brute_force(docs)
+    assert sum(shuffled) > 3 * len(docs)
+    assert max(shuffled) < 2 * len(docs)
+
+
 def test_classes_and_their_pairs_give_every_link(spark, draw):
     crowd = prose(draw, 100)
     texts = [None, None, crowd, crowd.upper(), *(edited(draw, crowd, draw.randint(1, 3)) for _ in range(50))]

@@ -3,22 +3,31 @@
 Order a document's shingles from the rarest in the corpus to the commonest. Two sets of Jaccard similarity ``t`` or
 more share a shingle among the first ``n - ceil(t * n) + 1`` of each, where ``n`` is the set's size. Documents that
 share such a *rare shingle* are neighbours, and no link joins documents that are not.
+
+Rare shingles are also those that edits make and that unrelated texts share by chance, so in a large corpus they chain
+many groups together. But two similar sets also have the median of their common shingles within an equally short
+stretch near the middle of each. A *neighbourhood* is connected both by rare and by such *middle shingles*.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.llm.support.arrays import GOLDEN, Groups, as_lists, mix, offsets_of, owners_of, ranges, run_sums
-from weirflow.llm.support.blocks import blocks_for, frequencies_of, ids_and_texts
+from weirflow.llm.support.blocks import BLOCK_BYTES, blocks_for, frequencies_of, ids_and_texts
+from weirflow.llm.support.components import components
+from weirflow.llm.support.frames import Keep
 from weirflow.llm.support.texts import Texts, chunks
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``shared``, and two columns for ``neighbour_links``.
+    """One row per document: ``doc_id``, ``n_shingles`` and ``shared``.
 
     ``shared`` holds the 64-bit hashes of the shingles that other documents have too, rarest first. It is null if they
     are too few for a similarity of ``percent`` with any document.
@@ -29,16 +38,26 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     blocks = blocks_for(docs, block_bytes)
     dealt = blocks.deal(docs)
     frequencies = blocks.frequencies(dealt, lambda block: _shingles(block["text"], words)[0])
-    schema = "doc_id bigint, n_shingles bigint, shared binary, rare array<bigint>, neighbours array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, shared binary"
     return blocks.each(lambda block, received: _describe(block, received, words, percent), schema, dealt, frequencies)
 
 
-def neighbour_links(sets: DataFrame) -> DataFrame:
-    """Links that connect all the holders of each rare shingle: a star within each block, and one between blocks."""
-    within_blocks = sets.select(F.col("doc_id").alias("one"), F.explode("neighbours").alias("other"))
-    holders = sets.select(F.col("doc_id").alias("one"), F.explode("rare").alias("shingle"))
-    between_blocks = holders.select("one", F.min("one").over(Window.partitionBy("shingle")).alias("other"))
-    return within_blocks.unionByName(between_blocks).distinct()
+def neighbourhoods(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Each ``doc_id`` that may link with another, and as ``region`` a number for its neighbourhood."""
+    # A document is one node of the graph of rare shingles, and another of that of middle ones.
+    nodes = F.array(*(F.xxhash64(F.lit(graph), "doc_id") for graph in ("rare", "middle")))
+    sets = sets.where(F.col("shared").isNotNull()).select("doc_id", "n_shingles", "shared", nodes.alias("nodes"))
+    schema = "one bigint, shingles array<bigint>, neighbours array<bigint>"
+    stars = keep(sets.mapInArrow(lambda batches: _stars_of_batches(batches, percent), schema))
+
+    within_batches = stars.select("one", F.explode("neighbours").alias("other"))
+    holders = stars.select("one", F.explode("shingles").alias("shingle"))
+    between_batches = holders.select("one", F.min("one").over(Window.partitionBy("shingle")).alias("other"))
+    connected = components(within_batches.unionByName(between_batches).distinct(), keep)
+
+    found = sets.select("doc_id", F.explode("nodes").alias("node")).distinct().join(connected, "node")
+    both = found.groupBy("doc_id").agg(F.bit_xor(F.xxhash64("component_id")).alias("region"), F.count("*").alias("n"))
+    return both.where("n = 2").drop("n")
 
 
 def rare_shingles(percent: int) -> Column:
@@ -83,24 +102,40 @@ def _describe(block: pa.Table, received: pa.Table, words: int, percent: int) ->
     rare_counts = rare_counts.clip(min=0) * block["doc_id"].is_valid().to_numpy()
 
     shared: list[bytes | None] = [None] * len(block)
-    rare = [hashes[:0]]
     for doc in np.flatnonzero(rare_counts):
         own = slice(offsets[doc], offsets[doc + 1])
-        rarest_first = hashes[own][np.argsort(frequencies[own], kind="stable")[unique[doc] :]]
-        shared[doc] = rarest_first.tobytes()
-        rare.append(rarest_first[: rare_counts[doc]])
-    columns = {"doc_id": block["doc_id"], "n_shingles": sizes, "shared": pa.array(shared, pa.binary())}
-    ids = block["doc_id"].fill_null(0).to_numpy()
-    return pa.table(columns | _stars(ids, np.concatenate(rare), owners_of(rare_counts)))
+        shared[doc] = hashes[own][np.argsort(frequencies[own], kind="stable")[unique[doc] :]].tobytes()
+    return pa.table({"doc_id": block["doc_id"], "n_shingles": sizes, "shared": pa.array(shared, pa.binary())})
+
 
+def _stars_of_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The stars of rare shingles, and those of middle shingles.
 
-def _stars(ids: np.ndarray, rare: np.ndarray, holders: np.ndarray) -> dict[str, pa.Array]:
-    """Only a block's first holder of a rare shingle lists it. The others list that holder as a neighbour."""
-    same = Groups(rare)
+    A set has at least ``needed`` shingles in common with a similar one, and so at most ``spare`` shared ones besides.
+    Their k-th common shingle is therefore between its k-th shared one and ``spare`` places later.
+    """
+    for batch in batches:
+        for chunk in chunks(batch["shared"], BLOCK_BYTES):
+            sets = batch[chunk]
+            hashes = np.frombuffer(b"".join(sets["shared"].to_pylist()), np.int64)
+            counts = pc.binary_length(sets["shared"]).to_numpy() // 8
+            needed = -(-sets["n_shingles"].to_numpy() * percent // 100)
+            firsts, spare = offsets_of(counts)[:-1], counts - needed
+            nodes, holders = sets["nodes"].flatten().to_numpy().reshape(-1, 2), owners_of(spare + 1)
+            for graph, skipped in enumerate((0, needed // 2)):
+                yield _stars(nodes[:, graph], hashes[ranges(firsts + skipped, spare + 1)] ^ graph, holders)
+
+
+def _stars(nodes: np.ndarray, shingles: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    """Only the first holder of a shingle lists it. The others list that holder as a neighbour."""
+    same = Groups(shingles)
     first_holders = same.spread(same.reduce(np.minimum, holders))
     leads = holders == first_holders
-    followers, leaders = np.divmod(np.unique(holders[~leads] * len(ids) + first_holders[~leads]), len(ids))
-    return {
-        "rare": as_lists(rare[leads].view(np.int64), np.bincount(holders[leads], minlength=len(ids))),
-        "neighbours": as_lists(ids[leaders], np.bincount(followers, minlength=len(ids))),
-    }
+    followers, leaders = np.divmod(np.unique(holders[~leads] * len(nodes) + first_holders[~leads]), len(nodes))
+    return pa.record_batch(
+        {
+            "one": nodes,
+            "shingles": as_lists(shingles[leads], np.bincount(holders[leads], minlength=len(nodes))),
+            "neighbours": as_lists(nodes[leaders], np.bincount(followers, minlength=len(nodes))),
+        }
+    )

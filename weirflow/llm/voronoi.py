@@ -32,13 +32,17 @@ class SetSpace:
     """Sets that link at a Jaccard similarity of ``percent``.
 
     A set is given by its size, and by the 64-bit hashes of those of its elements that another set may have.
+
+    All sets may instead be given by their ``differences`` from one centre, since two sets differ from each other in
+    exactly the elements in which those do. ``omitted`` then says by how many hashes that made each set shorter.
     """
 
-    def __init__(self, shared: Sequence[bytes], sizes: np.ndarray, percent: int) -> None:
-        distinct, self._elements = np.unique(np.frombuffer(b"".join(shared), np.uint64), return_inverse=True)
+    def __init__(self, shared: Sequence[bytes], sizes: np.ndarray, percent: int, omitted: np.ndarray | int = 0) -> None:
+        self._hashes, self._elements = np.unique(np.frombuffer(b"".join(shared), np.uint64), return_inverse=True)
         self._counts = np.array([len(hashes) // 8 for hashes in shared])
         self._offsets = offsets_of(self._counts)
-        self._marks = np.zeros(len(distinct), bool)
+        self._marks = np.zeros(len(self._hashes), bool)
+        self._omitted = np.broadcast_to(omitted, len(sizes))
         self._sizes = sizes
         self._percent = percent
 
@@ -52,9 +56,19 @@ class SetSpace:
             self._marks[own] = True
             common[:, column] = run_sums(self._marks[elements], offsets)
             self._marks[own] = False
+        common += (self._omitted[members, None] + self._omitted[pivots]) // 2
         union = self._sizes[members, None] + self._sizes[pivots] - common
         return 1 - common / union, 100 * common >= self._percent * union
 
+    def differences(self, members: np.ndarray, pivots: np.ndarray) -> list[bytes | None]:
+        """The hashes in which each member differs from what most pivots hold. None if the pivots agree on nothing."""
+        held = self._elements[ranges(self._offsets[pivots], self._counts[pivots])]
+        centre = np.flatnonzero(2 * np.bincount(held) > len(pivots))
+        if not len(centre):
+            return [None] * len(members)
+        sets = (self._elements[self._offsets[member] : self._offsets[member + 1]] for member in members)
+        return [self._hashes[np.setxor1d(own, centre, assume_unique=True)].tobytes() for own in sets]
+
     def regions(self, distances: np.ndarray) -> np.ndarray:
         """Whether each member is in each pivot's region and then in the outside one, natively or through a window."""
         radius = 1 - self._percent / 100 + _SLACK
