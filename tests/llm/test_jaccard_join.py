@@ -144,6 +144,20 @@ def test_the_tiles_of_a_loose_crowd_are_not_shuffled_all_at_once(spark, draw, mo
     assert max(shuffled) < 2 * len(docs)
 
 
+def test_exact_copies_are_grouped_without_storing_their_shingles(spark, draw, monkeypatch):
+    texts = [prose(draw, 60) for _ in range(100)]
+    docs = [(None, texts[0]), *enumerate([*texts, None, "", " "] * 3)]
+    stored, link = [], jaccard_join._links
+
+    def noting_sets(sets, *arguments):
+        stored.append(sets.where("shared IS NOT NULL").count())
+        return link(sets, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_links", noting_sets)
+    assert Counter(rows(near_duplicate_groups(documents(spark, docs)))) == brute_force(docs)
+    assert stored == [0]
+
+
 def test_classes_and_their_pairs_give_every_link(spark, draw):
     crowd = prose(draw, 100)
     texts = [None, None, crowd, crowd.upper(), *(edited(draw, crowd, draw.randint(1, 3)) for _ in range(50))]

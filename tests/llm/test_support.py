@@ -66,6 +66,15 @@ def test_blocks_learn_corpus_frequencies_directly_and_by_way_of_groups(spark, dr
     assert set(rows(found)) == set(Counter(" ".join(texts).split()).items())
 
 
+def test_copies_share_a_block_unless_they_would_swell_it(spark, draw):
+    few, many = [prose(draw, 5) for _ in range(200)], prose(draw, 40)
+    docs = documents(spark, few * 2 + [many] * 600)
+    with working_tables(docs, "test") as keep:
+        dealt = Counter(rows(blocks_for(docs).deal_by_text(docs, keep), "text", "place"))
+    assert Counter(text for text, _ in dealt) == dict.fromkeys(few, 1) | {many: 3}
+    assert max(dealt.values()) < 300
+
+
 def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark, draw):
     chain = draw.sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 140)), (7000, 7000)]

@@ -71,9 +71,10 @@ def near_duplicate_groups(
     length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     with working_tables(docs, "jaccard-join") as keep:
-        sets = keep(shingle_sets(docs, shingle_words, min_percent, block_bytes))
+        sets = keep(shingle_sets(docs, shingle_words, min_percent, block_bytes, keep, may_fold=True))
         links = _links(sets, keep, _Goal(min_percent, region_bytes, every_pair=False))
-        groups = components(links, keep).withColumnRenamed("node", "doc_id")
+        copies = sets.select(F.col("doc_id").alias("one"), F.col("copy_of").alias("other"))
+        groups = components(links.unionByName(copies), keep).withColumnRenamed("node", "doc_id")
         grouped = sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
         return keep_result(grouped.withColumn("component_id", F.coalesce("component_id", "doc_id")), "groups")
 
@@ -105,7 +106,7 @@ def similar_pairs(
     greater ``other``. A crowd of different near copies has quadratically many links; its group costs only linear work.
     """
     with working_tables(docs, "jaccard-join") as keep:
-        sets = keep(shingle_sets(docs, shingle_words, min_percent, BLOCK_BYTES))
+        sets = keep(shingle_sets(docs, shingle_words, min_percent, BLOCK_BYTES, keep, may_fold=False))
         may_have_copies = F.octet_length("shared") == 8 * F.col("n_shingles")
         named = sets.select("doc_id", F.when(may_have_copies, F.sha2("shared", 256)).alias("digest"))
         firsts = keep(named.dropna().groupBy("digest").agg(F.min("doc_id").alias("first")))
@@ -254,7 +255,11 @@ def _join_in_tiles(members: DataFrame, keep: Keep, goal: _Goal) -> Iterator[Data
     outer, inner = F.col("outer"), F.col("inner")
     brief = F.coalesce("differences", "shared")
     omitted = ((F.octet_length("shared") - F.octet_length(brief)) / 8).cast("bigint").alias("omitted")
-    members = keep(members.select("region", "doc_id", "n_shingles", brief.alias("shared"), omitted, "label", "core"))
+    members = members.select("region", "doc_id", "n_shingles", brief.alias("shared"), omitted, "label", "core")
+    if not goal.every_pair:
+        # Equal members have the same links, so one stands for all that are connected already.
+        members = members.groupBy(members.drop("doc_id").columns).agg(F.min("doc_id").alias("doc_id"))
+    members = keep(members)
     counts = [_slices(goal.region_bytes, ~in_core).alias("outer"), _slices(goal.region_bytes, in_core).alias("inner")]
     weights = [_bytes().alias("bytes"), _bytes(~in_core).alias("outer_bytes")]
     slices = keep(members.groupBy("region").agg(*counts, *weights).where(outer > 0))

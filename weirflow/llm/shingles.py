@@ -20,26 +20,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.llm.support.arrays import GOLDEN, Groups, as_lists, mix, offsets_of, owners_of, ranges, run_sums
-from weirflow.llm.support.blocks import BLOCK_BYTES, blocks_for, frequencies_of, ids_and_texts
+from weirflow.llm.support.blocks import BLOCK_BYTES, blocks_for, copied_share, frequencies_of, ids_and_texts
 from weirflow.llm.support.components import components
 from weirflow.llm.support.frames import Keep
 from weirflow.llm.support.texts import Texts, chunks
 
+# Bringing copies together makes blocks less even and can take one more shuffle of all text. Few copies do not repay it.
+_WORTH_FOLDING = 1 / 8
 
-def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``shared``.
+
+def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int, keep: Keep, may_fold: bool) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``shared`` and ``copy_of``.
 
     ``shared`` holds the 64-bit hashes of the shingles that other documents have too, rarest first. It is null if they
     are too few for a similarity of ``percent`` with any document.
+
+    The hashes take more room than their text. So with ``may_fold``, in a corpus with many copies, the first of a
+    block's equal texts stands for them all. The others count in no frequency and have no ``shared``; if they link with
+    it, they are a ``copy_of`` it.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
+
+    def keys_of(block: pa.Table) -> np.ndarray:
+        return _shingles(block["text"].take(np.unique(_originals(block, fold_copies))), words)[0]
+
+    def describe(block: pa.Table, received: pa.Table) -> pa.Table:
+        block = block.sort_by("doc_id")
+        return _describe(block, _originals(block, fold_copies), received, words, percent)
+
     docs = ids_and_texts(docs)
     blocks = blocks_for(docs, block_bytes)
-    dealt = blocks.deal(docs)
-    frequencies = blocks.frequencies(dealt, lambda block: _shingles(block["text"], words)[0])
-    schema = "doc_id bigint, n_shingles bigint, shared binary"
-    return blocks.each(lambda block, received: _describe(block, received, words, percent), schema, dealt, frequencies)
+    fold_copies = may_fold and copied_share(docs) > _WORTH_FOLDING
+    dealt = blocks.deal_by_text(docs, keep) if fold_copies else blocks.deal(docs)
+    schema = "doc_id bigint, n_shingles bigint, shared binary, copy_of bigint"
+    return blocks.each(describe, schema, dealt, blocks.frequencies(dealt, keys_of))
 
 
 def neighbourhoods(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -94,18 +109,33 @@ def _chunk_shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new[:-1]], run_sums(is_new, offsets)
 
 
-def _describe(block: pa.Table, received: pa.Table, words: int, percent: int) -> pa.Table:
-    hashes, sizes = _shingles(block["text"], words)
+def _originals(block: pa.Table, fold_copies: bool) -> np.ndarray:
+    """For each row, the row that stands for it."""
+    if not fold_copies:
+        return np.arange(len(block))
+    return pc.index_in(block["text"], block["text"]).to_numpy()
+
+
+def _describe(block: pa.Table, originals: np.ndarray, received: pa.Table, words: int, percent: int) -> pa.Table:
+    distinct, numbers = np.unique(originals, return_inverse=True)
+    hashes, sizes = _shingles(block["text"].take(distinct), words)
     frequencies, offsets = frequencies_of(hashes, received), offsets_of(sizes)
     unique = run_sums(frequencies == 1, offsets)
-    rare_counts = np.minimum(sizes * (100 - percent) // 100 + 1, sizes) - unique
-    rare_counts = rare_counts.clip(min=0) * block["doc_id"].is_valid().to_numpy()
+    can_link = block["doc_id"].is_valid().to_numpy() & (sizes[numbers] > 0)
 
     shared: list[bytes | None] = [None] * len(block)
-    for doc in np.flatnonzero(rare_counts):
+    for doc in np.flatnonzero(can_link[distinct] & (100 * (sizes - unique) >= percent * sizes)):
         own = slice(offsets[doc], offsets[doc + 1])
-        shared[doc] = hashes[own][np.argsort(frequencies[own], kind="stable")[unique[doc] :]].tobytes()
-    return pa.table({"doc_id": block["doc_id"], "n_shingles": sizes, "shared": pa.array(shared, pa.binary())})
+        shared[distinct[doc]] = hashes[own][np.argsort(frequencies[own], kind="stable")[unique[doc] :]].tobytes()
+    is_copy = can_link & (originals != np.arange(len(block)))
+    return pa.table(
+        {
+            "doc_id": block["doc_id"],
+            "n_shingles": sizes[numbers],
+            "shared": pa.array(shared, pa.binary()),
+            "copy_of": block["doc_id"].take(pa.array(originals, mask=~is_copy)),
+        }
+    )
 
 
 def _stars_of_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

@@ -18,10 +18,11 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weirflow.llm.support.arrays import Groups, runs
+from weirflow.llm.support.frames import Keep, look_up
 from weirflow.session import shuffle_width
 
 BLOCK_BYTES = 8 * 2**20
@@ -35,6 +36,9 @@ MAX_FREQUENCY = 2**16 - 1
 _BLOCKS_PER_TASK = 16
 _MOST_TASKS = 50_000
 
+# Copies of one text stay together until they fill about this share of a block.
+_COPY_SHARE = 1 / 8
+
 # Arrays of equal length: the place that each entry goes ``to``, and the fields of its kind of packet.
 Entries = dict[str, np.ndarray]
 
@@ -84,17 +88,27 @@ _FREQUENCIES = Packets(frequency="u2")
 class Blocks:
     """``count`` places, each of which is a block and a shard, shared evenly among ``tasks`` tasks.
 
-    Packets are addressed to groups of ``group`` places.
+    Packets are addressed to groups of ``group`` places. A block holds ``mean_bytes`` of text on average.
     """
 
     count: int
     tasks: int
     group: int
+    mean_bytes: float
 
     def deal(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``place``. It depends on the row alone, so a retried task gets the same block."""
         return docs.withColumn("place", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
 
+    def deal_by_text(self, docs: DataFrame, keep: Keep) -> DataFrame:
+        """Like ``deal``, but copies of a text get the same place. Very many copies are spread over several."""
+        digested = docs.withColumn("digest", F.xxhash64("text"))
+        needed = F.least(F.count("*"), F.ceil(_text_bytes() / (_COPY_SHARE * self.mean_bytes)))
+        spread = digested.groupBy("digest").agg(needed.alias("lanes")).where("lanes > 1").hint("rebalance")
+        lane = F.pmod(F.xxhash64("doc_id"), F.coalesce("lanes", F.lit(1)))
+        place = F.pmod(F.pmod("digest", F.lit(self.count)) + lane, F.lit(self.count)).cast("int")
+        return look_up(digested, "digest", keep(spread), salt="doc_id").select(*docs.columns, place.alias("place"))
+
     def shards(self, keys: np.ndarray) -> np.ndarray:
         """The place of each 64-bit hash. Shards hold ranges, so answers in shard order are in the keys' order."""
         return (((keys >> 32) * np.uint64(self.count)) >> 32).astype(np.int32)
@@ -146,11 +160,17 @@ class Blocks:
 
 def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Measure the texts, and choose enough places for blocks of ``block_bytes`` on average."""
-    text_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16)).first()[0]
-    needed = math.ceil((text_bytes or 1) / block_bytes)
+    text_bytes = docs.agg(_text_bytes()).first()[0] or 1
+    needed = math.ceil(text_bytes / block_bytes)
     tasks = max(shuffle_width(docs.sparkSession), min(math.ceil(needed / _BLOCKS_PER_TASK), _MOST_TASKS))
     count = tasks * math.ceil(needed / tasks)
-    return Blocks(count, tasks, 1 if count <= MAX_DIRECT else math.isqrt(count - 1) + 1)
+    return Blocks(count, tasks, 1 if count <= MAX_DIRECT else math.isqrt(count - 1) + 1, text_bytes / count)
+
+
+def copied_share(docs: DataFrame) -> float:
+    """The share of all text that lies in second and further copies."""
+    texts = docs.groupBy(F.xxhash64("text")).agg(_text_bytes().alias("bytes"), F.count("*").alias("copies"))
+    return texts.agg(F.expr("1 - sum(bytes / copies) / sum(bytes)")).first()[0] or 0.0
 
 
 def frequencies_of(keys: np.ndarray, received: pa.Table) -> np.ndarray:
@@ -161,3 +181,7 @@ def frequencies_of(keys: np.ndarray, received: pa.Table) -> np.ndarray:
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that blocks hold."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def _text_bytes() -> Column:
+    return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16)
