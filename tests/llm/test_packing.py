@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support.results import rows
-from weirflow.llm import tokens
+from weirflow.llm import packing, tokens
 from weirflow.llm.packing import DeficitRoundRobin, pack, sequences
 from weirflow.llm.plans import packed_pieces, read_corpus_table
+from weirflow.llm.support.texts import chunks
 from weirflow.llm.tokens import Encoder, Tokenization
 
 
@@ -56,6 +57,25 @@ def test_a_crowded_word_memory_changes_no_id(tokenization, ids_of, draw, monkeyp
         assert [tuple(ids) for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
 
 
+def test_a_full_word_memory_does_not_grow(tokenization, ids_of, draw, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_IDS", 900)
+    encoder = Encoder(tokenization, "<u2")
+    for text in (prose(draw, 80) for _ in range(20)):
+        assert [tuple(ids) for ids in encoder.encode(pa.array([text]))] == [ids_of(text)]
+    assert len(encoder._ids) == 900
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark, tokenization, monkeypatch):
+    def of_small_batches(column):
+        if pa.types.is_string(column.type) and column.nbytes > 3 * 2**20:
+            raise MemoryError(f"a batch of {column.nbytes} bytes")
+        return chunks(column)
+
+    monkeypatch.setattr(packing, "chunks", of_small_batches)
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "'web' AS source", "rpad('the', 100000) AS text")
+    assert pack(docs, tokenization).where("start = 0").count() == 100
+
+
 def test_awkward_documents_come_back_whole_from_their_sequences(spark, tokenization, ids_of, draw):
     texts = [*ODD_TEXTS, prose(draw, 4000), *(prose(draw, draw.randrange(90)) for _ in range(20))]
     docs = [(number, text, "en", draw.choice(["a", "b", None])) for number, text in enumerate(texts)]

@@ -25,7 +25,7 @@ from weirflow.llm.support.frames import keep_result, source_totals
 from weirflow.llm.support.texts import chunks
 from weirflow.llm.tokens import Encoder, Tokenization
 from weirflow.operators.running import running_sums
-from weirflow.session import shuffle_width
+from weirflow.session import shuffle_width, temporary_settings
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_STRETCH = 2048
@@ -33,6 +33,9 @@ SEQUENCES_PER_STRETCH = 2048
 # A tokenizing task reads this many splits, so that it meets most words more than once.
 _SPLITS_PER_TASK = 8
 
+# A batch of texts is held several times outside the heap, by the JVM and by Python, beside the tokenizer's memory.
+_ENCODE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+
 _CUT = ("start", "length", "sequence_id", "offset")
 _DOCUMENT = ("doc_id", "source", "queue_start", "doc_tokens")
 _PIECE = (
@@ -61,7 +64,8 @@ def pack(
     columns are ignored, and an empty table gives an empty result.
     """
     id_type = tokenization.id_type()
-    encoded = keep_result(_encode(docs, tokenization, id_type), "token-ids")
+    with temporary_settings(docs.sparkSession, _ENCODE_SETTINGS):
+        encoded = keep_result(_encode(docs, tokenization, id_type), "token-ids")
     robin = DeficitRoundRobin(source_totals(encoded, "doc_tokens"), weights, sequence_length)
 
     in_line = encoded.drop("ids").withColumn("draw", F.xxhash64("doc_id"))
@@ -143,6 +147,8 @@ class DeficitRoundRobin:
 
 def _encode(docs: DataFrame, tokenization: Tokenization, id_type: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds Arrow's freed buffers of earlier tasks, which the tokenizer cannot use.
+        pa.default_memory_pool().release_unused()
         encoder = Encoder(tokenization, id_type)
         for batch in batches:
             for chunk in chunks(batch["text"]):

@@ -82,7 +82,8 @@ class Encoder:
         return np.fromiter(itertools.chain.from_iterable(ids), self._ids.dtype), np.fromiter(map(len, ids), np.int64)
 
     def _word_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        if self._used > _CACHED_IDS:
+        # Texts seldom have more ids than bytes, so forgetting this early spares the memory from growing.
+        if self._used + len(texts.raw) > _CACHED_IDS:
             self._hashes[:], self._used = 0, 0
         words = texts.words()
         hashes = texts.hashes(words.starts, words.lengths)
@@ -105,6 +106,6 @@ class Encoder:
         """Add the ids of new words, and return where each word's ids start and how many they are."""
         offsets = self._used + offsets_of(counts)
         if offsets[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, offsets[-1])
+            self._ids = np.pad(self._ids, (0, offsets[-1] - len(self._ids)))
         self._ids[offsets[0] : offsets[-1]], self._used = ids, offsets[-1]
         return np.column_stack([offsets[:-1], counts])
