@@ -2,13 +2,14 @@
 
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support.results import rows
@@ -65,6 +66,45 @@ def test_a_full_word_memory_does_not_grow(tokenization, ids_of, draw, monkeypatc
     assert len(encoder._ids) == 900
 
 
+def test_a_word_is_tokenized_once_whatever_its_case_and_punctuation(tokenization, ids_of, draw):
+    encoder = Encoder(tokenization, "<u2")
+    watched = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    words = sorted(set(prose(draw, 300, "abcdeéñжя").split()))
+    for form in ("{},", "{}", "({})", "{}42"):
+        for case in (str.title, str.lower, str.upper):
+            text = " ".join(form.format(case(word)) for word in words)
+            assert [tuple(ids) for ids in encoder.encode(pa.array([text]))] == [ids_of(text)]
+    assert sorted(text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]) == list("(),24")
+    assert watched.model.tokenize.call_count == len(words)
+
+
+def test_no_character_changes_its_ids_when_words_are_cut(tokenization, ids_of):
+    characters = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x10500))]
+    texts = [f"{one} A{one}{one}b.{one}!7{one}" for one in characters]
+    assert [tuple(ids) for ids in Encoder(tokenization, "<u2").encode(pa.array(texts))] == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("S1", normalized=True), AddedToken("j.", normalized=False)]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFKC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+    ],
+    ids=["as given", "added tokens", "other normalizer", "other splitting"],
+)
+def test_characters_that_depend_on_their_neighbours_keep_their_ids(tokenization, draw, change):
+    tokenizer = Tokenizer.from_str(tokenization.definition)
+    change(tokenizer)
+    # Garbled text, made up for this test from contractions, added tokens and characters that compose or change case.
+    bits = [*"aJjsS'.=<1٣²ΣİÉß漢😀 ’\xa0\u0301\u030c\u0338\u1100\u1161\u11a8\uac00\u212a\u037e", "ll", "RE"]
+    bits += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(7))) for _ in range(20_000)]
+    encoded = Encoder(Tokenization(tokenizer.to_str(), by_word=True), "<u2").encode(pa.array(texts))
+    assert [ids[:-1].tolist() for ids in encoded] == [one.ids for one in tokenizer.encode_batch(texts)]
+
+
 def test_texts_reach_the_tokenizer_in_small_batches(spark, tokenization, monkeypatch):
     def of_small_batches(column):
         if pa.types.is_string(column.type) and column.nbytes > 3 * 2**20:

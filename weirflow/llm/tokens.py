@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from weirflow.llm.support.arrays import Groups, offsets_of, ranges, run_sums
 from weirflow.llm.support.texts import Texts, chunks
+from weirflow.llm.word_parts import WordParts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -52,7 +53,11 @@ class Tokenization:
 
 
 class Encoder:
-    """A tokenizer inside one task. Its memory of words has a fixed size; a word that was pushed out is done again."""
+    """A tokenizer inside one task. Its memory of words has a fixed size; a word that was pushed out is done again.
+
+    Where the tokenizer allows it, a new word is put together from its parts, which are remembered like words. A new run
+    of letters goes straight to the tokenizer's model, since the steps before that take most of the time of a call.
+    """
 
     def __init__(self, tokenization: Tokenization, id_type: str) -> None:
         # Spark already gives each core a task.
@@ -61,8 +66,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenization = tokenization
-        self._hashes = np.zeros(_CACHE_SLOTS, np.uint64)
-        self._places = np.zeros((_CACHE_SLOTS, 2), np.int32)
+        self._parts = WordParts(self._tokenizer) if WordParts.suit(tokenization.definition) else None
+        # A slot holds a word's hash and the place of its ids, side by side so that one access to memory gets both.
+        self._slots = np.zeros((_CACHE_SLOTS, 2), np.int64)
         self._ids = np.zeros(_CACHED_IDS, id_type)
         self._used = 0
 
@@ -72,40 +78,74 @@ class Encoder:
             if self._tokenization.by_word:
                 ids, counts = self._word_by_word(Texts.of(column[chunk]))
             else:
-                ids, counts = self._tokenize([text or b"" for text in column[chunk].cast(pa.binary()).to_pylist()])
+                texts = column[chunk].cast(pa.binary()).to_pylist()
+                ids, counts = self._tokenize([(text or b"").decode(errors="replace") for text in texts])
             ended = np.insert(ids, np.cumsum(counts), self._tokenization.end_id)
             yield from np.split(ended, np.cumsum(counts + 1)[:-1])
 
-    def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(itertools.chain.from_iterable(ids), self._ids.dtype), np.fromiter(map(len, ids), np.int64)
 
     def _word_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        # Texts seldom have more ids than bytes, so forgetting this early spares the memory from growing.
-        if self._used + len(texts.raw) > _CACHED_IDS:
-            self._hashes[:], self._used = 0, 0
+        # Texts seldom have more ids than bytes, and an id is stored at most for its part and for its word. Forgetting
+        # this early spares the memory from growing.
+        if self._used + 2 * len(texts.raw) > _CACHED_IDS:
+            self._slots[:], self._used = 0, 0
+        return self._gather(*self._look_up(texts, self._add_from_parts if self._parts else self._add_words))
+
+    def _look_up(self, texts: Texts, add: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Every word's place, and each text's number of words. ``add`` gets new words as lines, and places them."""
         words = texts.words()
-        hashes = texts.hashes(words.starts, words.lengths)
-        slots = (hashes & np.uint64(_CACHE_SLOTS - 1)).view(np.int64)
-        places = self._places.take(slots, axis=0)
+        hashes = texts.hashes(words.starts, words.lengths).view(np.int64)
+        slots = hashes & (_CACHE_SLOTS - 1)
+        held, places = self._slots.take(slots, axis=0).T
 
-        missed = np.flatnonzero(self._hashes[slots] != hashes)
+        missed = np.flatnonzero(held != hashes)
         same = Groups(hashes[missed])
         new = missed[same.examples]
-        bounds = zip(words.starts[new].tolist(), (words.starts[new] + words.lengths[new]).tolist(), strict=True)
-        new_places = self._store(*self._tokenize([texts.raw[start:end] for start, end in bounds]))
-        places[missed] = new_places[same.spread(np.arange(len(new)))]
+        new_places = add(_as_lines(texts, words.starts[new], words.lengths[new]))
+        places[missed] = same.spread(new_places)
         winners = Groups(slots[new]).examples
-        self._hashes[slots[new[winners]]], self._places[slots[new[winners]]] = hashes[new[winners]], new_places[winners]
-
-        starts, counts = places.T.astype(np.int64)
-        return self._ids[ranges(starts, counts)], run_sums(counts, offsets_of(words.per_text))
+        self._slots[slots[new[winners]]] = np.column_stack([hashes[new[winners]], new_places[winners]])
+        return places, words.per_text
+
+    def _gather(self, places: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids at the places, end to end, and how many of them each text has."""
+        starts, counts = places >> 32, places & (2**32 - 1)
+        return self._ids.take(ranges(starts, counts)), run_sums(counts, offsets_of(per_text))
+
+    def _add_words(self, lines: str) -> np.ndarray:
+        return self._store(*self._tokenize(lines.split("\n")[:-1]))
+
+    def _add_from_parts(self, lines: str) -> np.ndarray:
+        parts, per_word = self._look_up(self._parts.cut(lines), self._add_parts)
+        places, several = parts[offsets_of(per_word)[:-1]], per_word > 1
+        places[several] = self._store(*self._gather(parts[np.repeat(several, per_word)], per_word[several]))
+        return places
+
+    def _add_parts(self, lines: str) -> np.ndarray:
+        is_letters, spelled, others = self._parts.sort_out(lines)
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for letters in spelled:
+            ids += [token.id for token in tokenize(letters)]
+            ends.append(len(ids))
+        places = np.empty(len(is_letters), np.int64)
+        places[is_letters] = self._store(np.fromiter(ids, self._ids.dtype, len(ids)), np.diff(ends))
+        places[~is_letters] = self._add_words(others)
+        return places
 
     def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Add the ids of new words, and return where each word's ids start and how many they are."""
+        """Add the ids of new words, and return each word's place: its start in the high 32 bits, then its count."""
         offsets = self._used + offsets_of(counts)
         if offsets[-1] > len(self._ids):
             self._ids = np.pad(self._ids, (0, offsets[-1] - len(self._ids)))
         self._ids[offsets[0] : offsets[-1]], self._used = ids, offsets[-1]
-        return np.column_stack([offsets[:-1], counts])
+        return offsets[:-1] << 32 | counts
+
+
+def _as_lines(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> str:
+    """Some words of the texts, each followed by a line feed."""
+    data = texts.data[ranges(starts, lengths + 1)]
+    data[np.cumsum(lengths + 1) - 1] = ord("\n")
+    return data.tobytes().decode(errors="replace")
