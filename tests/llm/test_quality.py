@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
-from tests.support.results import query_plan, rows
+from tests.support.results import query_plan, rows, shuffled_rows
 from weirflow.llm.plans import document_quality, read_corpus_table
 from weirflow.llm.quality import jensen_shannon, judge_quality, language_references
+from weirflow.llm.support import frames
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -24,6 +25,11 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def commonest(texts, count):
+    counts = Counter(word for text in texts for word in words_of(text))
+    return sorted(counts, key=lambda word: (-counts[word], word))[:count] or None
+
+
 def judged(frame):
     return judge_quality(frame, language_references(frame))
 
@@ -68,6 +74,52 @@ def test_a_long_enough_document_is_held_to_its_language_even_if_a_third_of_that_
     assert found[5].word_distance is found[6].char_distance is None
 
 
+@pytest.mark.parametrize(("count", "broadcast_limit"), [(0, "10MB"), (1, "10MB"), (3, "10MB"), (16, "10MB"), (3, -1)])
+def test_common_words_of_any_length_equal_plain_python(spark, setting, draw, count, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    texts = {
+        "short": [sentences(draw, 2000)],
+        "long": [sentences(draw, 2000, ("dengan", "adalah", "dan"))],
+        "only short": [" ".join(draw.choices("abcdefghiklmnoprstu", k=200))],
+        "only long": [" ".join(f"compound{draw.randrange(300)}" for _ in range(1000))],
+        "tied": ["x y z aaaaaaaa"] * 3,
+        "flat": [prose(draw, 3000)],
+        "scattered": [f"everywhere {word} {word}" for word in "abcdefgh"],
+        "odd": ODD_TEXTS,
+        "blank": [" \n", "", None],
+        "": ["alone"],
+    }
+    docs = [(draw.choice([1, 2, None]), text, lang) for lang, own in texts.items() for text in own]
+    frame = documents(spark, [*docs, (1, "without a language", None)]).repartition(3)
+    found = dict(rows(language_references(frame, count), "lang", "common_words"))
+    assert found == {None: None} | {lang: commonest(own, count) for lang, own in texts.items()}
+
+
+@pytest.mark.parametrize(
+    ("phrase", "most_shuffled", "passes"),
+    [
+        pytest.param("the of and", 3_000, 2, id="short common words"),
+        pytest.param("the of and therefore therefore", 3_000, 3, id="a long common word"),
+        pytest.param("the of therefore", 33_000, 3, id="too few short words"),
+    ],
+)
+def test_rare_words_are_shuffled_only_if_no_short_words_rule_them_out(
+    spark, monkeypatch, phrase, most_shuffled, passes
+):
+    shuffled, scans, write = [], [], frames._written
+
+    def measured(table, path):
+        scans.append(query_plan(table).count("Range (0, 30000"))
+        shuffled.append(shuffled_rows(table))
+        return write(table, path)
+
+    monkeypatch.setattr(frames, "_written", measured)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'en' AS lang", f"'{phrase} rarity' || id AS text")
+    assert rows(language_references(docs, 3), "common_words") == [(commonest([phrase], 3),)]
+    assert sum(shuffled) < most_shuffled
+    assert sum(scans) == passes
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert rows(judged(documents(spark, []))) == []
 

@@ -37,6 +37,25 @@ def query_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_total(plan, step: str, metric: str) -> int:
+    """The sum of a metric over all steps of one name, in a physical plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        below = [plan.executedPlan()]
+    elif name.endswith("QueryStage"):
+        below = [plan.plan()]
+    else:
+        below = [plan.children().apply(place) for place in range(plan.children().size())]
+    own = plan.longMetric(metric).value() if name == step else 0
+    return own + sum(plan_total(child, step, metric) for child in below)
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query, and count the rows that it writes to shuffles."""
+    frame.collect()
+    return plan_total(frame._jdf.queryExecution().executedPlan(), "Exchange", "shuffleRecordsWritten")
+
+
 def shuffles_above(frame: DataFrame, leaf: str) -> bool:
     """Whether the rows of a scan, known by some of its text, reach a shuffle before a broadcast join has cut them."""
     ancestors: list[tuple[int, str]] = []

document_quality: find common words without shuffling the vocabulary

Symptom: Judging 0.51 GB of documents wrote and read 332 MB of shuffle, growing in step with the text.
Evidence: 329 MB of it was the word count, in which every task sent its whole vocabulary (17,352,627 rows in all) to pick 16 words per language.
Fix: Count long words by hash bucket, and count them singly, in a second pass, only where a bucket's total could reach the list; the lists stay exact.
Effect: at 0.6 GB of input CPU 613 -> 514 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 4331 -> 3936 s, shuffle 1.83 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 235 -> 68 MB; with hot keys, at 0.6 GB of input CPU 332 -> 339 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirflow.llm.support.frames import keep_result, look_up, unused_name, with_fields, working_tables
+from weirflow.llm.support.frames import Keep, keep_result, look_up, unused_name, with_fields, working_tables
+from weirflow.session import fits_broadcast
 
 _WINDOW_WORDS = 8
 _SYMBOLS = r"#*$%&|<>"
@@ -31,6 +32,11 @@ _NOISE = 3 / (8 * math.log(2))
 _VOTING_WORDS = 50
 _LEAST_SHARE = 1e-4
 
+# The commonest words of most languages are short, and most of their vocabulary is not. Longer words share this many
+# hash buckets for each common word asked for. Both numbers decide only how much work is done, never what comes out.
+_SHORT_WORD_CHARS = 5
+_BUCKETS_PER_WORD = 64
+
 _RESULTS = (
     *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
     *("kept", "char_distance", "word_distance"),
@@ -73,7 +79,7 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     median = F.median(F.round("share", 3)) + _LEAST_SHARE
     histograms = F.array(_shares(_char_counts(text)), _let(_words(text), word_shares))
     with working_tables(docs, "common-words") as keep:
-        common = keep(_common_words(texts, common_words))
+        common = keep(_common_words(texts, common_words, keep))
         own = look_up(texts, "lang", common, salt="doc_id").select("lang", F.posexplode(histograms))
         bins = own.select("lang", F.col("pos").alias("histogram"), F.posexplode("col").alias("bin", "share"))
         medians = bins.groupBy("lang", "histogram", "bin").agg(median.alias("share"))
@@ -114,14 +120,51 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Spark applies the limit on the rank within each task first, so no task sorts a whole language's words."""
-    words = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(_words(F.col("text"))).alias("word"))
+def _common_words(texts: DataFrame, count: int, keep: Keep) -> DataFrame:
+    """Exactly the ``count`` commonest words of each language, without shuffling its whole vocabulary.
+
+    Short words are counted one by one, long ones by bucket. No word occurs more often than its bucket, so the words
+    of a bucket need counting, in a second pass, only if its total reaches that of the last short word on the list.
+    """
+    texts, buckets = texts.where(F.col("lang").isNotNull()), _BUCKETS_PER_WORD * max(count, 1)
+    contenders = keep(_contenders(_word_rows(texts, buckets), count))
+    counts = contenders.where(F.col("bucket").isNull()).drop("bucket")
+    heavy = contenders.where(F.col("bucket").isNotNull()).select("lang", "bucket")
+    if not heavy.isEmpty():
+        counts = counts.unionByName(_long_words(texts, buckets, heavy).groupBy("lang", "word").count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= count)
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= count)
     return top.groupBy("lang").agg(_in_order("rank", "word").alias("common_words"))
 
 
+def _contenders(words: DataFrame, count: int) -> DataFrame:
+    """The commonest short words of each language, and the buckets that could hold a word to displace one of them.
+
+    Spark applies the limit on the place within each task first, so no task sorts a whole language's words.
+    """
+    is_short, total, language = F.col("bucket").isNull(), F.col("count"), Window.partitionBy("lang")
+    totals = words.groupBy("lang", "bucket", F.when(is_short, F.col("word")).alias("word")).count()
+    # All buckets share the first place, and the short words follow. If those are too few, no bucket is ruled out.
+    place = F.dense_rank().over(language.orderBy(F.when(is_short, total).desc_nulls_first(), "word"))
+    leaders = totals.withColumn("place", place).where(F.col("place") <= count + 1)
+    least = F.max(F.when(F.col("place") == count + 1, total).otherwise(0)).over(language)
+    return leaders.withColumn("least", least).where(total >= F.col("least")).select(*totals.columns)
+
+
+def _word_rows(texts: DataFrame, buckets: int) -> DataFrame:
+    """Every ``word`` of the texts with its ``lang`` and its ``bucket``, which is null for a short word."""
+    bucket = F.when(F.length("word") > _SHORT_WORD_CHARS, F.pmod(F.hash("word"), F.lit(buckets)))
+    return texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).withColumn("bucket", bucket)
+
+
+def _long_words(texts: DataFrame, buckets: int, wanted: DataFrame) -> DataFrame:
+    """The word rows of the ``wanted`` languages and buckets, or of all buckets if those are too many to broadcast."""
+    if not fits_broadcast(wanted):
+        return _word_rows(texts, buckets).where(F.col("bucket").isNotNull())
+    concerned = texts.join(F.broadcast(wanted), "lang", "left_semi")
+    return _word_rows(concerned, buckets).join(F.broadcast(wanted), ["lang", "bucket"], "left_semi")
+
+
 def _measures(text: Column, words: Column, common_words: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return F.struct(
