@@ -7,8 +7,10 @@ from functools import partial
 import pytest
 
 from tests.support.inputs import DAY, at, forget_last_commit, message, order
-from tests.support.results import rows, state_rows, stored
+from tests.support.results import plan_total, rows, state_rows, stored
 from weirflow.jobs import orders
+from weirflow.operators.messages import decode_json
+from weirflow.schemas import ORDER_FIELDS
 from weirflow.sources.topics import FolderTopic
 from weirflow.stores.keyed import ParquetKeyedTable
 from weirflow.streaming.control import follow, stop_streams
@@ -42,6 +44,32 @@ def test_a_crash_after_writing_loses_and_repeats_nothing(spark, feed, output, ru
     assert len(written) == len(set(written)) == 4
 
 
+def test_an_archive_of_one_status_does_not_parse_messages_that_cannot_have_it(spark, feed, output, run):
+    shipped = message(order("a", "shipped", order_delivered_carrier_date="2025-03-10"))
+    feed.send(*[shipped] * 20, *[message(order("b", "delivered"))] * 2)
+    query = orders.archive_orders(spark, feed.topic, output, run, "delivered")
+    follow(query)
+    assert stored(spark, output, "order_id", "msg_offset") == [("b", 20), ("b", 21)]
+    assert plan_total(query._jsq.streamingQuery().lastExecution().executedPlan(), "Generate", "numOutputRows") == 2
+
+
+@pytest.mark.parametrize("status", ["delivered", "livré", "on hold", "", "true", "1.5", '["a",1]', "d\ufffd"])
+def test_an_archive_of_one_status_finds_it_however_it_is_spelled(spark, feed, output, run, status):
+    # Made-up messages, some of them corrupted on purpose.
+    spellings = [b'"delivered"', rb'"deliv\u0065red"', b'"Delivered"', '"livré"'.encode(), rb'"livr\u00e9"']
+    spellings += [b'"on hold"', b'""', b"true", b'"true"', b"15e-1", b'[ "a", 1 ]', b'"d\xff"', b"null"]
+    values = [b'{"order_id": "a", "order_status" : %s }' % spelling for spelling in spellings]
+    values += [order(None, "delivered"), order("delivered", before={"order_status": "delivered"})]
+    values += [b'{"order_id": "\xe2", "order_status": "delivered"}', order(status="delivered")[:-1], "{}", "", None]
+    feed.send(*map(message, values * 2))
+    follow(orders.archive_orders(spark, feed.topic, output, run, status))
+    columns = "order_status", "order_id", "msg_offset"
+    decoded = rows(decode_json(feed.topic.read(spark), ORDER_FIELDS), *columns)
+    expected = [row for row in decoded if row[0] == status]
+    assert expected
+    assert stored(spark, output, *columns) == expected
+
+
 def test_the_live_table_answers_sql_while_the_stream_runs(spark, feed, output, run):
     query = orders.keep_live_table(spark, feed.topic, "orders_so_far", output, replace(run, trigger_seconds=0))
     try:
@@ -68,7 +96,7 @@ def test_accepted_and_quarantined_messages_add_up_to_the_input(spark, feed, outp
     assert stored(spark, output, "msg_offset", "outcome", "order_id", "reason", "value_text") == [
         (0, "accepted", "", None, None),
         (1, "quarantine", None, "null_value", None),
-        (2, "quarantine", None, "corrupt", "{�"),
+        (2, "quarantine", None, "corrupt", "{\ufffd"),
         (3, "quarantine", None, "no_order_id", '{"Order_Id":"a"}'),
     ]
 

@@ -49,6 +49,18 @@ def is_empty_object(value: Column) -> Column:
     return value.isNotNull() & value.cast("string").rlike(_EMPTY_OBJECT)
 
 
+def may_hold_text(value: Column, text: str) -> Column:
+    """Without parsing: true for every binary value with a member that decodes to ``text``, and for some others.
+
+    A word stands between quotes as it is, unless the value has escapes. Any other text could be the rewritten form of
+    a number, a truth value or a nested member, so it rules nothing out.
+    """
+    if not text.isidentifier() or text in ("true", "false"):
+        return F.lit(True)
+    raw = value.cast("string")
+    return raw.contains(f'"{text}"') | raw.contains("\\")
+
+
 def json_text(columns: Sequence[Column]) -> Column:
     """A compact JSON object of the columns that are not null."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})

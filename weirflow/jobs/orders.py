@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.functions.codec import json_text, row_text, utf8_text
+from weirflow.functions.codec import json_text, may_hold_text, row_text, utf8_text
 from weirflow.operators.dedup import first_sightings
 from weirflow.operators.messages import decode_json
 from weirflow.schemas import ORDER, ORDER_FIELDS, POSITION
@@ -50,8 +50,11 @@ def archive_orders(
     spark: SparkSession, topic: Topic, output: str, run: StreamRun, status: str | None = None
 ) -> StreamingQuery:
     """Append every decoded message, or only those of one ``status``, with its offset to a Parquet folder."""
-    orders = order_stream(spark, topic).select(*ORDER_FIELDS, "msg_offset")
-    return to_parquet(orders if status is None else orders.where(F.col("order_status") == status), output, run)
+    orders = order_stream(spark, topic)
+    if status is not None:
+        # Spark checks the raw value before it decodes, so most messages of another status are never parsed.
+        orders = orders.where(may_hold_text(F.col("msg_value"), status) & (F.col("order_status") == status))
+    return to_parquet(orders.select(*ORDER_FIELDS, "msg_offset"), output, run)
 
 
 def keep_live_table(spark: SparkSession, topic: Topic, name: str, output: str, run: StreamRun) -> StreamingQuery:
